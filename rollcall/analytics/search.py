@@ -6,34 +6,43 @@ the searches are few, Spark broadcasts them and the names are never shuffled.
 
 from pyspark.sql import DataFrame
 
-from rollcall.functions.sql import exprs
+from rollcall.functions.sql import exprs, numbers
 from rollcall.functions.text import folded_words, strip
 from rollcall.operators.edits import word_halves
 from rollcall.session import stage
 
-ANCHOR_LENGTH = 3
+ANCHOR_BYTES = 4
 
 # Shorter search words must be spelled exactly: one edit would change them beyond recognition.
 MIN_FUZZY_LENGTH = 4
 
 
 def search_names(searches: DataFrame, taxpayers: DataFrame) -> DataFrame:
-    """The taxpayers whose name or acronym contains each search text, literally but in any case."""
+    """The taxpayers whose name or acronym contains each search text, literally but in any case.
+
+    A search is anchored by its first bytes, and every place in a name looks up the searches that could
+    start there. Only the place where a search first occurs is kept, so no match comes twice.
+    """
     needles = (
         searches.selectExpr("search_id", f"lower({strip('search_text')}) AS needle")
         .where("needle != ''")
-        .selectExpr("*", f"left(needle, {ANCHOR_LENGTH}) AS anchor")
+        .selectExpr("*", f"substring(binary(needle), 1, {ANCHOR_BYTES}) AS anchor")
+    )
+    widths = sorted(needles.selectExpr("collect_set(length(anchor))").first()[0])
+    places = (
+        taxpayers.selectExpr("*", "lower(raison_sociale) AS name", "lower(sigle) AS acronym")
+        .selectExpr("*", "concat(name, ' ', acronym) AS text")
+        .selectExpr("*", "binary(text) AS bytes")
+        .selectExpr("*", f"explode({numbers(widths)}) AS width")
+        .selectExpr("*", "explode(sequence(1, length(bytes))) AS place")
+        .where("place + width - 1 <= length(bytes)")
+        .selectExpr("*", "substring(bytes, place, width) AS anchor")
     )
-    # A text can contain a needle only if one of its pieces is the needle's anchor.
-    lengths = needles.selectExpr("collect_set(length(anchor))").first()[0] or [ANCHOR_LENGTH]
-    pieces = (f"regexp_extract_all(concat(name, ' ', acronym), '(?s)(?=(.{{{length}}}))', 1)" for length in sorted(lengths))
-    anchored = taxpayers.selectExpr(
-        "niu_id", "niu", "raison_sociale", "is_active", "lower(raison_sociale) AS name", "lower(sigle) AS acronym"
-    ).selectExpr("*", f"explode(array_distinct(concat({', '.join(pieces)}))) AS anchor")
     matched_on = """CASE WHEN contains(name, needle) THEN IF(contains(acronym, needle), 'both', 'name')
                          WHEN contains(acronym, needle) THEN 'acronym' END"""
     return (
-        anchored.join(needles, "anchor")
+        places.join(needles, "anchor")
+        .where("place = octet_length(substring_index(text, needle, 1)) + 1")
         .selectExpr("search_id", "niu_id", "niu", "raison_sociale", "is_active", f"{matched_on} AS matched_on")
         .where("matched_on IS NOT NULL")
     )

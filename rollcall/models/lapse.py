@@ -18,7 +18,7 @@ SITUATION = (*RHYTHM, "months_away", "frequency")
 SMOOTHING = 10
 
 
-def predict_lapse(presence: DataFrame, training_months: int = 36) -> DataFrame:
+def predict_lapse(presence: DataFrame, training_months: int = 24) -> DataFrame:
     """Score the newest loaded month from the months before it, beside what really happened.
 
     A taxpayer's *situation* sums up its recent past. The risk is how often that situation was followed

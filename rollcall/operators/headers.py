@@ -10,7 +10,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import strings
-from rollcall.functions.text import WHITE_SPACE, null_na_tokens, strip
+from rollcall.functions.text import WHITE_SPACE, is_missing, strip
 from rollcall.schema import COLUMNS, KEY
 
 EXPECTED_HEADERS = tuple(column.upper() for column in COLUMNS)
@@ -36,7 +36,7 @@ def conformed_cells() -> list[str]:
 
 def drop_blank_rows(rows: DataFrame) -> DataFrame:
     """Drop the rows in which every cell is null or an NA token."""
-    return rows.where(f"exists(cells, cell -> {null_na_tokens('cell')} IS NOT NULL)")
+    return rows.where(f"exists(cells, cell -> NOT {is_missing('cell')})")
 
 
 def conform_frame(frame: DataFrame) -> DataFrame:

@@ -11,8 +11,9 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period
 from rollcall.functions.sql import exprs, struct
+from rollcall.functions.text import clean
 from rollcall.operators.calendar import newest_period
-from rollcall.operators.cleaning import valid_rows
+from rollcall.operators.cleaning import clean_columns, valid_rows, with_key
 from rollcall.operators.ids import IssuedIds, issue_ids, next_free_id
 from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.schema import ATTRIBUTES, COLUMNS, KEY, LISTING_ORDER
@@ -37,6 +38,17 @@ def summarize_keys(rows: DataFrame, order: Sequence[str] = LISTING_ORDER) -> Dat
     ))
 
 
+def summarize_listings(listings: DataFrame) -> DataFrame:
+    """``summarize_keys`` of the valid rows of raw listings.
+
+    Only the last row of a key shows its attributes, so only that row has them cleaned.
+    """
+    keys = summarize_keys(with_key(clean_columns(listings, [KEY])))
+    fields = [f"last_row.{name}" for name in LISTING_ORDER]
+    fields += [f"{clean(f'last_row.{name}')} AS {name}" for name in ATTRIBUTES]
+    return keys.selectExpr(KEY, "first_row", f"{struct(*fields)} AS last_row", "times_listed")
+
+
 def monthly_states(rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row per key and month: the attributes and position of its last row there."""
     last = f"max({struct('file_id', 'row_pos', *attributes)}) AS last"
@@ -81,10 +93,9 @@ def upsert_details(stored: DataFrame, incoming: DataFrame, tie_breakers: Sequenc
     )
 
 
-def presence_rows(
-    rows: DataFrame, ids: IssuedIds, id_type: str, order: Sequence[str] = LISTING_ORDER
-) -> DataFrame:
+def presence_rows(rows: DataFrame, ids: IssuedIds, id_type: str) -> DataFrame:
     """One ``niu_id, year, month`` per valid row. A key listed twice in a month gives two rows."""
+    order = ids.keys.schema["first_row"].dataType.fieldNames()
     hot_keys = hot_keys_by_count(ids.keys, [KEY], "times_listed")
     joined = salted_join(
         rows.select(KEY, *order), ids.keys.select(KEY, "niu_id"), [KEY], spread_by=order, hot_keys=hot_keys

@@ -11,9 +11,16 @@ from rollcall.operators.calendar import newest_period
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.ids import issue_ids
 from rollcall.operators.manifest import snapshot_files, with_period
-from rollcall.operators.registry import first_seen, flag_active, latest_details, presence_rows, summarize_keys
+from rollcall.operators.registry import (
+    first_seen,
+    flag_active,
+    latest_details,
+    presence_rows,
+    summarize_keys,
+    summarize_listings,
+)
 from rollcall.plans.intake import Intake
-from rollcall.schema import LISTING_ORDER, WORKBOOK_ORDER
+from rollcall.schema import WORKBOOK_ORDER
 from rollcall.sources.landing import Landing, spread_by_size
 from rollcall.sources.versions import Version, Versions
 
@@ -37,14 +44,15 @@ def sorted_presence(presence: DataFrame) -> DataFrame:
 
 
 def _publish(
-    rows: DataFrame, order: Sequence[str], newest: int | None, releases: Versions, names: Sequence[str], **facts
+    rows: DataFrame, keys: DataFrame, newest: int | None, releases: Versions, names: Sequence[str], **facts
 ) -> Build:
-    ids = issue_ids(summarize_keys(rows, order) if TAXPAYERS in names else first_seen(rows, order))
+    """Number the ``keys`` of the valid ``rows``, and publish the named tables together."""
+    ids = issue_ids(keys)
     tables = {}
     if TAXPAYERS in names:
         tables[TAXPAYERS] = flag_active(latest_details(ids.keys, ids.id_type), newest)
     if PRESENCE in names:
-        tables[PRESENCE] = sorted_presence(presence_rows(rows, ids, ids.id_type, order))
+        tables[PRESENCE] = sorted_presence(presence_rows(rows, ids, ids.id_type))
     if ids.next_id == 0:
         log.warning("No valid rows: nothing is published below %s", releases.root)
         return Build(tables, None)
@@ -66,8 +74,10 @@ def build_from_listings(listings: DataFrame, out_dir: str, tables: Sequence[str]
 
     Rows without a key still tell which month is the newest, and so who is active.
     """
-    newest = newest_period(listings) if TAXPAYERS in tables else None
-    return _publish(valid_rows(listings), LISTING_ORDER, newest, Versions(listings.sparkSession, out_dir), tables)
+    rows, releases = valid_rows(listings), Versions(listings.sparkSession, out_dir)
+    if TAXPAYERS not in tables:
+        return _publish(rows, first_seen(rows), None, releases, tables)
+    return _publish(rows, summarize_listings(listings), newest_period(listings), releases, tables)
 
 
 class WorkbookRegistry:
@@ -96,8 +106,9 @@ class WorkbookRegistry:
             account.write("quarantine", intake.unreadable())
             named_like_lists = with_period(files.where(looks_like_snapshot("file_name")))
             account.write("skipped_names", named_like_lists.where("year IS NULL").select("feed_id", "file_name"))
-        newest = newest_period(lists)
-        return _publish(intake.rows(), WORKBOOK_ORDER, newest, self.releases, tables, intake=account.number)
+        rows = intake.rows()
+        keys = summarize_keys(rows, WORKBOOK_ORDER)
+        return _publish(rows, keys, newest_period(lists), self.releases, tables, intake=account.number)
 
     def is_current(self, files: DataFrame) -> bool:
         """Whether both tables exist and were built from exactly the lists among ``files``."""

@@ -9,7 +9,7 @@ from rollcall.functions.sql import exprs
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.ids import issue_ids
-from rollcall.operators.registry import flag_active, latest_details, presence_rows, summarize_keys, upsert_details
+from rollcall.operators.registry import flag_active, latest_details, presence_rows, summarize_listings, upsert_details
 from rollcall.plans.build import PRESENCE, TAXPAYERS, sorted_presence
 from rollcall.schema import TAXPAYER_COLUMNS
 from rollcall.sources.versions import Version, Versions
@@ -42,15 +42,14 @@ class IncrementalRegistry:
         facts = earlier.facts if earlier else {"next_id": 0, "newest_period": NO_PERIOD}
         stored = earlier.read(TAXPAYERS) if earlier else None
 
-        rows = valid_rows(listings)
-        ids = issue_ids(summarize_keys(rows), facts["next_id"], known=stored)
+        ids = issue_ids(summarize_listings(listings), facts["next_id"], known=stored)
         newest = max(facts["newest_period"], newest_period(listings) if newest is None else newest)
         details = latest_details(ids.keys, ids.id_type, _TIE_BREAKERS)
         if earlier:
             details = upsert_details(stored, details, _TIE_BREAKERS)
         with self.versions.publish(number) as draft:
             draft.write(TAXPAYERS, flag_active(details, newest))
-            self.write_presence(draft, presence_rows(rows, ids, ids.id_type))
+            self.write_presence(draft, presence_rows(valid_rows(listings), ids, ids.id_type))
             draft.facts.update(next_id=ids.next_id, newest_period=newest)
         log.info("Recorded batch %d: %d taxpayers so far", number, ids.next_id)
 

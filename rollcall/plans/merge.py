@@ -11,7 +11,7 @@ from rollcall.operators.registry import (
     flag_active,
     latest_details,
     presence_rows,
-    summarize_keys,
+    summarize_listings,
     upsert_details,
 )
 from rollcall.plans.build import TAXPAYERS, sorted_presence
@@ -31,7 +31,7 @@ def merge_taxpayers(stored: DataFrame, listings: DataFrame, out_dir: str) -> Dat
     versions = Versions(stored.sparkSession, out_dir)
     if earlier := versions.latest():
         stored = earlier.read(TAXPAYERS)
-    ids = issue_ids(summarize_keys(valid_rows(listings)), next_free_id(stored), known=stored)
+    ids = issue_ids(summarize_listings(listings), next_free_id(stored), known=stored)
     newest = max(newest_period(listings), newest_period(stored, "last_seen_year", "last_seen_month"))
     merged = upsert_details(stored, latest_details(ids.keys, "BIGINT"))
     with versions.publish() as draft:

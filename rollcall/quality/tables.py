@@ -5,9 +5,11 @@ from pyspark.sql import DataFrame
 from rollcall.functions.periods import period, period_key
 from rollcall.functions.sql import exprs, labels_where, struct
 from rollcall.operators.calendar import Calendar
-from rollcall.operators.cleaning import valid_rows
+from rollcall.operators.cleaning import clean_columns, valid_rows, with_key
+from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.operators.strips import LAST_SLOT, filing_strips, ones
 from rollcall.schema import ATTRIBUTES, KEY, LISTING_ORDER
+from rollcall.session import stage
 
 
 def audit_release(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
@@ -30,36 +32,36 @@ def audit_release(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
 def repeated_keys(listings: DataFrame) -> DataFrame:
     """The keys listed more than once in a month, and the attributes on which those rows disagree.
 
+    A narrow first pass finds the repeats, so that only their rows have their attributes compared.
     Distinct files and variants are counted by grouping on them first, which spreads a busy key.
     """
-    rows, month = valid_rows(listings), [KEY, "year", "month"]
-    repeats = (
-        rows.groupBy(*month)
-        .agg(*exprs("count(*) AS times_listed", "count(DISTINCT file_id) AS files"))
-        .where("times_listed > 1")
-    )
+    rows, month = with_key(clean_columns(listings, [KEY])), [KEY, "year", "month"]
+    repeats = rows.groupBy(*month).agg(*exprs("count(*) AS times_listed", "count(DISTINCT file_id) AS files"))
+    repeats = stage(repeats.where("times_listed > 1"), "repeats")
+    hot_keys = hot_keys_by_count(repeats, month, "times_listed")
+    repeated = salted_join(rows, repeats, month, spread_by=["file_id", "row_pos"], hot_keys=hot_keys)
     conflicts = labels_where({name: f"min({name}) != max({name})" for name in sorted(ATTRIBUTES)})
-    variants = rows.select(*month, *ATTRIBUTES).distinct().groupBy(*month).agg(*exprs(
-        "count(*) AS variants", f"{conflicts} AS conflicting_columns"
-    ))
-    return repeats.join(variants, month)
+    variants = clean_columns(repeated.select(*repeats.columns, *ATTRIBUTES), ATTRIBUTES).distinct()
+    return variants.groupBy(*repeats.columns).agg(*exprs("count(*) AS variants", f"{conflicts} AS conflicting_columns"))
 
 
 def blank_overwrites(listings: DataFrame) -> DataFrame:
     """The details that are blank in a taxpayer's last row but were known before, with that value."""
-    position = struct(*LISTING_ORDER)
-    last_known = (f"max(IF({name} = '', NULL, struct({position} AS at, {name} AS value))) AS {name}" for name in ATTRIBUTES)
+    last_known = (
+        f"max(IF({name} = '', NULL, {struct(*LISTING_ORDER, f'{name} AS value')})) AS {name}" for name in ATTRIBUTES
+    )
+    by_column = (f"struct('{name}' AS column_name, {name} AS known)" for name in ATTRIBUTES)
     return (
         valid_rows(listings)
         .groupBy(KEY)
-        .agg(*exprs(f"max({position}) AS last_row", *last_known))
-        .unpivot([KEY, "last_row"], list(ATTRIBUTES), "column_name", "known")
-        .where("known.at != last_row")
+        .agg(*exprs(f"max({struct(*LISTING_ORDER)}) AS last_row", *last_known))
+        .selectExpr(KEY, "last_row", f"inline(array({', '.join(by_column)}))")
+        .where(" OR ".join(f"known.{name} != last_row.{name}" for name in LISTING_ORDER))
         .selectExpr(
             KEY,
             "column_name",
             "known.value AS known_value",
-            f"{period_key(period('known.at.year', 'known.at.month'))} AS value_period",
+            f"{period_key(period('known.year', 'known.month'))} AS value_period",
             f"{period_key(period('last_row.year', 'last_row.month'))} AS last_seen",
         )
     )

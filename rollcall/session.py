@@ -8,6 +8,8 @@ from pyspark.sql import DataFrame, SparkSession
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # The JVM never compiles a longer method, so Spark should split such a stage instead.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state holds a row per taxpayer and never expires, so it belongs off the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

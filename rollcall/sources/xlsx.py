@@ -4,20 +4,19 @@ import io
 import itertools
 import posixpath
 import re
-import string
 import zipfile
 from collections.abc import Iterator
 from decimal import Decimal
-from xml.etree import ElementTree
+from string import ascii_uppercase, digits
+from xml.etree.ElementTree import Element, TreeBuilder, XMLParser, fromstring
 
-# Column letters in sheet order: A to Z, then AA to ZZ.
-_COLUMN_INDEX = {
+# The index of each column from A to ZZ.
+_COLUMNS = {
     "".join(letters): index
-    for index, letters in enumerate(
-        itertools.chain(string.ascii_uppercase, itertools.product(string.ascii_uppercase, repeat=2))
-    )
+    for index, letters in enumerate([*ascii_uppercase, *itertools.product(ascii_uppercase, repeat=2)])
 }
 _ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_BYTES_PER_STEP = 8192
 
 
 def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
@@ -26,19 +25,19 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
     A damaged file raises, possibly after some rows have been yielded.
     """
     with zipfile.ZipFile(io.BytesIO(content)) as archive:
-        workbook = next(part for _, kind, part in _links(archive, "") if kind == "officeDocument")
-        links = _links(archive, workbook)
-        sheet = ElementTree.fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
-        sheet_link = next(value for name, value in sheet.items() if name.endswith("}id"))
+        [workbook] = (part for _, kind, part in _links(archive, "") if kind == "officeDocument")
+        links, sheet = _links(archive, workbook), fromstring(archive.read(workbook)).find("{*}sheets/{*}sheet")
+        prefix = sheet.tag.removesuffix("sheet")
+        [sheet_link] = (value for name, value in sheet.items() if name.endswith("}id"))
+        [sheet_part] = (part for link, _, part in links if link == sheet_link)
         shared = [
             _rich_text(item, prefix)
             for _, kind, part in links
             if kind == "sharedStrings"
-            for item, prefix in _elements(archive, part, "si")
+            for item in _children(archive, part, "{*}sst")
         ]
         number = 0
-        sheet_part = next(part for link, _, part in links if link == sheet_link)
-        for row, prefix in _elements(archive, sheet_part, "row"):
+        for row in _children(archive, sheet_part, "{*}worksheet/{*}sheetData"):
             number = int(row.get("r") or number + 1)
             if cells := _cells(row, prefix, shared):
                 yield number, cells
@@ -47,68 +46,74 @@ def first_sheet_rows(content: bytes) -> Iterator[tuple[int, list[str | None]]]:
 def _links(archive: zipfile.ZipFile, part: str) -> list[tuple[str, str, str]]:
     """The id, kind and archive path of each part to which ``part`` refers."""
     folder, name = posixpath.split(part)
-    links = ElementTree.fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     return [
         (
             link.get("Id"),
             link.get("Type", "").rpartition("/")[2],
             posixpath.normpath(posixpath.join("/", folder, link.get("Target", ""))).lstrip("/"),
         )
-        for link in links
+        for link in fromstring(archive.read(posixpath.join(folder, "_rels", f"{name}.rels")))
     ]
 
 
-def _elements(archive: zipfile.ZipFile, part: str, name: str):
-    """Stream the elements called ``name`` with their namespace prefix, to the end of the part."""
-    suffix = "}" + name
-    with archive.open(part) as xml:
-        for _, element in ElementTree.iterparse(xml):
-            if element.tag.endswith(suffix):
-                yield element, element.tag[: -len(name)]
-                element.clear()
-
+def _children(archive: zipfile.ZipFile, part: str, path: str) -> Iterator[Element]:
+    """Stream the children of one element, and check that the part is well-formed to its end.
 
-def _cells(row: ElementTree.Element, prefix: str, shared: list[str]) -> list[str | None]:
+    Finished children are taken off the growing tree. This is twice as fast as ``iterparse``, which
+    reports every cell and value on its own.
+    """
+    builder = TreeBuilder()
+    document, parser, parent = builder.start("document", {}), XMLParser(target=builder), None
+    with archive.open(part) as xml:
+        while data := xml.read(_BYTES_PER_STEP):
+            parser.feed(data)
+            if parent is None:
+                parent = document.find(path)
+            else:
+                yield from parent[:-1]
+                del parent[:-1]
+    parser.close()
+    yield from document.iterfind(f"{path}/*")
+
+
+def _cells(row: Element, prefix: str, shared: list[str]) -> list[str | None]:
     cells: list[str | None] = []
-    column, value_tag = -1, prefix + "v"
+    value_tag = prefix + "v"
     for cell in row:
-        address, kind = cell.get("r"), cell.get("t")
-        if address:
-            letters = address.rstrip(string.digits)
-            column = _COLUMN_INDEX[letters] if len(letters) < 3 else _far_column_index(letters)
-        else:
-            column += 1
+        kind, text = cell.get("t"), cell.findtext(value_tag)
         if kind == "inlineStr":
-            text = _rich_text(cell[-1], prefix) if len(cell) else None
-        elif not (text := cell.findtext(value_tag)):
-            continue
-        elif kind == "s":
+            text = "".join(_rich_text(item, prefix) for item in cell.findall(prefix + "is"))
+        elif text and kind == "s":
             text = shared[int(text)]
-        elif kind is None or kind == "n":
+        elif text and kind in (None, "n"):
             text = _plain_decimal(text)
-        elif kind == "b":
+        elif text and kind == "b":
             text = str(text == "1")
-        if not text:
-            continue
-        if column >= len(cells):
-            cells.extend([None] * (column + 1 - len(cells)))
-        cells[column] = text
+
+        # A cell without an address follows the one before it; cells that were left out are empty.
+        letters = cell.get("r", "").rstrip(digits)
+        column = len(cells) if not letters else _COLUMNS[letters] if len(letters) < 3 else _far_column(letters)
+        if column == len(cells):
+            cells.append(text or None)
+        else:
+            cells += [None] * (column + 1 - len(cells))
+            cells[column] = text or None
+    while cells and cells[-1] is None:
+        cells.pop()
     return cells
 
 
-def _rich_text(item: ElementTree.Element, prefix: str) -> str:
+def _far_column(letters: str) -> int:
+    """The index of a column from AAA on."""
+    return (_COLUMNS[letters[:-1]] + 1) * 26 + _COLUMNS[letters[-1]]
+
+
+def _rich_text(item: Element, prefix: str) -> str:
     """The runs of a string joined, without phonetic guides."""
     text = item.findtext(prefix + "t") or ""
     for run in item.findall(prefix + "r"):
         text += run.findtext(prefix + "t") or ""
-    if "_x" in text:
-        return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
-    return text
-
-
-def _far_column_index(letters: str) -> int:
-    """The index of a column from AAA on."""
-    return (_COLUMN_INDEX[letters[:-1]] + 1) * 26 + string.ascii_uppercase.index(letters[-1])
+    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
 
 
 def _plain_decimal(number: str) -> str:

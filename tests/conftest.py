@@ -6,10 +6,12 @@ from rollcall.session import get_session
 
 
 @pytest.fixture(scope="session")
-def spark(tmp_path_factory):
+def spark():
     session = get_session("local[*]", {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
+        # Generated code that does not compile is an error here, not a silent slowdown.
+        "spark.sql.codegen.fallback": "false",
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")
