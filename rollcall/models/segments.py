@@ -21,13 +21,14 @@ def segment_filing_patterns(presence: DataFrame, segments: int = 6, months: int
     """
     recent = Calendar(Calendar.of(presence).periods[-months:])
     strips = stage(filing_strips(recent.within(presence), recent).select("niu_id", "strip"), "strips")
-    if not recent:
-        return strips.selectExpr("niu_id", "0 AS months_present", "0 AS segment", "0D AS distance")
-
     patterns = stage(strips.groupBy("strip").count(), "patterns")
+    pattern_count = patterns.count()
+    if pattern_count < 2:
+        return strips.selectExpr("niu_id", f"{ones()} AS months_present", "0 AS segment", "0D AS distance")
+
     # The seeding draws by position, so the patterns get a layout that depends only on themselves.
-    tasks = patterns.count() // _PATTERNS_PER_TASK + 1
-    patterns = patterns.repartition(tasks, "strip").sortWithinPartitions("strip").selectExpr("count", _FEATURES)
+    patterns = patterns.repartition(pattern_count // _PATTERNS_PER_TASK + 1, "strip").sortWithinPartitions("strip")
+    patterns = patterns.selectExpr("count", _FEATURES)
     model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed).fit(patterns)
 
     means = (f"sum(features[{index}] * count) / sum(count)" for index in range(len(recent)))

@@ -14,7 +14,9 @@ from rollcall.functions.sql import exprs
 # list that is collected is bounded; the lighter ones are left to adaptive execution.
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1000
-SALTS_PER_PARTITION = 4
+
+# Salts land in partitions by hash, so it takes many per partition to fill them evenly.
+SALTS_PER_PARTITION = 16
 
 
 def _fingerprint(on: Sequence[str]) -> str:

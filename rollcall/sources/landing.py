@@ -14,7 +14,7 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.session import new_folder, stage
-from rollcall.sources.storage import ANY_FILE_AGE, Folder
+from rollcall.sources.storage import Folder, file_stream
 
 _FEED_FOLDER = re.compile(r"feed_id=(-?[0-9]+)")
 _UNFINISHED = ".unfinished-"
@@ -94,10 +94,8 @@ class Landing:
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of ``feed_id, file_name`` with each file that lands once, unless it is empty."""
         Folder(self.spark, self.root).create()
-        reader = self.spark.readStream.format("binaryFile").schema(_BINARY_FILE)
-        paths = reader.options(
-            recursiveFileLookup=True, maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE
-        ).load(self.root)
+        reader = file_stream(self.spark, files_per_batch).option("recursiveFileLookup", True)
+        paths = reader.load(self.root, format="binaryFile", schema=_BINARY_FILE)
         place = f"r'/{_FEED_FOLDER.pattern}/([^/]+)$'"
         return paths.selectExpr(
             f"try_cast(regexp_extract(path, {place}, 1) AS BIGINT) AS feed_id",

@@ -3,9 +3,13 @@
 import uuid
 
 from pyspark.sql import SparkSession
+from pyspark.sql.streaming import DataStreamReader
 
-# By default a file stream ignores files that are a week older than the newest it has seen.
-ANY_FILE_AGE = "36500d"
+
+def file_stream(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    """A reader of arriving files. By default Spark would ignore those a week older than the newest."""
+    reader = spark.readStream.option("maxFileAge", "36500d")
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
 
 
 class Folder:

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.schema import ATTRIBUTES, COLUMNS
-from rollcall.sources.storage import ANY_FILE_AGE
+from rollcall.sources.storage import file_stream
 
 _PERIOD = "period_year SMALLINT, period_month SMALLINT"
 _SHORT_NAMES = {"period_year": "year", "period_month": "month"}
@@ -49,5 +49,4 @@ def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """The Parquet files that arrive in ``folder`` as a stream of rows of the table ``name``."""
-    reader = spark.readStream.options(maxFilesPerTrigger=files_per_batch, maxFileAge=ANY_FILE_AGE)
-    return reader.schema(SCHEMAS[name]).parquet(folder).withColumnsRenamed(_SHORT_NAMES)
+    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder).withColumnsRenamed(_SHORT_NAMES)
