@@ -42,8 +42,8 @@ def presence_spells(presence: DataFrame) -> DataFrame:
 
 def filing_regularity(presence: DataFrame) -> DataFrame:
     """Each id's strip, the share of months it was present since it first was, and its longest absence."""
-    strips = filing_strips(presence, Calendar.of(presence)).selectExpr("*", "trim(LEADING '0' FROM strip) AS since_first")
-    return strips.selectExpr(
+    strips = filing_strips(presence, Calendar.of(presence))
+    return strips.selectExpr("*", "trim(LEADING '0' FROM strip) AS since_first").selectExpr(
         "niu_id",
         "strip AS pattern",
         f"{ones()} AS months_present",
@@ -59,9 +59,10 @@ def lapsed_taxpayers(
     """Taxpayers absent from the ``recent`` loaded months, but often present in the ``base`` before."""
     calendar = Calendar.of(presence)
     before_recent = max(len(calendar) - recent, 0)
+    base_strip = f"right(left(strip, {before_recent}), {base})"
     lapsed = (
         filing_strips(presence, calendar)
-        .selectExpr("niu_id", f"{ones(f'right(left(strip, {before_recent}), {base})')} AS base_months", f"{LAST_SLOT} AS last")
+        .selectExpr("niu_id", f"{ones(base_strip)} AS base_months", f"{LAST_SLOT} AS last")
         .where(f"last <= {before_recent} AND base_months >= {at_least}")
     )
     return taxpayers.join(lapsed, "niu_id").selectExpr(

@@ -35,7 +35,12 @@ def attribute_history(listings: DataFrame) -> DataFrame:
         f"lead(period) {_IN_TIME} AS next_period",
         f"months_left - lead(months_left, 1, 0) {_IN_TIME} AS months_listed",
     ).selectExpr(
-        KEY, "version", "state.*", f"{period_key()} AS valid_from", f"{period_key('next_period')} AS valid_to", "months_listed"
+        KEY,
+        "version",
+        "state.*",
+        f"{period_key()} AS valid_from",
+        f"{period_key('next_period')} AS valid_to",
+        "months_listed",
     )
 
 
@@ -66,11 +71,12 @@ def regime_transitions(listings: DataFrame) -> DataFrame:
     moves = (
         _states(valid_rows(listings), ["regime"])
         .where("state.regime != ''")
-        .selectExpr(KEY, year_and_month()[0], f"lag(state.regime) {_IN_TIME} AS from_regime", "state.regime AS to_regime")
+        .selectExpr("*", f"lag(state.regime) {_IN_TIME} AS from_regime", "state.regime AS to_regime")
+        .selectExpr(KEY, *year_and_month(), "from_regime", "to_regime")
         .where("from_regime != to_regime")
     )
     return (
-        moves.groupBy(*moves.columns)
+        moves.groupBy(KEY, "year", "from_regime", "to_regime")
         .count()
         .groupBy("year", "from_regime", "to_regime")
         .agg(*exprs("sum(count) AS moves", "count(*) AS taxpayers"))
@@ -82,7 +88,9 @@ def office_counts_as_listed(listings: DataFrame) -> DataFrame:
     """Monthly taxpayers per office as listed at the time, beside the count by their current office."""
     office = "centre_de_rattachement"
     offices = _states(valid_rows(listings), [office]).selectExpr(
-        "period", f"state.{office} AS listed", f"first(state.{office}) OVER (PARTITION BY {KEY} ORDER BY period DESC) AS today"
+        "period",
+        f"state.{office} AS listed",
+        f"first(state.{office}) OVER (PARTITION BY {KEY} ORDER BY period DESC) AS today",
     )
     return (
         offices.selectExpr("*", f"explode(array_distinct(array(listed, today))) AS {office}")

@@ -11,7 +11,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period, period_of_date, year_and_month
-from rollcall.functions.sql import exprs
+from rollcall.functions.sql import exprs, sums
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.strips import FIRST_SLOT, filing_strips, ones, unroll
 
@@ -20,7 +20,7 @@ _CELL = ("regime", "cri")
 
 def _with_months(filters: DataFrame, calendar: Calendar) -> DataFrame:
     """Add ``periods``, the loaded months in each selection's range, and drop those that have none."""
-    in_range = f"coalesce(p >= {period_of_date('from_month')}, true) AND coalesce(p <= {period_of_date('to_month')}, true)"
+    in_range = f"p BETWEEN coalesce({period_of_date('from_month')}, p) AND coalesce({period_of_date('to_month')}, p)"
     return filters.selectExpr("*", f"filter({calendar.array}, p -> {in_range}) AS periods").where("size(periods) > 0")
 
 
@@ -30,7 +30,9 @@ def _passing(rows: DataFrame, filters: DataFrame) -> DataFrame:
     for values, name in (("regimes", "chosen_regime"), ("cris", "chosen_cri")):
         choices = f"IF({values} IS NULL, array(NULL), array_distinct(array_compact({values})))"
         chosen = chosen.selectExpr("*", f"explode({choices}) AS {name}").drop(values)
-    ways = (f"struct({regime} AS as_regime, {cri} AS as_cri)" for regime in ("regime", "NULL") for cri in ("cri", "NULL"))
+    ways = (
+        f"struct({regime} AS as_regime, {cri} AS as_cri)" for regime in ("regime", "NULL") for cri in ("cri", "NULL")
+    )
     keyed = rows.selectExpr("*", f"inline(array_distinct(array({', '.join(ways)})))")
     return keyed.join(chosen, exprs("as_regime <=> chosen_regime", "as_cri <=> chosen_cri"))
 
@@ -40,8 +42,8 @@ def _monthly_sums(cells: DataFrame, filters: DataFrame, calendar: Calendar, coun
     filters = _with_months(filters, calendar)
     passing = _passing(cells, filters).where("array_contains(periods, period)").select("filter_id", "period", *counts)
     zeros = filters.selectExpr("filter_id", "explode(periods) AS period", *(f"0L AS {count}" for count in counts))
-    sums = passing.unionByName(zeros).groupBy("filter_id", "period").agg(*exprs(*(f"sum({c}) AS {c}" for c in counts)))
-    return sums.selectExpr("filter_id", *year_and_month(), *counts)
+    months = passing.unionByName(zeros).groupBy("filter_id", "period").agg(*sums(counts))
+    return months.selectExpr("filter_id", *year_and_month(), *counts)
 
 
 def filter_presence(filters: DataFrame, taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
@@ -64,7 +66,8 @@ def filter_taxpayers(filters: DataFrame, taxpayers: DataFrame, presence: DataFra
     )
     return (
         _passing(taxpayers.join(filing_strips(presence, calendar), "niu_id"), ranges)
-        .selectExpr("filter_id", "niu_id", "niu", "raison_sociale", f"{ones('substring(strip, first_slot, slots)')} AS months_present")
+        .selectExpr("*", "substring(strip, first_slot, slots) AS in_range")
+        .selectExpr("filter_id", "niu_id", "niu", "raison_sociale", f"{ones('in_range')} AS months_present")
         .where("months_present > 0")
     )
 
@@ -89,5 +92,5 @@ def filtered_kpis(filters: DataFrame, taxpayers: DataFrame, presence: DataFrame)
         ))
         .selectExpr("*", f"{calendar.period_at()} AS period")
     )
-    sums = _monthly_sums(cells, filters, calendar, ["active", "new_count", "lapsed", "before"])
-    return sums.selectExpr("* EXCEPT (before)", "try_divide(before - lapsed, before) AS retention_rate")
+    months = _monthly_sums(cells, filters, calendar, ["active", "new_count", "lapsed", "before"])
+    return months.selectExpr("* EXCEPT (before)", "try_divide(before - lapsed, before) AS retention_rate")

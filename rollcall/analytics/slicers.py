@@ -9,7 +9,7 @@ import itertools
 from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import year_and_month
-from rollcall.functions.sql import exprs
+from rollcall.functions.sql import exprs, sums
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.strips import FIRST_SLOT, filing_strips, unroll
 from rollcall.sources.versions import publish_table
@@ -49,11 +49,9 @@ def office_rollup(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
     offices = years.join(taxpayers, "niu_id").groupBy("year", "cri", OFFICE).agg(*exprs(
         "count(*) AS taxpayers", "sum(months) AS filing_months", "count_if(is_active) AS active_now"
     ))
-    counts = offices.columns[3:]
-    levels = offices.groupingSets([["year", "cri", OFFICE], ["year", "cri"], ["year"]], "year", "cri", OFFICE).agg(*exprs(
-        "CASE grouping_id() WHEN 0 THEN 'office' WHEN 1 THEN 'region' ELSE 'all' END AS level",
-        *(f"sum({count}) AS {count}" for count in counts),
-    ))
+    counts, groups = offices.columns[3:], [["year", "cri", OFFICE], ["year", "cri"], ["year"]]
+    level = "CASE grouping_id() WHEN 0 THEN 'office' WHEN 1 THEN 'region' ELSE 'all' END AS level"
+    levels = offices.groupingSets(groups, *groups[0]).agg(*exprs(level), *sums(counts))
     return levels.fillna("", ["cri", OFFICE]).select("year", "level", "cri", OFFICE, *counts)
 
 

@@ -118,7 +118,9 @@ def new_registrations(presence: DataFrame) -> DataFrame:
         .selectExpr("period", f"ids & ~{_SEEN_BEFORE} AS new_ids")
         .groupBy("period")
         .agg(*exprs(_count("new_ids", "new_taxpayers")))
-        .selectExpr(*year_and_month(), "new_taxpayers", "sum(new_taxpayers) OVER (ORDER BY period) AS registered_to_date")
+        .selectExpr(
+            *year_and_month(), "new_taxpayers", "sum(new_taxpayers) OVER (ORDER BY period) AS registered_to_date"
+        )
     )
 
 

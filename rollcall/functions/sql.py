@@ -11,6 +11,11 @@ def exprs(*expressions: str) -> list[Column]:
     return [F.expr(expression) for expression in expressions]
 
 
+def sums(columns: Iterable[str]) -> list[Column]:
+    """The sum of each column, under its own name."""
+    return exprs(*(f"sum({column}) AS {column}" for column in columns))
+
+
 def quote(text: str) -> str:
     """A string literal."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

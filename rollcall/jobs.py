@@ -10,7 +10,7 @@ from datetime import date
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.analytics import filing, history, lookups, search, selections, sketches, slicers, trends
-from rollcall.models import activities, columns, forecast, lapse, segments
+from rollcall.models import activities, columns, forecast, labels, lapse, segments
 from rollcall.operators import manifest, registry
 from rollcall.operators.cleaning import valid_rows
 from rollcall.plans import build, fetch, intake, merge, pending, retention
@@ -402,7 +402,7 @@ def infer_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def harmonize_activity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
     """Map misspelled, reworded and run-on industry labels to one clean list."""
-    return activities.harmonize_activity_labels(read_table(spark, data_dir, "listings"))
+    return labels.harmonize_activity_labels(read_table(spark, data_dir, "listings"))
 
 
 def recover_unmatched_columns(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,16 +1,11 @@
-"""Making the industry column usable: filling its blanks and merging its spellings."""
-
-import re
+"""Suggesting an industry for taxpayers that have none, from what their names have in common with others."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.functions.sql import exprs, strings
-from rollcall.functions.text import NA_TOKENS, folded_words
-from rollcall.operators.cleaning import valid_rows
-from rollcall.operators.edits import one_edit_pairs
+from rollcall.functions.sql import exprs
+from rollcall.functions.text import folded_words
 from rollcall.operators.skew import hot_keys_by_count, salted_join
-from rollcall.schema import KEY
 from rollcall.session import stage
 
 # Every fifth id is held out of training, so that the suggestions can be measured.
@@ -19,14 +14,7 @@ TEST_EVERY = 5
 # Added to a word's occurrences, so that a word seen once is not taken as proof.
 WORD_SMOOTHING = 2
 
-# French articles, prepositions and conjunctions, whose presence does not change an industry.
-STOP_WORDS = ("A", "AU", "AUX", "D", "DE", "DES", "DU", "EN", "ET", "L", "LA", "LE", "LES")
-
-# A spelling is taken for a typing error if one edit turns it into a spelling this much more common.
-TYPO_DOMINANCE = 2
-MIN_TYPO_LENGTH = 4
-
-_NO_INDUSTRY = sorted({re.sub("[^A-Z0-9]", "", token.upper()) for token in NA_TOKENS} - {""})
+_ROLE = f"CASE WHEN activite_principale = '' THEN 'blank' WHEN niu_id % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"
 
 
 def infer_activity(taxpayers: DataFrame) -> DataFrame:
@@ -35,114 +23,35 @@ def infer_activity(taxpayers: DataFrame) -> DataFrame:
     The model is a decision list: each word points to the industry it is most often seen with, and a
     name follows its most reliable word. Without one that beats the commonest industry, it gets that.
     """
-    role = f"CASE WHEN activite_principale = '' THEN 'blank' WHEN niu_id % {TEST_EVERY} = 0 THEN 'test' ELSE 'train' END"
-    name = "concat(raison_sociale, ' ', sigle)"
-    people = taxpayers.selectExpr("niu_id", f"{role} AS role", "activite_principale AS label", f"{name} AS name")
-    words = people.selectExpr("niu_id", "role", "label", f"explode_outer(array_distinct({folded_words('name')})) AS word")
-
-    favourite = ("min(struct(-count AS against, label)) AS best", "sum(count) AS seen")
-    commonest, prior = (
-        people.where("role = 'train'").groupBy("label").count().agg(*exprs(*favourite))
-        .selectExpr("best.label", "coalesce(-best.against / seen, 0D)").first()
-    )
-    rules = (
-        words.where("role = 'train'").groupBy("word", "label").count().groupBy("word").agg(*exprs(*favourite))
-        .selectExpr("word", "seen", f"struct(-best.against / (seen + {WORD_SMOOTHING}) AS reliability, best.label) AS rule")
+    examples = taxpayers.selectExpr(
+        "niu_id", f"{_ROLE} AS role", "activite_principale AS label", "concat(raison_sociale, ' ', sigle) AS name"
     )
-    rules = stage(rules, "rules")
+    words = examples.selectExpr("*", f"explode_outer(array_distinct({folded_words('name')})) AS word")
+    commonest, its_share = _favourites(examples).selectExpr("label", "coalesce(votes / seen, 0D)").first()
+    favourites = stage(_favourites(words.where("word IS NOT NULL"), "word"), "words")
+    rules = favourites.selectExpr("word", f"struct(votes / (seen + {WORD_SMOOTHING}) AS reliability, label) AS rule")
+
+    # Names without a word each get a key of their own that matches nothing, rather than sharing null.
     voters = words.selectExpr("niu_id", "role", "coalesce(word, concat('#', niu_id)) AS word")
-    reliable = rules.where(f"rule.reliability > {prior!r}D").select("word", "rule")
-    votes = salted_join(voters, reliable, ["word"], "left", spread_by=["niu_id"], hot_keys=hot_keys_by_count(rules, ["word"], "seen"))
+    votes = salted_join(
+        voters,
+        rules.where(f"rule.reliability > {its_share!r}D"),
+        ["word"],
+        "left",
+        spread_by=["niu_id"],
+        hot_keys=hot_keys_by_count(favourites, ["word"], "seen"),
+    )
     suggested = F.coalesce(F.expr("max(rule).label"), F.lit(commonest).cast("string"))
     return votes.groupBy("niu_id", "role").agg(suggested.alias("suggested"))
 
 
-def harmonize_activity_labels(listings: DataFrame) -> DataFrame:
-    """Map every industry label that was ever listed to one clean ``industry``.
-
-    The clean list is learned: it consists of the spellings that most taxpayers use. ``reason`` tells
-    how a label got there:
-
-    - ``kept``: it is the clean spelling itself;
-    - ``respelled``: it differs only in case, accents, spaces or punctuation;
-    - ``reworded``: it has the same words in another order or number, or with other articles;
-    - ``misspelled``: it is one typing error away from a much more common label;
-    - ``run_on``: it strings several industries together. ``industries`` lists them all, and the first
-      counts as the main one;
-    - ``placeholder``: it names no industry, and maps to ''.
-    """
-    labels = valid_rows(listings).where("activite_principale != ''").groupBy(*exprs("activite_principale AS label"))
-    phrases = stage(_phrases(labels.agg(*exprs(f"count(DISTINCT {KEY}) AS taxpayers", "count(*) AS times_listed"))), "phrases")
-    spellings = phrases.where("text != ''").groupBy("text").agg(*exprs(
-        "sum(IF(at = 0, taxpayers, 0)) AS support",
-        "min(struct(IF(at = 0, -taxpayers, 0), phrase, wording)) AS usual",
-        "count(*) AS uses",
-    ))
-    spellings = stage(spellings.selectExpr("text", "support", "usual.phrase AS name", "usual.wording", "uses"), "spellings")
-
-    meanings = salted_join(
-        phrases, _meanings(spellings), ["text"], "left", spread_by=["label"], hot_keys=hot_keys_by_count(spellings, ["text"], "uses")
-    )
-    # A label has about two phrases per part, so these lists are no larger than the label itself.
-    read = meanings.groupBy("label", "taxpayers", "times_listed").agg(*exprs(
-        "max(IF(at = 0, struct(text, meaning.*), NULL)) AS whole",
-        "sort_array(collect_list(struct(at, meaning.*)) FILTER (WHERE at > 0)) AS parts",
-    ))
-    return read.selectExpr(
-        "*",
-        "array_distinct(filter(parts, part -> part.support > whole.support).name) AS named",
-        rf"label NOT RLIKE r'\p{{L}}' OR array_contains({strings(_NO_INDUSTRY)}, whole.text) AS is_placeholder",
-    ).selectExpr(
-        "*", "CASE WHEN is_placeholder THEN array() WHEN size(named) > 0 THEN named ELSE array(coalesce(whole.name, label)) END AS industries"
-    ).selectExpr(
-        "label",
-        "coalesce(get(industries, 0), '') AS industry",
-        "industries",
-        """CASE WHEN is_placeholder THEN 'placeholder' WHEN size(named) > 0 THEN 'run_on'
-                WHEN industries[0] = label THEN 'kept' ELSE whole.reason END AS reason""",
-        "taxpayers",
-        "times_listed",
-    )
-
-
-def _phrases(labels: DataFrame) -> DataFrame:
-    """Each label as a whole (``at`` 0) and, if it has commas, each part and each two adjacent parts.
-
-    Two parts are tried together because the name of one industry may contain a comma. ``text`` is a
-    phrase's folded letters, and ``wording`` its significant words in singular and alphabetical order.
-    """
-    pieces = """flatten(transform(parts, (part, i) -> array(
-        struct(i + 1 AS at, part AS phrase), struct(i + 1 AS at, concat(part, ',', get(parts, i + 1)) AS phrase))))"""
-    words = folded_words("regexp_replace(phrase, '[Œœ]', 'OE')")
-    stems = f"transform(array_except(words, {strings(STOP_WORDS)}), word -> regexp_replace(word, '(?<=...)[SX]$', ''))"
+def _favourites(examples: DataFrame, *by: str) -> DataFrame:
+    """Per group of training rows: its commonest ``label``, that label's ``votes``, and all rows ``seen``."""
     return (
-        labels.selectExpr("*", "split(label, '[,;]') AS parts")
-        .selectExpr("*", f"inline(concat(array(struct(0 AS at, label AS phrase)), IF(size(parts) > 1, {pieces}, array())))")
-        .where("phrase IS NOT NULL")
-        .selectExpr("* EXCEPT (parts)", f"{words} AS words")
-        .selectExpr("* EXCEPT (words)", "array_join(words, '') AS text", f"array_join(array_sort({stems}), ' ') AS wording")
-    )
-
-
-def _meanings(spellings: DataFrame) -> DataFrame:
-    """For each spelling, the ``meaning`` it merges into: a name, its support and the reason."""
-    entries = spellings.select("text", "support", "name")
-    typos = (
-        one_edit_pairs(entries.where(f"length(text) >= {MIN_TYPO_LENGTH}"))
-        .selectExpr("inline(array(struct(a AS source, b AS target), struct(b AS source, a AS target)))")
-        .where(f"target.support >= {TYPO_DOMINANCE} * greatest(source.support, 1)")
-        .selectExpr("source.text", "target", "'misspelled' AS reason")
-    )
-    worded = spellings.where("wording != ''")
-    usual = worded.where("support > 0").groupBy("wording").agg(*exprs(
-        "max_by(struct(text, support, name), struct(support, text)) AS target"
-    ))
-    rewordings = worded.join(usual, "wording").where("text != target.text").selectExpr("text", "target", "'reworded' AS reason")
-    merges = stage(typos.unionByName(rewordings), "merges")
-
-    # A spelling that is itself merged away cannot take others in.
-    final = merges.join(merges.selectExpr("text AS merged"), F.expr("target.text = merged"), "left_anti")
-    best = final.groupBy("text").agg(*exprs("max(struct(target.support, target.name, reason)) AS merged"))
-    return entries.join(best, "text", "left").selectExpr(
-        "text", "coalesce(merged, struct(support, name, 'respelled' AS reason)) AS meaning"
+        examples.where("role = 'train'")
+        .groupBy(*by, "label")
+        .count()
+        .groupBy(*by)
+        .agg(*exprs("max(struct(count AS votes, label)) AS best", "sum(count) AS seen"))
+        .select(*by, "best.*", "seen")
     )

@@ -47,8 +47,8 @@ def recover_unmatched_columns(sheets: DataFrame, rows: DataFrame) -> DataFrame:
         .groupBy("sheet_id", "index")
         .agg(*exprs("max(struct(round(confidence, 6) AS confidence, cells, position)) AS best"))
     )
-    lacking = layouts.selectExpr("sheet_id", "headers", "posexplode(positions) AS (index, matched)").where("matched = 0")
-    return lacking.join(found, ["sheet_id", "index"], "left").selectExpr(
+    expected = layouts.selectExpr("sheet_id", "headers", "posexplode(positions) AS (index, matched)")
+    return expected.where("matched = 0").join(found, ["sheet_id", "index"], "left").selectExpr(
         "sheet_id",
         f"{strings(COLUMNS)}[index] AS column_name",
         "best.position",
@@ -93,6 +93,6 @@ def rescue_sheet_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     recovered = recover_unmatched_columns(sheets, rows).where("position IS NOT NULL").groupBy("sheet_id").agg(
         *exprs("map_from_entries(collect_list(struct(column_name, position))) AS recovered")
     )
-    repaired = f"zip_with({strings(COLUMNS)}, positions, (name, matched) -> coalesce(try_element_at(recovered, name), matched))"
-    layouts = sheet_layouts(sheets).join(recovered, "sheet_id").selectExpr("sheet_id", "year", "month", f"{repaired} AS positions")
+    repaired = f"zip_with({strings(COLUMNS)}, positions, (name, at) -> coalesce(try_element_at(recovered, name), at))"
+    layouts = sheet_layouts(sheets).join(recovered, "sheet_id").withColumn("positions", *exprs(repaired))
     return with_key(conform_rows(rows, layouts)).where(f"upper({KEY}) != '{KEY.upper()}'")

@@ -21,6 +21,7 @@ from rollcall.operators.registry import (
 )
 from rollcall.plans.intake import Intake
 from rollcall.schema import WORKBOOK_ORDER
+from rollcall.session import temporary_stages
 from rollcall.sources.landing import Landing, spread_by_size
 from rollcall.sources.versions import Version, Versions
 
@@ -55,7 +56,7 @@ def _publish(
         tables[PRESENCE] = sorted_presence(presence_rows(rows, ids, ids.id_type))
     if ids.next_id == 0:
         log.warning("No valid rows: nothing is published below %s", releases.root)
-        return Build(tables, None)
+        return Build({name: table.limit(0) for name, table in tables.items()}, None)
 
     with releases.publish() as draft:
         tables = {name: draft.write(name, table) for name, table in tables.items()}
@@ -65,10 +66,12 @@ def _publish(
             draft.facts.update(active=active, historical=ids.next_id - active)
         if PRESENCE in tables:
             draft.facts.update(presence_rows=tables[PRESENCE].count())
-    log.info("Published %s: %s", draft.folder, draft.facts)
+    megabytes = {name: round(draft.size_bytes(name) / 2**20, 1) for name in tables}
+    log.info("Published %s: %s, megabytes: %s", draft.folder, draft.facts, megabytes)
     return Build(tables, draft)
 
 
+@temporary_stages()
 def build_from_listings(listings: DataFrame, out_dir: str, tables: Sequence[str] = BOTH_TABLES) -> Build:
     """Rebuild the named tables from raw listings. The counts are recorded with the version.
 
@@ -93,6 +96,7 @@ class WorkbookRegistry:
         self.releases = Versions(landing.spark, f"{root}/releases")
         self.intakes = Versions(landing.spark, f"{root}/intakes")
 
+    @temporary_stages()
     def rebuild(self, files: DataFrame | None = None, tables: Sequence[str] = BOTH_TABLES) -> Build:
         """Read each list once and publish the tables. ``files`` is a listing that was just taken.
 

@@ -8,6 +8,7 @@ from rollcall.functions.file_names import canonical_name
 from rollcall.functions.periods import YEARS_KEPT, rolling_window
 from rollcall.functions.sql import exprs
 from rollcall.operators.manifest import FEED_MONTH, with_addresses, with_months
+from rollcall.session import temporary_stages
 from rollcall.sources.landing import Landing
 from rollcall.sources.portals import Portal
 from rollcall.sources.versions import publish_table
@@ -21,6 +22,7 @@ def resolve_sources(feeds: DataFrame, portal: Portal, run_date: date, years: int
     ))
 
 
+@temporary_stages()
 def fetch_snapshots(
     feeds: DataFrame, portal: Portal, landing: Landing, out_dir: str, run_date: date, years: int = YEARS_KEPT
 ) -> DataFrame:
@@ -60,6 +62,5 @@ def fetch_summary(statuses: DataFrame) -> DataFrame:
         "int(count_if(status = 'not_found')) AS failed",
         f"sort_array({failures}).file_name AS failed_files",
     ))
-    return counts.selectExpr(
-        "*", "CASE WHEN failed > downloaded THEN 'error' WHEN downloaded > 0 THEN 'success' ELSE 'warning' END AS outcome"
-    )
+    outcome = "CASE WHEN failed > downloaded THEN 'error' WHEN downloaded > 0 THEN 'success' ELSE 'warning' END"
+    return counts.selectExpr("*", f"{outcome} AS outcome")

@@ -12,6 +12,7 @@ from rollcall.operators.ids import issue_ids
 from rollcall.operators.registry import flag_active, latest_details, presence_rows, summarize_listings, upsert_details
 from rollcall.plans.build import PRESENCE, TAXPAYERS, sorted_presence
 from rollcall.schema import TAXPAYER_COLUMNS
+from rollcall.session import temporary_stages
 from rollcall.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -31,6 +32,7 @@ class IncrementalRegistry:
     def __init__(self, spark: SparkSession, root: str):
         self.versions = Versions(spark, root)
 
+    @temporary_stages()
     def add_batch(self, listings: DataFrame, number: int, newest: int | None = None) -> None:
         """Fold in raw listings of any months. ``newest`` is their newest period, if that is known."""
         recorded = self.versions.numbers()

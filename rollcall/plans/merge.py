@@ -16,12 +16,14 @@ from rollcall.operators.registry import (
 )
 from rollcall.plans.build import TAXPAYERS, sorted_presence
 from rollcall.schema import KEY
+from rollcall.session import temporary_stages
 from rollcall.sources.storage import Folder
 from rollcall.sources.versions import Versions
 
 _ADOPTED = "_ADOPTED"
 
 
+@temporary_stages()
 def merge_taxpayers(stored: DataFrame, listings: DataFrame, out_dir: str) -> DataFrame:
     """Upsert the listings and publish the result as the next version below ``out_dir``.
 
@@ -48,6 +50,7 @@ def replace_months(presence: DataFrame, path: str) -> None:
     writer.parquet(path, mode="overwrite", partitionBy=["year", "month"], compression="snappy")
 
 
+@temporary_stages()
 def merge_presence(stored: DataFrame, taxpayers: DataFrame, listings: DataFrame, out_dir: str) -> DataFrame:
     """Replace the delivered months in ``<out_dir>/presence`` and return the whole table.
 

@@ -9,6 +9,7 @@ from rollcall.functions.sql import exprs
 from rollcall.operators.manifest import FEED_MONTH, snapshot_files
 from rollcall.plans.intake import Intake
 from rollcall.schema import KEY
+from rollcall.session import temporary_stages
 from rollcall.sources.landing import Landing, spread_by_size
 from rollcall.sources.versions import Versions
 
@@ -34,6 +35,7 @@ class PeriodLoader:
         rows = self.loads.read_all("rows")
         return rows.join(current, [*FEED_MONTH, "load_no"], "left_semi").select(*rows.columns).drop("load_no")
 
+    @temporary_stages()
     def load(
         self,
         files: DataFrame,

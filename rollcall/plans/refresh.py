@@ -12,7 +12,7 @@ from rollcall.functions.text import strip
 from rollcall.operators.manifest import with_addresses, with_months
 from rollcall.plans.build import WorkbookRegistry
 from rollcall.plans.fetch import fetch_snapshots, fetch_summary
-from rollcall.session import stage
+from rollcall.session import stage, temporary_stages
 from rollcall.sources.landing import Landing
 from rollcall.sources.portals import Portal
 from rollcall.sources.versions import Versions
@@ -20,6 +20,7 @@ from rollcall.sources.versions import Versions
 log = logging.getLogger(__name__)
 
 
+@temporary_stages()
 def refresh_registry(
     feeds: DataFrame, portal: Portal, landing: Landing, out_dir: str, run_date: date, years: int = YEARS_KEPT
 ) -> DataFrame:
@@ -69,9 +70,8 @@ def _gates(feeds: DataFrame, portal: Portal, expected: int) -> DataFrame:
     up_to_date = f"marker = '{format_period(expected)}'"
     probes = with_addresses(with_months(feeds.where(f"NOT {up_to_date}"), range(expected, expected + 1)))
     published = portal.available(probes).selectExpr("feed_id", "true AS is_published").distinct()
-    return feeds.join(published, "feed_id", "left").selectExpr(
-        *feeds.columns, f"CASE WHEN {up_to_date} THEN 'up_to_date' WHEN is_published IS NULL THEN 'unpublished' END AS gate"
-    )
+    gate = f"CASE WHEN {up_to_date} THEN 'up_to_date' WHEN is_published IS NULL THEN 'unpublished' END"
+    return feeds.join(published, "feed_id", "left").selectExpr(*feeds.columns, f"{gate} AS gate")
 
 
 def _summary(gates: DataFrame, statuses: DataFrame, files: DataFrame, expected: int) -> DataFrame:

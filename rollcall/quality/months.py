@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.periods import period, period_key, year_and_month
-from rollcall.functions.sql import exprs
+from rollcall.functions.sql import exprs, sums
 from rollcall.functions.text import clean
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.cleaning import valid_rows
@@ -136,4 +136,4 @@ def _months_in_common(strips: DataFrame, kinds: Sequence[str], months: int) -> D
         yield pa.record_batch({"a": a + 1, "b": b + 1, **{kind: total[a, b] for kind, total in totals.items()}})
 
     partial = strips.mapInArrow(multiply, ", ".join(f"{name} BIGINT" for name in ("a", "b", *kinds)))
-    return partial.groupBy(*exprs("int(a) AS a", "int(b) AS b")).agg(*exprs(*(f"sum({kind}) AS {kind}" for kind in kinds)))
+    return partial.groupBy(*exprs("int(a) AS a", "int(b) AS b")).agg(*sums(kinds))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period, period_key
-from rollcall.functions.sql import exprs, strings
+from rollcall.functions.sql import exprs, strings, sums
 from rollcall.operators.cleaning import clean_columns
 from rollcall.operators.headers import (
     EXPECTED_HEADERS,
@@ -59,13 +59,16 @@ def header_drift(sheets: DataFrame, rows: DataFrame) -> DataFrame:
 
 def rows_per_period(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """Files, rows read and valid rows for each month and in ``total``, also where there are none."""
-    files = snapshot_files(sheets).selectExpr(
-        "year", "month", "1L AS files", "bigint(headers IS NULL) AS unreadable_files", "0L AS rows_read", "0L AS valid_rows"
-    )
-    read = conform_rows(rows, sheet_layouts(sheets)).selectExpr("year", "month", "0L", "0L", "1L", f"bigint({KEY} != '')")
-    counts = files.columns[2:]
-    sums = exprs(*(f"sum({count}) AS {count}" for count in counts))
-    months = files.union(read).groupBy("year", "month").agg(*sums)
-    twice = months.selectExpr(f"explode(array({period_key(period())}, 'total')) AS period_key", *counts)
-    empty_total = sheets.sparkSession.range(0, 1, 1, 1).selectExpr("'total'", *("0L" for _ in counts))
-    return twice.union(empty_total).groupBy("period_key").agg(*sums)
+    counts = ["files", "unreadable_files", "rows_read", "valid_rows"]
+    month = f"{period_key(period())} AS period_key"
+    of_files = snapshot_files(sheets).groupBy(*exprs(month)).agg(*exprs(
+        "count(*) AS files", "count_if(headers IS NULL) AS unreadable_files"
+    ))
+    of_rows = conform_rows(rows, sheet_layouts(sheets)).groupBy("year", "month").agg(*exprs(
+        "count(*) AS rows_read", f"count_if({KEY} != '') AS valid_rows"
+    ))
+    months = of_files.unionByName(of_rows.selectExpr(month, "rows_read", "valid_rows"), allowMissingColumns=True)
+    # Every figure counts for its month and for the total, which is there even if nothing else is.
+    twice = months.selectExpr("explode(array(period_key, 'total')) AS period_key", *counts)
+    total = sheets.sparkSession.sql("SELECT 'total' AS period_key")
+    return twice.unionByName(total, allowMissingColumns=True).groupBy("period_key").agg(*sums(counts)).fillna(0)

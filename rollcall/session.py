@@ -2,9 +2,14 @@
 
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
+from rollcall.sources.storage import ScratchFolder
+
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
@@ -18,6 +23,8 @@ SETTINGS = {
     "spark.ui.enabled": "false",
 }
 
+_scope: ContextVar[list[ScratchFolder] | None] = ContextVar("staged tables", default=None)
+
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings. The library also works with any other session."""
@@ -57,7 +64,27 @@ def stage(frame: DataFrame, label: str) -> DataFrame:
     Unlike a cache the table outlives executors. Its readers can prune columns, and Spark learns its
     real size before choosing whether to broadcast it.
     """
-    return write_table(frame, new_folder(frame.sparkSession, label))
+    folder = ScratchFolder(frame.sparkSession, f"{shared_folder(frame.sparkSession)}/rollcall", label)
+    if (staged := _scope.get()) is not None:
+        staged.append(folder)
+    return write_table(frame, folder.path)
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables staged inside a block or decorated function when it ends.
+
+    This is for jobs that publish their results. Elsewhere a staged table stays, because a DataFrame
+    that was returned may still read it.
+    """
+    staged: list[ScratchFolder] = []
+    token = _scope.set(staged)
+    try:
+        yield
+    finally:
+        _scope.reset(token)
+        for folder in staged:
+            folder.remove()
 
 
 def spread_scan(scan: DataFrame) -> DataFrame:

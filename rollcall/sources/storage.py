@@ -41,6 +41,9 @@ class Folder:
             return []
         return [status.getPath().getName() for status in self._fs.listStatus(self._root)]
 
+    def size_bytes(self) -> int:
+        return self._fs.getContentSummary(self._root).getLength()
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -58,3 +61,15 @@ class Folder:
             stream.close()
         if self.exists(name) or not self._fs.rename(draft, self._child(name)):
             raise FileExistsError(f"{self.uri}/{name}")
+
+
+class ScratchFolder:
+    """A folder under a new, random name. Because nothing else can be in it, it may be removed."""
+
+    def __init__(self, spark: SparkSession, parent: str, label: str):
+        self._spark = spark
+        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+
+    def remove(self) -> None:
+        folder = Folder(self._spark, self.path)
+        folder._fs.delete(folder._root, True)

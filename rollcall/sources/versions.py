@@ -43,6 +43,9 @@ class Version:
         """Whether the version holds the table and its folder is still there."""
         return table in self.schemas and Folder(self.spark, self.folder).exists(table)
 
+    def size_bytes(self, table: str) -> int:
+        return Folder(self.spark, self.path(table)).size_bytes()
+
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 

@@ -5,6 +5,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import exprs
+from rollcall.session import temporary_stages
 from rollcall.sources.versions import Version, Versions
 
 # In a stream this is the time of the micro-batch: the same for all its rows, and again on a replay.
@@ -27,7 +28,7 @@ def drain_into_versions(stream: DataFrame, out_dir: str, write: Callable[[DataFr
             # A replay of a published batch writes nothing, but must still run to bring the state on.
             batch.write.format("noop").mode("append").save()
             return
-        with versions.publish(number) as draft:
+        with temporary_stages(), versions.publish(number) as draft:
             write(batch, draft)
 
     drain(stream, out_dir, on_batch)

@@ -34,7 +34,9 @@ def stream_monthly_counts(listings: DataFrame, out_dir: str) -> DataFrame | None
         .groupBy(*cell, KEY)
         .agg(*exprs("count(*) AS rows_so_far", "min(batch) AS first_batch"))
         .where(f"{KEY} IS NULL OR first_batch = {BATCH_TIME}")
-        .selectExpr(*cell, f"IF({KEY} IS NULL, rows_so_far, 0) AS presence_rows", f"bigint({KEY} IS NOT NULL) AS taxpayers")
+        .selectExpr(
+            *cell, f"IF({KEY} IS NULL, rows_so_far, 0) AS presence_rows", f"bigint({KEY} IS NOT NULL) AS taxpayers"
+        )
     )
     versions = Versions(listings.sparkSession, out_dir)
 

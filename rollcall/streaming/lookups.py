@@ -36,6 +36,7 @@ def stream_lookups(lookups: DataFrame, taxpayers: DataFrame, out_dir: str) -> Da
         matched = salted_join(stage(batch, "requests"), known, [KEY], "left", spread_by=["lookup_id"])
         answers = draft.write("answers", matched.selectExpr(*batch.columns, "niu_id", f"{_ANSWER} AS answer"))
         changes = answers.selectExpr(f"{_HOUR_START} AS hour_start", "answer", "1L AS lookups")
-        draft.write("hourly", running_totals(changes, versions, "hourly", ["hour_start", "answer"], "sum(lookups) AS lookups"))
+        totals = running_totals(changes, versions, "hourly", ["hour_start", "answer"], "sum(lookups) AS lookups")
+        draft.write("hourly", totals)
 
     return drain_into_versions(first_deliveries, out_dir, write).read_latest("hourly")

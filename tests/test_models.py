@@ -4,9 +4,10 @@ import numpy as np
 import pytest
 
 from rollcall import jobs
-from rollcall.models.activities import harmonize_activity_labels, infer_activity
+from rollcall.models.activities import infer_activity
 from rollcall.models.columns import recover_unmatched_columns, rescue_sheet_rows
 from rollcall.models.forecast import forecast_active_counts
+from rollcall.models.labels import harmonize_activity_labels
 from rollcall.models.lapse import predict_lapse
 from rollcall.models.segments import segment_filing_patterns
 from rollcall.operators.calendar import Calendar
