@@ -66,21 +66,24 @@ def snapshot_diff(listings: DataFrame) -> DataFrame:
     )
 
 
-def regime_transitions(listings: DataFrame) -> DataFrame:
-    """The moves between tax regimes in each year. Months with a blank regime are passed over."""
-    moves = (
-        _states(valid_rows(listings), ["regime"])
-        .where("state.regime != ''")
-        .selectExpr("*", f"lag(state.regime) {_IN_TIME} AS from_regime", "state.regime AS to_regime")
-        .selectExpr(KEY, *year_and_month(), "from_regime", "to_regime")
-        .where("from_regime != to_regime")
-    )
+def transitions(listings: DataFrame, attribute: str, label: str) -> DataFrame:
+    """The moves between the values of an attribute in each year, as ``from_<label>`` and ``to_<label>``.
+
+    Months in which the attribute is blank are passed over. ``share`` is the part that a destination has
+    in all of that year's moves from the same value.
+    """
+    source, target = f"from_{label}", f"to_{label}"
     return (
-        moves.groupBy(KEY, "year", "from_regime", "to_regime")
+        _states(valid_rows(listings), [attribute])
+        .where(f"state.{attribute} != ''")
+        .selectExpr("*", f"lag(state.{attribute}) {_IN_TIME} AS {source}", f"state.{attribute} AS {target}")
+        .where(f"{source} != {target}")
+        .selectExpr(KEY, *year_and_month(), source, target)
+        .groupBy(KEY, "year", source, target)
         .count()
-        .groupBy("year", "from_regime", "to_regime")
+        .groupBy("year", source, target)
         .agg(*exprs("sum(count) AS moves", "count(*) AS taxpayers"))
-        .selectExpr("*", "moves / sum(moves) OVER (PARTITION BY year, from_regime) AS share")
+        .selectExpr("*", f"moves / sum(moves) OVER (PARTITION BY year, {source}) AS share")
     )
 
 

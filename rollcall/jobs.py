@@ -14,6 +14,7 @@ from rollcall.models import activities, columns, forecast, labels, lapse, segmen
 from rollcall.operators import manifest, registry
 from rollcall.operators.cleaning import valid_rows
 from rollcall.plans import build, fetch, intake, merge, pending, retention
+from rollcall.quality import feeds as feed_quality
 from rollcall.quality import identities, months, sheets, tables
 from rollcall.session import new_folder, spread_scan
 from rollcall.sources.landing import LandingCopy
@@ -47,6 +48,16 @@ def resolve_sources(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return fetch.resolve_sources(feeds, RecordedPortal(responses), run_date)
 
 
+def publication_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after the end of a month each feed's list lands."""
+    return feed_quality.publication_delays(read_table(spark, data_dir, "workbooks"))
+
+
+def portal_health(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """Each portal's timeouts and errors, and the address spelling it usually publishes under."""
+    return feed_quality.portal_health(*read_tables(spark, data_dir, "feeds", "portal_responses"), run_date)
+
+
 def expire_workbooks(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """Copy the workbooks into landing folders of the job's own, and delete the expired ones there."""
     return retention.expire_workbooks(LandingCopy(read_table(spark, data_dir, "workbooks")), run_date)
@@ -297,7 +308,12 @@ def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The moves between tax regimes in each year."""
-    return history.regime_transitions(read_table(spark, data_dir, "listings"))
+    return history.transitions(read_table(spark, data_dir, "listings"), "regime", "regime")
+
+
+def office_moves(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The transfers between tax offices in each year."""
+    return history.transitions(read_table(spark, data_dir, "listings"), "centre_de_rattachement", "office")
 
 
 def office_counts_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -332,6 +348,12 @@ def audit_release(spark: SparkSession, data_dir: str) -> DataFrame:
     return tables.audit_release(*read_tables(spark, data_dir, *_RELEASE))
 
 
+def release_changes(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Merge the listings into the published taxpayer table, and show what that changes."""
+    published = read_table(spark, data_dir, "stored_taxpayers")
+    return tables.release_changes(published, merge_taxpayers(spark, data_dir, out_dir))
+
+
 def repeated_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The numbers listed more than once in a month, and whether their rows disagree."""
     return tables.repeated_keys(read_table(spark, data_dir, "listings"))
@@ -367,6 +389,11 @@ def key_variants(spark: SparkSession, data_dir: str) -> DataFrame:
     return identities.key_variants(read_table(spark, data_dir, "listings"))
 
 
+def mistyped_keys(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Taxpayer numbers that are one typing error away from a far commoner number of the same name."""
+    return identities.mistyped_keys(read_table(spark, data_dir, "listings"))
+
+
 def similar_names(spark: SparkSession, data_dir: str) -> DataFrame:
     """Registered names that are one typing error apart."""
     return identities.similar_names(read_table(spark, data_dir, "stored_taxpayers"))

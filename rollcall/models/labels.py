@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 from rollcall.functions.sql import exprs, strings
 from rollcall.functions.text import NA_TOKENS, folded_words
 from rollcall.operators.cleaning import valid_rows
-from rollcall.operators.edits import one_edit_pairs
+from rollcall.operators.edits import both_directions, one_edit_pairs
 from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.schema import KEY
 from rollcall.session import stage
@@ -110,8 +110,7 @@ def _meanings(spellings: DataFrame) -> DataFrame:
     """For each spelling, the ``meaning`` it merges into: a support, a name and the reason."""
     entries = spellings.select("text", "support", "name")
     typos = (
-        one_edit_pairs(entries.where(f"length(text) >= {MIN_TYPO_LENGTH}"))
-        .selectExpr("inline(array(struct(a AS source, b AS target), struct(b AS source, a AS target)))")
+        both_directions(one_edit_pairs(entries.where(f"length(text) >= {MIN_TYPO_LENGTH}")))
         .where(f"target.support >= {TYPO_DOMINANCE} * greatest(source.support, 1)")
         .selectExpr("source.text", "target", "'misspelled' AS reason")
     )

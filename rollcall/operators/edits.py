@@ -1,12 +1,16 @@
 """Finding texts that are one typing error apart by equi-joins, without comparing all pairs."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
+from rollcall.functions.sql import struct
+
 
-def one_edit_pairs(texts: DataFrame) -> DataFrame:
+def one_edit_pairs(texts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
     """All pairs of rows ``a, b`` whose ``text`` is at Levenshtein distance 1, the smaller text first.
 
-    The texts must be distinct and ASCII.
+    Only rows that agree in the ``within`` columns pair up. Among those, texts are distinct and ASCII.
 
     A text is keyed by what lies before and after each of its characters and each of its gaps. Texts
     meet on a key exactly when one character was replaced (character meets character) or inserted
@@ -14,28 +18,32 @@ def one_edit_pairs(texts: DataFrame) -> DataFrame:
     one, however many texts begin or end alike. Keys and texts travel as hashes, and the pairs found
     are checked against the texts themselves.
     """
-    before = "substring(bytes, 1, at)"
-    places = texts.selectExpr(
-        "xxhash64(text) AS id", "binary(text) AS bytes", "explode(sequence(0, length(text))) AS at"
-    )
-    keys = places.selectExpr(
-        "id",
-        f"""explode(IF(at < length(bytes),
-                array(xxhash64({before}, substring(bytes, at + 1)), xxhash64({before}, substring(bytes, at + 2))),
-                array(xxhash64({before}, substring(bytes, at + 1))))) AS key""",
+    identity = f"xxhash64({', '.join([*within, 'text'])}) AS id"
+    before = ", ".join([*within, "substring(bytes, 1, at)"])
+    gap, character = (f"xxhash64({before}, substring(bytes, at + {skip}))" for skip in (1, 2))
+    keys = (
+        texts.selectExpr(identity, *within, "binary(text) AS bytes")
+        .selectExpr("*", "explode(sequence(0, length(bytes))) AS at")
+        .selectExpr("id", f"explode(IF(at < length(bytes), array({gap}, {character}), array({gap}))) AS key")
     )
-    ids = keys.toDF("id_a", "key").join(keys.toDF("id_b", "key"), "key").where("id_a < id_b")
-    named = texts.selectExpr("xxhash64(text) AS id", "struct(text, * EXCEPT (text)) AS row")
+    met = keys.toDF("id_a", "key").join(keys.toDF("id_b", "key"), "key").where("id_a < id_b")
+    rows = texts.selectExpr(identity, f"{struct('text', *texts.drop('text').columns)} AS row")
+    is_pair = ["levenshtein(row_a.text, row_b.text, 1) = 1", *(f"row_a.{name} = row_b.{name}" for name in within)]
     return (
-        ids.select("id_a", "id_b")
+        met.select("id_a", "id_b")
         .distinct()
-        .join(named.toDF("id_a", "row_a"), "id_a")
-        .join(named.toDF("id_b", "row_b"), "id_b")
-        .where("levenshtein(row_a.text, row_b.text, 1) = 1")
+        .join(rows.toDF("id_a", "row_a"), "id_a")
+        .join(rows.toDF("id_b", "row_b"), "id_b")
+        .where(" AND ".join(is_pair))
         .selectExpr("least(row_a, row_b) AS a", "greatest(row_a, row_b) AS b")
     )
 
 
+def both_directions(pairs: DataFrame) -> DataFrame:
+    """Each pair of ``one_edit_pairs`` twice, as ``source`` and ``target``."""
+    return pairs.selectExpr("inline(array(struct(a AS source, b AS target), struct(b AS source, a AS target)))")
+
+
 def word_halves(word: str, length: str) -> str:
     """Two keys for a ``word``, one of which it shares with every word of ``length`` within one edit.
 

@@ -93,13 +93,14 @@ def upsert_details(stored: DataFrame, incoming: DataFrame, tie_breakers: Sequenc
     )
 
 
-def presence_rows(rows: DataFrame, ids: IssuedIds, id_type: str) -> DataFrame:
-    """One ``niu_id, year, month`` per valid row. A key listed twice in a month gives two rows."""
+def presence_rows(rows: DataFrame, ids: IssuedIds, id_type: str, distinct: bool = False) -> DataFrame:
+    """One ``niu_id, year, month`` per valid row or, if ``distinct``, per key and month."""
     order = ids.keys.schema["first_row"].dataType.fieldNames()
-    hot_keys = hot_keys_by_count(ids.keys, [KEY], "times_listed")
-    joined = salted_join(
-        rows.select(KEY, *order), ids.keys.select(KEY, "niu_id"), [KEY], spread_by=order, hot_keys=hot_keys
-    )
+    if distinct:
+        rows, hot_keys = rows.select(KEY, "year", "month").distinct(), []
+    else:
+        rows, hot_keys = rows.select(KEY, *order), hot_keys_by_count(ids.keys, [KEY], "times_listed")
+    joined = salted_join(rows, ids.keys.select(KEY, "niu_id"), [KEY], spread_by=order, hot_keys=hot_keys)
     return joined.selectExpr(f"CAST(niu_id AS {id_type}) AS niu_id", "year", "month")
 
 

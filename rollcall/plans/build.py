@@ -7,7 +7,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from rollcall.functions.file_names import looks_like_snapshot
-from rollcall.operators.calendar import newest_period
+from rollcall.operators.calendar import NO_PERIOD, newest_period
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.ids import issue_ids
 from rollcall.operators.manifest import snapshot_files, with_period
@@ -24,6 +24,7 @@ from rollcall.schema import WORKBOOK_ORDER
 from rollcall.session import temporary_stages
 from rollcall.sources.landing import Landing, spread_by_size
 from rollcall.sources.versions import Version, Versions
+from rollcall.sources.workbooks import FILE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -44,26 +45,28 @@ def sorted_presence(presence: DataFrame) -> DataFrame:
     return presence.sortWithinPartitions("year", "month", "niu_id")
 
 
-def _publish(
-    rows: DataFrame, keys: DataFrame, newest: int | None, releases: Versions, names: Sequence[str], **facts
-) -> Build:
-    """Number the ``keys`` of the valid ``rows``, and publish the named tables together."""
-    ids = issue_ids(keys)
-    tables = {}
+def _derive(rows: DataFrame, keys: DataFrame, newest: int, names: Sequence[str], distinct: bool) -> tuple[dict, int]:
+    """Number the ``keys`` of the valid ``rows``. Returns the named tables and the number of taxpayers."""
+    ids, tables = issue_ids(keys), {}
     if TAXPAYERS in names:
         tables[TAXPAYERS] = flag_active(latest_details(ids.keys, ids.id_type), newest)
     if PRESENCE in names:
-        tables[PRESENCE] = sorted_presence(presence_rows(rows, ids, ids.id_type))
-    if ids.next_id == 0:
+        tables[PRESENCE] = sorted_presence(presence_rows(rows, ids, ids.id_type, distinct))
+    return tables, ids.next_id
+
+
+def _publish(releases: Versions, tables: dict[str, DataFrame], total: int, **facts) -> Build:
+    """Publish the tables together, and record their counts with the version."""
+    if total == 0:
         log.warning("No valid rows: nothing is published below %s", releases.root)
         return Build({name: table.limit(0) for name, table in tables.items()}, None)
 
     with releases.publish() as draft:
         tables = {name: draft.write(name, table) for name, table in tables.items()}
-        draft.facts.update(facts, total=ids.next_id)
+        draft.facts.update(facts, total=total)
         if TAXPAYERS in tables:
             active = tables[TAXPAYERS].where("is_active").count()
-            draft.facts.update(active=active, historical=ids.next_id - active)
+            draft.facts.update(active=active, historical=total - active)
         if PRESENCE in tables:
             draft.facts.update(presence_rows=tables[PRESENCE].count())
     megabytes = {name: round(draft.size_bytes(name) / 2**20, 1) for name in tables}
@@ -72,15 +75,20 @@ def _publish(
 
 
 @temporary_stages()
-def build_from_listings(listings: DataFrame, out_dir: str, tables: Sequence[str] = BOTH_TABLES) -> Build:
-    """Rebuild the named tables from raw listings. The counts are recorded with the version.
+def build_from_listings(
+    listings: DataFrame, out_dir: str, tables: Sequence[str] = BOTH_TABLES, distinct_presence: bool = False
+) -> Build:
+    """Rebuild the named tables from raw listings.
 
-    Rows without a key still tell which month is the newest, and so who is active.
+    Rows without a key still tell which month is the newest, and so who is active. A key listed twice
+    in a month has two presence rows, unless ``distinct_presence`` is set.
     """
-    rows, releases = valid_rows(listings), Versions(listings.sparkSession, out_dir)
-    if TAXPAYERS not in tables:
-        return _publish(rows, first_seen(rows), None, releases, tables)
-    return _publish(rows, summarize_listings(listings), newest_period(listings), releases, tables)
+    rows = valid_rows(listings)
+    if TAXPAYERS in tables:
+        keys, newest = summarize_listings(listings), newest_period(listings)
+    else:
+        keys, newest = first_seen(rows), NO_PERIOD
+    return _publish(Versions(listings.sparkSession, out_dir), *_derive(rows, keys, newest, tables, distinct_presence))
 
 
 class WorkbookRegistry:
@@ -97,7 +105,9 @@ class WorkbookRegistry:
         self.intakes = Versions(landing.spark, f"{root}/intakes")
 
     @temporary_stages()
-    def rebuild(self, files: DataFrame | None = None, tables: Sequence[str] = BOTH_TABLES) -> Build:
+    def rebuild(
+        self, files: DataFrame | None = None, tables: Sequence[str] = BOTH_TABLES, distinct_presence: bool = False
+    ) -> Build:
         """Read each list once and publish the tables. ``files`` is a listing that was just taken.
 
         The newest month is that of the newest name. If its file is unreadable, nobody is active.
@@ -106,20 +116,20 @@ class WorkbookRegistry:
         lists = snapshot_files(files)
         intake = Intake.of(spread_by_size(lists), self.landing).staged()
         with self.intakes.publish() as account:
-            account.write("files", intake.files().join(lists, ["feed_id", "file_name", "year", "month"]))
+            account.write("files", intake.files().join(lists, list(FILE_COLUMNS)))
             account.write("quarantine", intake.unreadable())
             named_like_lists = with_period(files.where(looks_like_snapshot("file_name")))
             account.write("skipped_names", named_like_lists.where("year IS NULL").select("feed_id", "file_name"))
         rows = intake.rows()
-        keys = summarize_keys(rows, WORKBOOK_ORDER)
-        return _publish(rows, keys, newest_period(lists), self.releases, tables, intake=account.number)
+        derived = _derive(rows, summarize_keys(rows, WORKBOOK_ORDER), newest_period(lists), tables, distinct_presence)
+        return _publish(self.releases, *derived, intake=account.number)
 
     def is_current(self, files: DataFrame) -> bool:
         """Whether both tables exist and were built from exactly the lists among ``files``."""
         release = self.releases.latest()
         if release is None or not all(map(release.has, BOTH_TABLES)):
             return False
-        identity = ["feed_id", "file_name", "size_bytes"]
+        identity = ["feed_id", "file_name", "size_bytes", "modified_at"]
         built_from = self.intakes.get(release.facts["intake"]).read("files").selectExpr(*identity, "true AS before")
         now = snapshot_files(files).selectExpr(*identity, "true AS now")
         return built_from.join(now, identity, "full").where("before IS NULL OR now IS NULL").isEmpty()

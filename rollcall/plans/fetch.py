@@ -49,7 +49,7 @@ def fetch_snapshots(
     return publish_table(statuses, out_dir, "status")
 
 
-def fetch_summary(statuses: DataFrame) -> DataFrame:
+def ingest_summary(statuses: DataFrame) -> DataFrame:
     """Per feed: the count of each status, the files not found in time order, and an ``outcome``.
 
     It is ``error`` if more months failed than were downloaded, otherwise ``success`` if any was

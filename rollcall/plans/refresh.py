@@ -11,7 +11,7 @@ from rollcall.functions.sql import exprs
 from rollcall.functions.text import strip
 from rollcall.operators.manifest import with_addresses, with_months
 from rollcall.plans.build import WorkbookRegistry
-from rollcall.plans.fetch import fetch_snapshots, fetch_summary
+from rollcall.plans.fetch import fetch_snapshots, ingest_summary
 from rollcall.session import stage, temporary_stages
 from rollcall.sources.landing import Landing
 from rollcall.sources.portals import Portal
@@ -81,7 +81,7 @@ def _summary(gates: DataFrame, statuses: DataFrame, files: DataFrame, expected:
     ))
     expected_file = canonical_name(str(expected // 12), str(expected % 12 + 1))
     has_expected = f"gate IS NULL AND NOT array_contains(failed_files, {expected_file})"
-    return gates.join(fetch_summary(statuses), "feed_id", "left").join(read, "feed_id", "left").selectExpr(
+    return gates.join(ingest_summary(statuses), "feed_id", "left").join(read, "feed_id", "left").selectExpr(
         "feed_id",
         "coalesce(gate, outcome) AS outcome",
         *(f"coalesce({count}, 0) AS {count}" for count in ("downloaded", "skipped", "failed", "presence_rows")),

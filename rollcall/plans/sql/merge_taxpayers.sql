@@ -1,14 +1 @@
-WITH versions AS (
-    SELECT niu, raison_sociale, sigle, activite_principale, regime, cri, centre_de_rattachement,
-        last_seen_year, last_seen_month, 0 AS is_incoming
-    FROM stored_taxpayers
-    UNION ALL
-    SELECT niu, raison_sociale, sigle, activite_principale, regime, cri, centre_de_rattachement, year, month, 1 FROM last_rows
-), periods AS (
-    SELECT last_seen_year::INT * 12 + last_seen_month - 1 AS period FROM stored_taxpayers
-    UNION SELECT period FROM cleaned_listings
-)
-SELECT niu_id, v.* EXCLUDE (is_incoming),
-    last_seen_year::INT * 12 + last_seen_month - 1 = (SELECT max(period) FROM periods) AS is_active
-FROM versions v JOIN merged_ids USING (niu)
-QUALIFY row_number() OVER (PARTITION BY niu ORDER BY last_seen_year DESC, last_seen_month DESC, is_incoming DESC) = 1
+SELECT * FROM merged_taxpayers

@@ -6,7 +6,7 @@ from rollcall.functions.sql import exprs
 from rollcall.functions.text import folded_name
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.components import component_roots
-from rollcall.operators.edits import one_edit_pairs
+from rollcall.operators.edits import both_directions, one_edit_pairs
 from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.schema import KEY
 from rollcall.session import stage
@@ -14,6 +14,11 @@ from rollcall.session import stage
 # Among shorter names, one letter is more often another name than a typing error.
 MIN_NAME_LENGTH = 8
 
+# A number is taken for a typing error of one that is listed at least this many times as often.
+TYPO_DOMINANCE = 3
+
+_BARE_KEY = f"upper(regexp_replace({KEY}, '[^A-Za-z0-9]+', ''))"
+
 
 def _with_group(members: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
     """Join taxpayer numbers to the summary of their group, spreading the members of a large one."""
@@ -27,7 +32,7 @@ def key_variants(listings: DataFrame) -> DataFrame:
         valid_rows(listings)
         .groupBy(KEY)
         .agg(*exprs("count(*) AS times_listed"))
-        .selectExpr("*", f"upper(regexp_replace({KEY}, '[^A-Za-z0-9]+', '')) AS bare_niu")
+        .selectExpr("*", f"{_BARE_KEY} AS bare_niu")
         .where("bare_niu != ''")
     )
     keys = stage(keys, "keys")
@@ -38,6 +43,36 @@ def key_variants(listings: DataFrame) -> DataFrame:
     return variants.select(KEY, "bare_niu", "main_niu", "variants", "times_listed")
 
 
+def mistyped_keys(listings: DataFrame) -> DataFrame:
+    """Numbers with a character dropped, added or wrong, each with the number that was probably meant.
+
+    The two must have been listed under the same name, the likely one far more often. Numbers are
+    compared in their bare form; differences of case or punctuation alone are for ``key_variants``.
+    """
+    listed = (
+        valid_rows(listings)
+        .groupBy(KEY, "raison_sociale")
+        .count()
+        .groupBy(*exprs(f"{_BARE_KEY} AS text", f"{folded_name('raison_sociale')} AS name"))
+        .agg(*exprs("sum(count) AS times_listed"))
+    )
+    pairs = one_edit_pairs(stage(listed, "numbers").where("text != '' AND name != ''"), within=["name"])
+    evidence = "struct(target.times_listed, target.text, source.name, source.times_listed AS own)"
+    return (
+        both_directions(pairs)
+        .where(f"target.times_listed >= {TYPO_DOMINANCE} * source.times_listed")
+        .groupBy(*exprs("source.text AS bare_niu"))
+        .agg(*exprs(f"max({evidence}) AS best"))
+        .selectExpr(
+            "bare_niu",
+            "best.text AS likely_niu",
+            "best.name AS shared_name",
+            "best.own AS times_listed",
+            "best.times_listed AS likely_times_listed",
+        )
+    )
+
+
 def similar_names(taxpayers: DataFrame) -> DataFrame:
     """Pairs of names one typing error apart, ignoring case, accents, spaces and punctuation."""
     names = taxpayers.groupBy(*exprs(f"{folded_name('raison_sociale')} AS text")).agg(*exprs("count(*) AS taxpayers"))

@@ -29,6 +29,26 @@ def audit_release(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
     )
 
 
+def release_changes(before: DataFrame, after: DataFrame) -> DataFrame:
+    """What a new taxpayer table changes for dashboards: who is ``added``, ``removed`` or ``changed``.
+
+    The month last seen is left out of the comparison, since it moves for everyone who is still listed.
+    """
+    compared = sorted(("niu_id", *ATTRIBUTES, "is_active"))
+    differing = labels_where({name: f"old.{name} != new.{name}" for name in compared})
+    return (
+        before.selectExpr(KEY, f"{struct(*compared)} AS old")
+        .join(after.selectExpr(KEY, f"{struct(*compared)} AS new"), KEY, "full")
+        .selectExpr(
+            KEY,
+            "coalesce(new.niu_id, old.niu_id) AS niu_id",
+            "CASE WHEN old IS NULL THEN 'added' WHEN new IS NULL THEN 'removed' ELSE 'changed' END AS change",
+            f"{differing} AS changed_columns",
+        )
+        .where("change != 'changed' OR size(changed_columns) > 0")
+    )
+
+
 def repeated_keys(listings: DataFrame) -> DataFrame:
     """The keys listed more than once in a month, and the attributes on which those rows disagree.
 

@@ -12,6 +12,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.session import new_folder, stage
 from rollcall.sources.storage import Folder, file_stream
@@ -23,7 +24,12 @@ _BYTES_PER_TASK = 32 << 20
 _OPENING_COST_BYTES = 16 << 10
 
 _BINARY_FILE = "path STRING, modificationTime TIMESTAMP, length BIGINT, content BINARY"
-_LISTING = pa.schema([("feed_id", pa.int64()), ("file_name", pa.string()), ("size_bytes", pa.int64())])
+_LISTING = pa.schema([
+    ("feed_id", pa.int64()),
+    ("file_name", pa.string()),
+    ("size_bytes", pa.int64()),
+    ("modified_at", pa.timestamp("us", "UTC")),
+])
 
 
 class FeedFolders:
@@ -47,7 +53,7 @@ class FeedFolders:
 
     def files(self, feed_id: int) -> list[dict]:
         return [
-            {"feed_id": feed_id, "file_name": entry.base_name, "size_bytes": entry.size}
+            {"feed_id": feed_id, "file_name": entry.base_name, "size_bytes": entry.size, "modified_at": entry.mtime}
             for entry in self.filesystem.get_file_info(arrow_fs.FileSelector(self.folder(feed_id)))
             if entry.is_file and not entry.base_name.startswith(_UNFINISHED)
         ]
@@ -77,7 +83,7 @@ class Landing:
         self.folders = FeedFolders(Folder(spark, self.root).uri)
 
     def files(self) -> DataFrame:
-        """``feed_id, file_name, size_bytes`` of every file, as of now. No file is opened."""
+        """``feed_id, file_name, size_bytes, modified_at`` of every file, as of now. No file is opened."""
         folders = self.folders
         feed_ids = pa.array(folders.feed_ids(), pa.int64())
 
@@ -88,8 +94,7 @@ class Landing:
 
         feeds = self.spark.createDataFrame(pa.table({"feed_id": feed_ids}))
         feeds = feeds.repartition(len(feed_ids) // _FOLDERS_PER_TASK + 1)
-        listing = feeds.mapInArrow(list_folders, "feed_id BIGINT, file_name STRING, size_bytes BIGINT")
-        return stage(listing, "listing")
+        return stage(feeds.mapInArrow(list_folders, from_arrow_schema(_LISTING)), "listing")
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of ``feed_id, file_name`` with each file that lands once, unless it is empty."""

@@ -119,10 +119,10 @@ def awkward_tables(seed: int) -> dict[str, list]:
     """
     rng = random.Random(seed)
     pick = rng.choice
-    blanks = [None, "", " ", "N/A", " N/A ", "nan", " nan\t", "NULL"]
-    keys = [f"K{n}" for n in range(24)] + ["k1", "K-1", "K 2", "é", "--", "K​3", "😀", "￮"]
+    blanks = [None, "", " ", "N/A", " N/A ", "nan", "\u00a0nan\t", "NULL"]
+    keys = [f"K{n}" for n in range(24)] + ["k1", "K-1", "K 2", "é", "--", "K\u200b3", "😀", "\uffee"]
     names = [
-        "SOCIÉTÉ ALPHA", "SOCIÉTÉ ALPHA", "société alpha", "SOCIETE ALPHAS", "SOCIETE ALPA", "SOCIETE ALPHB",
+        "SOCIÉTÉ ALPHA", "SOCIE\u0301TE\u0301 ALPHA", "société alpha", "SOCIETE ALPHAS", "SOCIETE ALPA", "SOCIETE ALPHB",
         "AAAAAAAA", "AAAAAAAAA", "AAAAAAA", "ETS 100% BIO", "A_B.*(C", "店", "x" * 300, "x" * 299 + "y", "B\nC", "ETS ET",
     ] + [f"NAME {n}" for n in range(30)]
     labels = ["", "A", "a", "B", "É", "N/A", "all"]
@@ -130,7 +130,7 @@ def awkward_tables(seed: int) -> dict[str, list]:
     ids = [-(2**40), -65, -64, -1, *range(0, 40, 2), 63, 64, 65, 2**40]
 
     def typed(values: list[str]) -> str | None:
-        return pick(blanks) if rng.random() < 0.2 else pick(["", "", "", " ", " "]) + pick(values) + pick(["", "", "\n"])
+        return pick(blanks) if rng.random() < 0.2 else pick(["", "", "", " ", "\u2003"]) + pick(values) + pick(["", "", "\n"])
 
     def file_name() -> str:
         month, year = pick(MONTH_NAMES[:3]), pick([2020, 2021, 2026, 2030])

@@ -8,7 +8,7 @@ import pytest
 
 from rollcall.plans import refresh
 from rollcall.plans.build import PRESENCE, TAXPAYERS, WorkbookRegistry
-from rollcall.plans.fetch import fetch_snapshots, fetch_summary, resolve_sources
+from rollcall.plans.fetch import fetch_snapshots, ingest_summary, resolve_sources
 from rollcall.plans.refresh import refresh_registry
 from rollcall.sources.portals import HttpPortal, RecordedPortal, http_request
 from rollcall.sources.versions import Versions
@@ -62,7 +62,7 @@ def test_addresses_are_tried_in_order_with_retries(spark, tmp_path, portal_of):
         "FICHIER_JANVIER_2026.xlsx": b"old", "FICHIER_FEVRIER_2026.xlsx": b"third",
         "FICHIER_MARS_2026.xlsx": b"", "FICHIER_Mai_2026.xlsx": b"other",
     }
-    assert rows_of(fetch_summary(statuses)) == [(1, 2, 1, 2, ("FICHIER_AVRIL_2026.xlsx", "FICHIER_MAI_2026.xlsx"), "success")]
+    assert rows_of(ingest_summary(statuses)) == [(1, 2, 1, 2, ("FICHIER_AVRIL_2026.xlsx", "FICHIER_MAI_2026.xlsx"), "success")]
     again = fetch_snapshots(*arguments, date(2026, 4, 1), years=0)
     assert rows_of(again, "status", "attempts") == [("skipped", 0)] * 3
 
@@ -99,14 +99,14 @@ def test_outcome_weighs_failures_against_downloads(spark):
     runs = {1: [], 2: ["downloaded"], 3: ["downloaded", "not_found"], 4: ["not_found"], 5: ["downloaded", "not_found", "not_found"]}
     rows = [(feed, 2026, month, "f", status) for feed, run in runs.items() for month, status in enumerate(["skipped", *run], 1)]
     statuses = frame(spark, "feed_id INT, year INT, month INT, file_name STRING, status STRING", rows)
-    outcomes = [outcome for _, outcome in rows_of(fetch_summary(statuses), "feed_id", "outcome")]
+    outcomes = [outcome for _, outcome in rows_of(ingest_summary(statuses), "feed_id", "outcome")]
     assert outcomes == ["warning", "success", "success", "error", "error"]
 
 
 def test_a_half_written_file_is_not_listed_and_a_landed_one_not_replaced(spark, tmp_path):
     landing = land(spark, tmp_path, {".unfinished-1": b"half", "a.xlsx": b"old"})
     landing.save(frame(spark, "feed_id BIGINT, file_name STRING, file_bytes BINARY", [(1, "a.xlsx", b"newer"), (2, "b.gz", b"b")]))
-    assert rows_of(landing.files()) == [(1, "a.xlsx", 3), (2, "b.gz", 1)]
+    assert rows_of(landing.files(), "feed_id", "file_name", "size_bytes") == [(1, "a.xlsx", 3), (2, "b.gz", 1)]
 
 
 class Scheduled:
@@ -151,8 +151,12 @@ def test_refresh_rebuilds_only_for_new_input_or_a_missing_table(spark, tmp_path,
 
     files = scheduled.landing.files()
     assert not scheduled.registry.is_current(files.where("feed_id = 1"))
-    monkeypatch.setattr("rollcall.sources.storage.Folder.exists", lambda _, name: name != PRESENCE)
-    assert not scheduled.registry.is_current(files)
+    with monkeypatch.context() as patch:
+        patch.setattr("rollcall.sources.storage.Folder.exists", lambda _, name: name != PRESENCE)
+        assert not scheduled.registry.is_current(files)
+
+    reissued = land(spark, tmp_path / "landing", {"FICHIER_JANVIER_2026.xlsx": b"<HTML>"})
+    assert not scheduled.registry.is_current(reissued.files())
 
 
 @pytest.mark.parametrize("stop_at", ["rollcall.plans.build.presence_rows", f"{refresh.__name__}._summary"])

@@ -18,7 +18,7 @@ def evaluate(spark, expression, texts) -> list:
 def test_cleaning_examples(spark):
     examples = {
         None: "", "  ": "", "NA": "", "None": "", " nan ": "", " N/A ": "N/A", "NAN": "NAN", "finance": "finance",
-        "a  b": "a  b", "007": "007", "\tabc\xa0": "abc", "​abc​": "​abc​", "É": "É", "~ ": "~",
+        "a  b": "a  b", "007": "007", "\tabc\xa0": "abc", "\u200babc\u200b": "\u200babc\u200b", "É": "É", "~ ": "~",
     }
     assert evaluate(spark, clean, examples) == list(examples.values())
     assert set(evaluate(spark, clean, NA_TOKENS)) == {""}
@@ -44,7 +44,7 @@ def test_folding_agrees_with_unicode_decomposition_for_every_character(spark):
 
 
 def test_accents_do_not_split_words_but_other_letters_do(spark):
-    texts = ["Société l'Été", "main-d'œuvre", "Straße 12", "店", None]
+    texts = ["Socie\u0301te\u0301 l'Été", "main-d'œuvre", "Straße 12", "店", None]
     expected = [("SOCIETE", "L", "ETE"), ("MAIN", "D", "UVRE"), ("STRASSE", "12"), (), None]
     assert evaluate(spark, folded_words, texts) == expected
 

@@ -1,8 +1,10 @@
+from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 
-from rollcall.session import new_folder, shared_folder
+from rollcall.session import new_folder, shared_folder, stage, temporary_stages
 from rollcall.sources.versions import Versions, publish_table
 from tests.compare import rows_of
 
@@ -44,3 +46,15 @@ def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session():
     assert new_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/rollcall/x-")
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", {}))
+
+
+def test_only_the_tables_staged_inside_a_scope_are_removed_with_it(spark):
+    def folder_of(table) -> Path:
+        return Path(urlparse(table.inputFiles()[0]).path).parent
+
+    outside = stage(spark.range(3), "outside")
+    with temporary_stages():
+        inside = folder_of(stage(outside, "inside"))
+        assert inside.exists()
+    assert not inside.exists()
+    assert outside.count() == 3
