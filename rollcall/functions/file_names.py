@@ -44,10 +44,13 @@ def canonical_name(year: str = "year", month: str = "month") -> str:
 
 def candidate_uris(base_uri: str = "base_uri", year: str = "year", month: str = "month") -> str:
     """The 16 addresses a month may have, best first: upper-case spellings, then capitalised."""
-    addresses = [
-        f"concat({base_uri}, '/{PREFIX}{before}', element_at({strings(names)}, int({month})), "
-        f"'{after}', string({year}), '{EXTENSION}')"
-        for names in (MONTH_NAMES, [name.capitalize() for name in MONTH_NAMES])
+    spellings = [
+        f"struct({quote(before)} AS before, {quote(after)} AS after, {is_upper} AS is_upper)"
+        for is_upper in (True, False)
         for before, after in SEPARATORS
     ]
-    return f"array({', '.join(addresses)})"
+    upper, capitalised = (
+        f"element_at({strings(names)}, int({month}))" for names in (MONTH_NAMES, map(str.capitalize, MONTH_NAMES))
+    )
+    name = f"'/{PREFIX}', s.before, IF(s.is_upper, {upper}, {capitalised}), s.after, string({year}), '{EXTENSION}'"
+    return f"transform(array({', '.join(spellings)}), s -> concat({base_uri}, {name}))"

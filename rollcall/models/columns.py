@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import exprs, strings
 from rollcall.functions.text import clean
-from rollcall.operators.cleaning import with_key
 from rollcall.operators.headers import POSITIONS
 from rollcall.quality.sheets import conform_rows, join_sheets, sheet_layouts
 from rollcall.schema import COLUMNS, KEY
@@ -95,4 +94,4 @@ def rescue_sheet_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     )
     repaired = f"zip_with({strings(COLUMNS)}, positions, (name, at) -> coalesce(try_element_at(recovered, name), at))"
     layouts = sheet_layouts(sheets).join(recovered, "sheet_id").withColumn("positions", *exprs(repaired))
-    return with_key(conform_rows(rows, layouts)).where(f"upper({KEY}) != '{KEY.upper()}'")
+    return conform_rows(rows, layouts).where(f"upper({KEY}) NOT IN ('', '{KEY.upper()}')")

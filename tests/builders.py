@@ -26,7 +26,10 @@ def archive(sheet_data: str, shared: str | None = None, main: str = MAIN) -> byt
     """An xlsx file around the given XML. Its first sheet is stored second, as Excel may do."""
 
     def links(*targets: tuple[str, str]) -> str:
-        items = (f'<Relationship Id="{kind}{n}" Type="{LINKS}/{kind}" Target="{to}"/>' for n, (kind, to) in enumerate(targets))
+        items = (
+            f'<Relationship Id="{kind}{n}" Type="{LINKS}/{kind}" Target="{to}"/>'
+            for n, (kind, to) in enumerate(targets)
+        )
         return f"<Relationships>{''.join(items)}</Relationships>"
 
     targets = [("worksheet", "worksheets/sheet1.xml"), ("worksheet", "/xl/worksheets/sheet2.xml")]
@@ -81,7 +84,9 @@ def land(spark, root: Path, files: dict[str, bytes], feed_id: int = 1) -> Landin
 def arrow_table(ddl: str, rows) -> pa.Table:
     """Rows given as tuples, or as dicts that may leave columns out."""
     schema = to_arrow_schema(StructType.fromDDL(ddl))
-    return pa.Table.from_pylist([row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema)
+    return pa.Table.from_pylist(
+        [row if isinstance(row, dict) else dict(zip(schema.names, row)) for row in rows], schema
+    )
 
 
 def frame(spark, ddl: str, rows):
@@ -122,24 +127,41 @@ def awkward_tables(seed: int) -> dict[str, list]:
     blanks = [None, "", " ", "N/A", " N/A ", "nan", "\u00a0nan\t", "NULL"]
     keys = [f"K{n}" for n in range(24)] + ["k1", "K-1", "K 2", "é", "--", "K\u200b3", "😀", "\uffee"]
     names = [
-        "SOCIÉTÉ ALPHA", "SOCIE\u0301TE\u0301 ALPHA", "société alpha", "SOCIETE ALPHAS", "SOCIETE ALPA", "SOCIETE ALPHB",
-        "AAAAAAAA", "AAAAAAAAA", "AAAAAAA", "ETS 100% BIO", "A_B.*(C", "店", "x" * 300, "x" * 299 + "y", "B\nC", "ETS ET",
+        "SOCIÉTÉ ALPHA",
+        "SOCIE\u0301TE\u0301 ALPHA",
+        "société alpha",
+        "SOCIETE ALPHAS",
+        "SOCIETE ALPA",
+        "SOCIETE ALPHB",
+        "AAAAAAAA", "AAAAAAAAA", "AAAAAAA", "ETS 100% BIO", "A_B.*(C", "店", "x" * 300, "x" * 299 + "y", "B\nC",
+        "ETS ET",
     ] + [f"NAME {n}" for n in range(30)]
     labels = ["", "A", "a", "B", "É", "N/A", "all"]
     months = [divmod(period, 12) for period in range(2015 * 12 + 7, 2022 * 12 + 3) if rng.random() < 0.9]
     ids = [-(2**40), -65, -64, -1, *range(0, 40, 2), 63, 64, 65, 2**40]
 
     def typed(values: list[str]) -> str | None:
-        return pick(blanks) if rng.random() < 0.2 else pick(["", "", "", " ", "\u2003"]) + pick(values) + pick(["", "", "\n"])
+        return pick(blanks) if rng.random() < 0.2 else pick(
+            ["", "", "", " ", "\u2003"]
+        ) + pick(values) + pick(["", "", "\n"])
 
     def file_name() -> str:
         month, year = pick(MONTH_NAMES[:3]), pick([2020, 2021, 2026, 2030])
         usual = [f"FICHIER_{spelled}_{year}.xlsx" for spelled in (month, month, month.lower(), month.capitalize())]
-        return pick([*usual, f"FICHIER_{month}_{year}_v2.xlsx", f"fichier_{month}_{year}.xlsx", "FICHIER_AOÛT_2021.xlsx", "_a b:%.txt"])
+        return pick(
+            [
+                *usual,
+                f"FICHIER_{month}_{year}_v2.xlsx",
+                f"fichier_{month}_{year}.xlsx",
+                "FICHIER_AOÛT_2021.xlsx",
+                "_a b:%.txt",
+            ]
+        )
 
     def uri() -> str:
         before, after = pick(SEPARATORS[:4])
-        return f"https://portal.example/{pick('ab')}/FICHIER{before}{pick(['MARS', 'Mars', 'mars'])}{after}{pick([2025, 2026])}.xlsx"
+        folder, month, year = pick("ab"), pick(["MARS", "Mars", "mars"]), pick([2025, 2026])
+        return f"https://portal.example/{folder}/FICHIER{before}{month}{after}{year}.xlsx"
 
     def day() -> datetime.date | None:
         return pick([None, *(datetime.date(rng.randint(2014, 2023), rng.randint(1, 12), 17) for _ in range(3))])
@@ -149,10 +171,14 @@ def awkward_tables(seed: int) -> dict[str, list]:
 
     listings = [
         {
-            "file_id": pick([-1, 5, 2**40]), "row_pos": row_pos * pick([1, -1]), "period_year": year, "period_month": month + 1,
+            "file_id": pick([-1, 5, 2**40]),
+            "row_pos": row_pos * pick([1, -1]),
+            "period_year": year,
+            "period_month": month + 1,
             "landed_at": LANDED + datetime.timedelta(days=rng.randint(0, 4), microseconds=rng.randint(0, 1)),
             **{column: typed(labels) for column in COLUMNS},
-            "niu": typed(pick([keys, keys, ["K0"]])), "raison_sociale": pick([typed(names), None, None, None, None, None]),
+            "niu": typed(pick([keys, keys, ["K0"]])),
+            "raison_sociale": pick([typed(names), None, None, None, None, None]),
         }
         for row_pos, (year, month) in enumerate(rng.choices(months, k=1500), 1)
     ]
@@ -171,11 +197,17 @@ def awkward_tables(seed: int) -> dict[str, list]:
         ],
         "stored_presence": [
             (niu_id, year, month + 1)
-            for niu_id, start, stop, rate in ((i, rng.randint(-20, 50), rng.randint(60, 95), rng.random()) for i in ids[:-1])
+            for niu_id, start, stop, rate in (
+                (i, rng.randint(-20, 50), rng.randint(60, 95), rng.random()) for i in ids[:-1]
+            )
             for year, month in months[max(start, 0) : stop]
             for _ in range((rng.random() < rate) * pick([1, 1, 1, 2]))
         ],
-        "feeds": [(1, "https://portal.example/a", None), (2, "https://portal.example/b", " 2026-03\n"), (-3, "https://portal.example/a", "x")],
+        "feeds": [
+            (1, "https://portal.example/a", None),
+            (2, "https://portal.example/b", " 2026-03\n"),
+            (-3, "https://portal.example/a", "x"),
+        ],
         "workbooks": [
             (feed_id, name, LANDED, pick([b"", b"<html>", keys_workbook("K1", "K2")]))
             for feed_id, name in sorted({(pick([1, 2, 9]), file_name()) for _ in range(50)})
@@ -184,12 +216,19 @@ def awkward_tables(seed: int) -> dict[str, list]:
             (address, attempt, pick([200, 404, 500, 500, None, None, 403]), pick([None, b"body"]))
             for address, attempt in sorted({(uri(), pick([1, 1, 2, 2, 3, 4, 5, 6])) for _ in range(260)})
         ],
-        "load_ledger": [(pick([1, 2, 9]), pick([2020, 2021, 2026]), rng.randint(1, 4), rng.randint(1, 3)) for _ in range(12)],
-        "sheets": [(n, file_name(), pick([None, *(rng.choices(headers, k=size) for size in (0, 8, 9, 9))])) for n in range(40)],
-        "sheet_rows": [(rng.randint(2, 44), n, [typed(keys) for _ in range(pick([0, 1, 2, 9, 11]))]) for n in range(500)],
+        "load_ledger": [
+            (pick([1, 2, 9]), pick([2020, 2021, 2026]), rng.randint(1, 4), rng.randint(1, 3)) for _ in range(12)
+        ],
+        "sheets": [
+            (n, file_name(), pick([None, *(rng.choices(headers, k=size) for size in (0, 8, 9, 9))])) for n in range(40)
+        ],
+        "sheet_rows": [
+            (rng.randint(2, 44), n, [typed(keys) for _ in range(pick([0, 1, 2, 9, 11]))]) for n in range(500)
+        ],
         "lookups": requests + rng.choices(requests, k=30),
         "name_searches": list(enumerate([
-            None, "", " ", "a", "aa", "AAAAAAAA", " société\t", "societe alpha", "alpha societe alpha", "alph", "lpha", "%", "_",
+            None, "", " ", "a", "aa", "AAAAAAAA", " société\t", "societe alpha", "alpha societe alpha", "alph", "lpha",
+            "%", "_",
             ".*(", "店", "b\nc", "ALPHA ETS", "ets", "et", "x" * 300, "name 1", "É", "a",
         ])),
         "saved_filters": [(n, choices(), choices(), day(), day()) for n in range(40)],

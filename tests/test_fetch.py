@@ -35,7 +35,9 @@ def scripted_portal(responses) -> HttpPortal:
 
 @pytest.fixture(params=["recorded", "live"])
 def portal_of(request, spark):
-    return scripted_portal if request.param == "live" else lambda rows: RecordedPortal(table(spark, "portal_responses", rows))
+    if request.param == "live":
+        return scripted_portal
+    return lambda rows: RecordedPortal(table(spark, "portal_responses", rows))
 
 
 def test_addresses_are_tried_in_order_with_retries(spark, tmp_path, portal_of):
@@ -44,10 +46,15 @@ def test_addresses_are_tried_in_order_with_retries(spark, tmp_path, portal_of):
         (first.format("JANVIER"), 1, 200, b"never asked for"),
         (first.format("FEVRIER"), 1, 404, None), (first.format("FEVRIER"), 2, 200, b"after a 404"),
         (third.format("FEVRIER"), 1, 200, b"third"), (third.format("Fevrier"), 1, 200, b"eleventh"),
-        (first.format("MARS"), 1, 500, None), (first.format("MARS"), 2, None, None), (first.format("MARS"), 3, 200, None),
-        *((first.format("AVRIL"), attempt, 503, None) for attempt in range(1, 6)), (first.format("AVRIL"), 6, 200, b"late"),
+        (first.format("MARS"), 1, 500, None),
+        (first.format("MARS"), 2, None, None),
+        (first.format("MARS"), 3, 200, None),
+        *((first.format("AVRIL"), attempt, 503, None) for attempt in range(1, 6)),
+        (first.format("AVRIL"), 6, 200, b"late"),
     ]
-    landing = land(spark, tmp_path / "landing", {"FICHIER_JANVIER_2026.xlsx": b"old", "FICHIER_Mai_2026.xlsx": b"other"})
+    landing = land(
+        spark, tmp_path / "landing", {"FICHIER_JANVIER_2026.xlsx": b"old", "FICHIER_Mai_2026.xlsx": b"other"}
+    )
     arguments = table(spark, "feeds", [(1, "a", None)]), portal_of(responses), landing, str(tmp_path / "out")
 
     statuses = fetch_snapshots(*arguments, date(2026, 6, 1), years=0)
@@ -62,7 +69,9 @@ def test_addresses_are_tried_in_order_with_retries(spark, tmp_path, portal_of):
         "FICHIER_JANVIER_2026.xlsx": b"old", "FICHIER_FEVRIER_2026.xlsx": b"third",
         "FICHIER_MARS_2026.xlsx": b"", "FICHIER_Mai_2026.xlsx": b"other",
     }
-    assert rows_of(ingest_summary(statuses)) == [(1, 2, 1, 2, ("FICHIER_AVRIL_2026.xlsx", "FICHIER_MAI_2026.xlsx"), "success")]
+    assert rows_of(ingest_summary(statuses)) == [
+        (1, 2, 1, 2, ("FICHIER_AVRIL_2026.xlsx", "FICHIER_MAI_2026.xlsx"), "success")
+    ]
     again = fetch_snapshots(*arguments, date(2026, 4, 1), years=0)
     assert rows_of(again, "status", "attempts") == [("skipped", 0)] * 3
 
@@ -71,8 +80,12 @@ def test_recorded_and_live_portals_agree_on_random_answers(spark, tmp_path):
     tables = awkward_tables(seed=2)
     feeds, responses = table(spark, "feeds", tables["feeds"][:2]), tables["portal_responses"]
     results = []
-    for name, portal in (("a", scripted_portal(responses)), ("b", RecordedPortal(table(spark, "portal_responses", responses)))):
-        statuses = fetch_snapshots(feeds, portal, land(spark, tmp_path / name, {}), str(tmp_path / "out"), RUN_DATE, years=1)
+    for name, portal in (
+        ("a", scripted_portal(responses)), ("b", RecordedPortal(table(spark, "portal_responses", responses)))
+    ):
+        statuses = fetch_snapshots(
+            feeds, portal, land(spark, tmp_path / name, {}), str(tmp_path / "out"), RUN_DATE, years=1
+        )
         results.append((rows_of(statuses), rows_of(resolve_sources(feeds, portal, RUN_DATE, years=1))))
     assert results[0] == results[1]
     assert any(row[4] == "downloaded" for row in results[0][0])
@@ -86,7 +99,9 @@ def test_a_portal_that_refuses_head_is_probed_with_get(spark):
     assert rows_of(found) == [(1, 2026, 3, 3, "a/FICHIER_MARS_2026.xlsx", 2)]
 
 
-@pytest.mark.parametrize(("error", "status"), [(urllib.error.HTTPError("a", 503, "", {}, None), 503), (TimeoutError(), None)])
+@pytest.mark.parametrize(
+    ("error", "status"), [(urllib.error.HTTPError("a", 503, "", {}, None), 503), (TimeoutError(), None)]
+)
 def test_request_failures_become_statuses(monkeypatch, error, status):
     def fail(*args, **kwargs):
         raise error
@@ -96,8 +111,18 @@ def test_request_failures_become_statuses(monkeypatch, error, status):
 
 
 def test_outcome_weighs_failures_against_downloads(spark):
-    runs = {1: [], 2: ["downloaded"], 3: ["downloaded", "not_found"], 4: ["not_found"], 5: ["downloaded", "not_found", "not_found"]}
-    rows = [(feed, 2026, month, "f", status) for feed, run in runs.items() for month, status in enumerate(["skipped", *run], 1)]
+    runs = {
+        1: [],
+        2: ["downloaded"],
+        3: ["downloaded", "not_found"],
+        4: ["not_found"],
+        5: ["downloaded", "not_found", "not_found"],
+    }
+    rows = [
+        (feed, 2026, month, "f", status)
+        for feed, run in runs.items()
+        for month, status in enumerate(["skipped", *run], 1)
+    ]
     statuses = frame(spark, "feed_id INT, year INT, month INT, file_name STRING, status STRING", rows)
     outcomes = [outcome for _, outcome in rows_of(ingest_summary(statuses), "feed_id", "outcome")]
     assert outcomes == ["warning", "success", "success", "error", "error"]
@@ -105,7 +130,11 @@ def test_outcome_weighs_failures_against_downloads(spark):
 
 def test_a_half_written_file_is_not_listed_and_a_landed_one_not_replaced(spark, tmp_path):
     landing = land(spark, tmp_path, {".unfinished-1": b"half", "a.xlsx": b"old"})
-    landing.save(frame(spark, "feed_id BIGINT, file_name STRING, file_bytes BINARY", [(1, "a.xlsx", b"newer"), (2, "b.gz", b"b")]))
+    landing.save(
+        frame(
+            spark, "feed_id BIGINT, file_name STRING, file_bytes BINARY", [(1, "a.xlsx", b"newer"), (2, "b.gz", b"b")]
+        )
+    )
     assert rows_of(landing.files(), "feed_id", "file_name", "size_bytes") == [(1, "a.xlsx", 3), (2, "b.gz", 1)]
 
 
@@ -130,7 +159,9 @@ class Scheduled:
 
     def assert_published(self) -> None:
         release = self.registry.releases.latest()
-        assert rows_of(release.read(TAXPAYERS), "niu_id", "niu", "is_active") == [(0, "C", False), (1, "A", True), (2, "B", True)]
+        assert rows_of(release.read(TAXPAYERS), "niu_id", "niu", "is_active") == [
+            (0, "C", False), (1, "A", True), (2, "B", True)
+        ]
         assert rows_of(release.read(PRESENCE)) == [(0, 2019, 5), (0, 2019, 5), (1, 2026, 3), (2, 2026, 3)]
         assert rows_of(self.runs.read_latest("markers")) == [(1, "2026-03"), (2, "2026-03"), (3, "")]
 
@@ -144,7 +175,9 @@ def test_refresh_rebuilds_only_for_new_input_or_a_missing_table(spark, tmp_path,
     ]
     scheduled.assert_published()
     summary = scheduled.runs.read_latest("summary").where("feed_id = 1")
-    assert rows_of(summary, "failed_files", "unreadable_files") == [(("FICHIER_FEVRIER_2026.xlsx",), ("FICHIER_JANVIER_2026.xlsx",))]
+    assert rows_of(summary, "failed_files", "unreadable_files") == [
+        (("FICHIER_FEVRIER_2026.xlsx",), ("FICHIER_JANVIER_2026.xlsx",))
+    ]
 
     assert scheduled.run()[0] == (1, "up_to_date", 0, 0, 0, "2026-03", 2)
     assert scheduled.registry.releases.numbers() == [1]

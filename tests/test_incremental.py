@@ -29,7 +29,11 @@ def stored(spark):
 
 
 def test_merging_taxpayers_again_changes_nothing_and_keeps_the_earlier_version(spark, stored, tmp_path):
-    late = [listing("2020-11", 1, 1, "A", "Late A"), listing("2020-11", 1, 2, "B", "Reissued B"), listing("2020-11", 1, 3, "C")]
+    late = [
+        listing("2020-11", 1, 1, "A", "Late A"),
+        listing("2020-11", 1, 2, "B", "Reissued B"),
+        listing("2020-11", 1, 3, "C"),
+    ]
     expected = [(4, "A", "Stored A", True), (9, "B", "Reissued B", False), (10, "C", "", False)]
     columns = "niu_id", "niu", "raison_sociale", "is_active"
     for _ in range(2):
@@ -41,7 +45,9 @@ def test_merging_taxpayers_again_changes_nothing_and_keeps_the_earlier_version(s
 
 
 def test_merging_presence_rewrites_only_the_delivered_months(spark, stored, tmp_path, monkeypatch):
-    presence = table(spark, "stored_presence", [(4, 2020, 11), (9, 2020, 11), (4, 2020, 12), (4, 2020, 12), (77, 2020, 12)])
+    presence = table(
+        spark, "stored_presence", [(4, 2020, 11), (9, 2020, 11), (4, 2020, 12), (4, 2020, 12), (77, 2020, 12)]
+    )
     december = [(4, 2020, 12), (4, 2020, 12), (77, 2020, 12)]
 
     def merged(*rows) -> list[tuple]:
@@ -55,14 +61,20 @@ def test_merging_presence_rewrites_only_the_delivered_months(spark, stored, tmp_
 
     untouched = sorted(Path(tmp_path, "presence/year=2020/month=12").iterdir())
     assert merged(*november) == sorted([(9, 2020, 11), (10, 2020, 11), *december])
-    assert merged(listing("2020-11", 3, 1, "D"), listing("2021-01", 4, 1, "C")) == sorted([(11, 2020, 11), (10, 2021, 1), *december])
+    assert merged(listing("2020-11", 3, 1, "D"), listing("2021-01", 4, 1, "C")) == sorted(
+        [(11, 2020, 11), (10, 2021, 1), *december]
+    )
     assert sorted(Path(tmp_path, "presence/year=2020/month=12").iterdir()) == untouched
     assert rows_of(Versions(spark, f"{tmp_path}/issued_ids").read_all("ids")) == [("C", 10), ("D", 11)]
 
 
 def test_a_backfill_stopped_between_its_writes_ends_like_a_rebuild(spark, tmp_path, monkeypatch):
     keys = {"2023-05": ["B", " A", "B"], "2023-12": ["C"], "2024-01": [None], "2025-02": ["D", "A"], "2025-03": ["B"]}
-    rows = [listing(month, int(month[2:4] + month[5:]), n, key, month) for month in keys for n, key in enumerate(keys[month])]
+    rows = [
+        listing(month, int(month[2:4] + month[5:]), n, key, month)
+        for month in keys
+        for n, key in enumerate(keys[month])
+    ]
     listings, registry = table(spark, "listings", rows), IncrementalRegistry(spark, str(tmp_path / "backfill"))
 
     registry.backfill(listings.where("year < 2025"))
@@ -92,7 +104,9 @@ def test_only_pending_months_are_loaded_and_unreadable_ones_are_retried(spark, t
         "FICHIER_MARS_2026.xlsx": keys_workbook("B"),
         "FICHIER_Mars_2026.xlsx": b"<html>",
     }
-    ledger, loader = table(spark, "load_ledger", [(1, 2026, 1, 3), (2, 2026, 2, 7)]), PeriodLoader(spark, str(tmp_path / "out"))
+    ledger, loader = table(
+        spark, "load_ledger", [(1, 2026, 1, 3), (2, 2026, 2, 7)]
+    ), PeriodLoader(spark, str(tmp_path / "out"))
 
     def load(new_files: dict) -> list[tuple]:
         landing = land(spark, tmp_path / "landing", new_files)
@@ -110,14 +124,18 @@ def test_only_pending_months_are_loaded_and_unreadable_ones_are_retried(spark, t
 
 def test_expired_workbooks_are_deleted_once(spark):
     kept = ["FICHIER_JANVIER_2021.xlsx", "FICHIER_MAI_2010_v2.xlsx", "FICHIER_MAI_2031.xlsx"]
-    copy = LandingCopy(table(spark, "workbooks", [(1, name, LANDED, b"") for name in [*kept, "FICHIER_decembre_2020.xlsx"]]))
+    copy = LandingCopy(
+        table(spark, "workbooks", [(1, name, LANDED, b"") for name in [*kept, "FICHIER_decembre_2020.xlsx"]])
+    )
     assert rows_of(expire_workbooks(copy, RUN_DATE), "action") == [("delete",), ("ignore",), ("keep",), ("keep",)]
     assert rows_of(copy.files(), "file_name") == [(name,) for name in kept]
     assert expire_workbooks(copy, RUN_DATE).where("action = 'delete'").isEmpty()
 
 
 def test_retention_trims_both_tables_once_and_keeps_ids(spark, tmp_path):
-    taxpayers = table(spark, "stored_taxpayers", [taxpayer(1, "A", last_seen="2020-12"), taxpayer(5, "B", last_seen="2021-01")])
+    taxpayers = table(
+        spark, "stored_taxpayers", [taxpayer(1, "A", last_seen="2020-12"), taxpayer(5, "B", last_seen="2021-01")]
+    )
     presence = table(spark, "stored_presence", [(1, 2020, 12), (5, 2020, 12), (5, 2021, 1), (5, 2021, 1), (8, 2022, 1)])
     assert rows_of(apply_retention(taxpayers, presence, str(tmp_path), RUN_DATE)) == [(5, "B", 2, 1)]
 

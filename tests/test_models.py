@@ -28,7 +28,9 @@ def test_segments_are_tight_stable_and_centred(release):
     result = rows_of(segment_filing_patterns(presence))
     assert rows_of(segment_filing_patterns(presence.repartition(5))) == result
 
-    listed, months = set(rows_of(presence.selectExpr("niu_id", "year * 12 + month - 1"))), Calendar.of(presence).periods[-24:]
+    listed, months = set(
+        rows_of(presence.selectExpr("niu_id", "year * 12 + month - 1"))
+    ), Calendar.of(presence).periods[-24:]
     ids, present, segments, distances = map(np.array, zip(*result))
     assert set(ids) == {niu_id for niu_id, month in listed if month in months}
     patterns = np.array([[(niu_id, month) in listed for month in months] for niu_id in ids], float)
@@ -49,7 +51,9 @@ def test_lapse_risk_is_informative_and_blind_to_the_target_month(release):
     assert ((risks - absent) ** 2).mean() <= 0.85 * absent.var()
 
     target = Calendar.of(presence).periods[-1]
-    other_target = presence.selectExpr(f"IF(year * 12 + month - 1 = {target}, niu_id + 1, niu_id) AS niu_id", "year", "month")
+    other_target = presence.selectExpr(
+        f"IF(year * 12 + month - 1 = {target}, niu_id + 1, niu_id) AS niu_id", "year", "month"
+    )
     assert rows_of(predict_lapse(other_target), "niu_id", "risk") == list(zip(ids, risks))
 
 
@@ -71,7 +75,9 @@ def test_forecast_beats_the_mean_and_is_blind_to_the_held_out_months(release):
 
 def test_forecast_continues_growth_and_season(spark):
     counts = {month: round(200 * 1.01**month * (1.5 if month % 3 == 2 else 1)) for month in range(42) if month != 20}
-    presence = table(spark, "stored_presence", [(n, 2020 + m // 12, m % 12 + 1) for m, count in counts.items() for n in range(count)])
+    presence = table(
+        spark, "stored_presence", [(n, 2020 + m // 12, m % 12 + 1) for m, count in counts.items() for n in range(count)]
+    )
     taxpayers = table(spark, "stored_taxpayers", [taxpayer(n, str(n)) for n in range(500)])
     for actual, forecast in rows_of(forecast_active_counts(taxpayers, presence), "actual", "forecast"):
         assert forecast == pytest.approx(actual, rel=0.02)
@@ -80,7 +86,9 @@ def test_forecast_continues_growth_and_season(spark):
 def test_suggested_industries_beat_the_commonest_and_come_from_training_rows(release):
     taxpayers = release[0]
     suggestions = infer_activity(taxpayers)
-    rows = rows_of(suggestions.join(taxpayers, "niu_id"), "role", "activite_principale", "suggested", "raison_sociale", "sigle")
+    rows = rows_of(
+        suggestions.join(taxpayers, "niu_id"), "role", "activite_principale", "suggested", "raison_sociale", "sigle"
+    )
     trained = [stored for role, stored, *_ in rows if role == "train"]
     tested = [(stored, suggested) for role, stored, suggested, *_ in rows if role == "test"]
     commonest = max(set(trained), key=trained.count)
@@ -89,11 +97,16 @@ def test_suggested_industries_beat_the_commonest_and_come_from_training_rows(rel
     assert len({row[2:] for row in rows}) == len({row[3:] for row in rows})
 
     hidden = "IF(niu_id % 5 = 0 AND activite_principale != '', 'HIDDEN', activite_principale) AS activite_principale"
-    assert rows_of(infer_activity(taxpayers.selectExpr("* EXCEPT (activite_principale)", hidden))) == rows_of(suggestions)
+    assert rows_of(
+        infer_activity(taxpayers.selectExpr("* EXCEPT (activite_principale)", hidden))
+    ) == rows_of(suggestions)
 
 
 def test_labels_are_merged_into_the_commonest_spelling(spark):
-    clean = {"COMMERCE GÉNÉRAL": 9, "CONSEIL, AUDIT ET GESTION": 6, "PÊCHE": 5, "BÂTIMENT ET TRAVAUX": 5, "BAR": 4, "PLAGE": 3, "PLACE": 2}
+    clean = {
+        "COMMERCE GÉNÉRAL": 9, "CONSEIL, AUDIT ET GESTION": 6, "PÊCHE": 5, "BÂTIMENT ET TRAVAUX": 5, "BAR": 4,
+        "PLAGE": 3, "PLACE": 2,
+    }
     variants = {
         "commerce  general.": ("respelled", "COMMERCE GÉNÉRAL"),
         "COMMERCE GNÉRAL": ("misspelled", "COMMERCE GÉNÉRAL"),
@@ -106,10 +119,15 @@ def test_labels_are_merged_into_the_commonest_spelling(spark):
         "0": ("placeholder",),
     }
     labels = [label for label, count in clean.items() for _ in range(count)] + list(variants)
-    listings = table(spark, "listings", [listing("2024-01", 1, n, f"K{n}", activite_principale=label) for n, label in enumerate(labels)])
+    listings = table(
+        spark,
+        "listings",
+        [listing("2024-01", 1, n, f"K{n}", activite_principale=label) for n, label in enumerate(labels)],
+    )
     result = rows_of(harmonize_activity_labels(listings), "label", "reason", "industries", "industry")
     assert {label: (reason, *industries) for label, reason, industries, _ in result} == {
-        **{label: ("kept", label) for label in clean}, **{label.strip(): expected for label, expected in variants.items()},
+        **{label: ("kept", label) for label in clean},
+        **{label.strip(): expected for label, expected in variants.items()},
     }
     assert all(industry == (*industries, "")[0] for _, _, industries, industry in result)
 
@@ -132,7 +150,10 @@ def test_hidden_headers_are_recovered_from_the_content(spark, data_dir):
         if position
     }
     blinded = sheets.selectExpr("sheet_id", "file_name", "IF(sheet_id % 3 = 0, array('LISTE'), headers) AS headers")
-    found = {row[:2]: row[2] for row in rows_of(recover_unmatched_columns(blinded, rows), "sheet_id", "column_name", "position")}
+    found = {
+        row[:2]: row[2]
+        for row in rows_of(recover_unmatched_columns(blinded, rows), "sheet_id", "column_name", "position")
+    }
     assert len(truth) > 50
     assert all(found[column] in (None, position) for column, position in truth.items())
     assert np.mean([found[column] == position for column, position in truth.items()]) >= 0.95
@@ -141,7 +162,9 @@ def test_hidden_headers_are_recovered_from_the_content(spark, data_dir):
 
 def test_rescued_rows_use_the_recovered_columns(spark):
     name = "FICHIER_MAI_2024.xlsx"
-    sheets = table(spark, "sheets", [(1, name, ["NIU", "REGIME"]), (2, name, ["LISTE"]), (3, name, ["REGIME"]), (4, name, None)])
+    sheets = table(
+        spark, "sheets", [(1, name, ["NIU", "REGIME"]), (2, name, ["LISTE"]), (3, name, ["REGIME"]), (4, name, None)]
+    )
     cells = {
         1: [["X111A", "FORFAIT"], ["X222B", "NORMAL"]],
         2: [["N°", "REGIME", "NIU"], ["1", "NORMAL", " X333C"], ["2", "FORFAIT", "X444D"], ["3", "NORMAL"], []],

@@ -31,7 +31,9 @@ def test_ids_are_dense_and_ordered_across_partitions(spark, shuffled):
     issued = issue_ids(keys, start=10, known=known)
 
     new = sorted((n for n in range(5000) if n % 7), key=lambda n: (n % 3, -n))
-    expected = {str(n): (n + 100000, False) for n in range(0, 5000, 7)} | {str(n): (i, True) for i, n in enumerate(new, 10)}
+    expected = {str(n): (n + 100000, False) for n in range(0, 5000, 7)} | {
+        str(n): (i, True) for i, n in enumerate(new, 10)
+    }
     assert {row[0]: row[1:] for row in rows_of(issued.keys, "niu", "niu_id", "is_new")} == expected
     assert issued.next_id == 10 + len(new)
     assert len(issued.keys.inputFiles()) > 1
@@ -56,10 +58,14 @@ def test_a_hot_key_is_found_and_spread_over_all_tasks(spark, shuffled):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_salting_never_changes_a_join(spark, shuffled, monkeypatch, how):
     monkeypatch.setattr(skew, "HOT_ROWS", 50)
-    rows = spark.range(1000).selectExpr("CASE id % 5 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN NULL ELSE id END AS key", "id")
+    rows = spark.range(1000).selectExpr(
+        "CASE id % 5 WHEN 0 THEN 1 WHEN 1 THEN 2 WHEN 2 THEN NULL ELSE id END AS key", "id"
+    )
     partners = frame(spark, "key INT, value STRING", [(1, "a"), (1, "b"), (None, "c"), (3, "d"), (-4, "e")])
     assert len(find_hot_keys(rows, ["key"])) == 3
-    assert rows_of(salted_join(rows, partners, ["key"], how, spread_by=["id"])) == rows_of(rows.join(partners, "key", how))
+    assert rows_of(salted_join(rows, partners, ["key"], how, spread_by=["id"])) == rows_of(
+        rows.join(partners, "key", how)
+    )
 
 
 def test_components_of_long_chains_hubs_and_loops(spark, monkeypatch):
@@ -68,7 +74,9 @@ def test_components_of_long_chains_hubs_and_loops(spark, monkeypatch):
     rng = random.Random(3)
     chain = rng.sample(range(300), 300)
     links = [*itertools.pairwise(chain), *itertools.pairwise(range(1000, 1100)), (5000, 5000)]
-    links += [(2100, leaf) for leaf in range(2000, 2200)] + [(rng.randint(3000, 3400), rng.randint(3000, 3400)) for _ in range(250)]
+    links += [(2100, leaf) for leaf in range(2000, 2200)] + [
+        (rng.randint(3000, 3400), rng.randint(3000, 3400)) for _ in range(250)
+    ]
 
     group = {node: {node} for link in links for node in link}
     for a, b in links:
@@ -91,4 +99,6 @@ def test_one_edit_pairs_equal_those_of_a_comparison_of_all(spark):
         return abs(len(a) - len(b)) == 1 and (a in shortened(b) or b in shortened(a))
 
     pairs = one_edit_pairs(frame(spark, "text STRING", [(word,) for word in words]))
-    assert rows_of(pairs, "a.text", "b.text") == [pair for pair in itertools.combinations(sorted(words), 2) if one_apart(*pair)]
+    assert rows_of(pairs, "a.text", "b.text") == [
+        pair for pair in itertools.combinations(sorted(words), 2) if one_apart(*pair)
+    ]

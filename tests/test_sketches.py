@@ -1,7 +1,12 @@
 """Estimates stay within their stated errors of exact counts."""
 
 from rollcall import jobs
-from rollcall.analytics.sketches import QUANTILES, approx_active_counts, approx_placeholder_values, store_monthly_sketches
+from rollcall.analytics.sketches import (
+    QUANTILES,
+    approx_active_counts,
+    approx_placeholder_values,
+    store_monthly_sketches,
+)
 from rollcall.operators.cleaning import valid_rows
 from rollcall.sources.tables import read_table, read_tables
 from tests.compare import rows_of

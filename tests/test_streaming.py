@@ -56,7 +56,9 @@ def with_replay(monkeypatch):
 
 def test_registry_keeps_ids_and_lets_the_last_row_win_whenever_it_arrives(spark, tmp_path, with_replay):
     inbox = Inbox(spark, tmp_path, "listings")
-    stream_registry(inbox.deliver(listing("2024-02", 5, 2, "B", "Last B"), listing("2024-02", 5, 1, "A", "First A")), inbox.out)
+    stream_registry(
+        inbox.deliver(listing("2024-02", 5, 2, "B", "Last B"), listing("2024-02", 5, 1, "A", "First A")), inbox.out
+    )
     late = listing("2024-01", 9, 1, "C"), listing("2024-02", 4, 7, "B", "Earlier B"), listing("2024-02", 5, 3, "A")
     registry = with_replay(stream_registry, inbox.deliver(*late), inbox.out)
     assert rows_of(registry.taxpayers(), "niu_id", "niu", "raison_sociale", "is_active") == [
@@ -69,34 +71,49 @@ def test_registry_keeps_ids_and_lets_the_last_row_win_whenever_it_arrives(spark,
 
 def test_monthly_counts_are_exact_across_batches(spark, tmp_path, with_replay):
     inbox = Inbox(spark, tmp_path, "listings")
-    first = inbox.deliver(listing("2024-02", 1, 1, "A", regime="R"), listing("2024-02", 1, 2, "A"), listing("2024-02", 1, 3, ""))
+    first = inbox.deliver(
+        listing("2024-02", 1, 1, "A", regime="R"), listing("2024-02", 1, 2, "A"), listing("2024-02", 1, 3, "")
+    )
     assert rows_of(stream_monthly_counts(first, inbox.out)) == [(2024, 2, "", 1, 1), (2024, 2, "R", 1, 1)]
     second = inbox.deliver(listing("2024-02", 2, 1, " A", regime="R"), listing("2024-02", 2, 2, "a", regime="R"))
     with_replay(stream_monthly_counts, second, inbox.out)
     third = inbox.deliver(listing("2024-02", 3, 1, "a", regime="R"), listing("2001-01", 4, 1, "A"))
-    assert rows_of(stream_monthly_counts(third, inbox.out)) == [(2001, 1, "", 1, 1), (2024, 2, "", 1, 1), (2024, 2, "R", 4, 2)]
+    assert rows_of(stream_monthly_counts(third, inbox.out)) == [
+        (2001, 1, "", 1, 1), (2024, 2, "", 1, 1), (2024, 2, "R", 4, 2)
+    ]
 
 
 def test_only_new_and_corrected_registrations_are_announced(spark, tmp_path, with_replay):
     inbox, known = Inbox(spark, tmp_path, "listings"), table(spark, "stored_taxpayers", [taxpayer(1, "K")])
     earlier, later = LANDED - timedelta(days=1), LANDED + timedelta(days=1)
-    stream_new_registrations(inbox.deliver(*(listing("2024-05", 1, n, key, "May") for n, key in enumerate("KABC"))), known, inbox.out)
+    stream_new_registrations(
+        inbox.deliver(*(listing("2024-05", 1, n, key, "May") for n, key in enumerate("KABC"))), known, inbox.out
+    )
     second = inbox.deliver(
         listing("2024-01", 2, 1, "A", landed_at=later), listing("2024-06", 3, 1, "B", "June", landed_at=earlier),
         listing("2024-06", 3, 2, "C", "June"), listing("2024-06", 3, 3, "D", "June"),
     )
     current = with_replay(stream_new_registrations, second, known, inbox.out)
-    assert rows_of(current, "niu", "first_month", "raison_sociale") == [("A", 1, ""), ("B", 5, "May"), ("C", 5, "May"), ("D", 6, "June")]
+    assert rows_of(current, "niu", "first_month", "raison_sociale") == [
+        ("A", 1, ""), ("B", 5, "May"), ("C", 5, "May"), ("D", 6, "June")
+    ]
     assert [landed.day for _, landed in rows_of(current, "niu", "first_landed_at")] == [1, 31, 1, 1]
     assert rows_of(Versions(spark, inbox.out).read_all("announcements"), "batch_no", "niu", "kind") == [
-        (0, "A", "new"), (0, "B", "new"), (0, "C", "new"), (1, "A", "corrected"), (1, "B", "corrected"), (1, "D", "new"),
+        (0, "A", "new"),
+        (0, "B", "new"),
+        (0, "C", "new"),
+        (1, "A", "corrected"),
+        (1, "B", "corrected"),
+        (1, "D", "new"),
     ]
 
 
 def test_each_lookup_is_answered_once(spark, tmp_path, with_replay):
     inbox = Inbox(spark, tmp_path, "lookups")
     known = table(spark, "stored_taxpayers", [taxpayer(1, "A"), taxpayer(2, "B", is_active=False), taxpayer(3, "")])
-    requests = [(n, LANDED + timedelta(minutes=25 * n), key, None) for n, key in enumerate([" A", "A", "B", "a", "N/A"])]
+    requests = [
+        (n, LANDED + timedelta(minutes=25 * n), key, None) for n, key in enumerate([" A", "A", "B", "a", "N/A"])
+    ]
     stream_lookups(inbox.deliver(requests[0], requests[0], requests[4]), known, inbox.out)
     with_replay(stream_lookups, inbox.deliver(*requests[:3]), known, inbox.out)
     spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
@@ -113,11 +130,19 @@ def test_each_lookup_is_answered_once(spark, tmp_path, with_replay):
 def test_each_workbook_is_taken_once_and_bad_ones_are_quarantined(spark, tmp_path, with_replay):
     root, out = tmp_path / "landing folders", str(tmp_path / "out")
     assert rows_of(stream_snapshots(land(spark, root, {}), out)) == []
-    stream_snapshots(land(spark, root, {"FICHIER_MAI_2024.xlsx": keys_workbook("A", None, "A"), "FICHIER_JUIN_2024.xlsx": b""}), out)
+    stream_snapshots(
+        land(spark, root, {"FICHIER_MAI_2024.xlsx": keys_workbook("A", None, "A"), "FICHIER_JUIN_2024.xlsx": b""}), out
+    )
 
-    late = {"FICHIER_mai_2010.xlsx": keys_workbook("B"), "FICHIER_AOUT_2024.xlsx": b"<html>", "notes: 1.xlsx": keys_workbook("C")}
+    late = {
+        "FICHIER_mai_2010.xlsx": keys_workbook("B"),
+        "FICHIER_AOUT_2024.xlsx": b"<html>",
+        "notes: 1.xlsx": keys_workbook("C"),
+    }
     landing = land(spark, root, late, feed_id=2)
     os.utime(root / "feed_id=2/FICHIER_mai_2010.xlsx", (0, 86400))
     rows = with_replay(stream_snapshots, landing, out)
-    assert rows_of(rows, "feed_id", "year", "row_pos", "niu") == [(1, 2024, 1, "A"), (1, 2024, 3, "A"), (2, 2010, 1, "B")]
+    assert rows_of(rows, "feed_id", "year", "row_pos", "niu") == [
+        (1, 2024, 1, "A"), (1, 2024, 3, "A"), (2, 2010, 1, "B")
+    ]
     assert rows_of(quarantined_files(landing, out), "feed_id", "month") == [(1, 6), (2, 8)]

@@ -41,9 +41,13 @@ def test_appended_parts_are_read_with_the_widest_ids(spark, tmp_path):
 
 def test_scratch_tables_go_to_the_checkpoint_folder_of_the_session():
     def session(master: str, settings: dict) -> SimpleNamespace:
-        return SimpleNamespace(conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None))
+        return SimpleNamespace(
+            conf=settings, sparkContext=SimpleNamespace(master=master, getCheckpointDir=lambda: None)
+        )
 
-    assert new_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith("hdfs:///shared/rollcall/x-")
+    assert new_folder(session("yarn", {"spark.checkpoint.dir": "hdfs:///shared/"}), "x").startswith(
+        "hdfs:///shared/rollcall/x-"
+    )
     with pytest.raises(ValueError, match="spark.checkpoint.dir"):
         shared_folder(session("yarn", {}))
 
