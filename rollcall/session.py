@@ -13,6 +13,9 @@ from rollcall.sources.storage import ScratchFolder
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Lists compress so well that even a few megabytes are worth spreading over all cores.
+    "spark.sql.files.openCostInBytes": "256k",
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",
     # The JVM never compiles a longer method, so Spark should split such a stage instead.
     "spark.sql.codegen.hugeMethodLimit": "8000",
     # Streaming state holds a row per taxpayer and never expires, so it belongs off the heap.
