@@ -94,4 +94,4 @@ def rescue_sheet_rows(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     )
     repaired = f"zip_with({strings(COLUMNS)}, positions, (name, at) -> coalesce(try_element_at(recovered, name), at))"
     layouts = sheet_layouts(sheets).join(recovered, "sheet_id").withColumn("positions", *exprs(repaired))
-    return conform_rows(rows, layouts).where(f"upper({KEY}) NOT IN ('', '{KEY.upper()}')")
+    return conform_rows(rows, stage(layouts, "layouts")).where(f"upper({KEY}) NOT IN ('', '{KEY.upper()}')")

@@ -10,6 +10,9 @@ from rollcall.functions.sql import numbers
 # Stands for the newest period of a table without rows: it is older than every real period.
 NO_PERIOD = -1
 
+# Slots are looked up in an array with an entry for every month, unless a stray year makes that too long.
+_MAX_LOOKUP_MONTHS = 1200
+
 
 def newest_period(rows: DataFrame, year: str = "year", month: str = "month") -> int:
     """The greatest period among the rows."""
@@ -41,8 +44,8 @@ class Calendar:
 
     def slot_of(self, of_period: str) -> str:
         """The slot of a period expression, or 0 if that month is not loaded."""
-        if not self.periods:
-            return "0"
+        if not self.periods or self.periods[-1] - self.periods[0] > _MAX_LOOKUP_MONTHS:
+            return f"int(coalesce(array_position({self.array}, {of_period}), 0))"
         slots = {loaded: slot for slot, loaded in enumerate(self.periods, 1)}
         first, last = self.periods[0], self.periods[-1]
         by_offset = numbers(slots.get(month, 0) for month in range(first, last + 1))

@@ -7,7 +7,7 @@ never grows, and long chains take a polylogarithmic number of passes.
 from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import exprs
-from rollcall.operators.skew import HOT_ROWS, hot_keys_by_count, salted_join
+from rollcall.operators.skew import HOT_ROWS, HotKeys, hot_keys_by_count, salted_join
 from rollcall.session import stage
 
 
@@ -25,23 +25,23 @@ def component_roots(links: DataFrame) -> DataFrame:
         unsettled, largest = degrees.selectExpr("count_if(down > 0 AND degree > 1)", "max(degree)").first()
         if not unsettled:
             return edges.selectExpr("node", "other AS root")
-        hubs = hot_keys_by_count(degrees, ["node"], "degree") if largest >= HOT_ROWS else []
+        hubs = hot_keys_by_count(degrees, ["node"], "degree") if largest >= HOT_ROWS else {}
         edges = _small_star(_large_star(both_ways, hubs), hubs)
 
 
-def _with_smallest(edges: DataFrame, neighbours: DataFrame, hubs: list[int]) -> DataFrame:
+def _with_smallest(edges: DataFrame, neighbours: DataFrame, hubs: HotKeys) -> DataFrame:
     """Add to each edge the ``smallest`` among its node and that node's ``neighbours``."""
     smallest = neighbours.groupBy("node").agg(*exprs("least(node, min(other)) AS smallest"))
     return salted_join(edges, smallest, ["node"], spread_by=["other"], hot_keys=hubs)
 
 
-def _large_star(both_ways: DataFrame, hubs: list[int]) -> DataFrame:
+def _large_star(both_ways: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point every node's larger neighbours at the smallest node it knows."""
     upward = both_ways.where("other > node")
     return _with_smallest(upward, both_ways, hubs).selectExpr("other AS node", "smallest AS other").distinct()
 
 
-def _small_star(edges: DataFrame, hubs: list[int]) -> DataFrame:
+def _small_star(edges: DataFrame, hubs: HotKeys) -> DataFrame:
     """Point every node, and its other smaller neighbours, at the smallest node it knows."""
     moved = "IF(other = smallest, node, other) AS node"
     return _with_smallest(edges, edges, hubs).selectExpr(moved, "smallest AS other").distinct()

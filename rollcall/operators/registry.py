@@ -97,7 +97,7 @@ def presence_rows(rows: DataFrame, ids: IssuedIds, id_type: str, distinct: bool
     """One ``niu_id, year, month`` per valid row or, if ``distinct``, per key and month."""
     order = ids.keys.schema["first_row"].dataType.fieldNames()
     if distinct:
-        rows, hot_keys = rows.select(KEY, "year", "month").distinct(), []
+        rows, hot_keys = rows.select(KEY, "year", "month").distinct(), {}
     else:
         rows, hot_keys = rows.select(KEY, *order), hot_keys_by_count(ids.keys, [KEY], "times_listed")
     joined = salted_join(rows, ids.keys.select(KEY, "niu_id"), [KEY], spread_by=order, hot_keys=hot_keys)

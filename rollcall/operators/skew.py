@@ -1,9 +1,10 @@
 """Joins in which a few keys hold a large share of the rows, such as a catch-all taxpayer number.
 
-The rows of a hot key are dealt out over many salts, and its few partner rows are copied to each
-salt. Other keys join as usual. Which keys count as hot changes only the speed, never the result.
+The rows of a hot key are dealt out over many salts, and its few partner rows are copied to each salt.
+Other keys join as usual. Which keys count as hot changes only the speed, never the result.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
@@ -15,24 +16,28 @@ from rollcall.functions.sql import exprs
 HOT_ROWS = 100_000
 MAX_HOT_KEYS = 1000
 
-# Salts land in partitions by hash, so it takes many per partition to fill them evenly.
+# The hot keys share this many salts per shuffle partition, in proportion to their rows. That bounds the
+# copies of partner rows, and is enough for salts, which land by hash, to fill the partitions evenly.
 SALTS_PER_PARTITION = 16
 
+# The number of rows of each hot key, by the key's fingerprint, heaviest first.
+HotKeys = dict[int, int]
+
 
 def _fingerprint(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({column})' for column in on)})"
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> list[int]:
-    """Fingerprints of the hot keys, from one pass of a frequent-items sketch and no shuffle of rows."""
+def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
+    """The hot keys, from one pass of a frequent-items sketch and no shuffle of rows."""
     sketch = f"approx_top_k({_fingerprint(on)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
-    return rows.selectExpr(f"filter({sketch}, key -> key.count >= {HOT_ROWS}).item").first()[0]
+    return dict(rows.selectExpr(f"filter({sketch}, key -> key.count >= {HOT_ROWS})").first()[0])
 
 
-def hot_keys_by_count(counts: DataFrame, on: Sequence[str], count: str) -> list[int]:
-    """Fingerprints of the hot keys, where the rows of each key have been counted already."""
+def hot_keys_by_count(counts: DataFrame, on: Sequence[str], count: str) -> HotKeys:
+    """The hot keys, where the rows of each key have been counted already."""
     heaviest = counts.where(f"{count} >= {HOT_ROWS}").orderBy(count, ascending=False).limit(MAX_HOT_KEYS)
-    return [key[0] for key in heaviest.selectExpr(_fingerprint(on)).collect()]
+    return dict(heaviest.selectExpr(_fingerprint(on), count).collect())
 
 
 def salted_join(
@@ -42,7 +47,7 @@ def salted_join(
     how: str = "inner",
     *,
     spread_by: Sequence[str],
-    hot_keys: Sequence[int] | None = None,
+    hot_keys: HotKeys | None = None,
 ) -> DataFrame:
     """Join skewed ``rows`` to ``partners``, which has few rows per key.
 
@@ -57,11 +62,13 @@ def salted_join(
     if not hot_keys:
         return rows.join(partners, list(on), how)
 
-    salts = SALTS_PER_PARTITION * int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    rows_per_salt = sum(hot_keys.values()) / (SALTS_PER_PARTITION * partitions)
+    by_key = ", ".join(f"{key}L, {math.ceil(count / rows_per_salt)}" for key, count in hot_keys.items())
     is_hot = f"{_fingerprint(on)} IN ({', '.join(f'{key}L' for key in hot_keys)})"
+    salts = f"IF({is_hot}, map({by_key})[{_fingerprint(on)}], 1)"
     own_salt, every_salt = exprs(
-        f"IF({is_hot}, int(pmod(xxhash64({', '.join(spread_by)}), {salts})), 0)",
-        f"explode(sequence(0, IF({is_hot}, {salts - 1}, 0)))",
+        f"int(pmod(xxhash64({', '.join(spread_by)}), {salts}))", f"explode(sequence(0, {salts} - 1))"
     )
     salted = rows.withColumn("_salt", own_salt)
     return salted.join(partners.withColumn("_salt", every_salt), [*on, "_salt"], how).drop("_salt")

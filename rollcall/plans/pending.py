@@ -9,7 +9,7 @@ from rollcall.functions.sql import exprs
 from rollcall.operators.manifest import FEED_MONTH, snapshot_files
 from rollcall.plans.intake import Intake
 from rollcall.schema import KEY
-from rollcall.session import temporary_stages
+from rollcall.session import stage, temporary_stages
 from rollcall.sources.landing import Landing, spread_by_size
 from rollcall.sources.versions import Versions
 
@@ -56,8 +56,11 @@ class PeriodLoader:
 
         window = rolling_window(run_date, years)
         in_window = snapshot_files(files).where(f"{period()} BETWEEN {window.start} AND {window.stop - 1}")
-        pending = in_window.join(ledger.select(*FEED_MONTH).distinct(), FEED_MONTH, "left_anti")
-        intake = Intake.of(spread_by_size(pending) if landing else pending, landing).staged()
+        recorded = ledger.select(*FEED_MONTH).distinct()
+        # The names are settled first. While few are pending, the workbooks' bytes are then never shuffled.
+        pending = stage(in_window.drop("file_bytes").join(recorded, FEED_MONTH, "left_anti"), "pending")
+        chosen = spread_by_size(pending) if landing else files.join(pending, ["feed_id", "file_name"])
+        intake = Intake.of(chosen, landing).staged()
 
         with self.loads.publish() as draft:
             load_no = f"{draft.number} AS load_no"

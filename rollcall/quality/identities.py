@@ -20,22 +20,17 @@ TYPO_DOMINANCE = 3
 _BARE_KEY = f"upper(regexp_replace({KEY}, '[^A-Za-z0-9]+', ''))"
 
 
-def _with_group(members: DataFrame, groups: DataFrame, on: str, size: str) -> DataFrame:
-    """Join taxpayer numbers to the summary of their group, spreading the members of a large one."""
+def _with_group(members: DataFrame, groups: DataFrame, on: str, size: str, how: str = "inner") -> DataFrame:
+    """Join members to the summary of their group, spreading the members of a large one."""
     groups = stage(groups, "groups")
-    return salted_join(members, groups, [on], spread_by=[KEY], hot_keys=hot_keys_by_count(groups, [on], size))
+    hot_keys = hot_keys_by_count(groups, [on], size)
+    return salted_join(members, groups, [on], how, spread_by=members.columns, hot_keys=hot_keys)
 
 
 def key_variants(listings: DataFrame) -> DataFrame:
     """Numbers that differ only by case or stray characters, each with the most listed among them."""
-    keys = (
-        valid_rows(listings)
-        .groupBy(KEY)
-        .agg(*exprs("count(*) AS times_listed"))
-        .selectExpr("*", f"{_BARE_KEY} AS bare_niu")
-        .where("bare_niu != ''")
-    )
-    keys = stage(keys, "keys")
+    counts = valid_rows(listings).groupBy(KEY).agg(*exprs("count(*) AS times_listed"))
+    keys = stage(counts.selectExpr("*", f"{_BARE_KEY} AS bare_niu"), "keys").where("bare_niu != ''")
     groups = keys.groupBy("bare_niu").agg(*exprs(
         f"min(struct(-times_listed, {KEY})).{KEY} AS main_niu", "int(count(*)) AS variants"
     ))
@@ -56,7 +51,9 @@ def mistyped_keys(listings: DataFrame) -> DataFrame:
         .groupBy(*exprs(f"{_BARE_KEY} AS text", f"{folded_name('raison_sociale')} AS name"))
         .agg(*exprs("sum(count) AS times_listed"))
     )
-    pairs = one_edit_pairs(stage(listed, "numbers").where("text != '' AND name != ''"), within=["name"])
+    numbers = stage(listed, "numbers").where("text != '' AND name != ''")
+    shared_names = numbers.groupBy("name").count().where("count > 1")
+    pairs = one_edit_pairs(stage(_with_group(numbers, shared_names, "name", "count", "left_semi"), "shared"), ["name"])
     evidence = "struct(target.times_listed, target.text, source.name, source.times_listed AS own)"
     return (
         both_directions(pairs)
@@ -96,6 +93,5 @@ def link_reregistrations(listings: DataFrame) -> DataFrame:
     members = names.select(KEY).distinct().join(roots.toDF(KEY, "root"), KEY, "left")
     members = members.selectExpr(KEY, f"coalesce(root, {KEY}) AS group_niu")
     sizes = roots.groupBy(*exprs("root AS group_niu")).agg(*exprs("count(*) + 1 AS group_size"))
-    hot_keys = hot_keys_by_count(sizes, ["group_niu"], "group_size")
-    grouped = salted_join(members, sizes, ["group_niu"], "left", spread_by=[KEY], hot_keys=hot_keys)
+    grouped = _with_group(members, sizes, "group_niu", "group_size", "left")
     return grouped.selectExpr(KEY, "group_niu", "coalesce(group_size, 1) AS group_size")

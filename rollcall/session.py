@@ -13,6 +13,8 @@ from rollcall.sources.storage import ScratchFolder
 SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
+    # Join by hashing instead of sorting wherever every partition of one side has proved small enough.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
     # Lists compress so well that even a few megabytes are worth spreading over all cores.
     "spark.sql.files.openCostInBytes": "256k",
     "spark.sql.adaptive.coalescePartitions.minPartitionSize": "256k",

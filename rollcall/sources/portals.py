@@ -48,15 +48,15 @@ class RecordedPortal:
     responses: DataFrame
 
     def available(self, months: DataFrame) -> DataFrame:
-        found = self.responses.where("http_status = 200").select("uri")
+        found = self.responses.where("http_status = 200").select("uri").distinct()
         return _addresses(months).join(found, "uri", "left_semi").select(*_AVAILABLE.names)
 
     def download(self, months: DataFrame) -> DataFrame:
+        asked = self.responses.where(f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
         # An address is settled by its first attempt that is not retried.
         retried = "collect_list(attempt) FILTER (WHERE coalesce(http_status, 0) NOT IN (200, 404))"
         settled = (
-            self.responses.where(f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
-            .groupBy("uri")
+            asked.groupBy("uri")
             .agg(*exprs(
                 f"array_min(array_except(sequence(1, {MAX_ATTEMPTS}), {retried})) AS attempt",
                 "collect_list(attempt) FILTER (WHERE http_status = 200) AS successes",
@@ -83,7 +83,7 @@ class RecordedPortal:
                 " AS attempts",
             )
         )
-        bodies = self.responses.where("http_status = 200").selectExpr(
+        bodies = asked.where("http_status = 200").selectExpr(
             "uri AS body_uri", "attempt AS body_attempt", "coalesce(body_bytes, X'') AS file_bytes"
         )
         # Months that were not found join on a key of their own instead of piling up on null.

@@ -7,7 +7,8 @@ from rollcall.session import get_session
 
 @pytest.fixture(scope="session")
 def spark():
-    session = get_session("local[*]", {
+    # Every task gets a second attempt, as on a cluster, so that tests can make the first one fail.
+    session = get_session("local[*,2]", {
         "spark.driver.memory": "6g",
         "spark.sql.shuffle.partitions": "8",
         # Generated code that does not compile is an error here, not a silent slowdown.

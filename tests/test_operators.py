@@ -4,6 +4,9 @@ import itertools
 import random
 
 import pytest
+from pyspark.sql import Observation
+from pyspark.sql import functions as F
+from pyspark.sql.classic.dataframe import DataFrame
 
 from rollcall.operators import components, skew
 from rollcall.operators.components import component_roots
@@ -46,8 +49,9 @@ def test_ids_widen_when_they_outgrow_an_int():
 def test_a_hot_key_is_found_and_spread_over_all_tasks(spark, shuffled):
     rows = spark.range(600_000).selectExpr("id", "IF(id % 3 = 0, -1, id) AS key")
     hot_keys = find_hot_keys(rows, ["key"])
-    assert len(hot_keys) == 1
-    assert hot_keys == hot_keys_by_count(rows.groupBy("key").count(), ["key"], "count")
+    counted = hot_keys_by_count(rows.groupBy("key").count(), ["key"], "count")
+    assert list(counted.values()) == [200_000]
+    assert hot_keys == pytest.approx(counted, rel=0.01)
 
     joined = salted_join(rows, spark.range(-1, 600_000).toDF("key"), ["key"], spread_by=["id"])
     sizes = [size for _, size in rows_of(joined.selectExpr("spark_partition_id() AS task").groupBy("task").count())]
@@ -68,6 +72,19 @@ def test_salting_never_changes_a_join(spark, shuffled, monkeypatch, how):
     )
 
 
+def test_many_hot_keys_share_a_fixed_number_of_salts(spark, shuffled, monkeypatch):
+    monkeypatch.setattr(skew, "HOT_ROWS", 50)
+    rows, copies = spark.range(50_000).selectExpr("id % 500 AS key", "id"), Observation()
+    join = DataFrame.join
+
+    def join_and_count(left, right, *args):
+        return join(left, right.observe(copies, F.count("*").alias("rows")), *args)
+
+    monkeypatch.setattr(DataFrame, "join", join_and_count)
+    assert len(rows_of(salted_join(rows, spark.range(500).toDF("key"), ["key"], spread_by=["id"]))) == 50_000
+    assert copies.get["rows"] <= 500 + 8 * skew.SALTS_PER_PARTITION
+
+
 def test_components_of_long_chains_hubs_and_loops(spark, monkeypatch):
     monkeypatch.setattr(skew, "HOT_ROWS", 50)
     monkeypatch.setattr(components, "HOT_ROWS", 50)
