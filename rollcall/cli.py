@@ -72,6 +72,12 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return _call(REPORTS[args.name], **{table: release.read(table) for table in BOTH_TABLES})
 
 
+def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take a table of the latest release of a registry, to show it or to save it for a dashboard."""
+    table = _release(spark, args.registry).read(args.table)
+    return table.toDF(*map(str.upper, table.columns)) if args.upper_case else table
+
+
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Find taxpayers by name or acronym in the latest release of a registry."""
     find = search.fuzzy_name_search if args.fuzzy else search.search_names
@@ -139,6 +145,9 @@ def _parser() -> argparse.ArgumentParser:
     command(_backfill, "data", "out")
     command(_report, "registry").add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     command(_lookup, "registry").add_argument("number", nargs="+")
+    export = command(_export, "registry")
+    export.add_argument("table", choices=BOTH_TABLES)
+    export.add_argument("--upper-case", action="store_true", help="name the columns like the headers of the lists")
     find = command(_search, "registry")
     find.add_argument("text", nargs="+")
     find.add_argument("--fuzzy", action="store_true", help="forgive accents and one typing error per word")

@@ -29,7 +29,10 @@ def segment_filing_patterns(presence: DataFrame, segments: int = 6, months: int
     # The seeding draws by position, so the patterns get a layout that depends only on themselves.
     patterns = patterns.repartition(pattern_count // _PATTERNS_PER_TASK + 1, "strip").sortWithinPartitions("strip")
     patterns = patterns.selectExpr("count", _FEATURES)
-    model = KMeans(k=segments, weightCol="count", predictionCol="segment", maxIter=100, seed=seed).fit(patterns)
+    # Drawing distinct patterns always yields k centres, which the default seeding does not.
+    k = min(segments, pattern_count)
+    kmeans = KMeans(k=k, initMode="random", weightCol="count", predictionCol="segment", maxIter=100, seed=seed)
+    model = kmeans.fit(patterns)
 
     means = (f"sum(features[{index}] * count) / sum(count)" for index in range(len(recent)))
     centres = model.transform(patterns).groupBy("segment").agg(*exprs(f"array({', '.join(means)}) AS centre"))

@@ -43,6 +43,12 @@ def test_segments_are_tight_stable_and_centred(release):
     assert distances.sum() <= 0.55 * ((patterns - patterns.mean(0)) ** 2).sum()
 
 
+def test_with_fewer_patterns_than_segments_each_is_its_own(spark):
+    presence = table(spark, "stored_presence", [(1, 2020, 1), (2, 2020, 1), (3, 2020, 2), (4, 2020, 1), (4, 2020, 2)])
+    (_, a), (_, b), (_, c), (_, d) = rows_of(segment_filing_patterns(presence), "niu_id", "segment")
+    assert a == b and len({a, c, d}) == 3
+
+
 def test_lapse_risk_is_informative_and_blind_to_the_target_month(release):
     presence = release[1]
     ids, risks, absent = map(np.array, zip(*rows_of(predict_lapse(presence))))
