@@ -1,13 +1,14 @@
 """Name search over everyone ever listed.
 
 Searches meet taxpayers in equi-joins on short pieces of text, and only those pairs are compared. While
-the searches are few, Spark broadcasts them and the names are never shuffled.
+the searches are few they are broadcast, and the names are never shuffled.
 """
 
 from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import exprs, numbers
 from rollcall.functions.text import folded_words, strip
+from rollcall.operators.broadcasts import broadcast_if_small
 from rollcall.operators.edits import word_halves
 from rollcall.session import stage
 
@@ -41,7 +42,7 @@ def search_names(searches: DataFrame, taxpayers: DataFrame) -> DataFrame:
     matched_on = """CASE WHEN contains(name, needle) THEN IF(contains(acronym, needle), 'both', 'name')
                          WHEN contains(acronym, needle) THEN 'acronym' END"""
     return (
-        places.join(needles, "anchor")
+        places.join(broadcast_if_small(needles), "anchor")
         .where("place = octet_length(substring_index(text, needle, 1)) + 1")
         .selectExpr("search_id", "niu_id", "niu", "raison_sociale", "is_active", f"{matched_on} AS matched_on")
         .where("matched_on IS NOT NULL")
@@ -67,7 +68,7 @@ def fuzzy_name_search(searches: DataFrame, taxpayers: DataFrame, places: int = 1
 
     # No search word is more than one edit away, so the distance counts those without an exact match.
     matches = (
-        words.join(wanted, "half")
+        words.join(broadcast_if_small(wanted), "half")
         .where("levenshtein(word, wanted, 1) BETWEEN 0 AND errors_allowed")
         .groupBy("search_id", "words_wanted", "niu_id", "raison_sociale", "is_active")
         .agg(*exprs("collect_set(wanted) AS found", "collect_set(IF(word = wanted, word, NULL)) AS exact"))

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period, period_of_date, year_and_month
 from rollcall.functions.sql import exprs, sums
+from rollcall.operators.broadcasts import broadcast_if_small
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.strips import FIRST_SLOT, filing_strips, ones, unroll
 
@@ -34,13 +35,14 @@ def _passing(rows: DataFrame, filters: DataFrame) -> DataFrame:
         f"struct({regime} AS as_regime, {cri} AS as_cri)" for regime in ("regime", "NULL") for cri in ("cri", "NULL")
     )
     keyed = rows.selectExpr("*", f"inline(array_distinct(array({', '.join(ways)})))")
-    return keyed.join(chosen, exprs("as_regime <=> chosen_regime", "as_cri <=> chosen_cri"))
+    return keyed.join(broadcast_if_small(chosen), exprs("as_regime <=> chosen_regime", "as_cri <=> chosen_cri"))
 
 
 def _monthly_sums(cells: DataFrame, filters: DataFrame, calendar: Calendar, counts: Sequence[str]) -> DataFrame:
     """Add up counts per regime, region and ``period`` for each selection's months, zeros included."""
     filters = _with_months(filters, calendar)
-    passing = _passing(cells, filters).where("array_contains(periods, period)").select("filter_id", "period", *counts)
+    ranges = filters.selectExpr("filter_id", "regimes", "cris", "periods[0] AS first", "array_max(periods) AS last")
+    passing = _passing(cells, ranges).where("period BETWEEN first AND last").select("filter_id", "period", *counts)
     zeros = filters.selectExpr("filter_id", "explode(periods) AS period", *(f"0L AS {count}" for count in counts))
     months = passing.unionByName(zeros).groupBy("filter_id", "period").agg(*sums(counts))
     return months.selectExpr("filter_id", *year_and_month(), *counts)

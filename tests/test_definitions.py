@@ -4,6 +4,7 @@ import pytest
 
 from rollcall import jobs
 from rollcall.definitions import load_definitions
+from rollcall.operators import broadcasts, components, skew
 from tests.builders import awkward_tables, write_tables
 from tests.compare import assert_matches_sql
 
@@ -25,3 +26,15 @@ def empty_dir(spark, tmp_path_factory):
 def test_job_matches_its_statement(spark, request, tables, name):
     folder = request.getfixturevalue(tables)
     assert_matches_sql(getattr(jobs, name)(spark, folder), DEFINITIONS[name], folder)
+
+
+@pytest.mark.parametrize("name", [
+    "attach_ids", "build_presence", "merge_presence", "conform_sheet_rows", "lookup_taxpayers", "status_on_date",
+    "repeated_keys", "key_variants", "mistyped_keys", "link_reregistrations", "search_names", "fuzzy_name_search",
+    "filter_presence", "filter_taxpayers",
+])
+def test_job_gives_the_same_result_on_its_paths_for_large_data(spark, awkward_dir, shuffled, monkeypatch, name):
+    monkeypatch.setattr(skew, "HOT_ROWS", 2)
+    monkeypatch.setattr(components, "HOT_ROWS", 2)
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    assert_matches_sql(getattr(jobs, name)(spark, awkward_dir), DEFINITIONS[name], awkward_dir)

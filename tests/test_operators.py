@@ -17,17 +17,6 @@ from tests.builders import frame
 from tests.compare import rows_of
 
 
-@pytest.fixture
-def shuffled(spark):
-    """No broadcasts and no merging of small partitions, as with large inputs."""
-    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
-    for name, value in settings.items():
-        spark.conf.set(name, value)
-    yield
-    for name in settings:
-        spark.conf.unset(name)
-
-
 def test_ids_are_dense_and_ordered_across_partitions(spark, shuffled):
     keys = spark.range(5000).selectExpr("string(id) AS niu", "struct(id % 3 AS month, -id AS row_pos) AS first_row")
     known = spark.range(0, 5000, 7).selectExpr("string(id) AS niu", "id + 100000 AS niu_id")
