@@ -48,10 +48,10 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Rebuild the registry from the landing folders, and show the status of every file."""
+    """Decode all landed workbooks afresh, rebuild the registry, and show the status of every file."""
     registry = WorkbookRegistry(Landing(spark, args.landing), args.out)
     registry.rebuild()
-    return registry.intakes.read_latest("files")
+    return registry.last_reading().read("files")
 
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

@@ -6,11 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rollcall.functions.file_names import looks_like_snapshot
 from rollcall.operators.calendar import NO_PERIOD, newest_period
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.ids import issue_ids
-from rollcall.operators.manifest import snapshot_files, with_period
 from rollcall.operators.registry import (
     first_seen,
     flag_active,
@@ -19,12 +17,11 @@ from rollcall.operators.registry import (
     summarize_keys,
     summarize_listings,
 )
-from rollcall.plans.intake import Intake
+from rollcall.plans.intake import IntakeLog
 from rollcall.schema import WORKBOOK_ORDER
 from rollcall.session import temporary_stages
-from rollcall.sources.landing import Landing, spread_by_size
+from rollcall.sources.landing import Landing
 from rollcall.sources.versions import Version, Versions
-from rollcall.sources.workbooks import FILE_COLUMNS
 
 log = logging.getLogger(__name__)
 
@@ -94,42 +91,40 @@ def build_from_listings(
 class WorkbookRegistry:
     """A registry built from landing folders.
 
-    ``<root>/releases`` holds the two tables. ``<root>/intakes`` holds the account of each reading of
-    the folders, also of one that gave nothing to publish: ``files`` with the status of every list,
-    ``quarantine`` with the unreadable ones, and ``skipped_names`` with those that do not parse.
+    ``<root>/releases`` holds the two tables, and ``<root>/intakes`` the log of what was read for them.
+    A reading is logged even if it gives nothing to publish.
     """
 
     def __init__(self, landing: Landing, root: str):
         self.landing = landing
         self.releases = Versions(landing.spark, f"{root}/releases")
-        self.intakes = Versions(landing.spark, f"{root}/intakes")
+        self.intakes = IntakeLog(landing, f"{root}/intakes")
 
     @temporary_stages()
     def rebuild(
-        self, files: DataFrame | None = None, tables: Sequence[str] = BOTH_TABLES, distinct_presence: bool = False
+        self,
+        files: DataFrame | None = None,
+        tables: Sequence[str] = BOTH_TABLES,
+        distinct_presence: bool = False,
+        reuse_scans: bool = False,
     ) -> Build:
-        """Read each list once and publish the tables. ``files`` is a listing that was just taken.
+        """Publish the tables from one reading of all lists. ``files`` is a listing that was just taken.
 
-        The newest month is that of the newest name. If its file is unreadable, nobody is active.
+        The newest month is that of the newest name. If its file is unreadable, nobody is active. With
+        ``reuse_scans`` the result is the same, but only new and changed workbooks are decoded.
         """
-        files = self.landing.files() if files is None else files
-        lists = snapshot_files(files)
-        intake = Intake.of(spread_by_size(lists), self.landing).staged()
-        with self.intakes.publish() as account:
-            account.write("files", intake.files().join(lists, list(FILE_COLUMNS)))
-            account.write("quarantine", intake.unreadable())
-            named_like_lists = with_period(files.where(looks_like_snapshot("file_name")))
-            account.write("skipped_names", named_like_lists.where("year IS NULL").select("feed_id", "file_name"))
-        rows = intake.rows()
-        derived = _derive(rows, summarize_keys(rows, WORKBOOK_ORDER), newest_period(lists), tables, distinct_presence)
-        return _publish(self.releases, *derived, intake=account.number)
+        reading = self.intakes.record(self.landing.files() if files is None else files, reuse_scans)
+        rows, newest = self.intakes.rows(reading), newest_period(reading.read("files"))
+        derived = _derive(rows, summarize_keys(rows, WORKBOOK_ORDER), newest, tables, distinct_presence)
+        return _publish(self.releases, *derived, intake=reading.number)
 
     def is_current(self, files: DataFrame) -> bool:
         """Whether both tables exist and were built from exactly the lists among ``files``."""
-        release = self.releases.latest()
-        if release is None or not all(map(release.has, BOTH_TABLES)):
+        release, reading = self.releases.latest(), self.last_reading()
+        if release is None or not all(map(release.has, BOTH_TABLES)) or release.facts["intake"] != reading.number:
             return False
-        identity = ["feed_id", "file_name", "size_bytes", "modified_at"]
-        built_from = self.intakes.get(release.facts["intake"]).read("files").selectExpr(*identity, "true AS before")
-        now = snapshot_files(files).selectExpr(*identity, "true AS now")
-        return built_from.join(now, identity, "full").where("before IS NULL OR now IS NULL").isEmpty()
+        return self.intakes.covers(reading, files)
+
+    def last_reading(self) -> Version | None:
+        """The account of the files as they were last read. See ``IntakeLog`` for its tables."""
+        return self.intakes.versions.latest()

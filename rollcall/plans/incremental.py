@@ -67,12 +67,13 @@ class IncrementalRegistry:
         for year, newest in newest_by_year.items():
             self.add_batch(listings.where(f"year = {year}"), year, newest)
 
-    def taxpayers(self) -> DataFrame:
-        """The taxpayer table as of the last recorded batch."""
-        return self.versions.latest().read(TAXPAYERS).select(*TAXPAYER_COLUMNS)
+    def taxpayers(self) -> DataFrame | None:
+        """The taxpayer table as of the last recorded batch; None before the first."""
+        stored = self.versions.read_latest(TAXPAYERS)
+        return None if stored is None else stored.select(*TAXPAYER_COLUMNS)
 
-    def presence(self) -> DataFrame:
-        """The presence rows of all recorded batches."""
+    def presence(self) -> DataFrame | None:
+        """The presence rows of all recorded batches; None before the first."""
         return self.versions.read_all(PRESENCE)
 
 

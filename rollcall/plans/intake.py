@@ -4,17 +4,21 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
+from rollcall.functions.file_names import looks_like_snapshot
 from rollcall.functions.sql import exprs
 from rollcall.operators.cleaning import clean_columns, keyless_rows, valid_rows, with_key
 from rollcall.operators.headers import HAS_KEY_COLUMN, POSITIONS, conformed_cells
-from rollcall.operators.manifest import snapshot_files
+from rollcall.operators.manifest import snapshot_files, with_period
 from rollcall.operators.registry import listed_columns
 from rollcall.schema import COLUMNS, KEY
 from rollcall.session import stage
 from rollcall.sources.landing import Landing, spread_by_size
-from rollcall.sources.versions import Versions
+from rollcall.sources.versions import Version, Versions
 from rollcall.sources.workbooks import FILE_COLUMNS, decode_workbooks, sheet_rows
 
+# A file that is still the same in all of these is taken to be unchanged.
+_FILE_IDENTITY = ["feed_id", "file_name", "size_bytes", "modified_at"]
+
 
 @dataclass(frozen=True)
 class Intake:
@@ -59,7 +63,65 @@ class Intake:
 
     def unreadable(self) -> DataFrame:
         """The files to quarantine, each with its ``error``."""
-        return self.scan.where("error IS NOT NULL").select(*FILE_COLUMNS, "error")
+        return _unreadable(self.scan)
+
+
+class IntakeLog:
+    """The readings of a set of landing folders, kept so that a workbook need be decoded only once.
+
+    Each reading is a version below ``root``. Its ``files`` give the status of every list, ``quarantine``
+    the unreadable ones, and ``skipped_names`` those that do not parse. Its ``scan`` holds only the files
+    that it decoded itself; ``intake_no`` tells in which reading's scan a file is.
+    """
+
+    def __init__(self, landing: Landing, root: str):
+        self.landing = landing
+        self.versions = Versions(landing.spark, root)
+
+    def record(self, files: DataFrame, reuse: bool) -> Version:
+        """Read the lists among ``files``: all of them or, with ``reuse``, the new and changed ones."""
+        lists, known = snapshot_files(files), self._known_files() if reuse else None
+        new = lists if known is None else lists.join(known, _FILE_IDENTITY, "left_anti")
+        with self.versions.publish() as reading:
+            intake_no = f"{reading.number} AS intake_no"
+            scan = reading.write("scan", Intake.of(spread_by_size(new), self.landing).scan.selectExpr("*", intake_no))
+            report = Intake(scan).files().join(lists, list(FILE_COLUMNS)).selectExpr("*", intake_no)
+            if known is not None:
+                report = report.unionByName(known.join(lists, _FILE_IDENTITY, "left_semi"))
+            report = reading.write("files", report)
+            reading.write("quarantine", _unreadable(report))
+            misnamed = with_period(files.where(looks_like_snapshot("file_name"))).where("year IS NULL")
+            reading.write("skipped_names", misnamed.select("feed_id", "file_name"))
+            reused = [] if known is None else report.selectExpr("collect_set(intake_no)").first()[0]
+            reading.facts["scans"] = sorted({reading.number, *reused})
+        return reading
+
+    def rows(self, reading: Version) -> DataFrame:
+        """The valid rows of the files of a reading, from whichever scans hold them."""
+        scans, place = reading.facts["scans"], ["feed_id", "file_name", "intake_no"]
+        scan = self.versions.read_all("scan", scans)
+        if len(scans) > 1:
+            # Few files have been replaced or removed since, so leaving those out is the cheaper join.
+            gone = self.versions.read_all("files", scans).select(*place).subtract(reading.read("files").select(*place))
+            scan = scan.join(stage(gone, "gone"), place, "left_anti")
+        return Intake(scan).rows()
+
+    def covers(self, reading: Version, files: DataFrame) -> bool:
+        """Whether a reading is of exactly the lists among ``files``, none of them changed since."""
+        then = reading.read("files").selectExpr(*_FILE_IDENTITY, "true AS was_read")
+        now = snapshot_files(files).selectExpr(*_FILE_IDENTITY, "true AS is_landed")
+        return then.join(now, _FILE_IDENTITY, "full").where("was_read IS NULL OR is_landed IS NULL").isEmpty()
+
+    def _known_files(self) -> DataFrame | None:
+        """The files of the last reading, unless a scan that holds some of them has been expired."""
+        last, recorded = self.versions.latest(), self.versions.numbers()
+        if last and all(number in recorded and self.versions.get(number).has("scan") for number in last.facts["scans"]):
+            return last.read("files")
+        return None
+
+
+def _unreadable(files: DataFrame) -> DataFrame:
+    return files.where("error IS NOT NULL").select(*FILE_COLUMNS, "error")
 
 
 def read_workbooks(landing: Landing) -> DataFrame:
@@ -71,7 +133,7 @@ def quarantine_workbooks(files: DataFrame, out_dir: str, landing: Landing | None
     """Validate every list, publish a ``quarantine`` table of the unreadable ones, and report on all."""
     with Versions(files.sparkSession, out_dir).publish() as draft:
         report = draft.write("files", Intake.of(snapshot_files(files), landing).files())
-        draft.write("quarantine", report.where("status = 'unreadable'").select(*FILE_COLUMNS, "error"))
+        draft.write("quarantine", _unreadable(report))
     return report.drop("year", "month")
 
 

@@ -29,10 +29,11 @@ class PeriodLoader:
         """``feed_id, year, month, build_no`` of the recorded months; None before the first run."""
         return self.entries.read_all("entries")
 
-    def rows(self) -> DataFrame:
-        """The loaded rows: for each feed and month, those of the last run that loaded it."""
+    def rows(self) -> DataFrame | None:
+        """For each feed and month, the rows of the last run that loaded it; None before the first run."""
+        if (rows := self.loads.read_all("rows")) is None:
+            return None
         current = self.loads.read_all("periods").groupBy(*FEED_MONTH).agg(*exprs("max(load_no) AS load_no"))
-        rows = self.loads.read_all("rows")
         return rows.join(current, [*FEED_MONTH, "load_no"], "left_semi").select(*rows.columns).drop("load_no")
 
     @temporary_stages()

@@ -29,7 +29,8 @@ def refresh_registry(
     A feed fetches nothing if its marker already names the expected month (``up_to_date``) or its portal
     does not have that month yet (``unpublished``). The tables are rebuilt when the landed lists differ
     from those they were built from, or a table is missing. That test, rather than the number of
-    downloads, is what lets a restart finish a run that stopped after its fetch. Markers move last.
+    downloads, is what lets a restart finish a run that stopped after its fetch. A rebuild decodes
+    only the workbooks that are new. Markers move last.
 
     Besides the registry's own folders the run publishes ``fetches``, and ``runs`` with the tables
     ``summary`` and ``markers``. Stored markers take the place of those in ``feeds``.
@@ -44,9 +45,9 @@ def refresh_registry(
         log.info("No new lists: the published tables stay as they are")
         is_published = True
     else:
-        is_published = registry.rebuild(files).version is not None
+        is_published = registry.rebuild(files, reuse_scans=True).version is not None
 
-    summary = _summary(gates, statuses, registry.intakes.latest().read("files"), expected)
+    summary = _summary(gates, statuses, registry.last_reading().read("files"), expected)
     with runs.publish() as draft:
         summary = draft.write("summary", summary)
         marker = "marker_after" if is_published else "marker_before"

@@ -25,16 +25,20 @@ SETTINGS = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-    "spark.ui.enabled": "false",
 }
 
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("staged tables", default=None)
 
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
-    """A session with the recommended settings. The library also works with any other session."""
-    builder = SparkSession.builder.appName("rollcall").config(map={**SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    """A session with ``SETTINGS`` wherever it was not told otherwise. Any other session works too."""
+    builder = SparkSession.builder.appName("rollcall").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    given = spark.sparkContext.getConf()
+    for name, value in SETTINGS.items():
+        if not given.contains(name):
+            spark.conf.set(name, value)
+    return spark
 
 
 def shared_folder(spark: SparkSession) -> str:

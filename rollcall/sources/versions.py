@@ -12,7 +12,7 @@ ever overwritten or deleted.
 
 import json
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
 
@@ -83,12 +83,12 @@ class Versions:
         latest = self.latest()
         return latest.read(table) if latest else None
 
-    def read_all(self, table: str) -> DataFrame | None:
-        """A table to which versions append, as one scan of all its parts; None if it has none."""
-        parts = [version for version in map(self.get, self.numbers()) if table in version.schemas]
+    def read_all(self, table: str, numbers: Sequence[int] | None = None) -> DataFrame | None:
+        """A table to which versions append, as one scan of all or the chosen parts; None if it has none."""
+        parts = [self.get(number) for number in (self.numbers() if numbers is None else numbers)]
         if not parts:
             return None
-        return self.spark.read.schema(parts[-1].schema(table)).parquet(*(p.path(table) for p in parts))
+        return self.spark.read.schema(parts[-1].schema(table)).parquet(*(part.path(table) for part in parts))
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
