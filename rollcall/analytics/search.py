@@ -24,17 +24,16 @@ def search_names(searches: DataFrame, taxpayers: DataFrame) -> DataFrame:
     A search is anchored by its first bytes, and every place in a name looks up the searches that could
     start there. Only the place where a search first occurs is kept, so no match comes twice.
     """
-    needles = (
-        searches.selectExpr("search_id", f"lower({strip('search_text')}) AS needle")
-        .where("needle != ''")
-        .selectExpr("*", f"substring(binary(needle), 1, {ANCHOR_BYTES}) AS anchor")
-    )
-    widths = sorted(needles.selectExpr("collect_set(length(anchor))").first()[0])
+    needles = searches.selectExpr("search_id", f"lower({strip('search_text')}) AS needle").where("needle != ''")
+    # Each width of anchor is another lookup per place, so all searches too short for a full one share a width.
+    shortest = needles.selectExpr(f"least(min(octet_length(needle)), {ANCHOR_BYTES})").first()[0]
+    width, widths = f"IF(octet_length(needle) < {ANCHOR_BYTES}, {shortest}, {ANCHOR_BYTES})", {shortest, ANCHOR_BYTES}
+    needles = needles.selectExpr("*", f"substring(binary(needle), 1, {width}) AS anchor")
     places = (
         taxpayers.selectExpr("*", "lower(raison_sociale) AS name", "lower(sigle) AS acronym")
         .selectExpr("*", "concat(name, ' ', acronym) AS text")
         .selectExpr("*", "binary(text) AS bytes")
-        .selectExpr("*", f"explode({numbers(widths)}) AS width")
+        .selectExpr("*", f"explode({numbers(sorted(widths))}) AS width")
         .selectExpr("*", "explode(sequence(1, length(bytes))) AS place")
         .where("place + width - 1 <= length(bytes)")
         .selectExpr("*", "substring(bytes, place, width) AS anchor")
