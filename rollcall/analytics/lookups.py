@@ -1,9 +1,14 @@
-"""Answering requests about single taxpayers in bulk. Popular numbers are salted in the joins."""
+"""Answering requests about single taxpayers in bulk.
+
+While the requests are few, only the rows of the taxpayers asked for are shuffled. Popular numbers are
+salted in the joins.
+"""
 
 from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import format_period, period, period_key, period_of_date
 from rollcall.functions.sql import exprs, strings
+from rollcall.operators.broadcasts import prefilter
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.cleaning import clean_columns, valid_rows
 from rollcall.operators.registry import monthly_states
@@ -11,20 +16,24 @@ from rollcall.operators.skew import find_hot_keys, salted_join
 from rollcall.operators.strips import with_strips
 from rollcall.schema import ATTRIBUTES, KEY
 
+_FINGERPRINT = f"xxhash64({KEY})"
+
 
 def _join_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
-    """Each request once, with its number cleaned and the answer for that number if there is one."""
-    cleaned = clean_columns(requests)
-    hot_keys = find_hot_keys(cleaned, [KEY])
-    return salted_join(cleaned.distinct(), answers, [KEY], "left", spread_by=["lookup_id"], hot_keys=hot_keys)
+    """Each cleaned request once, with the answer for its number if there is one."""
+    hot_keys = find_hot_keys(requests, [KEY])
+    return salted_join(requests.distinct(), answers, [KEY], "left", spread_by=["lookup_id"], hot_keys=hot_keys)
 
 
 def lookup_taxpayers(lookups: DataFrame, taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
     """Each request with the taxpayer's details and the months it was listed, or nulls if unknown."""
+    requests, count = clean_columns(lookups.select("lookup_id", KEY)), lookups.count()
+    asked_for = prefilter(taxpayers.where(f"{KEY} != ''"), requests, _FINGERPRINT, count)
     calendar = Calendar.of(presence)
+    records = with_strips(asked_for, prefilter(presence, asked_for, "bigint(niu_id)", count), calendar)
+
     month_keys = f"CAST({strings(map(format_period, calendar.periods))} AS ARRAY<STRING>)"
-    records = with_strips(taxpayers.where(f"{KEY} != ''"), presence, calendar)
-    return _join_requests(lookups.select("lookup_id", KEY), records).selectExpr(
+    return _join_requests(requests, records).selectExpr(
         "lookup_id",
         KEY,
         "niu_id IS NOT NULL AS found",
@@ -41,11 +50,12 @@ def status_on_date(lookups: DataFrame, listings: DataFrame) -> DataFrame:
     This is an as-of join. A taxpayer's history has at most one entry per month, so it travels as one
     array from which each request picks its entry.
     """
+    requests = clean_columns(lookups.selectExpr("lookup_id", KEY, f"{period_of_date('on_date')} AS asked"))
     rows = valid_rows(listings)
-    histories = monthly_states(rows, ["raison_sociale", "regime"]).groupBy(KEY).agg(*exprs(
+    states = monthly_states(prefilter(rows, requests, _FINGERPRINT, lookups.count()), ["raison_sociale", "regime"])
+    histories = states.groupBy(KEY).agg(*exprs(
         f"sort_array(collect_list(struct({period()} AS period, raison_sociale, regime))) AS history"
     ))
-    requests = lookups.selectExpr("lookup_id", KEY, f"{period_of_date('on_date')} AS asked")
     return _join_requests(requests, histories).selectExpr(
         "*", "try_element_at(filter(history, entry -> entry.period <= asked), -1) AS as_of"
     ).selectExpr(

@@ -1,4 +1,4 @@
-"""The command line: ``python -m rollcall COMMAND``, or ``spark-submit rollcall/__main__.py COMMAND``."""
+"""The command line: ``python -m rollcall COMMAND``. Once installed, ``__main__.py`` also suits ``spark-submit``."""
 
 import argparse
 import inspect
@@ -168,4 +168,4 @@ def main(argv: Sequence[str] | None = None) -> None:
     if args.save:
         result.write.parquet(args.save)
     else:
-        result.show(args.show, truncate=False)
+        result.orderBy(*result.columns[:3]).show(args.show, truncate=False)

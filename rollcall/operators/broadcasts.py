@@ -1,9 +1,10 @@
-"""Broadcasting by measured size."""
+"""Broadcasts that are made only after a check of their size."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MAX_BROADCAST_BYTES = 16 << 20
+_BYTES_PER_KEY = 16
 
 
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
@@ -13,3 +14,15 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """
     size = frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
     return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else frame.hint("merge")
+
+
+def prefilter(rows: DataFrame, wanted: DataFrame, key: str, at_most: int) -> DataFrame:
+    """Drop the rows whose ``key``, an integer expression, is in no row of ``wanted``, if that is cheap.
+
+    ``at_most`` is an upper bound on the wanted keys. Beyond what can be broadcast all rows are kept, so
+    this only saves work ahead of a join and cannot replace one.
+    """
+    if at_most * _BYTES_PER_KEY > MAX_BROADCAST_BYTES:
+        return rows
+    keys = wanted.selectExpr(f"{key} AS _wanted")
+    return rows.join(F.broadcast(keys), F.expr(f"{key} = _wanted"), "left_semi")

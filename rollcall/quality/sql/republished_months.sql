@@ -1,6 +1,7 @@
 WITH contents AS (
     SELECT period_key, list(DISTINCT niu) AS keys,
-        list_sort(list(DISTINCT [raison_sociale, sigle, niu, activite_principale, regime, cri, centre_de_rattachement])) AS records
+        list_sort(list(DISTINCT [raison_sociale, sigle, niu, activite_principale, regime, cri,
+            centre_de_rattachement])) AS records
     FROM valid GROUP BY period_key
 )
 SELECT a.period_key AS earlier, b.period_key AS later, len(list_intersect(a.keys, b.keys)) AS common_keys,

@@ -1,7 +1,8 @@
 -- Terms shared by the SQL statements of the jobs. A period is year * 12 + month - 1.
 WITH rules AS (
     SELECT
-        '^[\t-\r\x1c-\x1f\x85\p{Z}]+|[\t-\r\x1c-\x1f\x85\p{Z}]+$' AS padding,
+        (SELECT string_agg(chr(code::INT), '') FROM range(1, 12289) AS codes(code)
+         WHERE regexp_matches(chr(code::INT), '[\t-\r\x1c-\x1f\x85\p{Z}]')) AS white_space,
         ['', '#N/A', '#N/A N/A', '#NA', '-1.#IND', '-1.#QNAN', '-NaN', '-nan', '1.#IND', '1.#QNAN',
          '<NA>', 'N/A', 'NA', 'NULL', 'NaN', 'None', 'n/a', 'nan', 'null'] AS na_tokens,
         ['JANVIER', 'FEVRIER', 'MARS', 'AVRIL', 'MAI', 'JUIN',
@@ -17,8 +18,8 @@ cleaned_listings AS (
         period_year::INT * 12 + period_month - 1 AS period,
         printf('%04d-%02d', period_year, period_month) AS period_key,
         CASE WHEN list_contains(na_tokens, COLUMNS('^(raison|sigle|niu|activite|regime|cri|centre).*')) THEN ''
-             ELSE coalesce(nullif(regexp_replace(
-                 COLUMNS('^(raison|sigle|niu|activite|regime|cri|centre).*'), padding, '', 'g'), 'nan'), '')
+             ELSE coalesce(nullif(trim(
+                 COLUMNS('^(raison|sigle|niu|activite|regime|cri|centre).*'), white_space), 'nan'), '')
         END AS "\0"
     FROM listings, rules
 ),
@@ -51,7 +52,8 @@ merged_taxpayers AS (
             last_seen_year, last_seen_month, 0 AS is_incoming
         FROM stored_taxpayers
         UNION ALL
-        SELECT niu, raison_sociale, sigle, activite_principale, regime, cri, centre_de_rattachement, year, month, 1 FROM last_rows
+        SELECT niu, raison_sociale, sigle, activite_principale, regime, cri, centre_de_rattachement, year, month, 1
+            FROM last_rows
     ), periods AS (
         SELECT last_seen_year::INT * 12 + last_seen_month - 1 AS period FROM stored_taxpayers
         UNION SELECT period FROM cleaned_listings
@@ -96,7 +98,7 @@ passing AS (
 requests AS (
     SELECT DISTINCT lookup_id, asked_at, on_date,
         CASE WHEN list_contains(na_tokens, niu) THEN ''
-             ELSE coalesce(nullif(regexp_replace(niu, padding, '', 'g'), 'nan'), '') END AS niu
+             ELSE coalesce(nullif(trim(niu, white_space), 'nan'), '') END AS niu
     FROM lookups, rules
 ),
 
@@ -126,7 +128,7 @@ candidates AS (
 
 -- Decoded sheets
 sheet_headers AS (
-    SELECT sheet_id, file_name, list_transform(headers, lambda h: upper(regexp_replace(h, padding, '', 'g'))) AS found
+    SELECT sheet_id, file_name, list_transform(headers, lambda h: upper(trim(h, white_space))) AS found
     FROM sheets, rules WHERE headers IS NOT NULL
 ),
 conformed AS (
@@ -135,7 +137,7 @@ conformed AS (
         list_transform(
             list_transform(expected_headers, lambda name: cells[list_position(found, name)]),
             lambda c: CASE WHEN list_contains(na_tokens, c) THEN ''
-                           ELSE coalesce(nullif(regexp_replace(c, padding, '', 'g'), 'nan'), '') END
+                           ELSE coalesce(nullif(trim(c, white_space), 'nan'), '') END
         ) AS seven
     FROM sheet_rows JOIN sheet_headers USING (sheet_id) JOIN snapshot_names USING (file_name), rules
 )

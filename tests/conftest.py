@@ -13,6 +13,7 @@ def spark():
         "spark.sql.shuffle.partitions": "8",
         # Generated code that does not compile is an error here, not a silent slowdown.
         "spark.sql.codegen.fallback": "false",
+        "spark.python.sql.dataFrameDebugging.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
     })
     session.sparkContext.setLogLevel("ERROR")

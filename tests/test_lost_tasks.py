@@ -15,7 +15,7 @@ from tests.compare import rows_of
 
 def test_a_build_survives_the_loss_of_every_reading_task(spark, data_dir, tmp_path):
     @F.udf("boolean")
-    def survives(row_pos: int) -> bool:
+    def survives(row_pos):
         if TaskContext.get().attemptNumber() == 0 and row_pos == 100:
             raise ConnectionError("executor lost")
         return True
