@@ -26,22 +26,9 @@ def recover_unmatched_columns(sheets: DataFrame, rows: DataFrame) -> DataFrame:
     """
     layouts = sheets.where("headers IS NOT NULL").selectExpr("sheet_id", "headers", f"{POSITIONS} AS positions")
     values = stage(_values(join_sheets(rows, layouts.select("sheet_id", "positions"))), "values")
-    taught = values.where("meaning IS NOT NULL")
-    unnamed = values.where("meaning IS NULL").drop("meaning")
-
-    # Shapes are learned from distinct values: a column of few, repeated values rarely shows a new one.
-    by_value = _shares(taught, "value", "sum(cells)")
-    by_shape = _shares(taught, "shape", "count(*)")
-    looked_up = unnamed.join(by_value, "value", "left")
-    column = ["sheet_id", "position"]
-    votes = looked_up.groupBy(*column, "shares", *exprs("IF(shares IS NULL, shape, NULL) AS shape")).agg(
-        *exprs("sum(cells) AS cells")
-    )
-    votes = votes.join(by_shape.withColumnRenamed("shares", "shape_shares"), "shape", "left")
-    sums = (f"sum(cells * coalesce(shares, shape_shares)[{index}]) / sum(cells)" for index in range(len(COLUMNS)))
-    scores = votes.groupBy(*column).agg(*exprs(f"array({', '.join(sums)}) AS scores", "sum(cells) AS cells"))
     found = (
-        scores.selectExpr(*column, "cells", "posexplode(scores) AS (index, confidence)")
+        _scores(values)
+        .selectExpr("sheet_id", "position", "cells", "posexplode(scores) AS (index, confidence)")
         .where(f"confidence > {MIN_CONFIDENCE}")
         .groupBy("sheet_id", "index")
         .agg(*exprs("max(struct(round(confidence, 6) AS confidence, cells, position)) AS best"))
@@ -78,6 +65,24 @@ def _values(rows: DataFrame) -> DataFrame:
     )
 
 
+def _scores(values: DataFrame) -> DataFrame:
+    """For each unnamed column: its ``cells``, and the average share they give to each expected column."""
+    taught, unnamed = values.where("meaning IS NOT NULL"), values.where("meaning IS NULL")
+    by_value = _shares(taught, "value", "sum(cells)")
+    # Shapes are learned from distinct values: a column of few, repeated values rarely shows a new one.
+    by_shape = _shares(taught, "shape", "count(*)").withColumnRenamed("shares", "shape_shares")
+    averages = (f"sum(cells * coalesce(shares, shape_shares)[{index}]) / sum(cells)" for index in range(len(COLUMNS)))
+    return (
+        unnamed.join(by_value, "value", "left")
+        # There are few shapes, so a column's cells are added up before they are joined on them.
+        .groupBy("sheet_id", "position", "shape", "shares")
+        .agg(*exprs("sum(cells) AS cells"))
+        .join(by_shape, "shape", "left")
+        .groupBy("sheet_id", "position")
+        .agg(*exprs(f"array({', '.join(averages)}) AS scores", "sum(cells) AS cells"))
+    )
+
+
 def _shares(taught: DataFrame, feature: str, weight: str) -> DataFrame:
     """For each value of a feature, the share of its weight that lies in each expected column."""
     shares = (f"coalesce({weight} FILTER (WHERE meaning = {index}), 0) / {weight}" for index in range(len(COLUMNS)))
