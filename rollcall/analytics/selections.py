@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period, period_of_date, year_and_month
 from rollcall.functions.sql import exprs, sums
-from rollcall.operators.broadcasts import broadcast_if_small
+from rollcall.operators.broadcasts import broadcast_if_small, never_broadcast
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.strips import FIRST_SLOT, filing_strips, ones, unroll
 
@@ -53,6 +53,7 @@ def filter_presence(filters: DataFrame, taxpayers: DataFrame, presence: DataFram
     cells = (
         presence.groupBy("niu_id", *exprs(f"{period()} AS period"))
         .count()
+        .transform(never_broadcast)
         .join(taxpayers, "niu_id")
         .groupBy(*_CELL, "period")
         .agg(*exprs("count(*) AS taxpayers", "sum(count) AS presence_rows"))

@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import year_and_month
 from rollcall.functions.sql import exprs, sums
+from rollcall.operators.broadcasts import never_broadcast
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.strips import FIRST_SLOT, filing_strips, unroll
 from rollcall.sources.versions import publish_table
@@ -46,7 +47,7 @@ def top_activities(taxpayers: DataFrame, places: int = 5) -> DataFrame:
 def office_rollup(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
     """Taxpayers and filing months per year for each ``office``, each ``region`` and ``all``."""
     years = presence.groupBy("niu_id", "year").agg(*exprs("bit_count(bit_or(shiftleft(1, month))) AS months"))
-    offices = years.join(taxpayers, "niu_id").groupBy("year", "cri", OFFICE).agg(*exprs(
+    offices = never_broadcast(years).join(taxpayers, "niu_id").groupBy("year", "cri", OFFICE).agg(*exprs(
         "count(*) AS taxpayers", "sum(months) AS filing_months", "count_if(is_active) AS active_now"
     ))
     counts, groups = offices.columns[3:], [["year", "cri", OFFICE], ["year", "cri"], ["year"]]

@@ -11,10 +11,11 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall import jobs
 from rollcall.analytics import filing, lookups, search, slicers, trends
 from rollcall.models import forecast, lapse, segments
-from rollcall.plans.build import BOTH_TABLES, PRESENCE, TAXPAYERS, WorkbookRegistry
+from rollcall.plans.build import BOTH_TABLES, WorkbookRegistry
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
 from rollcall.plans.refresh import refresh_registry
 from rollcall.quality import identities, tables
+from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.session import get_session
 from rollcall.sources.landing import Landing
 from rollcall.sources.portals import HttpPortal

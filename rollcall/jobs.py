@@ -16,6 +16,7 @@ from rollcall.operators.cleaning import valid_rows
 from rollcall.plans import build, fetch, intake, merge, pending, retention
 from rollcall.quality import feeds as feed_quality
 from rollcall.quality import identities, months, sheets, tables
+from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.session import new_folder, spread_scan
 from rollcall.sources.landing import LandingCopy
 from rollcall.sources.portals import RecordedPortal
@@ -107,13 +108,13 @@ def clean_listings(spark: SparkSession, data_dir: str, out_dir: str | None = Non
 def build_taxpayers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the taxpayer table: dense ids, latest details, last month seen and active flag."""
     listings, out_dir = read_table(spark, data_dir, "listings"), out_dir or new_folder(spark, "release")
-    return build.build_from_listings(listings, out_dir, [build.TAXPAYERS]).tables[build.TAXPAYERS]
+    return build.build_from_listings(listings, out_dir, [TAXPAYERS]).tables[TAXPAYERS]
 
 
 def build_presence(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Rebuild the presence table: three integers that say who was listed when."""
     listings, out_dir = read_table(spark, data_dir, "listings"), out_dir or new_folder(spark, "release")
-    return build.build_from_listings(listings, out_dir, [build.PRESENCE]).tables[build.PRESENCE]
+    return build.build_from_listings(listings, out_dir, [PRESENCE]).tables[PRESENCE]
 
 
 def merge_taxpayers(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

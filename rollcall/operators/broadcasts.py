@@ -13,7 +13,7 @@ def broadcast_if_small(frame: DataFrame) -> DataFrame:
     This is for joins of exploded rows, whose size Spark cannot estimate. Measuring computes the frame.
     """
     size = frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else frame.hint("merge")
+    return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else never_broadcast(frame)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, at_most: int) -> DataFrame:
@@ -26,3 +26,12 @@ def prefilter(rows: DataFrame, wanted: DataFrame, key: str, at_most: int) -> Dat
         return rows
     keys = wanted.selectExpr(f"{key} AS _wanted")
     return rows.join(F.broadcast(keys), F.expr(f"{key} = _wanted"), "left_semi")
+
+
+def never_broadcast(frame: DataFrame) -> DataFrame:
+    """Keep a frame out of broadcasts, where Spark would take it for far smaller than it is.
+
+    Spark estimates from the size of the files. That ignores exploded rows, and presence has several
+    rows to the byte.
+    """
+    return frame.hint("merge")

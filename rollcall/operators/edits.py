@@ -5,6 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import struct
+from rollcall.operators.broadcasts import never_broadcast
 
 
 def one_edit_pairs(texts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
@@ -26,8 +27,7 @@ def one_edit_pairs(texts: DataFrame, within: Sequence[str] = ()) -> DataFrame:
         .selectExpr("*", "explode(sequence(0, length(bytes))) AS at")
         .selectExpr("id", f"explode(IF(at < length(bytes), array({gap}, {character}), array({gap}))) AS key")
     )
-    # Spark's size estimate ignores how many keys a text has, so the hint rules out a broadcast.
-    met = keys.toDF("id_a", "key").join(keys.toDF("id_b", "key").hint("merge"), "key").where("id_a < id_b")
+    met = keys.toDF("id_a", "key").join(never_broadcast(keys.toDF("id_b", "key")), "key").where("id_a < id_b")
     rows = texts.selectExpr(identity, f"{struct('text', *texts.drop('text').columns)} AS row")
     is_pair = ["levenshtein(row_a.text, row_b.text, 1) = 1", *(f"row_a.{name} = row_b.{name}" for name in within)]
     return (

@@ -18,14 +18,14 @@ from rollcall.operators.registry import (
     summarize_listings,
 )
 from rollcall.plans.intake import IntakeLog
-from rollcall.schema import WORKBOOK_ORDER
+from rollcall.schema import PRESENCE, TAXPAYERS, WORKBOOK_ORDER
 from rollcall.session import temporary_stages
 from rollcall.sources.landing import Landing
+from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
-TAXPAYERS, PRESENCE = "taxpayers", "presence"
 BOTH_TABLES = (TAXPAYERS, PRESENCE)
 
 
@@ -37,18 +37,13 @@ class Build:
     version: Version | None
 
 
-def sorted_presence(presence: DataFrame) -> DataFrame:
-    """Presence as it is best stored: each month together, so that it can be skipped, ids ascending."""
-    return presence.sortWithinPartitions("year", "month", "niu_id")
-
-
 def _derive(rows: DataFrame, keys: DataFrame, newest: int, names: Sequence[str], distinct: bool) -> tuple[dict, int]:
     """Number the ``keys`` of the valid ``rows``. Returns the named tables and the number of taxpayers."""
     ids, tables = issue_ids(keys), {}
     if TAXPAYERS in names:
         tables[TAXPAYERS] = flag_active(latest_details(ids.keys, ids.id_type), newest)
     if PRESENCE in names:
-        tables[PRESENCE] = sorted_presence(presence_rows(rows, ids, ids.id_type, distinct))
+        tables[PRESENCE] = presence_rows(rows, ids, ids.id_type, distinct)
     return tables, ids.next_id
 
 
@@ -59,12 +54,13 @@ def _publish(releases: Versions, tables: dict[str, DataFrame], total: int, **fac
         return Build({name: table.limit(0) for name, table in tables.items()}, None)
 
     with releases.publish() as draft:
-        tables = {name: draft.write(name, table) for name, table in tables.items()}
         draft.facts.update(facts, total=total)
         if TAXPAYERS in tables:
+            tables[TAXPAYERS] = draft.write(TAXPAYERS, tables[TAXPAYERS])
             active = tables[TAXPAYERS].where("is_active").count()
             draft.facts.update(active=active, historical=total - active)
         if PRESENCE in tables:
+            tables[PRESENCE] = write_presence(draft, tables[PRESENCE])
             draft.facts.update(presence_rows=tables[PRESENCE].count())
     megabytes = {name: round(draft.size_bytes(name) / 2**20, 1) for name in tables}
     log.info("Published %s: %s, megabytes: %s", draft.folder, draft.facts, megabytes)

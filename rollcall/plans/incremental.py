@@ -10,9 +10,9 @@ from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.ids import issue_ids
 from rollcall.operators.registry import flag_active, latest_details, presence_rows, summarize_listings, upsert_details
-from rollcall.plans.build import PRESENCE, TAXPAYERS, sorted_presence
-from rollcall.schema import TAXPAYER_COLUMNS
+from rollcall.schema import PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS
 from rollcall.session import temporary_stages
+from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -56,7 +56,8 @@ class IncrementalRegistry:
         log.info("Recorded batch %d: %d taxpayers so far", number, ids.next_id)
 
     def write_presence(self, draft: Version, presence: DataFrame) -> None:
-        draft.write(PRESENCE, sorted_presence(presence))
+        """The second write of a batch."""
+        write_presence(draft, presence)
 
     def backfill(self, listings: DataFrame) -> None:
         """Load one calendar year per batch, oldest first, going on from where the ledger ends.

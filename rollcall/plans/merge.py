@@ -14,9 +14,9 @@ from rollcall.operators.registry import (
     summarize_listings,
     upsert_details,
 )
-from rollcall.plans.build import TAXPAYERS, sorted_presence
-from rollcall.schema import KEY
+from rollcall.schema import KEY, TAXPAYERS
 from rollcall.session import temporary_stages
+from rollcall.sources.presence import replace_months
 from rollcall.sources.storage import Folder
 from rollcall.sources.versions import Versions
 
@@ -40,16 +40,6 @@ def merge_taxpayers(stored: DataFrame, listings: DataFrame, out_dir: str) -> Dat
         return draft.write(TAXPAYERS, flag_active(merged, newest))
 
 
-def replace_months(presence: DataFrame, path: str) -> None:
-    """Write presence by month, replacing as a whole each month it has and leaving the others.
-
-    Rebalancing gives each month files of even size: large months are split and small ones joined.
-    """
-    balanced = sorted_presence(presence.hint("rebalance", "year", "month"))
-    writer = balanced.write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=["year", "month"], compression="snappy")
-
-
 @temporary_stages()
 def merge_presence(stored: DataFrame, taxpayers: DataFrame, listings: DataFrame, out_dir: str) -> DataFrame:
     """Replace the delivered months in ``<out_dir>/presence`` and return the whole table.

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame
 from rollcall.functions.periods import YEARS_KEPT
 from rollcall.functions.sql import exprs
 from rollcall.operators.manifest import with_period
-from rollcall.plans.build import PRESENCE, TAXPAYERS
+from rollcall.schema import TAXPAYERS
 from rollcall.sources.landing import LandingCopy
+from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Versions
 
 
@@ -35,7 +36,7 @@ def apply_retention(
     first_year = run_date.year - years
     with Versions(taxpayers.sparkSession, out_dir).publish() as draft:
         remaining = draft.write(TAXPAYERS, taxpayers.where(f"last_seen_year >= {first_year}"))
-        draft.write(PRESENCE, presence.where(f"year >= {first_year}"))
+        write_presence(draft, presence.where(f"year >= {first_year}"))
     counts = presence.groupBy("niu_id").agg(*exprs(
         f"count_if(year >= {first_year}) AS rows_kept", f"count_if(year < {first_year}) AS rows_dropped"
     ))

@@ -1,4 +1,4 @@
-"""The columns of a monthly list and the orders in which its rows count."""
+"""The columns of a monthly list, the orders in which its rows count, and the tables made of them."""
 
 KEY = "niu"
 
@@ -20,4 +20,6 @@ ATTRIBUTES = tuple(column for column in COLUMNS if column != KEY)
 LISTING_ORDER = ("year", "month", "file_id", "row_pos")
 WORKBOOK_ORDER = ("year", "month", "feed_id", "file_name", "row_pos")
 
+# The two tables of a registry.
+TAXPAYERS, PRESENCE = "taxpayers", "presence"
 TAXPAYER_COLUMNS = ("niu_id", KEY, *ATTRIBUTES, "last_seen_year", "last_seen_month", "is_active")

@@ -61,9 +61,9 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rollcall/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
+def write_table(frame: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
     """Write a new Snappy Parquet table and return a reader of it."""
-    frame.write.parquet(path, compression="snappy")
+    frame.write.options(**(options or {})).parquet(path, compression="snappy")
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 

@@ -49,9 +49,9 @@ class Version:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
 
-    def write(self, table: str, frame: DataFrame) -> DataFrame:
+    def write(self, table: str, frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
         """Add a table to a version that is being published, and return a reader of it."""
-        written = write_table(frame, self.path(table))
+        written = write_table(frame, self.path(table), options)
         self.schemas[table] = frame.schema.jsonValue()
         return written
 

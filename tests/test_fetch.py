@@ -7,9 +7,10 @@ from datetime import date
 import pytest
 
 from rollcall.plans import refresh
-from rollcall.plans.build import PRESENCE, TAXPAYERS, WorkbookRegistry
+from rollcall.plans.build import WorkbookRegistry
 from rollcall.plans.fetch import fetch_snapshots, ingest_summary, resolve_sources
 from rollcall.plans.refresh import refresh_registry
+from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.sources.portals import HttpPortal, RecordedPortal, http_request
 from rollcall.sources.versions import Versions
 from tests.builders import awkward_tables, frame, keys_workbook, land, table

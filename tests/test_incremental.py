@@ -6,11 +6,12 @@ from pathlib import Path
 import pytest
 
 from rollcall.plans import merge
-from rollcall.plans.build import PRESENCE, TAXPAYERS, build_from_listings
+from rollcall.plans.build import build_from_listings
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
 from rollcall.plans.merge import merge_presence, merge_taxpayers
 from rollcall.plans.pending import PeriodLoader
 from rollcall.plans.retention import apply_retention, expire_workbooks
+from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.sources.landing import LandingCopy
 from rollcall.sources.versions import Versions
 from tests.builders import LANDED, keys_workbook, land, listing, table, taxpayer

@@ -5,8 +5,9 @@ from datetime import date
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rollcall.plans.build import PRESENCE, TAXPAYERS, build_from_listings
+from rollcall.plans.build import build_from_listings
 from rollcall.plans.fetch import fetch_snapshots
+from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.sources.portals import HttpPortal
 from rollcall.sources.tables import read_table
 from tests.builders import land, table
