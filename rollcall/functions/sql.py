@@ -31,8 +31,8 @@ def strings(values: Iterable[str]) -> str:
     return f"array({', '.join(map(quote, values))})"
 
 
-def numbers(values: Iterable[int], element_type: str = "INT") -> str:
-    """An array literal of integers, typed even when it is empty."""
+def numbers(values: Iterable[float], element_type: str = "INT") -> str:
+    """An array literal of numbers, typed even when it is empty."""
     return f"CAST(array({', '.join(map(str, values))}) AS ARRAY<{element_type}>)"
 
 

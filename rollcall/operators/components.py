@@ -8,17 +8,18 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import exprs
 from rollcall.operators.skew import HOT_ROWS, HotKeys, hot_keys_by_count, salted_join
-from rollcall.session import stage
+from rollcall.session import Relay
 
 
 def component_roots(links: DataFrame) -> DataFrame:
     """For a graph of links ``a, b``: each ``node`` with its component's smallest node as ``root``.
 
-    The roots themselves get no row.
+    The roots themselves get no row. Each pass is stored, and removed once the next one is.
     """
     edges = links.where("a != b").selectExpr("greatest(a, b) AS node", "least(a, b) AS other").distinct()
+    passes = Relay("edges")
     while True:
-        edges = stage(edges, "edges")
+        edges = passes.stage(edges)
         both_ways = edges.selectExpr("inline(array(struct(node, other), struct(other AS node, node AS other)))")
         degrees = both_ways.groupBy("node").agg(*exprs("count(*) AS degree", "count_if(other < node) AS down"))
         # In a finished star, a node either has no smaller neighbour or no neighbour but that one.

@@ -27,6 +27,11 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
+_DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Parquet writers close a row group at this size by default, and a row group is never shared by two tasks.
+_ROW_GROUP_BYTES = 128 << 20
+
 _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("staged tables", default=None)
 
 
@@ -62,41 +67,100 @@ def new_folder(spark: SparkSession, label: str) -> str:
 
 
 def write_table(frame: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Write a new Snappy Parquet table and return a reader of it."""
-    frame.write.options(**(options or {})).parquet(path, compression="snappy")
+    """Write a new Parquet table, Snappy unless ``options`` say otherwise, and return a reader of it."""
+    frame.write.options(**{"compression": "snappy", **(options or {})}).parquet(path)
     return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
 
-def stage(frame: DataFrame, label: str) -> DataFrame:
+@contextmanager
+def _setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(name)
+    spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
+
+
+def stage(frame: DataFrame, label: str, options: dict[str, str] | None = None) -> DataFrame:
     """Compute ``frame`` once into the shared folder, cutting its lineage.
 
     Unlike a cache the table outlives executors. Its readers can prune columns, and Spark learns its
-    real size before choosing whether to broadcast it.
+    real size before choosing whether to broadcast it. The shuffle files that fed it are freed at once.
     """
-    folder = ScratchFolder(frame.sparkSession, f"{shared_folder(frame.sparkSession)}/rollcall", label)
+    spark = frame.sparkSession
+    folder = ScratchFolder(spark, f"{shared_folder(spark)}/rollcall", label)
     if (staged := _scope.get()) is not None:
         staged.append(folder)
-    return write_table(frame, folder.path)
+    with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
+        return write_table(frame, folder.path, options)
 
 
-@contextmanager
-def temporary_stages() -> Iterator[None]:
-    """Remove the tables staged inside a block or decorated function when it ends.
+class Relay:
+    """Stages the successive results of a chain of steps, keeping only the newest on disk.
 
-    This is for jobs that publish their results. Elsewhere a staged table stays, because a DataFrame
-    that was returned may still read it.
+    Each result must be all that later steps need of the one before. The newest lasts as long as a table
+    staged where the relay was made.
     """
+
+    def __init__(self, label: str, options: dict[str, str] | None = None):
+        self._label, self._options = label, options
+        self._held: list[ScratchFolder] = []
+        self._scope = _scope.get()
+
+    def stage(self, frame: DataFrame) -> DataFrame:
+        with _collected_stages() as made:
+            table = stage(frame, self._label, self._options)
+        self.release()
+        self._held = made
+        if self._scope is not None:
+            self._scope.extend(made)
+        return table
+
+    def release(self) -> None:
+        """Remove the newest result too."""
+        for folder in self._held:
+            folder.remove()
+        self._held = []
+
+
+@contextmanager
+def _collected_stages() -> Iterator[list[ScratchFolder]]:
     staged: list[ScratchFolder] = []
     token = _scope.set(staged)
     try:
-        yield
+        yield staged
     finally:
         _scope.reset(token)
-        for folder in staged:
-            folder.remove()
+
+
+@contextmanager
+def temporary_stages() -> Iterator[None]:
+    """Remove the tables staged inside a block or decorated function when it ends.
+
+    This is for jobs that publish their results. Elsewhere a staged table stays, because a DataFrame
+    that was returned may still read it.
+    """
+    with _collected_stages() as staged:
+        try:
+            yield
+        finally:
+            for folder in staged:
+                folder.remove()
+
+
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def spread_scan(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a table scan that has too few splits for the work that follows."""
+    """Give every core a share of a table scan that has too few row groups for the work that follows.
+
+    Splits would mislead: all but one of those that cut a row group are empty. A scan of enough files or
+    bytes is left as it is, so this never shuffles a large table.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    estimated_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+    if estimated_bytes >= cores * _ROW_GROUP_BYTES or len(scan.inputFiles()) >= cores:
+        return scan
+    return scan.repartition(cores)
