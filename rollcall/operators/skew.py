@@ -34,9 +34,9 @@ def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
     return dict(rows.selectExpr(f"filter({sketch}, key -> key.count >= {HOT_ROWS})").first()[0])
 
 
-def hot_keys_by_count(counts: DataFrame, on: Sequence[str], count: str) -> HotKeys:
-    """The hot keys, where the rows of each key have been counted already."""
-    heaviest = counts.where(f"{count} >= {HOT_ROWS}").orderBy(count, ascending=False).limit(MAX_HOT_KEYS)
+def hot_keys_by_count(counts: DataFrame, on: Sequence[str], count: str, min_rows: int | None = None) -> HotKeys:
+    """The hot keys, where the rows of each key have been counted already. ``min_rows`` replaces ``HOT_ROWS``."""
+    heaviest = counts.where(f"{count} >= {min_rows or HOT_ROWS}").orderBy(count, ascending=False).limit(MAX_HOT_KEYS)
     return dict(heaviest.selectExpr(_fingerprint(on), count).collect())
 
 
