@@ -1,12 +1,13 @@
 """Toxicity by multiple-instance learning: labels say which documents offend, the model learns which sentences.
 
-A sentence offends with probability ``sigmoid(bias + the weights of its cues)``. A cue is a word or the start
+A sentence with cues offends with probability ``sigmoid(bias + their weights)``. A cue is a word or the start
 of one, which lets a stem cover forms that were never labelled. A document offends if any sentence does, so
-its score is the noisy-or ``1 - prod(1 - p)``, and that is what training fits to the labels.
+its score is the noisy-or ``1 - prod(1 - p)``, and that is what training fits to the labels. Sentences without
+cues add nothing, so length alone never condemns a text.
 """
 
 import re
-from collections import defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator, Sequence
 from dataclasses import dataclass
 
@@ -22,17 +23,20 @@ from rollcall.llm.texts import decode, map_texts
 from rollcall.session import spread_scan, stage, temporary_stages
 
 THRESHOLD = 0.3
-STEM_LENGTHS = (4, 5, 6)
+STEM_LENGTHS = range(3, 10)
 
 _SENTENCE_END = re.compile(r"[.!?\n](?:(?<=\n)\s*|\s+)")
 _NO_LETTER = re.compile(r"[^\w ]")
 
-# A cue must occur in so many offending documents, and there so many times as often as in clean ones.
-_MIN_SUPPORT, _MIN_LIFT = 2, 8.0
+# A cue must be so many times as common in offending documents as in clean ones, and that beyond chance: the
+# second figure is a log-likelihood ratio.
+_MIN_LIFT, _MIN_SIGNIFICANCE = 4.0, 8.0
+_COUNTED_CUES = 300_000
 # Weights start with the evidence of their cues, and pay per unit: a bystander's falls back to zero.
-_STEPS, _STEP_SIZE, _PENALTY = 400, 0.1, 0.25
-# The odds of a sentence without cues are fixed and tiny, so that length alone never condemns a text.
-_BIAS = -12.0
+_STEPS, _STEP_SIZE, _PENALTY = 300, 0.1, 1.0
+_BIAS = -5.0
+# The chance that a document offends for no reason that the cues show.
+_LEAK = 0.01
 
 
 @dataclass(frozen=True)
@@ -91,12 +95,12 @@ def train(
             find = _cue_finder(names)
 
             def hits(data: bytes) -> dict:
-                starts, sentences, found = find(decode(data))
-                return {"length": len(starts), "sentences": sentences, "cues": found}
+                _, sentences, found = find(decode(data))
+                return {"sentences": sentences, "cues": found}
 
             return hits
 
-        hits = map_texts("text", prepare, "length INT, sentences ARRAY<BIGINT>, cues ARRAY<BIGINT>")
+        hits = map_texts("text", prepare, "sentences ARRAY<BIGINT>, cues ARRAY<BIGINT>")
         bags = examples.select("toxic", hits.alias("hits")).select("toxic", "hits.*").where("size(cues) > 0").toArrow()
     weights = _fit(bags, np.array(list(cues.values())))
     return ToxicityModel({name: round(float(weight), 4) for name, weight in zip(names, weights) if weight > 0.01})
@@ -107,46 +111,52 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        def flushed(label: bool) -> pa.RecordBatch:
+            counted, counts[label] = counts[label], Counter()
+            columns = [pa.array(counted, pa.string()), pa.array(counted.values(), pa.int64())]
+            return pa.record_batch([*columns, pa.repeat(label, len(counted))], ["cue", "documents", "toxic"])
+
+        counts = {False: Counter(), True: Counter()}
         for batch in batches:
-            counts = defaultdict(lambda: [0, 0])
             for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-                words = set(_folded(decode(text.as_py() or b"")).split())
-                stems = {word[:length] for word in words for length in STEM_LENGTHS if len(word) >= length}
-                for cue in (*(f" {word} " for word in words), *(f" {stem}" for stem in stems)):
-                    counts[cue][label] += 1
-            by_label = np.array(list(counts.values()), np.int64).reshape(-1, 2).T.copy()
-            yield pa.record_batch([pa.array(counts, pa.string()), *by_label], ["cue", "clean", "toxic"])
-
-    counted = (
+                words = {f" {word} " for word in set(_folded(decode(text.as_py() or b"")).split())}
+                counts[label].update(words.union(word[:1 + length] for word in words for length in STEM_LENGTHS))
+                if len(counts[label]) > _COUNTED_CUES:
+                    yield flushed(label)
+        yield from map(flushed, (False, True))
+
+    def log_ratio(count: str, total: int) -> str:
+        return f"IF({count} = 0, 0, {count} * ln({count} / (toxic + clean) * {(toxic + clean) / max(total, 1)}D))"
+
+    telling = (
         examples.selectExpr("binary(text) AS text", "toxic")
-        .mapInArrow(count_cues, "cue STRING, clean BIGINT, toxic BIGINT")
+        .mapInArrow(count_cues, "cue STRING, documents BIGINT, toxic BOOLEAN")
         .groupBy("cue")
-        .agg(*exprs("sum(clean) AS clean", "sum(toxic) AS toxic"))
+        .agg(*exprs("sum(IF(toxic, documents, 0)) AS toxic", "sum(IF(toxic, 0, documents)) AS clean"))
         .withColumn("lift", F.expr(f"toxic / {max(toxic, 1)} / ((clean + 0.5D) / {max(clean, 1)})"))
+        .withColumn("significance", F.expr(f"{log_ratio('toxic', toxic)} + {log_ratio('clean', clean)}"))
+        .where(f"lift >= {_MIN_LIFT} AND significance >= {_MIN_SIGNIFICANCE}")
     )
-    telling = counted.where(f"toxic >= {_MIN_SUPPORT} AND lift >= {_MIN_LIFT}")
-    best = telling.orderBy(F.expr("toxic * ln(lift)").desc(), "cue").limit(max_cues)
-    return dict(best.selectExpr("cue", "ln(lift)").collect())
+    return dict(telling.orderBy(F.desc("significance"), "cue").limit(max_cues).selectExpr("cue", "ln(lift)").collect())
 
 
 def _fit(bags: pa.Table, evidence: np.ndarray) -> np.ndarray:
     """Maximise the likelihood of the labels under noisy-or, by Adam over weights that stay non-negative."""
     if not bags.num_rows:
         return np.zeros_like(evidence)
-    toxic, lengths = bags["toxic"].to_numpy(), bags["length"].to_numpy()
+    toxic = bags["toxic"].to_numpy()
     cue = bags["cues"].combine_chunks().flatten().to_numpy()
     bag_of_hit = bags["cues"].combine_chunks().value_parent_indices().to_numpy()
     place = np.stack([bag_of_hit, bags["sentences"].combine_chunks().flatten().to_numpy()], axis=1)
     sentences, sentence = np.unique(place, axis=0, return_inverse=True)
     bag = sentences[:, 0]
-    background = (lengths - np.bincount(bag)) * np.logaddexp(0, _BIAS)
 
     weights, momentum, scale = evidence.copy(), np.zeros_like(evidence), np.zeros_like(evidence)
     for step in range(1, _STEPS + 1):
         logits = _BIAS + np.bincount(sentence, weights[cue])
         # The hazard is -log(1 - score), which adds up over sentences.
         hazards = np.logaddexp(0, logits)
-        hazard = background + np.bincount(bag, hazards)
+        hazard = _LEAK + np.bincount(bag, hazards)
         by_hazard = np.where(toxic, np.exp(-hazard) / np.expm1(-hazard), 1.0)
         by_logit = by_hazard[bag] * -np.expm1(-hazards)
         gradient = np.bincount(cue, by_logit[sentence], len(weights)) + _PENALTY
@@ -164,11 +174,12 @@ def _assessment(model: ToxicityModel, threshold: float) -> Column:
         def assess(data: bytes) -> dict:
             text = decode(data)
             starts, sentences, cues = find(text)
-            hazards = np.logaddexp(0, model.bias + np.bincount(sentences, weights[cues], len(starts)))
+            evidence = np.bincount(sentences, weights[cues], len(starts))
+            hazards = np.where(evidence > 0, np.logaddexp(0, model.bias + evidence), 0)
             chances, ends = -np.expm1(-hazards), np.append(starts[1:], len(text))
             likely = np.flatnonzero(chances >= threshold)
             offending = [{"start": starts[at], "end": ends[at], "score": chances[at]} for at in likely]
-            return {"score": -np.expm1(-hazards.sum()), "offending": offending}
+            return {"score": -np.expm1(-_LEAK - hazards.sum()), "offending": offending}
 
         return assess
 
@@ -179,7 +190,7 @@ def score_documents(docs: DataFrame, model: ToxicityModel, threshold: float = TH
     """Add each whole text's ``score`` (0 to 1) and its ``offending`` sentences: those that reach ``threshold``.
 
     Sentences are given by ``start`` and ``end`` in code points, from 0. Each row stands alone, whatever its
-    id, so nothing is shuffled. A null or empty text scores almost 0.
+    id, so nothing is shuffled. A text without cues, such as a null or empty one, scores 0.01.
     """
     assessment = _assessment(model, threshold)
     return spread_scan(docs).withColumns({"score": assessment["score"], "offending": assessment["offending"]})
