@@ -14,8 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs, numbers, quote
-from rollcall.llm.frames import attach, sums_before
-from rollcall.operators.skew import hot_keys_by_count, salted_join
+from rollcall.llm.frames import attach, join_counted, sums_before
 from rollcall.session import stage
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -71,8 +70,7 @@ def plan_mix(
     laid_out = sums_before(shuffled, [*by_source, "lot", "doc_id", "text_hash"], start="size * repeats")
     # In a struct, the null source joins like any other.
     laid_out, sources = (frame.withColumn("source_key", F.struct("source")) for frame in (laid_out, sources))
-    large_sources = hot_keys_by_count(sources, ["source_key"], "units")
-    planned = salted_join(laid_out, sources.drop("source"), ["source_key"], spread_by=["lot"], hot_keys=large_sources)
+    planned = join_counted(laid_out, sources.drop("source"), "source_key", counted_by="units", spread_by=["lot"])
 
     middles = F.expr(
         f"transform(sequence(0, {math.ceil(max_passes) - 1}),"
@@ -84,10 +82,10 @@ def plan_mix(
     return plan.withColumn("taken", F.col("size") * F.size("positions"))
 
 
-def mix_documents(docs: DataFrame, plan: DataFrame) -> DataFrame:
-    """The documents in training order, once for each ``position`` that ``plan_mix`` gave them."""
-    planned = attach(docs, plan.select(*_identity(), F.col("positions").alias("position")), _identity())
-    return planned.withColumn("position", F.explode("position")).orderBy("position", "doc_id")
+def mix_documents(docs: DataFrame, plan: DataFrame, position: str = "position") -> DataFrame:
+    """The documents in training order, once for each time that ``plan_mix`` gave them, which is ``position``."""
+    planned = attach(docs, plan.select(*_identity(), F.col("positions").alias(position)), _identity())
+    return planned.withColumn(position, F.explode(position)).orderBy(position, "doc_id")
 
 
 def _integrated(sources: DataFrame) -> DataFrame:

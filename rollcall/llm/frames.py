@@ -8,8 +8,12 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.sql import numbers
 from rollcall.operators.broadcasts import broadcast_if_small
+from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.session import stage
 
+# Keys with this many rows are salted. Only the heaviest ever are, so a low bar costs little.
+CROWDED_ROWS = 100
+
 
 def utf8(column: str | Column = "text") -> Column:
     """The bytes of a text; none if it is null."""
@@ -21,21 +25,34 @@ def text_digest(column: str | Column = "text") -> Column:
     return F.substring(F.unhex(F.sha2(utf8(column), 256)), 1, 16)
 
 
-def attach(rows: DataFrame, facts: DataFrame, on: dict[str, Column], how: str = "inner") -> DataFrame:
+def unused_name(frame: DataFrame, name: str) -> str:
+    """``name``, lengthened until it is no column of the frame."""
+    taken = {column.lower() for column in frame.columns}
+    while name in taken:
+        name += "_"
+    return name
+
+
+def attach(
+    rows: DataFrame, facts: DataFrame, on: dict[str, Column], how: str = "inner", *, keep_key_as: str | None = None
+) -> DataFrame:
     """Add the columns of ``facts`` to ``rows``, replacing any of the same name.
 
-    ``on`` maps each key column of ``facts`` to an expression over ``rows``. Null keys match each other.
+    ``on`` maps each key column of ``facts`` to an expression over ``rows``. Null keys match each other. The
+    key can be kept as a struct, and a window over that needs no further shuffle.
     """
-    return attach_keyed(rows, facts, on, how).drop("_key")
+    added = [name for name in facts.columns if name not in on]
+    key, payload = keep_key_as or unused_name(rows, "_key"), unused_name(rows, "_facts")
+    keyed = rows.withColumn(key, F.struct(*(value.alias(name) for name, value in on.items())))
+    joined = keyed.join(facts.select(F.struct(*on).alias(key), F.struct(*added).alias(payload)), key, how)
+    attached = joined.withColumns({name: F.col(payload)[name] for name in added}).drop(payload)
+    return attached if keep_key_as else attached.drop(key)
 
 
-def attach_keyed(rows: DataFrame, facts: DataFrame, on: dict[str, Column], how: str = "inner") -> DataFrame:
-    """As ``attach``, but keeping the struct ``_key``: a window over it needs no further shuffle."""
-    added = [name for name in facts.columns if name not in on]
-    keyed = rows.withColumn("_key", F.struct(*(value.alias(name) for name, value in on.items())))
-    packed = facts.select(F.struct(*on).alias("_key"), F.struct(*added).alias("_facts"))
-    joined = keyed.drop("_facts").join(packed, "_key", how)
-    return joined.withColumns({name: F.col("_facts")[name] for name in added}).drop("_facts")
+def join_counted(rows: DataFrame, partners: DataFrame, on: str, *, counted_by: str, spread_by: list[str]) -> DataFrame:
+    """A salted join to a stored table of ``partners``, whose column ``counted_by`` counts the rows of each key."""
+    hot_keys = hot_keys_by_count(partners, [on], counted_by, min_rows=CROWDED_ROWS)
+    return salted_join(rows, partners, [on], spread_by=spread_by, hot_keys=hot_keys)
 
 
 def _match_ids(docs: DataFrame, ids: DataFrame, how: str) -> DataFrame:

@@ -12,9 +12,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs
-from rollcall.llm.frames import with_ids, without_ids
+from rollcall.llm.frames import join_counted, with_ids, without_ids
 from rollcall.operators.components import component_roots
-from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.session import stage
 
 # The summed weight of a block's members.
@@ -45,8 +44,7 @@ def link_within_buckets(buckets: DataFrame, compare: Comparer, values: DataFrame
     """
     sizes = exprs("count(*) AS members", f"least(count(*), ceil(sum(weight) / {BLOCK_WEIGHT})) AS blocks")
     shared = stage(buckets.groupBy("bucket").agg(*sizes).where("members > 1"), "buckets")
-    crowded = hot_keys_by_count(shared, ["bucket"], "members")
-    members = salted_join(buckets, shared, ["bucket"], spread_by=["node"], hot_keys=crowded)
+    members = join_counted(buckets, shared, "bucket", counted_by="members", spread_by=["node"])
     members = members.withColumn("value", F.col("node")) if values is None else members.join(values, "node")
 
     pairings = "other -> least(block, other) * blocks + greatest(block, other)"
@@ -82,13 +80,12 @@ def distinct_nodes(rows: DataFrame, *details: str) -> DataFrame:
 
 def with_class_ids(rows: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     """Add to rows with a ``node`` the smallest ``doc_id`` that ``links`` lead to, as ``class_id``."""
-    rooted = nodes.select("node", "first_id").join(component_roots(links), "node", "left")
-    rooted = stage(rooted.selectExpr("node", "first_id", "coalesce(root, node) AS root"), "roots")
-    firsts = stage(rooted.groupBy("root").agg(*exprs("min(first_id) AS class_id", "count(*) AS nodes")), "classes")
-    large = hot_keys_by_count(firsts, ["root"], "nodes")
-    classes = salted_join(rooted, firsts, ["root"], spread_by=["node"], hot_keys=large).select("node", "class_id")
-    copied = hot_keys_by_count(nodes, ["node"], "copies")
-    return salted_join(rows, classes, ["node"], spread_by=["doc_id"], hot_keys=copied)
+    rooted = nodes.select("node", "first_id", "copies").join(component_roots(links), "node", "left")
+    rooted = stage(rooted.selectExpr("node", "first_id", "copies", "coalesce(root, node) AS root"), "roots")
+    firsts = stage(rooted.groupBy("root").agg(*exprs("min(first_id) AS class_id", "count(*) AS nodes")), "firsts")
+    classes = join_counted(rooted, firsts, "root", counted_by="nodes", spread_by=["node"])
+    classes = stage(classes.select("node", "copies", "class_id"), "classes")
+    return join_counted(rows, classes, "node", counted_by="copies", spread_by=["doc_id"]).drop("copies")
 
 
 def keep_one_per_class(docs: DataFrame, classes: DataFrame) -> DataFrame:

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs
-from rollcall.llm.frames import attach_keyed, sums_before, text_digest, utf8
+from rollcall.llm.frames import attach, join_counted, sums_before, text_digest, unused_name, utf8
 from rollcall.llm.packing import best_fit_decreasing, capacity_for
-from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.session import stage
 
 
@@ -42,15 +41,15 @@ def assign_shards(
 
     largest_first = [F.desc("group_bytes"), F.desc("group_rows")]
     histogram = groups.groupBy("group_bytes", "group_rows").count().orderBy(*largest_first).collect()
-    large_groups = hot_keys_by_count(groups, ["group"], "group_rows")
-    sized = salted_join(members, groups, ["group"], spread_by=["doc_id"], hot_keys=large_groups)
+    sized = join_counted(members, groups, "group", counted_by="group_rows", spread_by=["doc_id"])
     ranked = sums_before(sized, [*largest_first, "group", "doc_id", "bytes"], rank="repeats")
     places = ranked.select(*key, _place(docs, _runs(histogram, capacity, shards)).alias("place"))
 
     # Rows that are equal in id, group and size share a first slot, and count on from it.
-    placed = attach_keyed(docs, places.select(*key, "place.shard", "place.slot"), key)
-    repeat = F.row_number().over(Window.partitionBy("_key").orderBy("slot")) - 1
-    return placed.withColumns({"size": F.col("_key.bytes"), "slot": F.col("slot") + repeat}).drop("_key")
+    member = unused_name(docs, "_member")
+    placed = attach(docs, places.select(*key, "place.shard", "place.slot"), key, keep_key_as=member)
+    repeat = F.row_number().over(Window.partitionBy(member).orderBy("slot")) - 1
+    return placed.withColumns({"size": F.col(member)["bytes"], "slot": F.col("slot") + repeat}).drop(member)
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

@@ -13,9 +13,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs
-from rollcall.llm.frames import attach
+from rollcall.llm.frames import attach, join_counted
 from rollcall.operators.broadcasts import broadcast_if_small
-from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.session import stage
 
 _HOST_AND_PATH = r"://([^/?#]*)([^?#]*)"
@@ -84,8 +83,7 @@ def judge_urls(pages: DataFrame, rules: DataFrame, default: str = "allow") -> Da
     url_tokens = located.select("page_id", address.alias("address"), F.explode(_tokens(address, _TOKEN)).alias("token"))
 
     index = index_rules(rules, url_tokens)
-    common_tokens = hot_keys_by_count(index.select("token", "urls").distinct(), ["token"], "urls")
-    candidates = salted_join(url_tokens, index, ["token"], spread_by=["page_id", "address"], hot_keys=common_tokens)
+    candidates = join_counted(url_tokens, index, "token", counted_by="urls", spread_by=["page_id", "address"])
     winners = (
         candidates.where("regexp_like(address, regex)")
         .groupBy("page_id", "address")
