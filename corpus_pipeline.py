@@ -8,6 +8,7 @@ stays empty; each operator's docstring says what becomes of null and repeated id
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.llm import curriculum, decontamination, jobs, sharding, simhash, toxicity
+from rollcall.llm.frames import unused_name
 from rollcall.session import Relay, temporary_stages
 
 
@@ -28,8 +29,8 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Put the documents in training order, each as often as the mix takes it: twice, once or never."""
-    mixed = curriculum.mix_documents(docs, jobs.mix_plan(docs))
-    return mixed.select(*(mixed[f"`{name}`"] for name in docs.columns))
+    position = unused_name(docs, "position")
+    return curriculum.mix_documents(docs, jobs.mix_plan(docs), position).drop(position)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
