@@ -14,6 +14,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period
 from rollcall.functions.sql import exprs
+from rollcall.operators.broadcasts import never_broadcast
 from rollcall.operators.calendar import Calendar
 
 # Expressions on a ``strip``. Slots count from 1; both ends are 0 for a strip without presence.
@@ -30,7 +31,10 @@ def ones(strip: str = "strip") -> str:
 
 
 def filing_strips(presence: DataFrame, calendar: Calendar, by: Sequence[str] = ("niu_id",)) -> DataFrame:
-    """The ``strip`` and the number of ``presence_rows`` of each id that has any."""
+    """The ``strip`` and the number of ``presence_rows`` of each id that has any.
+
+    Strips grow with the taxpayers, while the files they come from can be tiny. So they are never broadcast.
+    """
     words = range(len(calendar) // 64 + 1)
     # The oldest month of a word is its highest bit, so that its binary digits read in time order.
     bit = "shiftleft(1L, 63 - offset % 64)"
@@ -39,6 +43,7 @@ def filing_strips(presence: DataFrame, calendar: Calendar, by: Sequence[str] = (
         presence.selectExpr(*by, f"{calendar.slot_of(period())} - 1 AS offset")
         .groupBy(*by)
         .agg(*exprs(f"left(concat({', '.join(digits)}), {len(calendar)}) AS strip", "count(*) AS presence_rows"))
+        .transform(never_broadcast)
     )
 
 

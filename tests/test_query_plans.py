@@ -5,7 +5,14 @@ import re
 import pytest
 
 from rollcall import jobs
+from rollcall.analytics import slicers
 from rollcall.cli import JOBS
+from rollcall.models import forecast
+from rollcall.schema import PRESENCE
+from rollcall.session import spread_scan
+from rollcall.sources.presence import write_presence
+from rollcall.sources.tables import read_table
+from rollcall.sources.versions import Versions
 
 # These start from raw tables and stage nothing, so their whole work shows in one plan.
 LAZY_JOBS = [
@@ -51,3 +58,41 @@ def test_only_the_needed_columns_are_read(spark, data_dir, plan_of):
 @pytest.mark.parametrize("name", ["top_activities", "fuzzy_name_search"])
 def test_rankings_are_cut_before_their_shuffle(spark, data_dir, plan_of, name):
     assert re.search(r"row_number\(\), \d+, Partial", plan_of(JOBS[name](spark, data_dir)))
+
+
+@pytest.fixture(scope="module")
+def dense_release(spark, tmp_path_factory):
+    """Millions of ids, whose presence compresses to less than any broadcast threshold."""
+    folder = tmp_path_factory.mktemp("dense")
+    rows = spark.range(3_000_000).selectExpr("id AS niu_id", "2020S AS year", "smallint(11 + id % 2) AS month")
+    with Versions(spark, str(folder / "releases")).publish() as draft:
+        write_presence(draft, rows)
+    assert draft.size_bytes(PRESENCE) < 1 << 20
+    return draft.read(PRESENCE)
+
+
+@pytest.mark.parametrize("name", [
+    "monthly_trend_by_office", "approx_tenure_quantiles", "lookup_taxpayers", "lapsed_taxpayers", "survival_curve",
+    "filter_taxpayers", "filtered_kpis", "slicer_cube", "forecast_active_counts",
+])
+def test_strips_are_never_broadcast(spark, data_dir, dense_release, monkeypatch, name):
+    def read(spark, folder, *names):
+        return [dense_release if table == "stored_presence" else read_table(spark, folder, table) for table in names]
+
+    def record(frame, *args):
+        plans.append(frame._jdf.queryExecution().sparkPlan().toString())
+        return frame
+
+    plans = []
+    monkeypatch.setattr(jobs, "read_tables", read)
+    for module in (forecast, slicers):
+        monkeypatch.setattr(module, "stage", record, raising=False)
+    monkeypatch.setattr(slicers, "publish_table", record, raising=False)
+    record(JOBS[name](spark, data_dir))
+    joins = re.findall(r"(\w+Join) \[niu_id#\d+L?\], \[niu_id#\d+L?\], (?:Inner|LeftOuter)", "".join(plans))
+    assert joins and set(joins) == {"SortMergeJoin"}
+
+
+def test_one_row_group_is_spread_over_all_cores(spark, data_dir):
+    workbooks = spread_scan(read_table(spark, data_dir, "workbooks"))
+    assert workbooks.selectExpr("spark_partition_id()").distinct().count() == spark.sparkContext.defaultParallelism
