@@ -2,9 +2,10 @@
 
 from pyspark.sql import DataFrame
 
-from rollcall.functions.sql import exprs, strings
+from rollcall.functions.sql import exprs, strings, sums
 from rollcall.functions.text import clean
 from rollcall.operators.headers import POSITIONS
+from rollcall.operators.skew import salted_join
 from rollcall.quality.sheets import conform_rows, join_sheets, sheet_layouts
 from rollcall.schema import COLUMNS, KEY
 from rollcall.session import stage
@@ -72,12 +73,11 @@ def _scores(values: DataFrame) -> DataFrame:
     # Shapes are learned from distinct values: a column of few, repeated values rarely shows a new one.
     by_shape = _shares(taught, "shape", "count(*)").withColumnRenamed("shares", "shape_shares")
     averages = (f"sum(cells * coalesce(shares, shape_shares)[{index}]) / sum(cells)" for index in range(len(COLUMNS)))
+    known = salted_join(unnamed, by_value, ["value"], "left", spread_by=["sheet_id", "position"])
+    # There are few shapes, so a column's cells are added up before they are joined on them.
+    shapes = stage(known.groupBy("sheet_id", "position", "shape", "shares").agg(*sums(["cells"])), "shapes")
     return (
-        unnamed.join(by_value, "value", "left")
-        # There are few shapes, so a column's cells are added up before they are joined on them.
-        .groupBy("sheet_id", "position", "shape", "shares")
-        .agg(*exprs("sum(cells) AS cells"))
-        .join(by_shape, "shape", "left")
+        salted_join(shapes, by_shape, ["shape"], "left", spread_by=["sheet_id", "position"])
         .groupBy("sheet_id", "position")
         .agg(*exprs(f"array({', '.join(averages)}) AS scores", "sum(cells) AS cells"))
     )

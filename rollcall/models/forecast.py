@@ -8,15 +8,16 @@ from rollcall.functions.periods import year_and_month
 from rollcall.operators.calendar import Calendar
 from rollcall.session import stage
 
-TREND_MONTHS = 36
-LEVEL_MONTHS = 12
+# Every earlier month counts, half as much for each of these many months of its age.
+TREND_HALF_LIFE = 18
+LEVEL_HALF_LIFE = 4
 
 
 def forecast_active_counts(taxpayers: DataFrame, presence: DataFrame, horizon: int = 6) -> DataFrame:
-    """Forecast the newest ``horizon`` loaded months from those before, beside the actual counts.
+    """Forecast the newest ``horizon`` loaded months from all those before, beside the actual counts.
 
     A single region is too noisy for a seasonal model of its own. So growth and season are fitted once,
-    on the monthly totals, and each region scales that curve to its own level in the last year.
+    on the monthly totals, and each region scales that curve to its own level. Both favour recent months.
     """
     calendar = Calendar.of(presence)
     past, held_out = calendar.periods[:-horizon], calendar.periods[-horizon:]
@@ -25,21 +26,29 @@ def forecast_active_counts(taxpayers: DataFrame, presence: DataFrame, horizon: i
         return series.where("false").selectExpr("cri", *year_and_month(), "taxpayers AS actual", "0D AS forecast")
 
     totals = dict(series.groupBy("period").sum("taxpayers").collect())
-    curve = _fit_curve({month: totals.get(month, 0) for month in past[-TREND_MONTHS:]}, calendar.periods)
-    level_months = past[-LEVEL_MONTHS:]
-    level = f"sum(IF(period < {held_out[0]}, taxpayers, 0)) OVER (PARTITION BY cri)"
-    shares = {month: curve[month] / sum(curve[earlier] for earlier in level_months) for month in held_out}
-    share = f"map({', '.join(f'{month}, {value!r}D' for month, value in shares.items())})[period]"
+    curve = _fit_curve({month: totals.get(month, 0) for month in past}, calendar.periods)
+    weights = dict(zip(past, _recency(np.array(past), LEVEL_HALF_LIFE).tolist()))
+    usual_level = sum(curve[month] * weight for month, weight in weights.items())
+    level = f"sum(taxpayers * {_by_period(weights)}) OVER (PARTITION BY cri)"
+    share = _by_period({month: curve[month] / usual_level for month in held_out})
     return (
-        series.where(f"period >= {level_months[0]}")
-        .selectExpr("*", f"{level} AS level")
+        series.selectExpr("*", f"{level} AS level")
         .where(f"period >= {held_out[0]}")
         .selectExpr("cri", *year_and_month(), "taxpayers AS actual", f"level * {share} AS forecast")
     )
 
 
+def _recency(months: np.ndarray, half_life: int) -> np.ndarray:
+    return 0.5 ** ((months.max() - months) / half_life)
+
+
+def _by_period(values: dict[int, float]) -> str:
+    """The value for a row's period; null for other periods."""
+    return f"try_element_at(map({', '.join(f'{month}, {value!r}D' for month, value in values.items())}), period)"
+
+
 def _fit_curve(totals: dict[int, int], periods: tuple[int, ...]) -> dict[int, float]:
-    """Constant growth times a factor per calendar month, by least squares on the logarithms.
+    """Constant growth times a factor per calendar month, by weighted least squares on the logarithms.
 
     A light ridge penalty keeps growth and factors near neutral where the history is too short for them.
     """
@@ -49,6 +58,7 @@ def _fit_curve(totals: dict[int, int], periods: tuple[int, ...]) -> dict[int, fl
 
     known, values = design(np.array(list(totals))), np.log1p(list(totals.values()))
     penalty = np.diag([0, 0.1, *[0.01] * 12])
-    weights = np.linalg.solve(known.T @ known + penalty, known.T @ values)
+    weighted = known.T * _recency(np.array(list(totals)), TREND_HALF_LIFE)
+    weights = np.linalg.solve(weighted @ known + penalty, weighted @ values)
     logarithms = np.clip(design(np.array(periods)) @ weights, values.min() - 5, values.max() + 5)
     return dict(zip(periods, np.exp(logarithms).tolist()))

@@ -10,6 +10,7 @@ from rollcall.models.forecast import forecast_active_counts
 from rollcall.models.labels import harmonize_activity_labels
 from rollcall.models.lapse import predict_lapse
 from rollcall.models.segments import segment_filing_patterns
+from rollcall.operators import skew
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.headers import POSITIONS
 from rollcall.schema import COLUMNS
@@ -205,3 +206,19 @@ def test_models_cope_with_a_single_taxpayer(spark):
     assert rows_of(forecast_active_counts(taxpayers, presence)) == []
     assert rows_of(forecast_active_counts(taxpayers, presence, horizon=1)) == [("", 2020, 2, 1, 1.0)]
     assert rows_of(infer_activity(taxpayers)) == [(5, "test", None)]
+
+
+def test_the_forecast_learns_from_the_oldest_month_too(release):
+    taxpayers, presence = release
+    year, month = divmod(Calendar.of(presence).periods[0], 12)
+    thinned = presence.where(f"NOT (year = {year} AND month = {month + 1} AND niu_id % 2 = 0)")
+    forecasts = (rows_of(forecast_active_counts(taxpayers, rows), "forecast") for rows in (presence, thinned))
+    assert next(forecasts) != next(forecasts)
+
+
+@pytest.mark.parametrize("name", ["recover_unmatched_columns", "rescue_sheet_rows"])
+def test_column_recovery_is_the_same_with_salted_joins(spark, data_dir, request, monkeypatch, name):
+    plain = rows_of(getattr(jobs, name)(spark, data_dir))
+    request.getfixturevalue("shuffled")
+    monkeypatch.setattr(skew, "HOT_ROWS", 2)
+    assert rows_of(getattr(jobs, name)(spark, data_dir)) == plain
