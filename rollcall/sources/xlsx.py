@@ -15,7 +15,7 @@ _COLUMNS = {
     "".join(letters): index
     for index, letters in enumerate([*ascii_uppercase, *itertools.product(ascii_uppercase, repeat=2)])
 }
-_ESCAPED_CHARACTER = re.compile(r"_x(00[0-9A-Fa-f]{2})_")
+_ESCAPED_CHARACTER = re.compile(r"_x([0-9A-Fa-f]{4})_")
 _BYTES_PER_STEP = 8192
 
 
@@ -113,7 +113,11 @@ def _rich_text(item: Element, prefix: str) -> str:
     text = item.findtext(prefix + "t") or ""
     for run in item.findall(prefix + "r"):
         text += run.findtext(prefix + "t") or ""
-    return _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text) if "_x" in text else text
+    if "_x" not in text:
+        return text
+    # Escapes are UTF-16 units, so a character beyond the basic plane comes as two.
+    units = _ESCAPED_CHARACTER.sub(lambda match: chr(int(match[1], 16)), text)
+    return units.encode("utf-16", "surrogatepass").decode("utf-16", "replace")
 
 
 def _plain_decimal(number: str) -> str:
