@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period, period_key, year_and_month
 from rollcall.functions.sql import exprs, labels_where, struct
+from rollcall.functions.text import is_placeholder
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.registry import monthly_states
@@ -66,16 +67,16 @@ def snapshot_diff(listings: DataFrame) -> DataFrame:
     )
 
 
-def transitions(listings: DataFrame, attribute: str, label: str) -> DataFrame:
+def transitions(listings: DataFrame, attribute: str, label: str, skip_placeholders: bool = False) -> DataFrame:
     """The moves between the values of an attribute in each year, as ``from_<label>`` and ``to_<label>``.
 
-    Months in which the attribute is blank are passed over. ``share`` is the part that a destination has
-    in all of that year's moves from the same value.
+    Months in which the attribute is blank are passed over, and on request those with a placeholder such as
+    ``0`` or ``N/A``. ``share`` is the part that a destination has in all of that year's moves from the same value.
     """
     source, target = f"from_{label}", f"to_{label}"
     return (
         _states(valid_rows(listings), [attribute])
-        .where(f"state.{attribute} != ''")
+        .where(f"NOT {is_placeholder(f'state.{attribute}')}" if skip_placeholders else f"state.{attribute} != ''")
         .selectExpr("*", f"lag(state.{attribute}) {_IN_TIME} AS {source}", f"state.{attribute} AS {target}")
         .where(f"{source} != {target}")
         .selectExpr(KEY, *year_and_month(), source, target)

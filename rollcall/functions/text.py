@@ -1,10 +1,11 @@
 """Stripping, cleaning and folding of text."""
 
 import functools
+import re
 import unicodedata
 from collections.abc import Sequence
 
-from rollcall.functions.sql import quote
+from rollcall.functions.sql import quote, strings
 
 # ASCII white space, the information separators, U+0085 and the Unicode separators.
 WHITE_SPACE = "".join(char for char in map(chr, range(0x3001)) if char.isspace())
@@ -66,3 +67,9 @@ def folded_words(text: str) -> str:
 def folded_name(text: str) -> str:
     """The folded text with only A to Z and 0 to 9 kept: blind to spaces and punctuation too."""
     return f"regexp_replace({fold(text)}, '[^A-Z0-9]+', '')"
+
+
+def is_placeholder(text: str) -> str:
+    """Whether a label names nothing: it has no letter, or is an NA token in any case or punctuation."""
+    tokens = sorted({re.sub("[^A-Z0-9]", "", token.upper()) for token in NA_TOKENS} - {""})
+    return rf"({text} NOT RLIKE r'\p{{L}}' OR array_contains({strings(tokens)}, {folded_name(text)}))"

@@ -5,12 +5,10 @@ same folded letters share a *spelling*. A spelling's *support* is the number of
 their whole label; weak spellings merge into strong ones.
 """
 
-import re
-
 from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import exprs, strings
-from rollcall.functions.text import NA_TOKENS, folded_words
+from rollcall.functions.text import folded_words, is_placeholder
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.edits import both_directions, one_edit_pairs
 from rollcall.operators.skew import hot_keys_by_count, salted_join
@@ -24,7 +22,6 @@ STOP_WORDS = ("A", "AU", "AUX", "D", "DE", "DES", "DU", "EN", "ET", "L", "LA", "
 TYPO_DOMINANCE = 2
 MIN_TYPO_LENGTH = 4
 
-_FOLDED_NA_TOKENS = sorted({re.sub("[^A-Z0-9]", "", token.upper()) for token in NA_TOKENS} - {""})
 
 
 def harmonize_activity_labels(listings: DataFrame) -> DataFrame:
@@ -57,12 +54,11 @@ def harmonize_activity_labels(listings: DataFrame) -> DataFrame:
         "max(IF(part_no = 0, struct(text, meaning.*), NULL)) AS whole",
         "sort_array(collect_list(struct(part_no, meaning.*)) FILTER (WHERE part_no > 0)) AS parts",
     ))
-    is_placeholder = rf"label NOT RLIKE r'\p{{L}}' OR array_contains({strings(_FOLDED_NA_TOKENS)}, whole.text)"
     return (
         readings.selectExpr("*", "array_distinct(filter(parts, part -> part.support > whole.support).name) AS named")
         .selectExpr(
             "*",
-            f"""CASE WHEN {is_placeholder} THEN 'placeholder' WHEN size(named) > 0 THEN 'run_on'
+            f"""CASE WHEN {is_placeholder('label')} THEN 'placeholder' WHEN size(named) > 0 THEN 'run_on'
                      WHEN whole.name != label THEN whole.reason ELSE 'kept' END AS reason""",
             """CASE reason WHEN 'placeholder' THEN array() WHEN 'run_on' THEN named
                            ELSE array(coalesce(whole.name, label)) END AS industries""",

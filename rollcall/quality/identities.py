@@ -43,14 +43,13 @@ def mistyped_keys(listings: DataFrame) -> DataFrame:
 
     The two must have been listed under the same name, the likely one far more often. Numbers are
     compared in their bare form; differences of case or punctuation alone are for ``key_variants``.
+    There is a row for each ``niu`` as it was listed, by which the result joins back to the registry.
     """
-    listed = (
-        valid_rows(listings)
-        .groupBy(KEY, "raison_sociale")
-        .count()
-        .groupBy(*exprs(f"{_BARE_KEY} AS text", f"{folded_name('raison_sociale')} AS name"))
-        .agg(*exprs("sum(count) AS times_listed"))
+    spellings = stage(valid_rows(listings).groupBy(KEY, "raison_sociale").count(), "spellings")
+    listed = spellings.groupBy(*exprs(f"{_BARE_KEY} AS text", f"{folded_name('raison_sociale')} AS name")).agg(
+        *exprs("sum(count) AS times_listed")
     )
+    as_listed = spellings.select(KEY).distinct().selectExpr(KEY, f"{_BARE_KEY} AS bare_niu")
     numbers = stage(listed, "numbers").where("text != '' AND name != ''")
     shared_names = numbers.groupBy("name").count().where("count > 1")
     pairs = one_edit_pairs(stage(_with_group(numbers, shared_names, "name", "count", "left_semi"), "shared"), ["name"])
@@ -60,7 +59,9 @@ def mistyped_keys(listings: DataFrame) -> DataFrame:
         .where(f"target.times_listed >= {TYPO_DOMINANCE} * source.times_listed")
         .groupBy(*exprs("source.text AS bare_niu"))
         .agg(*exprs(f"max({evidence}) AS best"))
+        .join(as_listed, "bare_niu")
         .selectExpr(
+            KEY,
             "bare_niu",
             "best.text AS likely_niu",
             "best.name AS shared_name",
