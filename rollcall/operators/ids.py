@@ -11,7 +11,9 @@ from rollcall.session import stage
 
 # monotonically_increasing_id holds the partition above its low 33 bits, and the row within them.
 _ROW_BITS = 33
-_MAX_INT = 2**31 - 1
+
+DEFAULT_ID_TYPE = "INT"
+_LARGEST_ID = {"INT": 2**31 - 1, "BIGINT": 2**63 - 1}
 
 
 @dataclass(frozen=True)
@@ -21,10 +23,12 @@ class IssuedIds:
     keys: DataFrame
     next_id: int
 
-    @property
-    def id_type(self) -> str:
-        """The narrowest type that holds every id issued so far."""
-        return "INT" if self.next_id - 1 <= _MAX_INT else "BIGINT"
+    def check_fit(self, id_type: str) -> None:
+        """Fail unless ``id_type`` holds every id. A table's type never changes by itself."""
+        if id_type not in _LARGEST_ID:
+            raise ValueError(f"the id type is one of {', '.join(_LARGEST_ID)}, not {id_type!r}")
+        if self.next_id - 1 > _LARGEST_ID[id_type]:
+            raise OverflowError(f"id {self.next_id - 1} does not fit {id_type}; build with the id type BIGINT")
 
 
 def next_free_id(known: DataFrame) -> int:

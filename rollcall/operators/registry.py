@@ -17,6 +17,7 @@ from rollcall.operators.cleaning import clean_columns, valid_rows, with_key
 from rollcall.operators.ids import IssuedIds, issue_ids, next_free_id
 from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.schema import ATTRIBUTES, COLUMNS, KEY, LISTING_ORDER
+from rollcall.session import stage
 
 _LAST_SEEN = ("last_seen_year", "last_seen_month")
 
@@ -78,19 +79,23 @@ def latest_details(keys: DataFrame, id_type: str, tie_breakers: Sequence[str] =
     )
 
 
-def upsert_details(stored: DataFrame, incoming: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Merge two sets of taxpayer rows. A stored row stays only if it is strictly newer, or unmatched.
+def beside_stored(keys: DataFrame, stored: DataFrame, how: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Summarized keys with their ``stored`` row, null for an unknown key, in one join that is staged.
 
-    Rows are compared by the month last seen, then by ``tie_breakers``.
+    ``supersedes`` says that the key has a stored row which is not strictly newer than its last row. Rows
+    are compared by the month last seen, then by ``tie_breakers``.
     """
-    fields = [name for name in incoming.columns if name != KEY]
-    old, new = (struct(*(f"{side}.{name}" for name in (*_LAST_SEEN, *tie_breakers))) for side in ("old", "new"))
-    return (
-        stored.selectExpr(KEY, f"{struct(*fields)} AS old")
-        .join(incoming.selectExpr(KEY, f"{struct(*fields)} AS new"), KEY, "full")
-        .selectExpr(KEY, f"IF(new IS NULL OR (old IS NOT NULL AND {old} > {new}), old, new) AS kept")
-        .selectExpr(*(name if name == KEY else f"kept.{name}" for name in incoming.columns))
-    )
+    listed = struct(period("last_row.year", "last_row.month"), *(f"last_row.{name}" for name in tie_breakers))
+    kept = struct(period(*(f"stored.{name}" for name in _LAST_SEEN)), *(f"stored.{name}" for name in tie_breakers))
+    both = keys.join(stored.selectExpr(KEY, "struct(*) AS stored"), KEY, how)
+    supersedes = f"stored IS NOT NULL AND last_row IS NOT NULL AND {listed} >= {kept}"
+    return stage(both.selectExpr("*", f"{supersedes} AS supersedes"), "matched")
+
+
+def changed_details(matched: DataFrame, new: IssuedIds, id_type: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """The taxpayer rows, without their flag, that ``beside_stored`` and the ``new`` keys add or replace."""
+    updated = matched.where("supersedes").select(KEY, "last_row", "stored.niu_id")
+    return latest_details(updated.unionByName(new.keys.select(updated.columns)), id_type, tie_breakers)
 
 
 def presence_rows(rows: DataFrame, ids: IssuedIds, id_type: str, distinct: bool = False) -> DataFrame:

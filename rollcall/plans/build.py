@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.operators.calendar import NO_PERIOD, newest_period
 from rollcall.operators.cleaning import valid_rows
-from rollcall.operators.ids import issue_ids
+from rollcall.operators.ids import DEFAULT_ID_TYPE, issue_ids
 from rollcall.operators.registry import (
     first_seen,
     flag_active,
@@ -37,13 +37,16 @@ class Build:
     version: Version | None
 
 
-def _derive(rows: DataFrame, keys: DataFrame, newest: int, names: Sequence[str], distinct: bool) -> tuple[dict, int]:
+def _derive(
+    rows: DataFrame, keys: DataFrame, newest: int, names: Sequence[str], distinct: bool, id_type: str
+) -> tuple[dict, int]:
     """Number the ``keys`` of the valid ``rows``. Returns the named tables and the number of taxpayers."""
     ids, tables = issue_ids(keys), {}
+    ids.check_fit(id_type)
     if TAXPAYERS in names:
-        tables[TAXPAYERS] = flag_active(latest_details(ids.keys, ids.id_type), newest)
+        tables[TAXPAYERS] = flag_active(latest_details(ids.keys, id_type), newest)
     if PRESENCE in names:
-        tables[PRESENCE] = presence_rows(rows, ids, ids.id_type, distinct)
+        tables[PRESENCE] = presence_rows(rows, ids, id_type, distinct)
     return tables, ids.next_id
 
 
@@ -69,32 +72,44 @@ def _publish(releases: Versions, tables: dict[str, DataFrame], total: int, **fac
 
 @temporary_stages()
 def build_from_listings(
-    listings: DataFrame, out_dir: str, tables: Sequence[str] = BOTH_TABLES, distinct_presence: bool = False
+    listings: DataFrame,
+    out_dir: str,
+    tables: Sequence[str] = BOTH_TABLES,
+    distinct_presence: bool = False,
+    id_type: str = DEFAULT_ID_TYPE,
 ) -> Build:
     """Rebuild the named tables from raw listings.
 
     Rows without a key still tell which month is the newest, and so who is active. A key listed twice
-    in a month has two presence rows, unless ``distinct_presence`` is set.
+    in a month has two presence rows, unless ``distinct_presence`` is set. ``id_type``, INT or BIGINT, is
+    recorded with the release; ids that outgrow it are an error.
     """
     rows = valid_rows(listings)
     if TAXPAYERS in tables:
         keys, newest = summarize_listings(listings), newest_period(listings)
     else:
         keys, newest = first_seen(rows), NO_PERIOD
-    return _publish(Versions(listings.sparkSession, out_dir), *_derive(rows, keys, newest, tables, distinct_presence))
+    derived = _derive(rows, keys, newest, tables, distinct_presence, id_type)
+    return _publish(Versions(listings.sparkSession, out_dir), *derived, id_type=id_type)
+
+
+def _id_type_of(release: Version | None) -> str:
+    return release.facts.get("id_type", DEFAULT_ID_TYPE) if release else DEFAULT_ID_TYPE
 
 
 class WorkbookRegistry:
     """A registry built from landing folders.
 
     ``<root>/releases`` holds the two tables, and ``<root>/intakes`` the log of what was read for them.
-    A reading is logged even if it gives nothing to publish.
+    A reading is logged even if it gives nothing to publish. Without an ``id_type``, releases keep that of
+    the one before, and the first has INT.
     """
 
-    def __init__(self, landing: Landing, root: str):
+    def __init__(self, landing: Landing, root: str, id_type: str | None = None):
         self.landing = landing
         self.releases = Versions(landing.spark, f"{root}/releases")
         self.intakes = IntakeLog(landing, f"{root}/intakes")
+        self.id_type = id_type or _id_type_of(self.releases.latest())
 
     @temporary_stages()
     def rebuild(
@@ -111,15 +126,15 @@ class WorkbookRegistry:
         """
         reading = self.intakes.record(self.landing.files() if files is None else files, reuse_scans)
         rows, newest = self.intakes.rows(reading), newest_period(reading.read("files"))
-        derived = _derive(rows, summarize_keys(rows, WORKBOOK_ORDER), newest, tables, distinct_presence)
-        return _publish(self.releases, *derived, intake=reading.number)
+        derived = _derive(rows, summarize_keys(rows, WORKBOOK_ORDER), newest, tables, distinct_presence, self.id_type)
+        return _publish(self.releases, *derived, intake=reading.number, id_type=self.id_type)
 
     def is_current(self, files: DataFrame) -> bool:
         """Whether both tables exist and were built from exactly the lists among ``files``."""
         release, reading = self.releases.latest(), self.last_reading()
         if release is None or not all(map(release.has, BOTH_TABLES)) or release.facts["intake"] != reading.number:
             return False
-        return self.intakes.covers(reading, files)
+        return _id_type_of(release) == self.id_type and self.intakes.covers(reading, files)
 
     def last_reading(self) -> Version | None:
         """The account of the files as they were last read. See ``IntakeLog`` for its tables."""

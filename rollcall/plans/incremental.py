@@ -5,13 +5,21 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.periods import period, year_and_month
-from rollcall.functions.sql import exprs
+from rollcall.functions.sql import exprs, struct
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows
-from rollcall.operators.ids import issue_ids
-from rollcall.operators.registry import flag_active, latest_details, presence_rows, summarize_listings, upsert_details
-from rollcall.schema import PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS
+from rollcall.operators.ids import DEFAULT_ID_TYPE, IssuedIds, issue_ids
+from rollcall.operators.registry import (
+    beside_stored,
+    changed_details,
+    flag_active,
+    latest_details,
+    presence_rows,
+    summarize_listings,
+)
+from rollcall.schema import KEY, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS
 from rollcall.session import temporary_stages
+from rollcall.sources.parts import PartedTable
 from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
@@ -21,16 +29,27 @@ log = logging.getLogger(__name__)
 _TIE_BREAKERS = ("file_id", "row_pos")
 
 
+def _newest_details(rows: DataFrame) -> DataFrame:
+    order = struct("last_seen_year", "last_seen_month", *_TIE_BREAKERS)
+    return rows.groupBy(KEY).agg(*exprs(f"max_by({struct(*rows.columns)}, {order}) AS row")).select("row.*")
+
+
+_TAXPAYERS = PartedTable(TAXPAYERS, reduce=_newest_details)
+_PRESENCE = PartedTable(PRESENCE, write=write_presence)
+
+
 class IncrementalRegistry:
     """The taxpayer and presence tables below ``root``, fed with numbered batches of listings.
 
-    Each batch is one version, with the whole taxpayer table and the batch's own presence rows. The
-    ledger records it only after both are written. A recorded batch is skipped when it is offered
-    again; an unrecorded one has left nothing that readers see, and is simply redone.
+    Each batch is one version, with only the taxpayers that it adds or changes and its own presence rows;
+    who is active is worked out on reading. The ledger records a batch only after both are written. A
+    recorded batch is skipped when it is offered again; an unrecorded one has left nothing that readers
+    see, and is simply redone. The first batch fixes the ``id_type``, by default INT.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, id_type: str | None = None):
         self.versions = Versions(spark, root)
+        self.id_type = id_type
 
     @temporary_stages()
     def add_batch(self, listings: DataFrame, number: int, newest: int | None = None) -> None:
@@ -41,23 +60,23 @@ class IncrementalRegistry:
         if recorded and number < recorded[-1]:
             raise ValueError(f"batch {number} comes after batch {recorded[-1]}; numbers must ascend")
         earlier = self.versions.get(recorded[-1]) if recorded else None
-        facts = earlier.facts if earlier else {"next_id": 0, "newest_period": NO_PERIOD}
-        stored = earlier.read(TAXPAYERS) if earlier else None
-
-        ids = issue_ids(summarize_listings(listings), facts["next_id"], known=stored)
-        newest = max(facts["newest_period"], newest_period(listings) if newest is None else newest)
-        details = latest_details(ids.keys, ids.id_type, _TIE_BREAKERS)
-        if earlier:
-            details = upsert_details(stored, details, _TIE_BREAKERS)
+        id_type = earlier.facts["id_type"] if earlier else self.id_type or DEFAULT_ID_TYPE
+        if self.id_type not in (None, id_type):
+            raise ValueError(f"{self.versions.root} has {id_type} ids; load into a new folder to change that")
+
+        ids, changed = _number(summarize_listings(listings), earlier, id_type)
+        ids.check_fit(id_type)
+        newest_before = earlier.facts["newest_period"] if earlier else NO_PERIOD
+        newest = max(newest_before, newest_period(listings) if newest is None else newest)
         with self.versions.publish(number) as draft:
-            draft.write(TAXPAYERS, flag_active(details, newest))
-            self.write_presence(draft, presence_rows(valid_rows(listings), ids, ids.id_type))
-            draft.facts.update(next_id=ids.next_id, newest_period=newest)
+            _TAXPAYERS.append(draft, earlier, changed)
+            self.write_presence(draft, earlier, presence_rows(valid_rows(listings), ids, id_type))
+            draft.facts.update(next_id=ids.next_id, newest_period=newest, id_type=id_type)
         log.info("Recorded batch %d: %d taxpayers so far", number, ids.next_id)
 
-    def write_presence(self, draft: Version, presence: DataFrame) -> None:
+    def write_presence(self, draft: Version, earlier: Version | None, presence: DataFrame) -> None:
         """The second write of a batch."""
-        write_presence(draft, presence)
+        _PRESENCE.append(draft, earlier, presence)
 
     def backfill(self, listings: DataFrame) -> None:
         """Load one calendar year per batch, oldest first, going on from where the ledger ends.
@@ -70,12 +89,30 @@ class IncrementalRegistry:
 
     def taxpayers(self) -> DataFrame | None:
         """The taxpayer table as of the last recorded batch; None before the first."""
-        stored = self.versions.read_latest(TAXPAYERS)
-        return None if stored is None else stored.select(*TAXPAYER_COLUMNS)
+        if (latest := self.versions.latest()) is None:
+            return None
+        return flag_active(_TAXPAYERS.read(latest), latest.facts["newest_period"]).select(*TAXPAYER_COLUMNS)
 
     def presence(self) -> DataFrame | None:
         """The presence rows of all recorded batches; None before the first."""
-        return self.versions.read_all(PRESENCE)
+        return _PRESENCE.read(self.versions.latest())
+
+    def live_folders(self) -> list[str]:
+        """The table folders that are still read. The others below ``root`` may be expired."""
+        latest = self.versions.latest()
+        return [*_TAXPAYERS.paths(latest), *_PRESENCE.paths(latest)] if latest else []
+
+
+def _number(keys: DataFrame, earlier: Version | None, id_type: str) -> tuple[IssuedIds, DataFrame]:
+    """The ids of a batch's keys, of which only the new ones are sorted, and the taxpayer rows that change."""
+    if earlier is None:
+        ids = issue_ids(keys)
+        return ids, latest_details(ids.keys, id_type, _TIE_BREAKERS)
+    matched = beside_stored(keys, _TAXPAYERS.read(earlier), "left", _TIE_BREAKERS)
+    new = issue_ids(matched.where("stored IS NULL").drop("stored"), earlier.facts["next_id"])
+    known = matched.where("stored IS NOT NULL").select(KEY, "first_row", "times_listed", "stored.niu_id")
+    ids = IssuedIds(known.unionByName(new.keys.select(known.columns)), new.next_id)
+    return ids, changed_details(matched, new, id_type, _TIE_BREAKERS)
 
 
 def control_totals(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:

@@ -1,26 +1,55 @@
-"""Merging new monthly lists into a published registry without renumbering anyone."""
+"""Merging new monthly lists into a published registry without renumbering anyone.
+
+Both merges take their new ids from one record, ``<out_dir>/issued_ids``. Given the same ``out_dir`` they can
+run in any order and on any months, and still agree on who has which id.
+"""
 
 from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period
 from rollcall.operators.calendar import Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows
-from rollcall.operators.ids import issue_ids, next_free_id
+from rollcall.operators.ids import IssuedIds, issue_ids, next_free_id
 from rollcall.operators.registry import (
+    beside_stored,
+    changed_details,
     first_seen,
     flag_active,
-    latest_details,
     presence_rows,
     summarize_listings,
-    upsert_details,
 )
 from rollcall.schema import KEY, TAXPAYERS
-from rollcall.session import temporary_stages
+from rollcall.session import stage, temporary_stages
+from rollcall.sources.parts import PartedTable
 from rollcall.sources.presence import replace_months
 from rollcall.sources.storage import Folder
 from rollcall.sources.versions import Versions
 
 _ADOPTED = "_ADOPTED"
+_ISSUED = PartedTable("ids")
+
+
+def _ids_for(unknown: DataFrame, taxpayers: DataFrame, out_dir: str) -> IssuedIds:
+    """Ids for keys that ``taxpayers`` lacks: the recorded ones, or new ones that are recorded before any use."""
+    record = Versions(taxpayers.sparkSession, f"{out_dir}/issued_ids")
+    earlier, start = record.latest(), next_free_id(taxpayers)
+    if (recorded := _ISSUED.read(earlier)) is not None:
+        _check_agreement(recorded, taxpayers)
+        start = max(start, next_free_id(recorded))
+    ids = issue_ids(unknown, start, recorded)
+    with record.publish() as draft:
+        _ISSUED.append(draft, earlier, ids.keys.where("is_new").select(KEY, "niu_id"))
+    return ids
+
+
+def _check_agreement(recorded: DataFrame, taxpayers: DataFrame) -> None:
+    for shared, other in ((KEY, "niu_id"), ("niu_id", KEY)):
+        both = recorded.join(taxpayers.selectExpr(shared, f"{other} AS stored"), shared)
+        if clash := both.where(f"{other} != stored").first():
+            raise ValueError(
+                f"{shared} {clash[shared]} was issued with {other} {clash[other]}, but the taxpayer table has "
+                f"{clash['stored']}: merge both tables into the same folder"
+            )
 
 
 @temporary_stages()
@@ -33,9 +62,11 @@ def merge_taxpayers(stored: DataFrame, listings: DataFrame, out_dir: str) -> Dat
     versions = Versions(stored.sparkSession, out_dir)
     if earlier := versions.latest():
         stored = earlier.read(TAXPAYERS)
-    ids = issue_ids(summarize_listings(listings), next_free_id(stored), known=stored)
+    matched = beside_stored(summarize_listings(listings), stored.drop("is_active"), "full")
+    new = _ids_for(matched.where("stored IS NULL").drop("stored"), stored, out_dir)
+    unchanged = matched.where("stored IS NOT NULL AND NOT supersedes").select("stored.*")
+    merged = changed_details(matched, new, "BIGINT").unionByName(unchanged)
     newest = max(newest_period(listings), newest_period(stored, "last_seen_year", "last_seen_month"))
-    merged = upsert_details(stored, latest_details(ids.keys, "BIGINT"))
     with versions.publish() as draft:
         return draft.write(TAXPAYERS, flag_active(merged, newest))
 
@@ -44,19 +75,13 @@ def merge_taxpayers(stored: DataFrame, listings: DataFrame, out_dir: str) -> Dat
 def merge_presence(stored: DataFrame, taxpayers: DataFrame, listings: DataFrame, out_dir: str) -> DataFrame:
     """Replace the delivered months in ``<out_dir>/presence`` and return the whole table.
 
-    The first merge fills that table from ``stored``. New ids are recorded in ``<out_dir>/issued_ids``
-    before any row uses them, so a merge that is repeated or restarted writes the same rows again.
+    The first merge fills that table from ``stored``. A merge that is repeated or restarted finds its
+    ids recorded, and writes the same rows again.
     """
-    spark, path = stored.sparkSession, f"{out_dir}/presence"
-    issued = Versions(spark, f"{out_dir}/issued_ids")
-    known = taxpayers.selectExpr(KEY, "bigint(niu_id) AS niu_id")
-    if (issued_before := issued.read_all("ids")) is not None:
-        known = known.unionByName(issued_before.join(known, KEY, "left_anti"))
-
-    rows = valid_rows(listings)
-    ids = issue_ids(first_seen(rows), next_free_id(known), known)
-    with issued.publish() as draft:
-        draft.write("ids", ids.keys.where("is_new").select(KEY, "niu_id"))
+    spark, path, rows = stored.sparkSession, f"{out_dir}/presence", valid_rows(listings)
+    keys = stage(first_seen(rows).join(taxpayers.selectExpr(KEY, "bigint(niu_id) AS niu_id"), KEY, "left"), "keys")
+    new = _ids_for(keys.where("niu_id IS NULL").drop("niu_id"), taxpayers, out_dir)
+    ids = IssuedIds(keys.where("niu_id IS NOT NULL").unionByName(new.keys.drop("is_new")), new.next_id)
 
     delivered, table = presence_rows(rows, ids, "BIGINT"), Folder(spark, path)
     if table.exists(_ADOPTED):

@@ -23,9 +23,9 @@ def _clustered(presence: DataFrame) -> DataFrame:
     return balanced.sortWithinPartitions("year", "month", "niu_id")
 
 
-def write_presence(draft: Version, presence: DataFrame) -> DataFrame:
+def write_presence(draft: Version, presence: DataFrame, name: str = PRESENCE) -> DataFrame:
     """Add the presence table to a version that is being published, and return a reader of it."""
-    return draft.write(PRESENCE, _clustered(presence), _ENCODING)
+    return draft.write(name, _clustered(presence), _ENCODING)
 
 
 def replace_months(presence: DataFrame, path: str) -> None:

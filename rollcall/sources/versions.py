@@ -33,6 +33,10 @@ class Version:
     schemas: dict[str, dict] = field(default_factory=dict)
     facts: dict = field(default_factory=dict)
 
+    @property
+    def root(self) -> str:
+        return self.folder.rpartition("/")[0]
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 

@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rollcall.operators import ids
 from rollcall.plans import merge
 from rollcall.plans.build import build_from_listings
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
@@ -12,6 +13,7 @@ from rollcall.plans.merge import merge_presence, merge_taxpayers
 from rollcall.plans.pending import PeriodLoader
 from rollcall.plans.retention import apply_retention, expire_workbooks
 from rollcall.schema import PRESENCE, TAXPAYERS
+from rollcall.sources import parts
 from rollcall.sources.landing import LandingCopy
 from rollcall.sources.versions import Versions
 from tests.builders import LANDED, keys_workbook, land, listing, table, taxpayer
@@ -69,6 +71,53 @@ def test_merging_presence_rewrites_only_the_delivered_months(spark, stored, tmp_
     assert rows_of(Versions(spark, f"{tmp_path}/issued_ids").read_all("ids")) == [("C", 10), ("D", 11)]
 
 
+def test_both_merges_issue_ids_from_one_record(spark, stored, tmp_path):
+    january, february = listing("2021-01", 1, 1, "BBB"), listing("2021-02", 2, 1, "AAA")
+    no_presence, out = table(spark, "stored_presence", []), str(tmp_path / "out")
+    merge_presence(no_presence, stored, table(spark, "listings", [february]), out)
+    taxpayers = merge_taxpayers(stored, table(spark, "listings", [january, february]), out)
+    presence = merge_presence(no_presence, taxpayers, table(spark, "listings", [january]), out)
+    assert rows_of(presence.join(taxpayers, "niu_id"), "niu_id", "niu", "month") == [(10, "AAA", 2), (11, "BBB", 1)]
+
+    apart = merge_taxpayers(stored, table(spark, "listings", [january, february]), str(tmp_path / "elsewhere"))
+    with pytest.raises(ValueError, match="was issued with"):
+        merge_presence(no_presence, apart, table(spark, "listings", [january]), out)
+
+
+def test_the_id_type_is_chosen_recorded_and_never_changes_by_itself(spark, tmp_path, monkeypatch):
+    monkeypatch.setitem(ids._LARGEST_ID, "INT", 0)
+    listings = table(spark, "listings", [listing("2024-01", 1, 1, "A"), listing("2024-01", 1, 2, "B")])
+    with pytest.raises(OverflowError, match="BIGINT"):
+        build_from_listings(listings, str(tmp_path / "built"))
+    wide = build_from_listings(listings, str(tmp_path / "built"), id_type="BIGINT")
+    assert {frame.dtypes[0] for frame in wide.tables.values()} == {("niu_id", "bigint")}
+    assert (wide.version.number, wide.version.facts["id_type"]) == (1, "BIGINT")
+
+    root = str(tmp_path / "growing")
+    IncrementalRegistry(spark, root, "BIGINT").add_batch(listings, 1)
+    IncrementalRegistry(spark, root).add_batch(listings, 2)
+    assert IncrementalRegistry(spark, root).presence().dtypes[0] == ("niu_id", "bigint")
+    with pytest.raises(ValueError, match="has BIGINT ids"):
+        IncrementalRegistry(spark, root, "INT").add_batch(listings, 3)
+
+
+def test_a_small_batch_writes_only_its_own_keys_and_parts_are_compacted(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(parts, "MAX_PARTS", 2)
+    registry = IncrementalRegistry(spark, str(tmp_path / "growing"))
+    batches = [[listing("2024-01", 1, n, f"K{n}", f"Name {n * 7919}") for n in range(3000)]]
+    for n in (2, 3, 4):
+        batches.append([listing(f"2024-0{n}", n, 1, "K0", f"Month {n}"), listing(f"2024-0{n}", n, 2, f"N{n}")])
+    for number, rows in enumerate(batches):
+        registry.add_batch(table(spark, "listings", rows), number)
+    assert rows_of(registry.versions.latest().read(TAXPAYERS), "niu") == [("K0",), ("N4",)]
+    assert len(registry.live_folders()) <= 4
+    assert registry.versions.get(0).path(TAXPAYERS) in registry.live_folders()
+
+    rebuilt = build_from_listings(table(spark, "listings", sum(batches, [])), str(tmp_path / "rebuild")).tables
+    assert rows_of(registry.taxpayers()) == rows_of(rebuilt[TAXPAYERS])
+    assert rows_of(registry.presence()) == rows_of(rebuilt[PRESENCE])
+
+
 def test_a_backfill_stopped_between_its_writes_ends_like_a_rebuild(spark, tmp_path, monkeypatch):
     keys = {"2023-05": ["B", " A", "B"], "2023-12": ["C"], "2024-01": [None], "2025-02": ["D", "A"], "2025-03": ["B"]}
     rows = [

@@ -31,8 +31,11 @@ def test_ids_are_dense_and_ordered_across_partitions(spark, shuffled):
     assert len(issued.keys.inputFiles()) > 1
 
 
-def test_ids_widen_when_they_outgrow_an_int():
-    assert [IssuedIds(None, next_id).id_type for next_id in (2**31, 2**31 + 1)] == ["INT", "BIGINT"]
+def test_ids_that_outgrow_their_type_are_an_error():
+    IssuedIds(None, 2**31).check_fit("INT")
+    IssuedIds(None, 2**31 + 1).check_fit("BIGINT")
+    with pytest.raises(OverflowError, match="2147483648 does not fit INT"):
+        IssuedIds(None, 2**31 + 1).check_fit("INT")
 
 
 def test_a_hot_key_is_found_and_spread_over_all_tasks(spark, shuffled):
