@@ -1,42 +1,44 @@
-"""Running a stream so that every micro-batch takes effect exactly once."""
+"""Running a stream so that every micro-batch takes effect exactly once.
+
+A batch is known by its number alone, and what is new in it follows from the tables of the version before.
+No result depends on a clock, or on state that only the checkpoint has.
+"""
 
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from rollcall.functions.sql import exprs
+from rollcall.functions.sql import sums
 from rollcall.session import temporary_stages
 from rollcall.sources.versions import Version, Versions
 
-# In a stream this is the time of the micro-batch: the same for all its rows, and again on a replay.
-# Kept in the state beside a value, it tells whether the current batch set that value.
-BATCH_TIME = "current_timestamp()"
-
 
 def drain(stream: DataFrame, out_dir: str, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass every available micro-batch to ``on_batch``, resuming from ``<out_dir>/checkpoint``."""
-    writer = stream.writeStream.outputMode("update").option("checkpointLocation", f"{out_dir}/checkpoint")
+    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
 
 
-def drain_into_versions(stream: DataFrame, out_dir: str, write: Callable[[DataFrame, Version], None]) -> Versions:
-    """Publish one version per micro-batch. ``write`` fills it, and must read its batch only once."""
+def drain_into_versions(
+    stream: DataFrame, out_dir: str, write: Callable[[DataFrame, Version, Version | None], None]
+) -> Versions:
+    """Publish one version per micro-batch, which ``write`` fills from the batch and the version before.
+
+    A replay of a published batch does nothing.
+    """
     versions = Versions(stream.sparkSession, out_dir)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        if number in versions.numbers():
-            # A replay of a published batch writes nothing, but must still run to bring the state on.
-            batch.write.format("noop").mode("append").save()
-            return
-        with temporary_stages(), versions.publish(number) as draft:
-            write(batch, draft)
+        earlier = versions.latest()
+        if earlier is None or earlier.number < number:
+            with temporary_stages(), versions.publish(number) as draft:
+                write(batch, draft, earlier)
 
     drain(stream, out_dir, on_batch)
     return versions
 
 
-def running_totals(changes: DataFrame, versions: Versions, table: str, keys: list[str], *totals: str) -> DataFrame:
-    """Aggregate a batch's ``changes`` together with the table as the version before has it."""
-    earlier = versions.latest()
+def add_to_totals(draft: Version, earlier: Version | None, table: str, changes: DataFrame, keys: list[str]) -> None:
+    """Write a small table of sums by ``keys``: those of the version before plus a batch's ``changes``."""
     both = changes.unionByName(earlier.read(table)) if earlier else changes
-    return both.groupBy(*keys).agg(*exprs(*totals))
+    draft.write(table, both.groupBy(*keys).agg(*sums(name for name in changes.columns if name not in keys)))

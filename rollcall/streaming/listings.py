@@ -1,86 +1,90 @@
 """Jobs on a stream of raw listings.
 
-State is kept by streaming aggregations. Unlike ``dropDuplicates`` they combine the rows of a key before
-the shuffle, so the catch-all number does not send its rows to one task.
+Each batch is first aggregated by taxpayer. That combines the rows of a key before the shuffle, so the catch-all
+number does not send its rows to one task.
 """
 
 from pyspark.sql import DataFrame
 
 from rollcall.functions.sql import exprs, struct
+from rollcall.operators.calendar import Calendar
 from rollcall.operators.cleaning import valid_rows
 from rollcall.plans.incremental import IncrementalRegistry
 from rollcall.schema import KEY, LISTING_ORDER
-from rollcall.sources.versions import Version, Versions
-from rollcall.streaming.batches import BATCH_TIME, drain, drain_into_versions, running_totals
+from rollcall.session import stage
+from rollcall.sources.parts import PartedTable
+from rollcall.sources.versions import Version
+from rollcall.streaming.batches import add_to_totals, drain, drain_into_versions
 
+_CELL = ["year", "month", "regime"]
+_ANNOUNCED = ("raison_sociale", "centre_de_rattachement")
 
-def stream_registry(listings: DataFrame, out_dir: str) -> IncrementalRegistry:
+
+def _in_force(announcements: DataFrame) -> DataFrame:
+    latest = f"max_by({struct(*announcements.columns)}, batch_no) AS latest"
+    return announcements.groupBy(KEY).agg(*exprs(latest)).select("latest.*")
+
+
+_COUNTED = PartedTable("counted")
+_ANNOUNCEMENTS = PartedTable("announcements", reduce=_in_force)
+
+
+def stream_registry(listings: DataFrame, out_dir: str, id_type: str | None = None) -> IncrementalRegistry:
     """Keep the taxpayer and presence tables below ``out_dir`` current.
 
     Ids follow the order of arrival and never change. Everything else is as a full rebuild would have it.
     """
-    registry = IncrementalRegistry(listings.sparkSession, out_dir)
+    registry = IncrementalRegistry(listings.sparkSession, out_dir, id_type)
     drain(listings, out_dir, registry.add_batch)
     return registry
 
 
 def stream_monthly_counts(listings: DataFrame, out_dir: str) -> DataFrame | None:
-    """Keep exact counts of rows and distinct taxpayers per month and regime, and return the latest."""
-    cell = ["year", "month", "regime"]
-    # Every row is counted twice: under its taxpayer, and under null for the cell as a whole.
-    changes = (
-        valid_rows(listings)
-        .selectExpr(*cell, f"explode(array({KEY}, NULL)) AS {KEY}", f"{BATCH_TIME} AS batch")
-        .groupBy(*cell, KEY)
-        .agg(*exprs("count(*) AS rows_so_far", "min(batch) AS first_batch"))
-        .where(f"{KEY} IS NULL OR first_batch = {BATCH_TIME}")
-        .selectExpr(
-            *cell, f"IF({KEY} IS NULL, rows_so_far, 0) AS presence_rows", f"bigint({KEY} IS NOT NULL) AS taxpayers"
-        )
-    )
-    versions = Versions(listings.sparkSession, out_dir)
+    """Keep exact counts of rows and distinct taxpayers per month and regime, and return the latest.
 
-    def write(batch: DataFrame, draft: Version) -> None:
-        totals = ("max(presence_rows) AS presence_rows", "sum(taxpayers) AS taxpayers")
-        draft.write("counts", running_totals(batch, versions, "counts", cell, *totals))
+    ``counted`` remembers who is in which count. A batch reads only its own months of that.
+    """
 
-    return drain_into_versions(changes, out_dir, write).read_latest("counts")
+    def write(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
+        listed = stage(batch.groupBy(*_CELL, KEY).count(), "listed")
+        new = listed.drop("count")
+        if earlier:
+            new = new.join(Calendar.of(listed).within(_COUNTED.read(earlier)), new.columns, "left_anti")
+        new = _COUNTED.append(draft, earlier, new)
+        changes = listed.selectExpr(*_CELL, "count AS presence_rows", "0L AS taxpayers").unionByName(
+            new.selectExpr(*_CELL, "0L AS presence_rows", "1L AS taxpayers")
+        )
+        add_to_totals(draft, earlier, "counts", changes, _CELL)
+
+    return drain_into_versions(valid_rows(listings), out_dir, write).read_latest("counts")
 
 
 def stream_new_registrations(listings: DataFrame, taxpayers: DataFrame, out_dir: str) -> DataFrame | None:
     """Announce the numbers that ``taxpayers`` lacks, and return the announcements now in force.
 
     Each batch appends to ``announcements`` the numbers that are ``new`` and those that an older row or
-    an earlier arrival has ``corrected``. A row that changes nothing is not announced.
+    an earlier arrival has ``corrected``. A row that changes nothing is not announced, and nothing is
+    kept about numbers that are published already.
     """
-    first_row = struct(*LISTING_ORDER, "batch", "raison_sociale", "centre_de_rattachement")
-    changes = (
-        valid_rows(listings)
-        .selectExpr("*", f"{BATCH_TIME} AS batch")
-        .groupBy(KEY)
-        .agg(*exprs(
-            f"min({first_row}) AS first_row",
-            "min(struct(landed_at, batch)) AS first_landing",
-            "min(batch) AS first_batch",
-        ))
-        .where(f"{BATCH_TIME} IN (first_row.batch, first_landing.batch)")
-        .selectExpr(
-            KEY,
-            "first_row.year AS first_year",
-            "first_row.month AS first_month",
-            "first_row.raison_sociale",
-            "first_row.centre_de_rattachement",
-            "first_landing.landed_at AS first_landed_at",
-            f"IF(first_batch = {BATCH_TIME}, 'new', 'corrected') AS kind",
-        )
-    )
 
-    def write(batch: DataFrame, draft: Version) -> None:
-        unknown = batch.join(taxpayers.select(KEY), KEY, "left_anti")
-        draft.write("announcements", unknown.selectExpr("*", f"{draft.number}L AS batch_no"))
+    def write(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
+        firsts = exprs(f"min({struct(*LISTING_ORDER, *_ANNOUNCED)}) AS first_row", "min(landed_at) AS first_landed_at")
+        unknown = batch.groupBy(KEY).agg(*firsts).join(taxpayers.select(KEY), KEY, "left_anti")
+        before = _ANNOUNCEMENTS.read(earlier) if earlier else unknown.limit(0)
+        before = before.selectExpr(KEY, "first_row AS row_before", "first_landed_at AS landed_before")
+        changes = unknown.join(before, KEY, "left").where(
+            "row_before IS NULL OR first_row < row_before OR first_landed_at < landed_before"
+        )
+        _ANNOUNCEMENTS.append(draft, earlier, changes.selectExpr(
+            KEY,
+            "least(first_row, row_before) AS first_row",
+            "least(first_landed_at, landed_before) AS first_landed_at",
+            "IF(row_before IS NULL, 'new', 'corrected') AS kind",
+            f"{draft.number}L AS batch_no",
+        ))
 
-    announcements = drain_into_versions(changes, out_dir, write).read_all("announcements")
-    if announcements is None:
+    in_force = _ANNOUNCEMENTS.read(drain_into_versions(valid_rows(listings), out_dir, write).latest())
+    if in_force is None:
         return None
-    latest = announcements.groupBy(KEY).agg(*exprs(f"max_by({struct(*changes.columns[1:-1])}, batch_no) AS latest"))
-    return latest.select(KEY, "latest.*")
+    first = ("year AS first_year", "month AS first_month", *_ANNOUNCED)
+    return in_force.selectExpr(KEY, *(f"first_row.{field}" for field in first), "first_landed_at")

@@ -2,13 +2,15 @@
 
 from pyspark.sql import DataFrame
 
-from rollcall.functions.sql import exprs
 from rollcall.operators.cleaning import clean_columns
 from rollcall.operators.skew import salted_join
 from rollcall.schema import KEY
 from rollcall.session import stage
-from rollcall.sources.versions import Version, Versions
-from rollcall.streaming.batches import BATCH_TIME, drain_into_versions, running_totals
+from rollcall.sources.parts import PartedTable
+from rollcall.sources.versions import Version
+from rollcall.streaming.batches import add_to_totals, drain_into_versions
+
+_ANSWERS = PartedTable("answers")
 
 _ANSWER = f"""CASE WHEN {KEY} = '' THEN 'invalid' WHEN niu_id IS NULL THEN 'unknown'
                    WHEN is_active THEN 'active' ELSE 'historical' END"""
@@ -22,21 +24,16 @@ def stream_lookups(lookups: DataFrame, taxpayers: DataFrame, out_dir: str) -> Da
 
     A request is answered in the batch that first delivers it, however late or often it comes again.
     """
-    first_deliveries = (
-        clean_columns(lookups)
-        .selectExpr("*", f"{BATCH_TIME} AS batch")
-        .groupBy("lookup_id", "asked_at", KEY)
-        .agg(*exprs("min(batch) AS answered_at"))
-        .where(f"answered_at = {BATCH_TIME}")
-    )
     known = taxpayers.where(f"{KEY} != ''").select(KEY, "niu_id", "is_active")
-    versions = Versions(lookups.sparkSession, out_dir)
 
-    def write(batch: DataFrame, draft: Version) -> None:
-        matched = salted_join(stage(batch, "requests"), known, [KEY], "left", spread_by=["lookup_id"])
-        answers = draft.write("answers", matched.selectExpr(*batch.columns, "niu_id", f"{_ANSWER} AS answer"))
+    def write(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
+        requests = batch.distinct()
+        if earlier:
+            requests = requests.join(_ANSWERS.read(earlier), "lookup_id", "left_anti")
+        matched = salted_join(stage(requests, "requests"), known, [KEY], "left", spread_by=["lookup_id"])
+        answers = _ANSWERS.append(draft, earlier, matched.selectExpr(*batch.columns, "niu_id", f"{_ANSWER} AS answer"))
         changes = answers.selectExpr(f"{_HOUR_START} AS hour_start", "answer", "1L AS lookups")
-        totals = running_totals(changes, versions, "hourly", ["hour_start", "answer"], "sum(lookups) AS lookups")
-        draft.write("hourly", totals)
+        add_to_totals(draft, earlier, "hourly", changes, ["hour_start", "answer"])
 
-    return drain_into_versions(first_deliveries, out_dir, write).read_latest("hourly")
+    deliveries = clean_columns(lookups).select("lookup_id", "asked_at", KEY)
+    return drain_into_versions(deliveries, out_dir, write).read_latest("hourly")

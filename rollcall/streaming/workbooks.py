@@ -5,9 +5,12 @@ from pyspark.sql import DataFrame
 from rollcall.operators.manifest import snapshot_files
 from rollcall.plans.intake import Intake
 from rollcall.sources.landing import Landing
+from rollcall.sources.parts import PartedTable
 from rollcall.sources.versions import Version, Versions, publish_table
 from rollcall.streaming.batches import drain_into_versions
 
+_ROWS, _QUARANTINE = PartedTable("rows"), PartedTable("quarantine")
+
 
 def stream_snapshots(landing: Landing, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Take each new list once, append its valid rows to ``rows``, and return that whole table.
@@ -15,22 +18,22 @@ def stream_snapshots(landing: Landing, out_dir: str, files_per_batch: int | None
     Unreadable files go to ``quarantine`` with their error, and the stream goes on.
     """
 
-    def write(files: DataFrame, draft: Version) -> None:
+    def write(files: DataFrame, draft: Version, earlier: Version | None) -> None:
         intake = Intake.of(files, landing).staged()
-        draft.write("rows", intake.rows())
-        draft.write("quarantine", intake.unreadable())
+        _ROWS.append(draft, earlier, intake.rows())
+        _QUARANTINE.append(draft, earlier, intake.unreadable())
 
     batches = drain_into_versions(snapshot_files(landing.watch(files_per_batch)), out_dir, write)
 
     # Spark's file source passes over empty files in silence, so they are looked for separately.
     empty = Intake.of(snapshot_files(landing.files().where("size_bytes = 0")), landing)
     publish_table(empty.unreadable(), f"{out_dir}/empty_files", "quarantine")
-    rows = batches.read_all("rows")
+    rows = _ROWS.read(batches.latest())
     return empty.rows() if rows is None else rows
 
 
 def quarantined_files(landing: Landing, out_dir: str) -> DataFrame:
     """Every file that ``stream_snapshots`` could not read, with its ``error``."""
     empty = Versions(landing.spark, f"{out_dir}/empty_files").read_latest("quarantine")
-    damaged = Versions(landing.spark, out_dir).read_all("quarantine")
+    damaged = _QUARANTINE.read(Versions(landing.spark, out_dir).latest())
     return empty if damaged is None else empty.unionByName(damaged)
