@@ -24,15 +24,22 @@ def resolve_sources(feeds: DataFrame, portal: Portal, run_date: date, years: int
 
 @temporary_stages()
 def fetch_snapshots(
-    feeds: DataFrame, portal: Portal, landing: Landing, out_dir: str, run_date: date, years: int = YEARS_KEPT
+    feeds: DataFrame,
+    portal: Portal,
+    landing: Landing,
+    out_dir: str,
+    run_date: date,
+    years: int = YEARS_KEPT,
+    files: DataFrame | None = None,
 ) -> DataFrame:
     """Land each month of the window that a feed lacks, and publish a ``status`` row for every month.
 
     A month that has landed under its canonical name is ``skipped`` without a request, even if the file
-    is unreadable. The others end as ``downloaded`` or ``not_found``.
+    is unreadable. The others end as ``downloaded`` or ``not_found``; the published table also has the
+    ``error`` of an address that could not be asked. ``files`` is a listing that was just taken.
     """
     months = with_months(feeds, rolling_window(run_date, years))
-    landed = landing.files().select("feed_id", "file_name")
+    landed = (landing.files() if files is None else files).select("feed_id", "file_name")
     missing = months.join(landed, ["feed_id", "file_name"], "left_anti")
     downloads = portal.download(with_addresses(missing)).selectExpr(
         "*", f"{canonical_name()} AS file_name", "bigint(length(file_bytes)) AS size_bytes"
@@ -45,8 +52,9 @@ def fetch_snapshots(
         "uri",
         "coalesce(attempts, 0) AS attempts",
         "size_bytes",
+        "error",
     )
-    return publish_table(statuses, out_dir, "status")
+    return publish_table(statuses, out_dir, "status").drop("error")
 
 
 def ingest_summary(statuses: DataFrame) -> DataFrame:

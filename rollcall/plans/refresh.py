@@ -22,7 +22,13 @@ log = logging.getLogger(__name__)
 
 @temporary_stages()
 def refresh_registry(
-    feeds: DataFrame, portal: Portal, landing: Landing, out_dir: str, run_date: date, years: int = YEARS_KEPT
+    feeds: DataFrame,
+    portal: Portal,
+    landing: Landing,
+    out_dir: str,
+    run_date: date,
+    years: int = YEARS_KEPT,
+    id_type: str | None = None,
 ) -> DataFrame:
     """Bring the registry below ``out_dir`` up to ``run_date``, and return one row per feed.
 
@@ -38,9 +44,12 @@ def refresh_registry(
     runs = Versions(landing.spark, f"{out_dir}/runs")
     expected = expected_period(run_date)
     gates = stage(_gates(_with_stored_markers(feeds, runs), portal, expected), "gates")
-    statuses = fetch_snapshots(gates.where("gate IS NULL"), portal, landing, f"{out_dir}/fetches", run_date, years)
+    due, before = gates.where("gate IS NULL"), landing.files()
+    statuses = fetch_snapshots(due, portal, landing, f"{out_dir}/fetches", run_date, years, before)
 
-    registry, files = WorkbookRegistry(landing, out_dir), landing.files()
+    grown = statuses.where("status = 'downloaded'").select("feed_id").distinct()
+    files = stage(before.join(grown, "feed_id", "left_anti").unionByName(landing.files(grown)), "listing")
+    registry = WorkbookRegistry(landing, out_dir, id_type)
     if registry.is_current(files):
         log.info("No new lists: the published tables stay as they are")
         is_published = True
@@ -70,7 +79,7 @@ def _gates(feeds: DataFrame, portal: Portal, expected: int) -> DataFrame:
     feeds = feeds.selectExpr("feed_id", "base_uri", f"coalesce({strip('marker')}, '') AS marker")
     up_to_date = f"marker = '{format_period(expected)}'"
     probes = with_addresses(with_months(feeds.where(f"NOT {up_to_date}"), range(expected, expected + 1)))
-    published = portal.available(probes).selectExpr("feed_id", "true AS is_published").distinct()
+    published = portal.available(probes, first_only=True).selectExpr("feed_id", "true AS is_published")
     gate = f"CASE WHEN {up_to_date} THEN 'up_to_date' WHEN is_published IS NULL THEN 'unpublished' END"
     return feeds.join(published, "feed_id", "left").selectExpr(*feeds.columns, f"{gate} AS gate")
 

@@ -14,12 +14,12 @@ from pyarrow import fs as arrow_fs
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import from_arrow_schema
 
-from rollcall.session import new_folder, stage
+from rollcall.session import new_folder, spread_scan, stage
 from rollcall.sources.storage import Folder, file_stream
 
 _FEED_FOLDER = re.compile(r"feed_id=(-?[0-9]+)")
 _UNFINISHED = ".unfinished-"
-_FOLDERS_PER_TASK = 1000
+_FOLDERS_PER_TASK = 100
 _BYTES_PER_TASK = 32 << 20
 _OPENING_COST_BYTES = 16 << 10
 
@@ -82,19 +82,22 @@ class Landing:
         self.root = root.rstrip("/")
         self.folders = FeedFolders(Folder(spark, self.root).uri)
 
-    def files(self) -> DataFrame:
-        """``feed_id, file_name, size_bytes, modified_at`` of every file, as of now. No file is opened."""
+    def files(self, feeds: DataFrame | None = None) -> DataFrame:
+        """``feed_id, file_name, size_bytes, modified_at`` of every file, as of now. No file is opened.
+
+        With ``feeds``, only the folders of its distinct ``feed_id`` are listed, and those must exist.
+        """
         folders = self.folders
-        feed_ids = pa.array(folders.feed_ids(), pa.int64())
+        if feeds is None:
+            feeds = self.spark.createDataFrame(pa.table({"feed_id": pa.array(folders.feed_ids(), pa.int64())}))
 
         def list_folders(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for batch in batches:
                 for feed_id in batch["feed_id"].to_pylist():
                     yield pa.RecordBatch.from_pylist(folders.files(feed_id), _LISTING)
 
-        feeds = self.spark.createDataFrame(pa.table({"feed_id": feed_ids}))
-        feeds = feeds.repartition(len(feed_ids) // _FOLDERS_PER_TASK + 1)
-        return stage(feeds.mapInArrow(list_folders, from_arrow_schema(_LISTING)), "listing")
+        tasks = max(self.spark.sparkContext.defaultParallelism, feeds.count() // _FOLDERS_PER_TASK)
+        return stage(feeds.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_LISTING)), "listing")
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
         """A stream of ``feed_id, file_name`` with each file that lands once, unless it is empty."""
@@ -129,7 +132,7 @@ class LandingCopy(Landing):
 
     def __init__(self, files: DataFrame):
         super().__init__(files.sparkSession, new_folder(files.sparkSession, "landing"))
-        self.save(files.select("feed_id", "file_name", "file_bytes"))
+        self.save(spread_scan(files.select("feed_id", "file_name", "file_bytes")))
 
     def delete(self, files: DataFrame) -> None:
         """Delete the named files. One that is already gone, as after a retry, is passed over."""

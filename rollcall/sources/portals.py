@@ -5,6 +5,7 @@ the addresses to try, best first. An address is tried up to ``MAX_ATTEMPTS`` tim
 search, a 404 moves on to the next address, and anything else is retried.
 """
 
+import itertools
 import random
 import time
 import urllib.error
@@ -12,13 +13,14 @@ import urllib.request
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from http.client import HTTPException
-from typing import Protocol
+from typing import NamedTuple, Protocol
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql.pandas.types import from_arrow_schema
 
 from rollcall.functions.sql import exprs
+from rollcall.session import shuffle_partitions
 
 MAX_ATTEMPTS = 5
 MONTH_COLUMNS = ["feed_id", "year", "month"]
@@ -26,16 +28,19 @@ MONTH_COLUMNS = ["feed_id", "year", "month"]
 _MONTH = [("feed_id", pa.int64()), ("year", pa.int16()), ("month", pa.int16())]
 _AVAILABLE = pa.schema([*_MONTH, ("priority", pa.int32()), ("uri", pa.string())])
 _DOWNLOADS = pa.schema(
-    [*_MONTH, ("uri", pa.string()), ("attempts", pa.int32()), ("file_bytes", pa.binary())]
+    [*_MONTH, ("uri", pa.string()), ("attempts", pa.int32()), ("file_bytes", pa.binary()), ("error", pa.string())]
 )
 
 
 class Portal(Protocol):
-    def available(self, months: DataFrame) -> DataFrame:
-        """``feed_id, year, month, priority, uri`` of each address that exists."""
+    def available(self, months: DataFrame, first_only: bool = False) -> DataFrame:
+        """``feed_id, year, month, priority, uri`` of each address that exists, or only of a month's best."""
 
     def download(self, months: DataFrame) -> DataFrame:
-        """``feed_id, year, month, uri, attempts, file_bytes``; no uri or bytes if none was found."""
+        """``feed_id, year, month, uri, attempts, file_bytes, error``; no uri or bytes if none was found.
+
+        ``error`` then tells of a request that could not even be made, as for a malformed address.
+        """
 
 
 @dataclass
@@ -47,9 +52,11 @@ class RecordedPortal:
 
     responses: DataFrame
 
-    def available(self, months: DataFrame) -> DataFrame:
-        found = self.responses.where("http_status = 200").select("uri").distinct()
-        return _addresses(months).join(found, "uri", "left_semi").select(*_AVAILABLE.names)
+    def available(self, months: DataFrame, first_only: bool = False) -> DataFrame:
+        answered = self.responses.where("http_status = 200").select("uri").distinct()
+        found = _addresses(months).join(answered, "uri", "left_semi").select(*_AVAILABLE.names)
+        best = exprs("min(priority) AS priority", "min_by(uri, priority) AS uri")
+        return found.groupBy(*MONTH_COLUMNS).agg(*best) if first_only else found
 
     def download(self, months: DataFrame) -> DataFrame:
         asked = self.responses.where(f"attempt BETWEEN 1 AND {MAX_ATTEMPTS}")
@@ -89,7 +96,7 @@ class RecordedPortal:
         # Months that were not found join on a key of their own instead of piling up on null.
         own_key = "coalesce(uri, concat_ws(' ', feed_id, year, month))"
         [is_body] = exprs(f"{own_key} = body_uri AND attempt = body_attempt")
-        return searches.join(bodies, is_body, "left").select(*_DOWNLOADS.names)
+        return searches.join(bodies, is_body, "left").selectExpr(*_DOWNLOADS.names[:-1], "string(NULL) AS error")
 
 
 def _addresses(months: DataFrame) -> DataFrame:
@@ -108,19 +115,27 @@ def http_request(method: str, uri: str, timeout: float = 20) -> tuple[int | None
         return None, b""
 
 
+class _Answer(NamedTuple):
+    status: int | None
+    body: bytes
+    error: str | None = None
+
+
 @dataclass
 class HttpPortal:
-    """Live portals, asked from ``connections`` tasks at a time.
+    """Live portals, with at most ``connections`` requests at a time to each host.
 
-    ``request`` has the signature of ``http_request``; replace it for other headers or a proxy.
+    ``request`` has the signature of ``http_request``; replace it for other headers or a proxy. If it
+    raises, that address is given up, and all other months and feeds go on.
     """
 
     connections: int = 5
     retry_seconds: float = 6
     request: Callable[[str, str], tuple[int | None, bytes]] = http_request
 
-    def available(self, months: DataFrame) -> DataFrame:
-        return self._ask(months, self._probe, _AVAILABLE)
+    def available(self, months: DataFrame, first_only: bool = False) -> DataFrame:
+        wanted = 1 if first_only else None
+        return self._ask(months, lambda uris: itertools.islice(self._probe(uris), wanted), _AVAILABLE)
 
     def download(self, months: DataFrame) -> DataFrame:
         return self._ask(months, self._search, _DOWNLOADS)
@@ -132,32 +147,43 @@ class HttpPortal:
                     answers = [{**month, **fields} for fields in answer(month["uris"])]
                     yield pa.RecordBatch.from_pylist(answers, schema)
 
-        shares = months.select(*MONTH_COLUMNS, "uris").repartition(self.connections)
+        # A host's months lie in so many lanes, and one task works through a lane request by request.
+        host = "lower(regexp_extract(get(uris, 0), '//([^/]*)', 1))"
+        lane = f"pmod(feed_id % {self.connections} + year * 12 + month, {self.connections})"
+        spark = months.sparkSession
+        tasks = max(shuffle_partitions(spark), spark.sparkContext.defaultParallelism, self.connections)
+        shares = months.select(*MONTH_COLUMNS, "uris").repartition(tasks, *exprs(host, lane))
         return shares.mapInArrow(ask_for_each, from_arrow_schema(schema))
 
+    def _try(self, method: str, uri: str) -> _Answer:
+        try:
+            return _Answer(*self.request(method, uri))
+        except Exception as error:
+            return _Answer(None, b"", f"{type(error).__name__}: {error}")
+
     def _probe(self, uris: list[str]) -> Iterator[dict]:
         for priority, uri in enumerate(uris):
-            status, _ = self.request("HEAD", uri)
+            status = self._try("HEAD", uri).status
             if status == 405:
-                status, _ = self.request("GET", uri)
+                status = self._try("GET", uri).status
             if status == 200:
                 yield {"priority": priority, "uri": uri}
 
     def _search(self, uris: list[str]) -> list[dict]:
-        attempts = 0
+        attempts, error = 0, None
         for uri in uris:
-            for status, body in self._answers(uri):
-                attempts += 1
-                if status == 200:
-                    return [{"uri": uri, "attempts": attempts, "file_bytes": body}]
-        return [{"attempts": attempts}]
+            for answer in self._answers(uri):
+                attempts, error = attempts + 1, error or answer.error
+                if answer.status == 200:
+                    return [{"uri": uri, "attempts": attempts, "file_bytes": answer.body}]
+        return [{"attempts": attempts, "error": error}]
 
-    def _answers(self, uri: str) -> Iterator[tuple[int | None, bytes]]:
+    def _answers(self, uri: str) -> Iterator[_Answer]:
         """The answers for one address, with a jittered pause before each retry."""
         for attempt in range(MAX_ATTEMPTS):
             if attempt:
                 time.sleep(self.retry_seconds * random.uniform(1, 1.3))
-            answer = self.request("GET", uri)
+            answer = self._try("GET", uri)
             yield answer
-            if answer[0] == 404:
+            if answer.status == 404 or answer.error:
                 return

@@ -5,7 +5,10 @@ import urllib.error
 from datetime import date
 
 import pytest
+from pyspark import TaskContext
 
+from rollcall.functions.periods import rolling_window
+from rollcall.operators.manifest import with_addresses, with_months
 from rollcall.plans import refresh
 from rollcall.plans.build import WorkbookRegistry
 from rollcall.plans.fetch import fetch_snapshots, ingest_summary, resolve_sources
@@ -207,3 +210,39 @@ def test_refresh_finishes_after_a_stop(spark, tmp_path, monkeypatch, stop_at):
     assert scheduled.run()[0] == (1, "error", 0, 2, 1, "2026-03", 2)
     scheduled.assert_published()
     assert scheduled.registry.releases.numbers() == [1]
+
+
+def test_a_malformed_address_leaves_the_other_feeds_published(spark, tmp_path):
+    content = keys_workbook("A")
+
+    def request(method: str, uri: str):
+        if "://" not in uri:
+            return http_request(method, uri)
+        return (200, content) if uri.endswith("FICHIER_MARS_2026.xlsx") else (404, b"")
+
+    feeds, out = table(spark, "feeds", [(1, "no-scheme", None), (2, "https://b.example", None)]), str(tmp_path / "out")
+    portal, landing = HttpPortal(request=request), land(spark, tmp_path / "landing", {})
+    summary = refresh_registry(feeds, portal, landing, out, RUN_DATE, years=0)
+    assert rows_of(summary, "feed_id", "downloaded", "marker_after") == [(1, 0, ""), (2, 1, "2026-03")]
+
+    fetch_snapshots(feeds, portal, landing, f"{out}/again", RUN_DATE, years=0)
+    statuses = Versions(spark, f"{out}/again").read_latest("status")
+    failed = statuses.where("error IS NOT NULL").selectExpr("feed_id", "status", "left(error, 10)")
+    assert rows_of(failed) == [(1, "not_found", "ValueError")] * 3
+
+
+def test_the_gate_stops_at_its_first_hit_and_hosts_have_their_own_connections(spark, tmp_path):
+    log = tmp_path / "requests"
+
+    def request(method: str, uri: str):
+        with log.open("a") as file:
+            file.write(f"{uri.split('/')[2]} {TaskContext.get().partitionId()}\n")
+        return 200, b""
+
+    feeds = table(spark, "feeds", [(n, f"https://host{n % 12}.example/{n}", None) for n in range(24)])
+    months = with_addresses(with_months(feeds, rolling_window(RUN_DATE, 0)))
+    assert rows_of(HttpPortal(2, request=request).available(months, first_only=True), "priority") == [(0,)] * 72
+    requests = [tuple(line.split()) for line in log.read_text().splitlines()]
+    assert len(requests) == 72
+    assert max(collections.Counter(host for host, _ in set(requests)).values()) == 2
+    assert len({task for _, task in requests}) > 2
