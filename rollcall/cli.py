@@ -12,6 +12,7 @@ from rollcall import jobs
 from rollcall.analytics import filing, lookups, search, slicers, trends
 from rollcall.models import forecast, lapse, segments
 from rollcall.plans.build import BOTH_TABLES, WorkbookRegistry
+from rollcall.plans.export import export_release
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
 from rollcall.plans.refresh import refresh_registry
 from rollcall.quality import identities, tables
@@ -45,12 +46,13 @@ def _refresh(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     else:
         feeds = _numbered(spark, args.base_uri, "feed_id", "base_uri").selectExpr("*", "'' AS marker")
     portal = HttpPortal(connections=args.connections)
-    return refresh_registry(feeds, portal, Landing(spark, args.landing), args.out, args.run_date)
+    landing = Landing(spark, args.landing)
+    return refresh_registry(feeds, portal, landing, args.out, args.run_date, id_type=args.id_type)
 
 
 def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Decode all landed workbooks afresh, rebuild the registry, and show the status of every file."""
-    registry = WorkbookRegistry(Landing(spark, args.landing), args.out)
+    registry = WorkbookRegistry(Landing(spark, args.landing), args.out, args.id_type)
     registry.rebuild()
     return registry.last_reading().read("files")
 
@@ -62,7 +64,7 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the listings table year by year, going on where an earlier run stopped."""
-    registry = IncrementalRegistry(spark, args.out)
+    registry = IncrementalRegistry(spark, args.out, args.id_type)
     registry.backfill(read_table(spark, args.data, "listings"))
     return control_totals(registry.taxpayers(), registry.presence())
 
@@ -74,9 +76,8 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
-    """Take a table of the latest release of a registry, to show it or to save it for a dashboard."""
-    table = _release(spark, args.registry).read(args.table)
-    return table.toDF(*map(str.upper, table.columns)) if args.upper_case else table
+    """Put both tables of a registry's latest release under two fixed paths, in place of the earlier export."""
+    return export_release(_release(spark, args.registry), args.to, args.upper_case)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -94,6 +95,8 @@ def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run a job on a folder of input tables."""
+    if args.out is None and "out_dir" in inspect.signature(JOBS[args.name]).parameters:
+        raise SystemExit(f"{args.name} publishes tables: say where with --out.")
     return _call(JOBS[args.name], spark=spark, data_dir=args.data, out_dir=args.out, run_date=args.run_date)
 
 
@@ -122,6 +125,7 @@ def _parser() -> argparse.ArgumentParser:
         "out": "folder for the tables that are written",
         "data": "folder of input tables, each stored as <name>.parquet",
         "registry": "the --out folder of refresh or rebuild",
+        "to": "folder that dashboards load; its other files stay",
     }
 
     def command(handler: Callable, *required: str, **options) -> argparse.ArgumentParser:
@@ -138,16 +142,15 @@ def _parser() -> argparse.ArgumentParser:
     feeds = refresh.add_mutually_exclusive_group(required=True)
     feeds.add_argument("--base-uri", action="append", metavar="URI", help="a portal folder; feeds are numbered from 1")
     feeds.add_argument("--data", metavar="DIR", help="folder that holds feeds.parquet")
-    refresh.add_argument("--connections", type=int, default=HttpPortal.connections, help="requests at a time")
+    refresh.add_argument("--connections", type=int, default=HttpPortal.connections, help="requests per host at once")
     refresh.add_argument("--run-date", **run_date)
 
-    command(_rebuild, "landing", "out")
+    for build in (refresh, command(_rebuild, "landing", "out"), command(_backfill, "data", "out")):
+        build.add_argument("--id-type", choices=("INT", "BIGINT"), help="default: as before, and at first INT")
     command(_watch, "landing", "out")
-    command(_backfill, "data", "out")
     command(_report, "registry").add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     command(_lookup, "registry").add_argument("number", nargs="+")
-    export = command(_export, "registry")
-    export.add_argument("table", choices=BOTH_TABLES)
+    export = command(_export, "registry", "to")
     export.add_argument("--upper-case", action="store_true", help="name the columns like the headers of the lists")
     find = command(_search, "registry")
     find.add_argument("text", nargs="+")
@@ -156,7 +159,7 @@ def _parser() -> argparse.ArgumentParser:
     catalog = "jobs:\n" + "\n".join(f"  {name:<27}{job.__doc__}" for name, job in JOBS.items())
     run = command(_run, "data", epilog=catalog, formatter_class=argparse.RawDescriptionHelpFormatter)
     run.add_argument("name", choices=JOBS, metavar="JOB")
-    run.add_argument("--out", metavar="DIR", help=folders["out"])
+    run.add_argument("--out", metavar="DIR", help=f"{folders['out']}; required for jobs that write any")
     run.add_argument("--run-date", **run_date)
     return parser
 

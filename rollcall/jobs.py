@@ -13,7 +13,7 @@ from rollcall.analytics import filing, history, lookups, search, selections, ske
 from rollcall.models import activities, columns, forecast, labels, lapse, segments
 from rollcall.operators import manifest, registry
 from rollcall.operators.cleaning import valid_rows
-from rollcall.plans import build, fetch, intake, merge, pending, retention
+from rollcall.plans import build, fetch, intake, merge, pending, repair, retention
 from rollcall.quality import feeds as feed_quality
 from rollcall.quality import identities, months, sheets, tables
 from rollcall.schema import PRESENCE, TAXPAYERS
@@ -137,6 +137,11 @@ def apply_retention(
     return retention.apply_retention(*inputs, out_dir or new_folder(spark, "trimmed"), run_date)
 
 
+def repair_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Bring the two published tables back into agreement, without renumbering anyone."""
+    return repair.repair_release(*read_tables(spark, data_dir, *_RELEASE), out_dir or new_folder(spark, "repaired"))
+
+
 def unseen_keys(spark: SparkSession, data_dir: str) -> DataFrame:
     """The taxpayer numbers that have no id yet, with the ids they are issued."""
     return registry.unseen_keys(*read_tables(spark, data_dir, "listings", "stored_taxpayers"))
@@ -314,7 +319,8 @@ def regime_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def office_moves(spark: SparkSession, data_dir: str) -> DataFrame:
     """The transfers between tax offices in each year."""
-    return history.transitions(read_table(spark, data_dir, "listings"), "centre_de_rattachement", "office")
+    listings = read_table(spark, data_dir, "listings")
+    return history.transitions(listings, "centre_de_rattachement", "office", skip_placeholders=True)
 
 
 def office_counts_as_listed(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -44,6 +44,12 @@ class Folder:
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._root).getLength()
 
+    def rename(self, name: str, new_name: str) -> None:
+        """Give something inside the folder a name that is still free, making the folders that it needs."""
+        self._fs.mkdirs(self._child(new_name).getParent())
+        if self.exists(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
+            raise OSError(f"cannot rename {self.uri}/{name} to {new_name}")
+
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))
         try:
@@ -68,7 +74,8 @@ class ScratchFolder:
 
     def __init__(self, spark: SparkSession, parent: str, label: str):
         self._spark = spark
-        self.path = f"{parent}/{label}-{uuid.uuid4().hex}"
+        self.name = f"{label}-{uuid.uuid4().hex}"
+        self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
         folder = Folder(self._spark, self.path)
