@@ -17,7 +17,6 @@ from rollcall.functions.sql import exprs
 from rollcall.operators.broadcasts import never_broadcast
 from rollcall.plans.build import BOTH_TABLES
 from rollcall.schema import PRESENCE, TAXPAYERS
-from rollcall.sources.presence import write_presence
 from rollcall.sources.storage import Folder, ScratchFolder
 from rollcall.sources.versions import Version
 
@@ -56,13 +55,10 @@ def export_release(release: Version, target: str, upper_case: bool = False) -> D
 
 
 def _write_aside(release: Version, aside: Version, mark: str, upper_case: bool) -> None:
+    """Copy both tables in Parquet's plain encodings, which every tool reads."""
     for name in BOTH_TABLES:
         table = release.read(name)
-        table = table.toDF(*map(str.upper, table.columns)) if upper_case else table
-        if name == PRESENCE:
-            write_presence(aside, table)
-        else:
-            aside.write(name, table)
+        aside.write(name, table.toDF(*map(str.upper, table.columns)) if upper_case else table)
         Folder(release.spark, aside.path(name)).create_text(_MARK, mark)
 
 
