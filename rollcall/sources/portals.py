@@ -118,15 +118,15 @@ def http_request(method: str, uri: str, timeout: float = 20) -> tuple[int | None
 class _Answer(NamedTuple):
     status: int | None
     body: bytes
-    error: str | None = None
+    error: Exception | None = None
 
 
 @dataclass
 class HttpPortal:
     """Live portals, with at most ``connections`` requests at a time to each host.
 
-    ``request`` has the signature of ``http_request``; replace it for other headers or a proxy. If it
-    raises, that address is given up, and all other months and feeds go on.
+    ``request`` has the signature of ``http_request``; replace it for other headers or a proxy. Anything it
+    raises is a failed attempt, and all other months and feeds go on. A malformed address is not tried again.
     """
 
     connections: int = 5
@@ -159,7 +159,7 @@ class HttpPortal:
         try:
             return _Answer(*self.request(method, uri))
         except Exception as error:
-            return _Answer(None, b"", f"{type(error).__name__}: {error}")
+            return _Answer(None, b"", error)
 
     def _probe(self, uris: list[str]) -> Iterator[dict]:
         for priority, uri in enumerate(uris):
@@ -176,7 +176,7 @@ class HttpPortal:
                 attempts, error = attempts + 1, error or answer.error
                 if answer.status == 200:
                     return [{"uri": uri, "attempts": attempts, "file_bytes": answer.body}]
-        return [{"attempts": attempts, "error": error}]
+        return [{"attempts": attempts, "error": error and f"{type(error).__name__}: {error}"}]
 
     def _answers(self, uri: str) -> Iterator[_Answer]:
         """The answers for one address, with a jittered pause before each retry."""
@@ -185,5 +185,5 @@ class HttpPortal:
                 time.sleep(self.retry_seconds * random.uniform(1, 1.3))
             answer = self._try("GET", uri)
             yield answer
-            if answer.status == 404 or answer.error:
+            if answer.status == 404 or isinstance(answer.error, ValueError):
                 return

@@ -35,7 +35,7 @@ def test_a_fetch_survives_the_loss_of_its_task(spark, tmp_path):
     def request(method: str, uri: str):
         asked.append(uri)
         if TaskContext.get().attemptNumber() == 0 and len(asked) == 3:
-            raise ConnectionError("executor lost")
+            raise SystemExit("executor lost")
         return 200, uri.encode()
 
     landing, portal = land(spark, tmp_path / "landing", {}), HttpPortal(connections=1, request=request)
