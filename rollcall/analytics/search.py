@@ -5,11 +5,13 @@ the searches are few they are broadcast, and the names are never shuffled.
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs, numbers
 from rollcall.functions.text import folded_words, strip
-from rollcall.operators.broadcasts import broadcast_if_small
+from rollcall.operators.broadcasts import fits_broadcast, never_broadcast
 from rollcall.operators.edits import word_halves
+from rollcall.operators.skew import salted_join
 from rollcall.session import stage
 
 ANCHOR_BYTES = 4
@@ -29,9 +31,9 @@ def search_names(searches: DataFrame, taxpayers: DataFrame) -> DataFrame:
     shortest = needles.selectExpr(f"least(min(octet_length(needle)), {ANCHOR_BYTES})").first()[0]
     width, widths = f"IF(octet_length(needle) < {ANCHOR_BYTES}, {shortest}, {ANCHOR_BYTES})", {shortest, ANCHOR_BYTES}
     needles = needles.selectExpr("*", f"substring(binary(needle), 1, {width}) AS anchor")
+    names = taxpayers.selectExpr("*", "lower(raison_sociale) AS name", "lower(sigle) AS acronym")
     places = (
-        taxpayers.selectExpr("*", "lower(raison_sociale) AS name", "lower(sigle) AS acronym")
-        .selectExpr("*", "concat(name, ' ', acronym) AS text")
+        names.selectExpr("*", "concat(name, ' ', acronym) AS text")
         .selectExpr("*", "binary(text) AS bytes")
         .selectExpr("*", f"explode({numbers(sorted(widths))}) AS width")
         .selectExpr("*", "explode(sequence(1, length(bytes))) AS place")
@@ -40,12 +42,20 @@ def search_names(searches: DataFrame, taxpayers: DataFrame) -> DataFrame:
     )
     matched_on = """CASE WHEN contains(name, needle) THEN IF(contains(acronym, needle), 'both', 'name')
                          WHEN contains(acronym, needle) THEN 'acronym' END"""
-    return (
-        places.join(broadcast_if_small(needles), "anchor")
-        .where("place = octet_length(substring_index(text, needle, 1)) + 1")
-        .selectExpr("search_id", "niu_id", "niu", "raison_sociale", "is_active", f"{matched_on} AS matched_on")
-        .where("matched_on IS NOT NULL")
-    )
+    if fits_broadcast(needles):
+        is_first_match = "place = octet_length(substring_index(text, needle, 1)) + 1"
+        candidates = places.join(F.broadcast(needles), "anchor").where(is_first_match)
+    else:
+        # Only ids and anchors are shuffled to meet the searches; the names join the few that do.
+        candidates = _meet(places.select("niu_id", "anchor").distinct(), needles, "anchor").join(names, "niu_id")
+    return candidates.selectExpr(
+        "search_id", "niu_id", "niu", "raison_sociale", "is_active", f"{matched_on} AS matched_on"
+    ).where("matched_on IS NOT NULL")
+
+
+def _meet(keys: DataFrame, searches: DataFrame, key: str) -> DataFrame:
+    """Join the keys of names to more searches than can be broadcast. Common keys are salted."""
+    return salted_join(keys, never_broadcast(searches), [key], spread_by=["niu_id"])
 
 
 def fuzzy_name_search(searches: DataFrame, taxpayers: DataFrame, places: int = 10) -> DataFrame:
@@ -66,9 +76,9 @@ def fuzzy_name_search(searches: DataFrame, taxpayers: DataFrame, places: int = 1
     ).selectExpr("*", f"explode({word_halves('word', 'length(word)')}) AS half")
 
     # No search word is more than one edit away, so the distance counts those without an exact match.
+    candidates = words.join(F.broadcast(wanted), "half") if fits_broadcast(wanted) else _meet(words, wanted, "half")
     matches = (
-        words.join(broadcast_if_small(wanted), "half")
-        .where("levenshtein(word, wanted, 1) BETWEEN 0 AND errors_allowed")
+        candidates.where("levenshtein(word, wanted, 1) BETWEEN 0 AND errors_allowed")
         .groupBy("search_id", "words_wanted", "niu_id", "raison_sociale", "is_active")
         .agg(*exprs("collect_set(wanted) AS found", "collect_set(IF(word = wanted, word, NULL)) AS exact"))
         .where("size(found) = words_wanted")

@@ -7,13 +7,17 @@ MAX_BROADCAST_BYTES = 16 << 20
 _BYTES_PER_KEY = 16
 
 
+def fits_broadcast(frame: DataFrame) -> bool:
+    """Whether a frame measures small enough to broadcast. Measuring computes the frame."""
+    return frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0] <= MAX_BROADCAST_BYTES
+
+
 def broadcast_if_small(frame: DataFrame) -> DataFrame:
     """Mark a frame for broadcast if it measures small enough, and for a shuffle join otherwise.
 
-    This is for joins of exploded rows, whose size Spark cannot estimate. Measuring computes the frame.
+    This is for joins of exploded rows, whose size Spark cannot estimate.
     """
-    size = frame.selectExpr("coalesce(sum(octet_length(to_json(struct(*)))), 0)").first()[0]
-    return F.broadcast(frame) if size <= MAX_BROADCAST_BYTES else never_broadcast(frame)
+    return F.broadcast(frame) if fits_broadcast(frame) else never_broadcast(frame)
 
 
 def prefilter(rows: DataFrame, wanted: DataFrame, key: str, at_most: int) -> DataFrame:
