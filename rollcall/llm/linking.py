@@ -1,7 +1,9 @@
 """From buckets of look-alikes to classes of documents, without ever listing a bucket's pairs.
 
-A task searches a bucket for its connected parts and emits one link per member. A large bucket is dealt into
-blocks, and each two blocks are searched together, so no task holds more than two and no pair is skipped.
+A task searches some members for their connected parts, and emits one link per member. A large bucket is dealt
+into blocks, and each block is searched together with one *pivot* member. That settles a group of near copies in
+one pass, however large it is. Only the members that did not reach the pivot then meet every block in turn, so
+no link is lost and no task holds more than two blocks.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +25,10 @@ BLOCK_WEIGHT = 2048
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
 
 
+def _blocks() -> str:
+    return f"least(count(*), ceil(sum(weight) / {BLOCK_WEIGHT}))"
+
+
 def _spanning_links(count: int, linked: Callable[[int, np.ndarray], np.ndarray]) -> Iterator[tuple[int, int]]:
     """Link every member to the first one of its connected part. One that is reached is not tested again."""
     unreached = np.arange(count)
@@ -36,41 +42,66 @@ def _spanning_links(count: int, linked: Callable[[int, np.ndarray], np.ndarray])
             yield from ((root, member) for member in reached)
 
 
-def link_within_buckets(buckets: DataFrame, compare: Comparer, values: DataFrame | None = None) -> DataFrame:
-    """Links ``a, b`` that connect the same nodes as all linked pairs that share a bucket would.
-
-    ``buckets`` has ``bucket``, ``node`` and ``weight``. ``values`` has the ``value`` to compare for each
-    ``node``, and is fetched only for nodes that share a bucket; without it the nodes themselves are compared.
-    """
-    sizes = exprs("count(*) AS members", f"least(count(*), ceil(sum(weight) / {BLOCK_WEIGHT})) AS blocks")
-    shared = stage(buckets.groupBy("bucket").agg(*sizes).where("members > 1"), "buckets")
-    members = join_counted(buckets, shared, "bucket", counted_by="members", spread_by=["node"])
-    members = members.withColumn("value", F.col("node")) if values is None else members.join(values, "node")
-
-    pairings = "other -> least(block, other) * blocks + greatest(block, other)"
-    tile = f"explode(IF(blocks = 1, array(0L), transform(array_remove(sequence(0L, blocks - 1), block), {pairings})))"
-    tiles = (
-        members.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
-        .selectExpr("bucket", f"{tile} AS tile", "node", "value")
-        .repartition("bucket", "tile")
-        .groupBy("bucket", "tile")
-        .agg(*exprs("sort_array(collect_list(struct(node, value))) AS members"))
-    )
+def _search_tiles(members: DataFrame, tiles: str, compare: Comparer) -> DataFrame:
+    """Links ``a, b`` within each tile that the expression ``tiles`` sends members to. A pivot is always an ``a``."""
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            nodes, found = batch["members"].flatten().flatten()
+            _, nodes, found = batch["members"].flatten().flatten()
             ends = np.cumsum(batch["members"].value_lengths().to_numpy()).tolist()
             links = [
-                (start + root, start + member)
-                for start, end in zip([0, *ends], ends)
+                (row, start + root, start + member)
+                for row, (start, end) in enumerate(zip([0, *ends], ends))
                 for root, member in _spanning_links(end - start, compare(found[start:end]))
             ]
             if links:
-                yield pa.record_batch([nodes.take(list(side)) for side in zip(*links)], ["a", "b"])
+                columns = map(pa.Array.take, (batch["bucket"], nodes, nodes), map(list, zip(*links)))
+                yield pa.record_batch(list(columns), ["bucket", "a", "b"])
+
+    return (
+        members.withColumn("tile", F.expr(f"explode({tiles})"))
+        .select("bucket", "tile", F.expr("struct(node != pivot AS follows, node, value) AS member"))
+        .repartition("bucket", "tile")
+        .groupBy("bucket", "tile")
+        .agg(*exprs("sort_array(collect_list(member)) AS members"))
+        .mapInArrow(search, members.selectExpr("bucket", "node AS a", "node AS b").schema)
+    )
+
+
+def _link_stragglers(members: DataFrame, links: DataFrame, compare: Comparer) -> DataFrame:
+    """Search the members that ``links`` do not tie to their pivot, in blocks, together with every other block."""
+    tied = members.join(links.selectExpr("bucket", "b AS node", "a").distinct(), ["bucket", "node"], "left")
+    members = stage(tied.selectExpr("* EXCEPT (a)", "node = pivot OR a <=> pivot AS is_settled"), "crowds")
+    loose = exprs(f"{_blocks()} AS loose_blocks", "max(members) AS all_members")
+    loose = stage(members.where("NOT is_settled").groupBy("bucket").agg(*loose), "stragglers")
+    dealt = join_counted(members, loose, "bucket", counted_by="all_members", spread_by=["node"]).withColumn(
+        "block", F.expr("IF(is_settled, loose_blocks + block, pmod(xxhash64(node), loose_blocks))")
+    )
+    partners = "array_remove(sequence(0L, loose_blocks + IF(is_settled, 0, blocks) - 1), block)"
+    pairings = f"transform({partners}, other -> array(least(block, other), greatest(block, other)))"
+    return _search_tiles(dealt, pairings, compare)
+
+
+def link_within_buckets(buckets: DataFrame, compare: Comparer, values: DataFrame | None = None) -> DataFrame:
+    """Links ``a, b`` that connect the same nodes as all linked pairs that share a bucket would.
 
-    node_type = buckets.schema["node"].dataType.simpleString()
-    return tiles.select("members").mapInArrow(search, f"a {node_type}, b {node_type}")
+    ``buckets`` has ``bucket``, ``node`` and ``weight``. ``values`` has the ``value`` to compare for each
+    ``node``, and is fetched only for nodes that share a bucket; without it the nodes themselves are compared.
+    """
+    sizes = exprs("count(*) AS members", f"{_blocks()} AS blocks")
+    shared = stage(buckets.groupBy("bucket").agg(*sizes).where("members > 1"), "buckets")
+    members = join_counted(buckets, shared, "bucket", counted_by="members", spread_by=["node"])
+    members = members.withColumn("value", F.col("node")) if values is None else members.join(values, "node")
+    members = members.withColumn("block", F.expr("pmod(xxhash64(node), blocks)"))
+    if shared.where("blocks > 1").isEmpty():
+        return _search_tiles(members.withColumn("pivot", F.col("node")), "array(block)", compare).drop("bucket")
+
+    members = stage(members, "members")
+    drawn = exprs("min_by(node, xxhash64(bucket, node)) AS pivot", "count(*) AS rows")
+    pivots = stage(members.groupBy("bucket").agg(*drawn), "pivots")
+    members = join_counted(members, pivots, "bucket", counted_by="rows", spread_by=["node"])
+    links = stage(_search_tiles(members, "IF(node = pivot, sequence(0L, blocks - 1), array(block))", compare), "links")
+    return links.union(_link_stragglers(members.where("blocks > 1"), links, compare)).drop("bucket")
 
 
 def distinct_nodes(rows: DataFrame, *details: str) -> DataFrame:
