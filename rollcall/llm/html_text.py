@@ -33,6 +33,7 @@ _UNSEEN = frozenset(
     "audio button canvas iframe noscript object script select style svg template textarea title video".split()
 )
 _FURNITURE = frozenset("aside dialog footer form header menu nav".split())
+_CONTAINERS = frozenset("div section td".split())
 _HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 _ENDED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
 
@@ -72,6 +73,8 @@ class _Context(NamedTuple):
     heading: bool = False
     # 2 inside <article>, 1 inside another container that is named as the main one.
     article: int = 0
+    # The number of the innermost element that groups blocks; 0 directly in the body.
+    container: int = 0
 
 
 class Block(NamedTuple):
@@ -87,6 +90,7 @@ class _BlockSplitter(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.blocks: list[Block] = []
         self._open, self._open_tags = [_Context()], Counter()
+        self._numbers = itertools.count(1)
         self._parts: list[str] = []
         self._link_length, self._context, self._after_break = 0, _Context(), False
 
@@ -101,7 +105,7 @@ class _BlockSplitter(HTMLParser):
         elif tag == "a":
             self._close("a")
         if tag not in _VOID:
-            self._open.append(_inside(self._open[-1], tag, dict(attrs)))
+            self._open.append(_inside(self._open[-1], tag, dict(attrs), next(self._numbers)))
             self._open_tags[tag] += 1
 
     def handle_endtag(self, tag):
@@ -144,7 +148,7 @@ class _BlockSplitter(HTMLParser):
         self._parts, self._link_length, self._after_break = [], 0, False
 
 
-def _inside(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Context:
+def _inside(outer: _Context, tag: str, attributes: dict[str, str | None], number: int) -> _Context:
     """The context within a new element."""
     labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).lower().split()
     names = [] if tag in ("html", "body") else [name for name in labels if not name.startswith(_STATE_PREFIXES)]
@@ -160,6 +164,7 @@ def _inside(outer: _Context, tag: str, attributes: dict[str, str | None]) -> _Co
         link=outer.link or (tag == "a" and "href" in attributes),
         heading=outer.heading or tag in _HEADINGS,
         article=max(outer.article, 2 if tag == "article" else int(named_main)),
+        container=number if tag in _CONTAINERS else outer.container,
     )
 
 
@@ -172,12 +177,12 @@ def split_blocks(html: str) -> list[Block]:
     return splitter.blocks
 
 
-def _judge_alone(block: Block, article: int, rules: BlockRules) -> str:
-    """The first pass. ``article`` is how firmly the page marks its article; 0 if it does not."""
+def _judge_alone(block: Block, in_article: bool, rules: BlockRules) -> str:
+    """The first pass."""
     if block.context.furniture:
         return BAD
-    link_limit = rules.max_link_density_in_article if article else rules.max_link_density
-    if block.link_density > link_limit and not (article and block.context.heading):
+    link_limit = rules.max_link_density_in_article if in_article else rules.max_link_density
+    if block.link_density > link_limit and not (in_article and block.context.heading):
         return BAD
     if len(block.text) < rules.short_length:
         return SHORT
@@ -185,8 +190,8 @@ def _judge_alone(block: Block, article: int, rules: BlockRules) -> str:
     stop_density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
     if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
         return GOOD
-    # Within a marked article, a lack of stop words means a table or an unknown language, not boilerplate.
-    return NEARLY_GOOD if stop_density >= rules.low_stop_density or article else BAD
+    # Within an article, a lack of stop words means a table or an unknown language, not boilerplate.
+    return NEARLY_GOOD if stop_density >= rules.low_stop_density or in_article else BAD
 
 
 def _nearest(labels: list[str], edge: str, skipped: tuple[str, ...]) -> tuple[list[str], list[str]]:
@@ -213,15 +218,29 @@ def _inherit(blocks: list[Block], labels: list[str], edge: str) -> list[bool]:
     return kept
 
 
+def _kept_in_article(blocks: list[Block], rules: BlockRules) -> list[bool]:
+    """Both passes over an article, whose own ends vouch for the blocks next to them."""
+    return _inherit(blocks, [_judge_alone(block, True, rules) for block in blocks], GOOD)
+
+
+def _kept_in_page(blocks: list[Block], rules: BlockRules) -> list[bool]:
+    """Both passes over a page that marks no article. A container with a good block of its own is taken for one."""
+    labels = [_judge_alone(block, False, rules) for block in blocks]
+    telling = {block.context.container for block, label in zip(blocks, labels) if label == GOOD} - {0}
+    inside = [at for at, block in enumerate(blocks) if block.context.container in telling]
+    for at, stays in zip(inside, _kept_in_article([blocks[at] for at in inside], rules)):
+        labels[at] = GOOD if stays else BAD
+    return _inherit(blocks, labels, BAD)
+
+
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page that both passes keep, one per line."""
     blocks = split_blocks(html)
     article = max((block.context.article for block in blocks if not block.context.furniture), default=0)
     if article:
-        # The article's own ends vouch for the blocks next to them, and an advert within it is no neighbour.
+        # An advert within the article is nobody's neighbour.
         blocks = [block for block in blocks if block.context.article == article and not block.context.furniture]
-    labels = [_judge_alone(block, article, rules) for block in blocks]
-    kept = _inherit(blocks, labels, GOOD if article else BAD)
+    kept = (_kept_in_article if article else _kept_in_page)(blocks, rules)
     return "\n".join(block.text for block in itertools.compress(blocks, kept))
 
 

@@ -28,6 +28,16 @@ def test_pages_give_exactly_their_articles(spark, data_dir):
     assert_same_rows(rows_of(jobs.page_texts(spark, data_dir)), expected)
 
 
+def test_articles_are_found_without_their_markup(data_dir):
+    found = wanted = agreed = 0
+    for page, in stored(data_dir, "pages", "html"):
+        bare = re.sub(r"<(/?)(?:article|nav|footer|div)\b[^>]*>", r"<\1div>", page)
+        lines, true_lines = (set(main_text(version).split("\n")) for version in (bare, page))
+        found, wanted = found + sum(map(len, lines)), wanted + sum(map(len, true_lines))
+        agreed += sum(map(len, lines & true_lines))
+    assert agreed / wanted > 0.9 and agreed / found > 0.97
+
+
 def test_without_telling_markup_short_blocks_follow_their_neighbours():
     blocks = [MENU, "Log in", "<h2>Flood</h2>", STORY, "Nobody was hurt.", STORY, "Share this", KEYWORDS, "© 2020"]
     page = "".join(f"<div>{block}</div>" for block in blocks)
