@@ -39,9 +39,9 @@ _NUMBER_WORDS = frozenset(
     "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million".split()
 )
 _UNITS = frozenset(
-    "$ € £ ¥ % ° percent degree cent dollar euro pound yen mm cm m km inch inches foot feet ft yard mile meter metre "
-    "centimeter centimetre kilometer kilometre mg g kg gram kilogram ounce oz lb ton tonne ml l liter litre gallon "
-    "second minute hour day week month year mph kph".split()
+    "$ € £ ¥ % ° percent degree cent dollar euro pound yen mm cm m km inch inches foot feet ft yard mile "
+    "meter metre centimeter centimetre kilometer kilometre mg g kg gram kilogram ounce oz lb ton tonne "
+    "ml l liter litre gallon second minute hour day week month year mph kph".split()
 )
 
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)

@@ -1,8 +1,8 @@
 """Packing documents into shards of a fixed capacity, without parting a group.
 
 Spark sizes the groups and ranks all rows by falling group size. Best-fit-decreasing is planned on the
-histogram of those sizes, and hands each shard a few runs of consecutive ranks. Neither groups nor rows
-reach the driver: a corpus of ``n`` bytes has fewer than ``sqrt(2n)`` distinct sizes.
+histogram of those sizes, and hands each shard a few runs of consecutive ranks. Only that histogram is
+collected, and it stays small: a corpus of ``n`` bytes has fewer than ``sqrt(2n)`` distinct sizes.
 """
 
 from collections import Counter

@@ -24,8 +24,9 @@ def odd_rows() -> list[tuple]:
     """Nulls in each column, empty, blank and very long texts, repeated rows, and one id with two texts."""
     return [
         (1, prose(1, 60), "web"), (1, prose(1, 60), "web"), (2, None, "web"), (3, "", None), (4, " \t\n", "books"),
-        (5, prose(5, 60_000), "books"), (6, prose(6, 40), None), (6, prose(7, 40), "code"), (None, prose(8, 30), "web"),
-        (None, None, None), (7, prose(6, 40), "code"), (8, "Ünï İ 𝄞 ß\x00 two", "wéb"), (-9, "x" * 70_000, "web"),
+        (5, prose(5, 60_000), "books"), (6, prose(6, 40), None), (6, prose(7, 40), "code"),
+        (None, prose(8, 30), "web"), (None, None, None), (7, prose(6, 40), "code"),
+        (8, "Ünï İ 𝄞 ß\x00 two", "wéb"), (-9, "x" * 70_000, "web"),
     ]
 
 

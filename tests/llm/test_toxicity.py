@@ -1,4 +1,5 @@
 import math
+import os
 import zlib
 
 import pytest
@@ -10,8 +11,8 @@ from tests.llm.corpus import odd_rows, prose, stored, table
 LABELS = "doc_id BIGINT, toxic INT"
 
 
-def test_held_out_documents_are_classified(spark, data_dir):
-    larger = data_dir.replace("sf0.01", "sf0.1")
+def test_held_out_documents_are_classified(spark):
+    larger = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     labels = dict(stored(larger, "labels", "doc_id", "toxic"))
     rows = rows_of(jobs.toxicity_scores(spark, larger), "doc_id", "held_out", "predicted")
     assert all(held_out == (zlib.crc32(str(doc_id).encode()) % 4 == 2) for doc_id, held_out, _ in rows)
