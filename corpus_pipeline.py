@@ -2,7 +2,7 @@
 
 Each stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` holds ``labels`` and ``benchmark``, and is stored
 before the next reads it. Stages carry along any further columns. Null texts count as empty, and an empty table
-stays empty; each operator's docstring says what becomes of null and repeated ids.
+stays empty. Texts of any length are processed whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,28 +13,40 @@ from rollcall.session import Relay, temporary_stages
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that a model trained on their labels scores below 0.3."""
+    """Keep the documents that a model trained on their labels scores below 0.3.
+
+    Each row is judged by its own text, whatever its id. Without toxic labels, all rows stay.
+    """
     return toxicity.drop_toxic(docs, jobs.toxicity_model(spark, docs, sf_dir))
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the first document of each group whose 3-word SimHashes are chained by 3 bits or fewer."""
+    """Keep the first document of each group whose 3-word SimHashes are chained by 3 bits or fewer.
+
+    Texts without words form one group. Rows that share an id, null included, leave one row at most.
+    """
     return simhash.drop_near_duplicates(docs, shingle_words=3, max_distance=3)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the documents that contain no benchmark item."""
+    """Keep the documents that contain no benchmark item. Rows that share an id, null included, go together."""
     return decontamination.drop_leaks(docs, jobs.read(spark, sf_dir, "benchmark"))
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Put the documents in training order, each as often as the mix takes it: twice, once or never."""
+    """Put the documents in training order, each as often as the mix takes it: twice, once or never.
+
+    Null is a source like any other, and repeated rows are taken alike. A source without words gives nothing.
+    """
     position = unused_name(docs, "position")
     return curriculum.mix_documents(docs, jobs.mix_plan(docs), position).drop(position)
 
 
 def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give every row its ``size``, ``shard`` and ``slot``."""
+    """Give every row its ``size``, ``shard`` and ``slot``, which replace any columns of those names.
+
+    Equal texts share a shard, and even repeated rows each get a slot of their own.
+    """
     return sharding.assign_shards(docs, shards=jobs.SHARDS)
 
 
