@@ -8,6 +8,7 @@ then form candidate clusters. Only their texts move, each to its cluster, where
 """
 
 import math
+import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +27,17 @@ from rollcall.session import spread_scan, stage
 _STANDARD_ERRORS = 4
 # A text of so many bytes weighs one in a block of candidates.
 _BYTES_PER_WEIGHT = 4096
+_MIXER = np.uint64(0x9E3779B97F4A7C15)
+
+
+def _shingle_keys(data: bytes, width: int) -> np.ndarray:
+    """A 32-bit key for each shingle. Words are hashed once and combined, so no shingle is ever spelled out."""
+    words = np.fromiter(map(zlib.crc32, data.lower().split()), np.uint64)
+    keys = np.zeros(max(len(words) - width + 1, min(len(words), 1)), np.uint64)
+    for offset in range(min(width, len(words))):
+        keys += words[offset:offset + len(keys)]
+        keys *= _MIXER
+    return (keys >> np.uint64(32)).astype(np.uint32)
 
 
 @dataclass(frozen=True)
@@ -43,16 +55,17 @@ class MinHasher:
 
     def signer(self) -> Callable[[bytes], bytes]:
         """A function from a text to its signature: 16 bits of each minimum. Texts without words share one."""
-        multipliers, offsets = np.random.PCG64(self.seed).random_raw((2, self.permutations, 1))
+        multipliers, offsets = np.random.PCG64(self.seed).random_raw((2, self.permutations, 1)).astype(np.uint32)
+        multipliers |= 1
 
         def sign(data: bytes) -> bytes:
-            least = np.full(self.permutations, np.iinfo(np.uint64).max)
-            for shingles in slices(shingle_hashes(data, self.shingle_words) >> np.uint64(32), 1024):
-                # The upper half of a * x + b modulo 2^64 is strongly universal on 32-bit keys.
+            least = np.full(self.permutations, np.iinfo(np.uint32).max, np.uint32)
+            for shingles in slices(_shingle_keys(data, self.shingle_words), 1024):
+                # For an odd a, a * x + b modulo 2^32 is a permutation whose upper bits are a universal hash.
                 permuted = multipliers * shingles
                 permuted += offsets
                 np.minimum(least, permuted.min(axis=1), out=least)
-            return (least >> np.uint64(32)).astype(">u2").tobytes()
+            return least.astype(">u2").tobytes()
 
         return sign
 
