@@ -1,6 +1,7 @@
 """Answering a stream of company lookups."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.operators.cleaning import clean_columns
 from rollcall.operators.skew import salted_join
@@ -29,7 +30,10 @@ def stream_lookups(lookups: DataFrame, taxpayers: DataFrame, out_dir: str) -> Da
     def write(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
         requests = batch.distinct()
         if earlier:
-            requests = requests.join(_ANSWERS.read(earlier), "lookup_id", "left_anti")
+            # The range of ids reaches the scan, which then skips most of the old answers.
+            first, last = batch.selectExpr("min(lookup_id)", "max(lookup_id)").first()
+            answered = _ANSWERS.read(earlier).where(F.col("lookup_id").between(first, last))
+            requests = requests.join(answered, "lookup_id", "left_anti")
         matched = salted_join(stage(requests, "requests"), known, [KEY], "left", spread_by=["lookup_id"])
         answers = _ANSWERS.append(draft, earlier, matched.selectExpr(*batch.columns, "niu_id", f"{_ANSWER} AS answer"))
         changes = answers.selectExpr(f"{_HOUR_START} AS hour_start", "answer", "1L AS lookups")
