@@ -9,9 +9,9 @@ from rollcall.operators.calendar import Calendar
 from rollcall.operators.strips import FIRST_SLOT, LAST_SLOT, filing_strips, ones, unroll
 
 
-def inactive_periods(presence: DataFrame) -> DataFrame:
+def inactive_periods(presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Every loaded month in which an id is absent: ``before`` it appears, in a ``gap``, or ``after``."""
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     months = unroll(filing_strips(presence, calendar), "niu_id", f"{FIRST_SLOT} AS first", f"{LAST_SLOT} AS last")
     return months.where("NOT present").selectExpr(
         "niu_id",
@@ -20,9 +20,9 @@ def inactive_periods(presence: DataFrame) -> DataFrame:
     )
 
 
-def presence_spells(presence: DataFrame) -> DataFrame:
+def presence_spells(presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """The runs of consecutive loaded months in which each id is present."""
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     # Each piece is a spell with the gap before it. The strips are already partitioned by id.
     pieces = filing_strips(presence, calendar).selectExpr(
         "niu_id", "posexplode(regexp_extract_all(strip, '0*1+', 0)) AS (index, piece)"
@@ -40,9 +40,10 @@ def presence_spells(presence: DataFrame) -> DataFrame:
     )
 
 
-def filing_regularity(presence: DataFrame) -> DataFrame:
+def filing_regularity(presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Each id's strip, the share of months it was present since it first was, and its longest absence."""
-    strips = filing_strips(presence, Calendar.of(presence))
+    calendar = calendar or Calendar.of(presence)
+    strips = filing_strips(presence, calendar)
     return strips.selectExpr("*", "trim(LEADING '0' FROM strip) AS since_first").selectExpr(
         "niu_id",
         "strip AS pattern",
@@ -54,10 +55,15 @@ def filing_regularity(presence: DataFrame) -> DataFrame:
 
 
 def lapsed_taxpayers(
-    taxpayers: DataFrame, presence: DataFrame, recent: int = 3, base: int = 12, at_least: int = 6
+    taxpayers: DataFrame,
+    presence: DataFrame,
+    recent: int = 3,
+    base: int = 12,
+    at_least: int = 6,
+    calendar: Calendar | None = None,
 ) -> DataFrame:
     """Taxpayers absent from the ``recent`` loaded months, but often present in the ``base`` before."""
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     before_recent = max(len(calendar) - recent, 0)
     base_strip = f"right(left(strip, {before_recent}), {base})"
     lapsed = (
@@ -76,13 +82,13 @@ def lapsed_taxpayers(
     )
 
 
-def survival_curve(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
+def survival_curve(taxpayers: DataFrame, presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Per regime, the Kaplan-Meier estimate of staying listed for a number of loaded months.
 
     Those present in the first loaded month are left out, since their start is unknown. Those present
     in the newest are censored, since their end is.
     """
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     stays = filing_strips(presence, calendar).where("startswith(strip, '0')").selectExpr(
         "niu_id", "length(trim(BOTH '0' FROM strip)) AS duration", "endswith(strip, '1') AS is_censored"
     )

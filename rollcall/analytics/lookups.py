@@ -25,11 +25,13 @@ def _join_requests(requests: DataFrame, answers: DataFrame) -> DataFrame:
     return salted_join(requests.distinct(), answers, [KEY], "left", spread_by=["lookup_id"], hot_keys=hot_keys)
 
 
-def lookup_taxpayers(lookups: DataFrame, taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
+def lookup_taxpayers(
+    lookups: DataFrame, taxpayers: DataFrame, presence: DataFrame, calendar: Calendar | None = None
+) -> DataFrame:
     """Each request with the taxpayer's details and the months it was listed, or nulls if unknown."""
     requests, count = clean_columns(lookups.select("lookup_id", KEY)), lookups.count()
     asked_for = prefilter(taxpayers.where(f"{KEY} != ''"), requests, _FINGERPRINT, count)
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     records = with_strips(asked_for, prefilter(presence, asked_for, "bigint(niu_id)", count), calendar)
 
     month_keys = f"CAST({strings(map(format_period, calendar.periods))} AS ARRAY<STRING>)"

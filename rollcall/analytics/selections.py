@@ -48,8 +48,11 @@ def _monthly_sums(cells: DataFrame, filters: DataFrame, calendar: Calendar, coun
     return months.selectExpr("filter_id", *year_and_month(), *counts)
 
 
-def filter_presence(filters: DataFrame, taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
+def filter_presence(
+    filters: DataFrame, taxpayers: DataFrame, presence: DataFrame, calendar: Calendar | None = None
+) -> DataFrame:
     """The monthly series behind each selection: distinct taxpayers, and their rows with repeats."""
+    calendar = calendar or Calendar.of(presence)
     cells = (
         presence.groupBy("niu_id", *exprs(f"{period()} AS period"))
         .count()
@@ -58,12 +61,14 @@ def filter_presence(filters: DataFrame, taxpayers: DataFrame, presence: DataFram
         .groupBy(*_CELL, "period")
         .agg(*exprs("count(*) AS taxpayers", "sum(count) AS presence_rows"))
     )
-    return _monthly_sums(cells, filters, Calendar.of(presence), ["taxpayers", "presence_rows"])
+    return _monthly_sums(cells, filters, calendar, ["taxpayers", "presence_rows"])
 
 
-def filter_taxpayers(filters: DataFrame, taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
+def filter_taxpayers(
+    filters: DataFrame, taxpayers: DataFrame, presence: DataFrame, calendar: Calendar | None = None
+) -> DataFrame:
     """The taxpayers behind each selection, with the number of its months in which they are present."""
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     ranges = _with_months(filters, calendar).selectExpr(
         "filter_id", "regimes", "cris", f"{calendar.slot_of('periods[0]')} AS first_slot", "size(periods) AS slots"
     )
@@ -75,12 +80,14 @@ def filter_taxpayers(filters: DataFrame, taxpayers: DataFrame, presence: DataFra
     )
 
 
-def filtered_kpis(filters: DataFrame, taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
+def filtered_kpis(
+    filters: DataFrame, taxpayers: DataFrame, presence: DataFrame, calendar: Calendar | None = None
+) -> DataFrame:
     """Active, new and lapsed taxpayers and the retention rate for each selection and month.
 
     A month is compared with the loaded month before it, even if that lies outside the range.
     """
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     strips = filing_strips(presence, calendar).join(taxpayers, "niu_id")
     cells = (
         unroll(strips, *_CELL, f"{FIRST_SLOT} AS first_slot", "split(concat('0', strip), '') AS shifted")

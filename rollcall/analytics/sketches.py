@@ -39,11 +39,12 @@ def approx_active_counts(sketches: DataFrame) -> DataFrame:
     )
 
 
-def approx_tenure_quantiles(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
+def approx_tenure_quantiles(taxpayers: DataFrame, presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Per regime, quantiles of the number of months for which its taxpayers have been listed."""
+    calendar = calendar or Calendar.of(presence)
     shares = f"array({', '.join(map(str, QUANTILES.values()))})"
     return (
-        with_strips(taxpayers.select("niu_id", "regime"), presence, Calendar.of(presence))
+        with_strips(taxpayers.select("niu_id", "regime"), presence, calendar)
         .groupBy("regime")
         .agg(*exprs("count(*) AS taxpayers", f"percentile_approx({ones()}, {shares}, {QUANTILE_ACCURACY}) AS tenures"))
         .selectExpr("regime", "taxpayers", *(f"tenures[{index}] AS {name}" for index, name in enumerate(QUANTILES)))

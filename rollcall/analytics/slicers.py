@@ -56,12 +56,12 @@ def office_rollup(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
     return levels.fillna("", ["cri", OFFICE]).select("year", "level", "cri", OFFICE, *counts)
 
 
-def slicer_cube(taxpayers: DataFrame, presence: DataFrame, out_dir: str) -> DataFrame:
+def slicer_cube(taxpayers: DataFrame, presence: DataFrame, out_dir: str, calendar: Calendar | None = None) -> DataFrame:
     """Publish monthly counts for every subset of three slicers, so dashboards need not scan presence.
 
     ``sliced_by`` has a 1 for each of regime, region and industry that the row is sliced by.
     """
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     strips = filing_strips(presence, calendar).join(taxpayers, "niu_id")
     cells = (
         unroll(strips, *CUBE_SLICERS, f"{FIRST_SLOT} AS first_slot")

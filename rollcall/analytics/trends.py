@@ -84,9 +84,12 @@ def monthly_counts_by(taxpayers: DataFrame, presence: DataFrame, calendar: Calen
     )
 
 
-def monthly_trend_by(taxpayers: DataFrame, presence: DataFrame, column: str) -> DataFrame:
+def monthly_trend_by(
+    taxpayers: DataFrame, presence: DataFrame, column: str, calendar: Calendar | None = None
+) -> DataFrame:
     """The trend for each value of an attribute. A taxpayer counts under its stored value throughout."""
-    return monthly_counts_by(taxpayers, presence, Calendar.of(presence), column).selectExpr(
+    calendar = calendar or Calendar.of(presence)
+    return monthly_counts_by(taxpayers, presence, calendar, column).selectExpr(
         column,
         *year_and_month(),
         "taxpayers",
@@ -94,10 +97,11 @@ def monthly_trend_by(taxpayers: DataFrame, presence: DataFrame, column: str) ->
     )
 
 
-def monthly_kpis(presence: DataFrame) -> DataFrame:
+def monthly_kpis(presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Active, new, retained, returning and lapsed taxpayers, against the loaded month before."""
+    calendar = calendar or Calendar.of(presence)
     return (
-        dense_id_sets(presence, Calendar.of(presence))
+        dense_id_sets(presence, calendar)
         .selectExpr("period", "ids", f"lag(ids, 1, 0L) OVER ({_BLOCK_IN_TIME}) AS last", f"{_SEEN_BEFORE} AS seen")
         .groupBy("period")
         .agg(*exprs(
@@ -124,9 +128,9 @@ def new_registrations(presence: DataFrame) -> DataFrame:
     )
 
 
-def rolling_year_active(presence: DataFrame) -> DataFrame:
+def rolling_year_active(presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Taxpayers listed at least once in the trailing 3 and 12 calendar months, and in all of the 12."""
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     quarter, year = (f"OVER ({_BLOCK_IN_TIME} RANGE {months - 1} PRECEDING)" for months in (3, 12))
     return (
         dense_id_sets(presence, calendar)
@@ -145,9 +149,9 @@ def rolling_year_active(presence: DataFrame) -> DataFrame:
     )
 
 
-def cohort_retention(presence: DataFrame) -> DataFrame:
+def cohort_retention(presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """For the taxpayers first present in each month: how many are present in each month since."""
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     return (
         unroll(filing_strips(presence, calendar), f"{FIRST_SLOT} AS first_slot")
         .where("slot >= first_slot")

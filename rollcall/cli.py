@@ -11,12 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall import jobs
 from rollcall.analytics import filing, lookups, search, slicers, trends
 from rollcall.models import forecast, lapse, segments
-from rollcall.plans.build import BOTH_TABLES, WorkbookRegistry
+from rollcall.plans.build import BOTH_TABLES, WorkbookRegistry, recorded_calendar
 from rollcall.plans.export import export_release
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
 from rollcall.plans.refresh import refresh_registry
 from rollcall.quality import identities, tables
-from rollcall.schema import PRESENCE, TAXPAYERS
+from rollcall.schema import TAXPAYERS
 from rollcall.session import get_session
 from rollcall.sources.landing import Landing
 from rollcall.sources.portals import HttpPortal
@@ -72,7 +72,8 @@ def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Run an analysis on the latest release of a registry."""
     release = _release(spark, args.registry)
-    return _call(REPORTS[args.name], **{table: release.read(table) for table in BOTH_TABLES})
+    both = {table: release.read(table) for table in BOTH_TABLES}
+    return _call(REPORTS[args.name], **both, calendar=recorded_calendar(release))
 
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -90,7 +91,7 @@ def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _lookup(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Look taxpayer numbers up in the latest release of a registry."""
     release, requests = _release(spark, args.registry), _numbered(spark, args.number, "lookup_id", "niu")
-    return lookups.lookup_taxpayers(requests, release.read(TAXPAYERS), release.read(PRESENCE))
+    return lookups.lookup_taxpayers(requests, *map(release.read, BOTH_TABLES), recorded_calendar(release))
 
 
 def _run(spark: SparkSession, args: argparse.Namespace) -> DataFrame:

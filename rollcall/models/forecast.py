@@ -13,13 +13,15 @@ TREND_HALF_LIFE = 18
 LEVEL_HALF_LIFE = 4
 
 
-def forecast_active_counts(taxpayers: DataFrame, presence: DataFrame, horizon: int = 6) -> DataFrame:
+def forecast_active_counts(
+    taxpayers: DataFrame, presence: DataFrame, horizon: int = 6, calendar: Calendar | None = None
+) -> DataFrame:
     """Forecast the newest ``horizon`` loaded months from all those before, beside the actual counts.
 
     A single region is too noisy for a seasonal model of its own. So growth and season are fitted once,
     on the monthly totals, and each region scales that curve to its own level. Both favour recent months.
     """
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     past, held_out = calendar.periods[:-horizon], calendar.periods[-horizon:]
     series = stage(monthly_counts_by(taxpayers, presence, calendar, "cri"), "series")
     if not past:

@@ -18,14 +18,14 @@ SITUATION = (*RHYTHM, "months_away", "frequency")
 SMOOTHING = 10
 
 
-def predict_lapse(presence: DataFrame) -> DataFrame:
+def predict_lapse(presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """Score the newest loaded month from the months before it, beside what really happened.
 
     A taxpayer's *situation* sums up its recent past. The risk is how often that situation was followed
     by an absence in all earlier months, pulled towards the rate of its rhythm, and that towards the
     overall rate, where observations are few.
     """
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     strips, target = filing_strips(presence, calendar), len(calendar)
 
     # The target month adds its situations to the table, but never its outcomes.

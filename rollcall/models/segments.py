@@ -13,13 +13,16 @@ _PATTERNS_PER_TASK = 100_000
 _FEATURES = "transform(split(strip, ''), mark -> IF(mark = '1', 1D, 0D)) AS features"
 
 
-def segment_filing_patterns(presence: DataFrame, segments: int = 6, months: int = 24, seed: int = 0) -> DataFrame:
+def segment_filing_patterns(
+    presence: DataFrame, segments: int = 6, months: int = 24, seed: int = 0, calendar: Calendar | None = None
+) -> DataFrame:
     """Cluster the ids by their presence in the newest loaded months, with k-means.
 
     The model is fitted on the distinct patterns, each weighted by its number of ids, so the iterations
     do not grow with the registry. ``distance`` is the squared distance to the segment's mean.
     """
-    recent = Calendar(Calendar.of(presence).periods[-months:])
+    calendar = calendar or Calendar.of(presence)
+    recent = Calendar(calendar.periods[-months:])
     strips = stage(filing_strips(recent.within(presence), recent).select("niu_id", "strip"), "strips")
     patterns = stage(strips.groupBy("strip").count(), "patterns")
     pattern_count = patterns.count()

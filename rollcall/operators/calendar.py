@@ -24,7 +24,8 @@ class Calendar:
     """The loaded months, oldest first. A month's *slot* is its place among them, counted from 1.
 
     The calendar grows by twelve entries a year, however large the data. It is therefore collected
-    and written into expressions as a constant, which saves a join wherever it is used.
+    and written into expressions as a constant, which saves a join wherever it is used. Analyses take it
+    as an optional argument, and otherwise scan for it; a build records it with its release.
     """
 
     periods: tuple[int, ...]

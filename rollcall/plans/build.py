@@ -6,7 +6,9 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rollcall.operators.calendar import NO_PERIOD, newest_period
+from rollcall.functions.periods import period
+from rollcall.functions.sql import exprs
+from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.ids import DEFAULT_ID_TYPE, issue_ids
 from rollcall.operators.registry import (
@@ -64,9 +66,11 @@ def _publish(releases: Versions, tables: dict[str, DataFrame], total: int, **fac
             draft.facts.update(active=active, historical=total - active)
         if PRESENCE in tables:
             tables[PRESENCE] = write_presence(draft, tables[PRESENCE])
-            draft.facts.update(presence_rows=tables[PRESENCE].count())
+            by_month = dict(tables[PRESENCE].groupBy(*exprs(period())).count().collect())
+            draft.facts.update(presence_rows=sum(by_month.values()), periods=sorted(by_month))
     megabytes = {name: round(draft.size_bytes(name) / 2**20, 1) for name in tables}
-    log.info("Published %s: %s, megabytes: %s", draft.folder, draft.facts, megabytes)
+    counts = {name: value for name, value in draft.facts.items() if name != "periods"}
+    log.info("Published %s: %s, megabytes: %s", draft.folder, counts, megabytes)
     return Build(tables, draft)
 
 
@@ -93,6 +97,11 @@ def build_from_listings(
     return _publish(Versions(listings.sparkSession, out_dir), *derived, id_type=id_type)
 
 
+def recorded_calendar(release: Version) -> Calendar | None:
+    """The loaded months of a release's presence table, if its build recorded them."""
+    return Calendar(tuple(release.facts["periods"])) if "periods" in release.facts else None
+
+
 def _id_type_of(release: Version | None) -> str:
     return release.facts.get("id_type", DEFAULT_ID_TYPE) if release else DEFAULT_ID_TYPE
 

@@ -12,9 +12,9 @@ from rollcall.schema import ATTRIBUTES, KEY, LISTING_ORDER
 from rollcall.session import stage
 
 
-def audit_release(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
+def audit_release(taxpayers: DataFrame, presence: DataFrame, calendar: Calendar | None = None) -> DataFrame:
     """One row per id and way in which the two tables disagree about it. A sound release gives none."""
-    calendar = Calendar.of(presence)
+    calendar = calendar or Calendar.of(presence)
     problems = labels_where({
         "orphan_presence": "last_seen IS NULL",
         "no_presence": "strip IS NULL",
