@@ -28,9 +28,11 @@ STEM_LENGTHS = range(3, 10)
 _SENTENCE_END = re.compile(r"[.!?\n](?:(?<=\n)\s*|\s+)")
 _NO_LETTER = re.compile(r"[^\w ]")
 
-# A cue must be so many times as common in offending documents as in clean ones, and that beyond chance: the
-# second figure is a log-likelihood ratio.
-_MIN_LIFT, _MIN_SIGNIFICANCE = 4.0, 8.0
+# Per cue: its distinct words in each toxic and each clean document, and the toxic documents that have any.
+_MEASURES = ("toxic", "clean", "support")
+# A cue must be in so many offending documents, so many times as common there as in clean ones, and that beyond
+# chance: the last figure is a log-likelihood ratio.
+_MIN_SUPPORT, _MIN_LIFT, _MIN_SIGNIFICANCE = 2, 4.0, 10.0
 _COUNTED_CUES = 300_000
 # Weights start with the evidence of their cues, and pay per unit: a bystander's falls back to zero.
 _STEPS, _STEP_SIZE, _PENALTY = 300, 0.1, 1.0
@@ -107,35 +109,39 @@ def train(
 
 
 def _telling_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
-    """The cues that most mark offending documents, each with the logarithm of its lift."""
+    """The cues that most mark offending documents, each with the logarithm of its lift.
+
+    A stem counts once for every form of it in a document, so a few labelled documents can vouch for it.
+    """
     toxic, clean = examples.selectExpr("count_if(toxic)", "count_if(NOT toxic)").first()
 
     def count_cues(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        def flushed(label: bool) -> pa.RecordBatch:
-            counted, counts[label] = counts[label], Counter()
+        def flushed(measure: str) -> pa.RecordBatch:
+            counted, counts[measure] = counts[measure], Counter()
             columns = [pa.array(counted, pa.string()), pa.array(counted.values(), pa.int64())]
-            return pa.record_batch([*columns, pa.repeat(label, len(counted))], ["cue", "documents", "toxic"])
+            return pa.record_batch([*columns, pa.repeat(measure, len(counted))], ["cue", "count", "measure"])
 
-        counts = {False: Counter(), True: Counter()}
+        counts = {measure: Counter() for measure in _MEASURES}
         for batch in batches:
-            for text, label in zip(batch["text"], batch["toxic"].to_pylist()):
-                words = {f" {word} " for word in set(_folded(decode(text.as_py() or b"")).split())}
-                counts[label].update(words.union(word[:1 + length] for word in words for length in STEM_LENGTHS))
-                if len(counts[label]) > _COUNTED_CUES:
-                    yield flushed(label)
-        yield from map(flushed, (False, True))
+            for text, is_toxic in zip(batch["text"], batch["toxic"].to_pylist()):
+                words = [f" {word} " for word in set(_folded(decode(text.as_py() or b"")).split())]
+                cues = words + [word[:1 + size] for word in words for size in STEM_LENGTHS if size < len(word) - 1]
+                counts["toxic" if is_toxic else "clean"].update(cues)
+                counts["support"].update(set(cues) if is_toxic else ())
+                yield from (flushed(measure) for measure in _MEASURES if len(counts[measure]) > _COUNTED_CUES)
+        yield from map(flushed, _MEASURES)
 
     def log_ratio(count: str, total: int) -> str:
         return f"IF({count} = 0, 0, {count} * ln({count} / (toxic + clean) * {(toxic + clean) / max(total, 1)}D))"
 
     telling = (
         examples.selectExpr("binary(text) AS text", "toxic")
-        .mapInArrow(count_cues, "cue STRING, documents BIGINT, toxic BOOLEAN")
+        .mapInArrow(count_cues, "cue STRING, count BIGINT, measure STRING")
         .groupBy("cue")
-        .agg(*exprs("sum(IF(toxic, documents, 0)) AS toxic", "sum(IF(toxic, 0, documents)) AS clean"))
+        .agg(*exprs(*(f"sum(IF(measure = '{measure}', count, 0)) AS {measure}" for measure in _MEASURES)))
         .withColumn("lift", F.expr(f"toxic / {max(toxic, 1)} / ((clean + 0.5D) / {max(clean, 1)})"))
         .withColumn("significance", F.expr(f"{log_ratio('toxic', toxic)} + {log_ratio('clean', clean)}"))
-        .where(f"lift >= {_MIN_LIFT} AND significance >= {_MIN_SIGNIFICANCE}")
+        .where(f"support >= {_MIN_SUPPORT} AND lift >= {_MIN_LIFT} AND significance >= {_MIN_SIGNIFICANCE}")
     )
     return dict(telling.orderBy(F.desc("significance"), "cue").limit(max_cues).selectExpr("cue", "ln(lift)").collect())
 
