@@ -9,45 +9,24 @@ Capitals are all that tells a name, so each window is also hashed with its names
 copies whose case was changed, and texts with capitals on most words.
 """
 
-import re
 from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-import xxhash
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs
 from rollcall.llm.frames import utf8, without_ids
-from rollcall.llm.stop_words import STOP_WORDS
+from rollcall.llm.templates import NAME, UNIT, WORD, Tokenizer, templates_of, window_hashes
 from rollcall.llm.texts import decode
 from rollcall.operators.skew import salted_join
 from rollcall.session import spread_scan, stage
 
-# A token's code is a hash of its lower-cased text, with its kind in the two lowest bits.
-WORD, NAME, NUMBER, UNIT = range(4)
-
-_TOKEN = re.compile(r"\w+(?:(?<=\d)[.,:/]\d+)*|[$€£¥%°]")
-_NUMBER_AND_UNIT = re.compile(r"(?<=\d)(?=[^\W\d])")
-
-# Spelled-out numbers, and the units that questions commonly swap. A plural s is understood.
-_NUMBER_WORDS = frozenset(
-    "zero one two three four five six seven eight nine ten eleven twelve thirteen fourteen fifteen sixteen seventeen "
-    "eighteen nineteen twenty thirty forty fifty sixty seventy eighty ninety hundred thousand million".split()
-)
-_UNITS = frozenset(
-    "$ € £ ¥ % ° percent degree cent dollar euro pound yen mm cm m km inch inches foot feet ft yard mile "
-    "meter metre centimeter centimetre kilometer kilometre mg g kg gram kilogram ounce oz lb ton tonne "
-    "ml l liter litre gallon second minute hour day week month year mph kph".split()
-)
-
-_MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 # The bit set that spares the join most windows has this fixed size. A fuller one only spares fewer.
 _SIEVE_BITS = 27
-_CACHED_TOKENS = 300_000
 _WINDOWS = "id {}, length INT, window BIGINT, width INT, position INT, codes ARRAY<BIGINT>"
 
 
@@ -65,42 +44,6 @@ class MatchRules:
     min_coverage: float = 0.6
 
 
-class _Codes(dict):
-    """The code of each token, remembered for a bounded number of them."""
-
-    def __missing__(self, token: str) -> int:
-        if len(self) >= _CACHED_TOKENS:
-            self.clear()
-        word = token.casefold()
-        if word[0].isdigit() or word in _NUMBER_WORDS:
-            kind = NUMBER
-        elif word in _UNITS or word.removesuffix("s") in _UNITS:
-            kind = UNIT
-        else:
-            kind = NAME if token[0].isupper() and word not in STOP_WORDS else WORD
-        self[token] = code = xxhash.xxh3_64_intdigest(word.encode()) & ~3 | kind
-        return code
-
-    def of(self, text: str) -> np.ndarray:
-        tokens = _TOKEN.findall(_NUMBER_AND_UNIT.sub(" ", text) if re.search("[0-9]", text) else text)
-        return np.fromiter(map(self.__getitem__, tokens), np.uint64, len(tokens))
-
-
-def _templates(codes: np.ndarray) -> np.ndarray:
-    """Two rows: the template, and the same with its names kept as words. A placeholder is just its kind."""
-    kinds = codes & np.uint64(3)
-    return np.stack([np.where(kinds == WORD, codes, kinds), np.where(kinds <= NAME, codes - kinds, kinds)])
-
-
-def _window_hashes(templates: np.ndarray, width: int) -> np.ndarray:
-    count = templates.shape[1] - width + 1
-    hashes = np.zeros((2, count), np.uint64)
-    for offset in range(width):
-        hashes += templates[:, offset:offset + count]
-        hashes *= _MULTIPLIER
-    return hashes
-
-
 def _windows(
     texts: DataFrame, rules: MatchRules, sieve: Broadcast | None = None, widths: Sequence[int] = ()
 ) -> DataFrame:
@@ -111,25 +54,25 @@ def _windows(
     """
 
     def of_text(codes: np.ndarray, bits: np.ndarray | None) -> Iterator[tuple]:
-        templates = _templates(codes)
+        templates = templates_of(codes)
         for width in widths if sieve else [min(rules.window, len(codes))]:
             if not rules.min_words <= width <= len(codes):
                 continue
-            hashes = _window_hashes(templates, width)
-            bit = hashes >> np.uint64(64 - _SIEVE_BITS)
-            passed = bits[bit >> np.uint64(6)] >> (bit & np.uint64(63)) & np.uint64(1) if sieve else np.ones_like(bit)
-            passed[1, hashes[0] == hashes[1]] = 0
+            hashes = window_hashes(templates, width)
+            bit = (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
+            passed = bits[bit >> 6] >> (bit & 63) & 1 > 0 if sieve else np.ones(bit.shape, bool)
+            passed[1] &= hashes[0] != hashes[1]
             for view, start in zip(*np.nonzero(passed)):
                 if np.count_nonzero(templates[view, start:start + width] > UNIT) >= rules.min_words:
                     yield hashes.view(np.int64)[view, start], width, start, codes[start:start + width].view(np.int64)
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known, bits = _Codes(), sieve.value if sieve else None
+        tokenizer, bits = Tokenizer(), sieve.value if sieve else None
         types = pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())
         for batch in batches:
             found = []
             for row, text in enumerate(batch["text"]):
-                codes = known.of(decode(text.as_py()))
+                codes = tokenizer.codes(decode(text.as_py()))
                 found += [(row, len(codes), *window) for window in of_text(codes, bits)]
             if found:
                 rows, *columns = zip(*found)
@@ -146,7 +89,7 @@ def _sieve(item_windows: DataFrame) -> Broadcast:
     filled = words.agg(*exprs(f"bit_or(shiftleft(1L, int({bit} & 63))) AS bits")).toArrow()
     bits = np.zeros(1 << _SIEVE_BITS - 6, np.int64)
     bits[filled["word"].to_numpy()] = filled["bits"].to_numpy()
-    return item_windows.sparkSession.sparkContext.broadcast(bits.view(np.uint64))
+    return item_windows.sparkSession.sparkContext.broadcast(bits)
 
 
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

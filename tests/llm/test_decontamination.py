@@ -1,5 +1,6 @@
 from rollcall.llm import jobs
 from rollcall.llm.decontamination import drop_leaks, find_leaks
+from rollcall.llm.templates import NAME, NUMBER, UNIT, WORD, Tokenizer
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import odd_rows, prose, stored, table
 
@@ -17,6 +18,15 @@ BENCHMARK = [
 ]
 
 
+def test_tokens_get_their_kinds_wherever_a_long_text_is_cut():
+    tokenizer = Tokenizer()
+    codes = tokenizer.codes("The Émile pays $1,250.5 for twelve KG, 3miles. ÉMILE")
+    assert (codes & 3).tolist() == [WORD, NAME, WORD, UNIT, NUMBER, WORD, NUMBER, UNIT, NUMBER, UNIT, NAME]
+    assert codes[1] == codes[-1] and len(set(codes.tolist())) == 10
+    assert tokenizer.codes("Émile pays " * 20_000).tolist() == codes[1:3].tolist() * 20_000
+    assert [len(tokenizer.codes(text)) for text in ("", " ", "?", "x" * 70_000)] == [0, 0, 0, 2]
+
+
 def test_planted_items_are_found_and_nothing_else(spark, data_dir):
     items = stored(data_dir, "benchmark", "item_id", "text")
     expected = [
