@@ -15,7 +15,8 @@ from rollcall.session import spread_scan, stage
 BLOCK_BYTES = 4 << 20
 
 # The records that one ``sender``, a block or a shard, has for one ``receiver``.
-PARCELS = "receiver BIGINT, sender BIGINT, records BINARY"
+PARCELS = "receiver BIGINT, sender BIGINT, is_compressed BOOLEAN, records BINARY"
+_RECORDS_WORTH_COMPRESSING = 16
 
 
 class Block(NamedTuple):
@@ -42,7 +43,7 @@ def pack_blocks(docs: DataFrame) -> DataFrame:
     def packed(rows: list[tuple[int | None, bytes]]) -> pa.RecordBatch:
         doc_ids, texts = zip(*rows)
         columns = [pa.array([values], pa.list_(pa.int64())) for values in (doc_ids, np.cumsum(list(map(len, texts))))]
-        data = pa.array([zstandard.compress(b"".join(texts), 1)])
+        data = pa.array([zstandard.compress(b"".join(texts))])
         return pa.record_batch([*columns, data], ["doc_ids", "ends", "data"])
 
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,17 +68,29 @@ def send(records: np.ndarray, receivers: np.ndarray, sender: int = 0) -> pa.Tabl
     """One parcel for each receiver of the records. ``sender`` is where an answer should go."""
     order = np.argsort(receivers, kind="stable")
     distinct, firsts = np.unique(receivers[order], return_index=True)
-    compressor = zstandard.ZstdCompressor(level=1)
-    parcels = [compressor.compress(records[part].tobytes()) for part in np.split(order, firsts)[1:]]
-    columns = [distinct.astype(np.int64), np.full(len(distinct), sender, np.int64), pa.array(parcels, pa.binary())]
-    return pa.table(columns, ["receiver", "sender", "records"])
+    offsets = np.append(firsts, len(order)).astype(np.int32) * records.itemsize
+    buffers = [None, pa.py_buffer(offsets), pa.py_buffer(records[order].tobytes())]
+    parcels = pa.Array.from_buffers(pa.binary(), len(distinct), buffers)
+    # With very many receivers, parcels get too small to be worth a call each.
+    is_compressed = len(records) >= _RECORDS_WORTH_COMPRESSING * len(distinct)
+    if is_compressed:
+        parcels = pa.array(map(zstandard.ZstdCompressor().compress, parcels.to_pylist()), pa.binary())
+    return pa.table({
+        "receiver": distinct.astype(np.int64),
+        "sender": np.full(len(distinct), sender, np.int64),
+        "is_compressed": np.full(len(distinct), is_compressed),
+        "records": parcels,
+    })
 
 
 def receive(parcels: pa.Table, layout: np.dtype) -> tuple[np.ndarray, np.ndarray]:
     """All records of some parcels, and the sender of each."""
-    decompressor = zstandard.ZstdDecompressor()
-    contents = [decompressor.decompress(parcel) for parcel in parcels["records"].to_pylist()]
-    counts = np.array([len(content) // layout.itemsize for content in contents], np.int64)
+    decompress = zstandard.ZstdDecompressor().decompress
+    contents = [
+        decompress(parcel) if is_compressed else parcel
+        for parcel, is_compressed in zip(parcels["records"].to_pylist(), parcels["is_compressed"].to_pylist())
+    ]
+    counts = np.fromiter(map(len, contents), np.int64) // layout.itemsize
     return np.frombuffer(b"".join(contents), layout), np.repeat(parcels["sender"].to_numpy(), counts)
 
 

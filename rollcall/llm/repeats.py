@@ -26,9 +26,9 @@ from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs
 from rollcall.llm.blocks import BLOCK_BYTES, PARCELS, Block, pack_blocks, receive, records_of, send
+from rollcall.llm.frames import join_counted
 from rollcall.llm.suffix_array import earliest_owners
-from rollcall.operators.skew import salted_join
-from rollcall.session import Relay, shuffle_partitions, stage
+from rollcall.session import Relay, shuffle_partitions, stage, temporary_stages
 
 # An anchor with this many pieces would make its shard too large.
 HOT_PIECES = 50_000
@@ -201,17 +201,16 @@ def _aggregated_repeats(blocks: DataFrame, anchors: DataFrame, cutter: _Cutter)
 
     schema = "block BIGINT, start BIGINT, doc_id BIGINT, piece BINARY"
     pieces = stage(_with_parcels(blocks, anchors).applyInArrow(cut, schema), "hot-pieces")
-    windows = (
-        pieces.groupBy("piece").agg(*exprs("min(doc_id) AS doc_id"))
-        .selectExpr("piece", "doc_id", f"explode(sequence(0, length(piece) - {cutter.length})) AS at")
-        .withColumn("window", F.expr(f"substring(piece, at + 1, {cutter.length})"))
-    )
-    firsts = windows.groupBy("window").agg(*exprs("min(doc_id) AS first_id"))
-    by_piece = salted_join(windows, firsts, ["window"], spread_by=["piece", "at"]).groupBy("piece").agg(
-        *exprs("collect_list(struct(at, first_id)) AS firsts")
-    )
+    earliest = exprs("min(doc_id) AS first_id", "count(*) AS uses")
+    distinct = stage(pieces.groupBy("piece").agg(*earliest), "distinct-pieces")
+    windows = distinct.selectExpr(
+        "piece", "first_id AS doc_id", "uses AS copies", f"explode(sequence(0, length(piece) - {cutter.length})) AS at"
+    ).withColumn("window", F.expr(f"substring(piece, at + 1, {cutter.length})"))
+    firsts = stage(windows.groupBy("window").agg(*earliest), "windows")
+    dated = join_counted(windows, firsts, "window", counted_by="uses", spread_by=["piece", "at"])
+    by_piece = dated.groupBy("piece", "copies").agg(*exprs("collect_list(struct(at, first_id)) AS firsts"))
+    found = join_counted(pieces, stage(by_piece, "firsts"), "piece", counted_by="copies", spread_by=["block", "start"])
     mask = "aggregate(firsts, 0L, (mask, it) -> mask | IF(it.first_id < doc_id, shiftleft(1L, it.at), 0))"
-    found = salted_join(pieces, by_piece, ["piece"], spread_by=["block", "start"])
     return found.selectExpr("block", "start", f"{mask} AS mask").groupBy("block").applyInArrow(address, PARCELS)
 
 
@@ -253,11 +252,13 @@ def remove_repeats(docs: DataFrame, min_length: int = 50) -> DataFrame:
 
     steps = Relay("repeats")
     anchors = steps.stage(_shared_anchors(blocks, cutter, shards))
-    repeats = _sorted_repeats(blocks, anchors.where("NOT is_hot"), cutter, shards)
-    if not anchors.where("is_hot").isEmpty():
-        repeats = repeats.union(_aggregated_repeats(blocks, anchors.where("is_hot"), cutter))
+    with temporary_stages():
+        repeats = _sorted_repeats(blocks, anchors.where("NOT is_hot"), cutter, shards)
+        if not anchors.where("is_hot").isEmpty():
+            repeats = repeats.union(_aggregated_repeats(blocks, anchors.where("is_hot"), cutter))
+        repeats = steps.stage(repeats)
 
     def remove(row: pa.Table, parcels: pa.Table) -> pa.Table:
         return _without_repeats(Block.of(row), receive(parcels, _REPEATS)[0], min_length)
 
-    return _with_parcels(blocks, steps.stage(repeats)).applyInArrow(remove, _RESULT)
+    return _with_parcels(blocks, repeats).applyInArrow(remove, _RESULT)
