@@ -18,7 +18,7 @@ from rollcall.operators.registry import (
     summarize_listings,
 )
 from rollcall.schema import KEY, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS
-from rollcall.session import temporary_stages
+from rollcall.session import stage, temporary_stages
 from rollcall.sources.parts import PartedTable
 from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
@@ -31,7 +31,8 @@ _TIE_BREAKERS = ("file_id", "row_pos")
 
 def _newest_details(rows: DataFrame) -> DataFrame:
     order = struct("last_seen_year", "last_seen_month", *_TIE_BREAKERS)
-    return rows.groupBy(KEY).agg(*exprs(f"max_by({struct(*rows.columns)}, {order}) AS row")).select("row.*")
+    newest = rows.groupBy(KEY).agg(*exprs(f"max_by({struct(*rows.columns)}, {order}) AS row"))
+    return newest.select(*(name if name == KEY else f"row.{name}" for name in rows.columns))
 
 
 _TAXPAYERS = PartedTable(TAXPAYERS, reduce=_newest_details)
@@ -108,7 +109,9 @@ def _number(keys: DataFrame, earlier: Version | None, id_type: str) -> tuple[Iss
     if earlier is None:
         ids = issue_ids(keys)
         return ids, latest_details(ids.keys, id_type, _TIE_BREAKERS)
-    matched = beside_stored(keys, _TAXPAYERS.read(earlier), "left", _TIE_BREAKERS)
+    # Spark sees from the staged keys when a batch is small, and then filters the stored table before any shuffle.
+    keys = stage(keys, "batch")
+    matched = beside_stored(keys, _TAXPAYERS.read(earlier, keys.select(KEY)), "left", _TIE_BREAKERS)
     new = issue_ids(matched.where("stored IS NULL").drop("stored"), earlier.facts["next_id"])
     known = matched.where("stored IS NOT NULL").select(KEY, "first_row", "times_listed", "stored.niu_id")
     ids = IssuedIds(known.unionByName(new.keys.select(known.columns)), new.next_id)

@@ -30,9 +30,9 @@ class PartedTable:
         """The folders that the table needs as of a version. Its other folders may be expired."""
         return [f"{version.root}/{path}" for path, _ in self._parts(version)]
 
-    def read(self, version: Version | None) -> DataFrame | None:
-        """The whole table as of a version; None without one."""
-        return None if version is None else self._read(version, self.paths(version))
+    def read(self, version: Version | None, keys: DataFrame | None = None) -> DataFrame | None:
+        """The table as of a version; None without one. With ``keys``, other rows go before any are reduced."""
+        return None if version is None else self._read(version, self.paths(version), keys)
 
     def append(self, draft: Version, earlier: Version | None, rows: DataFrame) -> DataFrame:
         """Add a part, already reduced, to the table as ``earlier`` has it. Returns a reader of that part."""
@@ -54,6 +54,8 @@ class PartedTable:
     def _entry(self, draft: Version, table: str) -> list:
         return [draft.path(table).removeprefix(f"{draft.root}/"), draft.size_bytes(table)]
 
-    def _read(self, version: Version, paths: list[str]) -> DataFrame:
+    def _read(self, version: Version, paths: list[str], keys: DataFrame | None = None) -> DataFrame:
         rows = version.spark.read.schema(version.schema(self.name)).parquet(*paths)
+        if keys is not None:
+            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
         return self.reduce(rows) if len(paths) > 1 else rows
