@@ -43,8 +43,11 @@ def attach(
     """
     added = [name for name in facts.columns if name not in on]
     key, payload = keep_key_as or unused_name(rows, "_key"), unused_name(rows, "_facts")
-    keyed = rows.withColumn(key, F.struct(*(value.alias(name) for name, value in on.items())))
-    joined = keyed.join(facts.select(F.struct(*on).alias(key), F.struct(*added).alias(payload)), key, how)
+    # Both keys get exactly one type, or the join would partition by a cast of the key instead of by the key.
+    key_type = facts.select(*on).schema.toNullable()
+    keyed = rows.withColumn(key, F.struct(*on.values()).cast(key_type))
+    packed = facts.select(F.struct(*on).cast(key_type).alias(key), F.struct(*added).alias(payload))
+    joined = keyed.join(packed, key, how)
     attached = joined.withColumns({name: F.col(payload)[name] for name in added}).drop(payload)
     return attached if keep_key_as else attached.drop(key)
 
@@ -75,7 +78,7 @@ def sums_before(rows: DataFrame, order: Sequence[str | Column], **amounts: str)
 
     There is no global window. The rows are cut into ranges, so that a value which fills a third of the
     leading order column still spreads over many tasks. Each range is summed by itself and stored; only
-    one total per range comes to the driver. A lost executor cannot change a stored sum.
+    one total per range is collected. A lost executor cannot change a stored sum.
     """
     earlier = Window.partitionBy("_range").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     ranged = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())

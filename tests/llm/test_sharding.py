@@ -65,6 +65,12 @@ def test_a_group_above_the_capacity_has_its_own_shard(spark, as_if_large):
     assert loads_of(rows_of(sharded, "text", "size", "shard", "slot")) == {0: 1050, 1: 100, 2: 100, 3: 100}
 
 
+def test_texts_are_shuffled_only_once(spark, data_dir, shuffled):
+    sharded = assign_shards(jobs.read(spark, data_dir, "documents"), shards=4)
+    # One exchange for the documents, and one for their places.
+    assert sharded._jdf.queryExecution().executedPlan().toString().count("Exchange") == 2
+
+
 def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
     sharded = assign_shards(table(spark, odd_rows()), capacity=800)
     assert_same_rows(rows_of(sharded, "doc_id", "text", "source"), odd_rows())
