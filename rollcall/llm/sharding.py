@@ -10,6 +10,7 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -20,7 +21,12 @@ from rollcall.session import stage
 
 
 def assign_shards(
-    docs: DataFrame, *, capacity: int | None = None, shards: int | None = None, group_by: str = "text"
+    docs: DataFrame,
+    *,
+    capacity: int | None = None,
+    shards: int | None = None,
+    group_by: str = "text",
+    order_by: str | Column | None = None,
 ) -> DataFrame:
     """Add ``size`` (UTF-8 bytes plus one), ``shard`` and ``slot`` (gapless from 0 in each shard).
 
@@ -29,11 +35,16 @@ def assign_shards(
     string column ``group_by`` (null as empty) share a shard, in consecutive slots; a group above the
     capacity gets a shard to itself. Equally large groups are taken in the order of their digests and rows
     by ``doc_id``, so reruns agree. Every row gets a slot of its own, even with a null or repeated id.
+
+    With ``order_by``, such as a training position, the shards are the same but each one's slots follow that
+    value: null first, and ties by ``doc_id``.
     """
     if (capacity is None) == (shards is None) or (capacity or shards or 0) < 1:
         raise ValueError("give a positive capacity or a positive number of shards, but not both")
     size = F.octet_length(utf8()).cast("long") + 1
     key = {"doc_id": F.col("doc_id"), "group": text_digest(group_by), "bytes": size}
+    if order_by is not None:
+        key["turn"] = F.col(order_by) if isinstance(order_by, str) else order_by
     members = docs.select(*(value.alias(name) for name, value in key.items())).groupBy(*key)
     members = stage(members.agg(*exprs("count(*) AS repeats")), "members")
     totals = exprs("sum(bytes * repeats) AS group_bytes", "sum(repeats) AS group_rows")
@@ -43,22 +54,42 @@ def assign_shards(
     histogram = groups.groupBy("group_bytes", "group_rows").count().orderBy(*largest_first).collect()
     sized = join_counted(members, groups, "group", counted_by="group_rows", spread_by=["doc_id"])
     ranked = sums_before(sized, [*largest_first, "group", "doc_id", "bytes"], rank="repeats")
-    places = ranked.select(*key, _place(docs, _runs(histogram, capacity, shards)).alias("place"))
-
-    # Rows that are equal in id, group and size share a first slot, and count on from it.
+    runs, shard_rows = _runs(histogram, capacity, shards)
+    if order_by is not None:
+        # Ranked anew by shard and turn, every shard is a single run.
+        dealt = ranked.select(*key, "repeats", _place(docs, runs)["shard"].alias("shard"))
+        ranked = sums_before(dealt, ["shard", "turn", "doc_id", "group", "bytes"], rank="repeats")
+        runs = np.column_stack([shard_rows.cumsum() - shard_rows, np.arange(len(shard_rows)), 0 * shard_rows])
+    places = ranked.select(*key, _place(docs, runs).alias("place"))
+
+    # Rows that are equal in the whole key share a first slot, and count on from it.
     member = unused_name(docs, "_member")
     placed = attach(docs, places.select(*key, "place.shard", "place.slot"), key, keep_key_as=member)
     repeat = F.row_number().over(Window.partitionBy(member).orderBy("slot")) - 1
     return placed.withColumns({"size": F.col(member)["bytes"], "slot": F.col("slot") + repeat}).drop(member)
 
 
+def stored_order(docs: DataFrame) -> Column | None:
+    """Each row's place in the Parquet files that ``docs`` reads, which Spark numbers in the order of a sort.
+
+    A frame that does not come straight from such files has no order.
+    """
+    try:
+        origin = docs.metadataColumn("_metadata")
+        order = F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
+        docs.select(order)
+    except AnalysisException:
+        return None
+    return order
+
+
 def write_shards(sharded: DataFrame, path: str) -> None:
     """Write the result of ``assign_shards`` as one Parquet file per shard, in slot order."""
     sharded.repartition("shard").sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)
 
 
-def _runs(histogram: Sequence[Row], capacity: int | None, shards: int | None) -> np.ndarray:
-    """The first rank, shard and first slot of each run of rows that go into one shard."""
+def _runs(histogram: Sequence[Row], capacity: int | None, shards: int | None) -> tuple[np.ndarray, np.ndarray]:
+    """The first rank, shard and first slot of each run of rows that go into one shard; and each shard's rows."""
     sizes = [(entry["group_bytes"], entry["count"]) for entry in histogram]
     runs, filled, rank = [], Counter(), 0
     for entry, count, shard in best_fit_decreasing(sizes, capacity or capacity_for(sizes, shards)):
@@ -67,7 +98,7 @@ def _runs(histogram: Sequence[Row], capacity: int | None, shards: int | None) ->
         rows = count * histogram[entry]["group_rows"]
         rank += rows
         filled[shard] += rows
-    return np.array(runs, np.int64).reshape(-1, 3)
+    return np.array(runs, np.int64).reshape(-1, 3), np.array([filled[at] for at in range(len(filled))], np.int64)
 
 
 def _place(docs: DataFrame, runs: np.ndarray) -> Column:
