@@ -6,7 +6,12 @@ form a match, and a match counts only if its slots are filled consistently: what
 be one name in the document, and two names must stay two.
 
 Capitals are all that tells a name, so each window is also hashed with its names kept as words. That finds
-copies whose case was changed, and texts with capitals on most words.
+copies whose case was changed, and texts with capitals on most words. A name or number may also be replaced by
+one of more words, so each text is read a second time with such runs *joined*, and the better reading counts.
+
+A stock phrase, such as "which of the following is true of the", would pair every item that has it with every
+document that has it. Wherever such phrases cannot amount to a leak by themselves, they are therefore looked up
+only for the pairs that some rarer window has brought together. The result is the same.
 """
 
 from collections.abc import Iterator, Sequence
@@ -17,17 +22,27 @@ import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_schema
+from pyspark.sql.types import StructType
 
 from rollcall.functions.sql import exprs
-from rollcall.llm.frames import utf8, without_ids
-from rollcall.llm.templates import NAME, UNIT, WORD, Tokenizer, templates_of, window_hashes
+from rollcall.llm.frames import join_counted, utf8, without_ids
+from rollcall.llm.templates import NAME, UNIT, WORD, Tokenizer, joined_runs, templates_of, window_hashes
 from rollcall.llm.texts import decode
 from rollcall.operators.skew import salted_join
 from rollcall.session import spread_scan, stage
 
+# A window that the benchmark has more often than this is a stock phrase.
+STOCK_USES = 8
+
 # The bit set that spares the join most windows has this fixed size. A fuller one only spares fewer.
 _SIEVE_BITS = 27
-_WINDOWS = "id {}, length INT, window BIGINT, width INT, position INT, codes ARRAY<BIGINT>"
+# ``length``, ``width`` and ``position`` count the tokens of the reading, and ``token`` those of the text.
+_WINDOW_COLUMNS = {
+    "is_joined": pa.bool_(), "length": pa.int32(), "window": pa.int64(), "width": pa.int32(),
+    "position": pa.int32(), "token": pa.int32(), "codes": pa.list_(pa.int64()),
+}
+_WINDOW_KEY = ["window", "width", "is_joined"]
 
 
 @dataclass(frozen=True)
@@ -53,33 +68,35 @@ def _windows(
     ``widths`` that items have, and only windows that pass the ``sieve`` become rows.
     """
 
-    def of_text(codes: np.ndarray, bits: np.ndarray | None) -> Iterator[tuple]:
-        templates = templates_of(codes)
+    def of_reading(codes: np.ndarray, is_joined: bool, bits: np.ndarray | None) -> Iterator[tuple]:
+        codes, tokens = joined_runs(codes) if is_joined else (codes, range(len(codes)))
+        templates = templates_of(codes)[:1 if is_joined else 2]
         for width in widths if sieve else [min(rules.window, len(codes))]:
             if not rules.min_words <= width <= len(codes):
                 continue
             hashes = window_hashes(templates, width)
             bit = (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
             passed = bits[bit >> 6] >> (bit & 63) & 1 > 0 if sieve else np.ones(bit.shape, bool)
-            passed[1] &= hashes[0] != hashes[1]
+            passed[1:] &= hashes[:1] != hashes[1:]
             for view, start in zip(*np.nonzero(passed)):
                 if np.count_nonzero(templates[view, start:start + width] > UNIT) >= rules.min_words:
-                    yield hashes.view(np.int64)[view, start], width, start, codes[start:start + width].view(np.int64)
+                    window, filling = hashes.view(np.int64)[view, start], codes[start:start + width].view(np.int64)
+                    yield is_joined, len(codes), window, width, start, tokens[start], filling
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, bits = Tokenizer(), sieve.value if sieve else None
-        types = pa.int32(), pa.int64(), pa.int32(), pa.int32(), pa.list_(pa.int64())
         for batch in batches:
             found = []
             for row, text in enumerate(batch["text"]):
                 codes = tokenizer.codes(decode(text.as_py()))
-                found += [(row, len(codes), *window) for window in of_text(codes, bits)]
+                for is_joined in (False, True):
+                    found += [(row, *window) for window in of_reading(codes, is_joined, bits)]
             if found:
                 rows, *columns = zip(*found)
-                arrays = [batch["id"].take(list(rows)), *map(pa.array, columns, types)]
-                yield pa.record_batch(arrays, ["id", "length", "window", "width", "position", "codes"])
+                arrays = [batch["id"].take(list(rows)), *map(pa.array, columns, _WINDOW_COLUMNS.values())]
+                yield pa.record_batch(arrays, ["id", *_WINDOW_COLUMNS])
 
-    schema = _WINDOWS.format(texts.schema["id"].dataType.simpleString())
+    schema = StructType([texts.schema["id"], *from_arrow_schema(pa.schema(_WINDOW_COLUMNS))])
     return texts.select("id", utf8().alias("text")).mapInArrow(cut, schema)
 
 
@@ -92,6 +109,35 @@ def _sieve(item_windows: DataFrame) -> Broadcast:
     return item_windows.sparkSession.sparkContext.broadcast(bits)
 
 
+def _with_stock_phrases(items: DataFrame, rules: MatchRules) -> DataFrame:
+    """Add ``is_stock``: the window is common, and all common windows of its item together make no leak."""
+    uses = stage(items.groupBy("window").agg(*exprs("count(*) AS uses")), "uses")
+    counted = join_counted(items, uses, "window", counted_by="uses", spread_by=["id", "position"])
+    counted = counted.withColumns({"reading": F.struct("id", "is_joined"), "is_common": F.col("uses") > STOCK_USES})
+    tokens = "flatten(collect_set(sequence(position, position + width - 1)))"
+    common = counted.where("is_common").groupBy("reading").agg(*exprs(
+        f"size(array_distinct({tokens})) AS covered", "min(length) AS shortest"
+    ))
+    is_stock = f"is_common AND covered < {rules.long_match} AND covered / shortest < {rules.min_coverage}D"
+    return counted.join(common, "reading", "left").selectExpr(*items.columns, f"{is_stock} AS is_stock")
+
+
+def _shared_windows(seen: DataFrame, items: DataFrame) -> DataFrame:
+    """All windows that a document has in common with an item, for every pair that could be a leak."""
+    # In a struct, a null id joins like any other.
+    seen = seen.selectExpr(
+        "struct(id) AS doc", *_WINDOW_KEY, "position AS doc_position", "token", "codes AS doc_codes"
+    )
+    items = items.withColumn("item", F.struct("id")).drop("id", "token")
+    shared = salted_join(seen, items.where("NOT is_stock"), _WINDOW_KEY, spread_by=["doc", "doc_position"])
+    if not items.where("is_stock").isEmpty():
+        shared = stage(shared, "shared-windows")
+        pairs = shared.select("doc", "item").distinct()
+        wanted = salted_join(pairs, items.where("is_stock"), ["item"], spread_by=["doc"])
+        shared = shared.unionByName(wanted.join(seen, ["doc", *_WINDOW_KEY]))
+    return shared.withColumns({"doc_id": F.col("doc.id"), "item_id": F.col("item.id")})
+
+
 def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:
     """One row per ``doc_id`` and ``item_id`` that it leaks.
 
@@ -104,18 +150,13 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     widths = [width for width, in items.select("width").distinct().collect()]
     texts = spread_scan(docs.selectExpr("doc_id AS id", "text"))
     seen = stage(_windows(texts, rules, _sieve(items), widths), "document-windows")
-    shared = salted_join(
-        seen.selectExpr("id AS doc_id", "window", "width", "position AS doc_position", "codes AS doc_codes"),
-        items.withColumnRenamed("id", "item_id"),
-        ["window", "width"],
-        spread_by=["doc_id", "doc_position"],
-    )
+    shared = _shared_windows(seen, stage(_with_stock_phrases(items, rules), "items"))
 
     # A match lies within one item, which bounds its list of tokens.
     aligned = "transform(codes, (code, at) -> struct(position + at AS at, code AS was, doc_codes[at] AS now))"
-    matches = shared.groupBy("doc_id", "item_id", F.expr("doc_position - position AS shift")).agg(*exprs(
+    matches = shared.groupBy("doc_id", "item_id", "is_joined", F.expr("doc_position - position AS shift")).agg(*exprs(
         f"array_distinct(flatten(collect_set({aligned}))) AS tokens",
-        "min(doc_position) AS first_token",
+        "min(token) AS first_token",
         "max(length) AS length",
     ))
     slots = f"filter(tokens, token -> (token.was & 3) != {WORD})"
@@ -126,13 +167,15 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     filled = matches.withColumn("slots", F.expr(slots))
     consistent = filled.where(f"{clashes} <= {1 - rules.min_consistency}D * size(slots)")
     changed = "filter(slots, slot -> shiftright(slot.was, 2) != shiftright(slot.now, 2)).at"
-    leaks = consistent.groupBy("doc_id", "item_id").agg(*exprs(
+    readings = consistent.groupBy("doc_id", "item_id", "is_joined").agg(*exprs(
         "size(array_distinct(flatten(collect_set(tokens.at)))) / max(length) AS coverage",
         "max(size(tokens)) AS longest_match",
         "min(first_token) AS first_token",
         f"size(array_distinct(flatten(collect_set({changed})))) AS changed_slots",
     ))
-    return leaks.where(f"longest_match >= {rules.long_match} OR coverage >= {rules.min_coverage}D")
+    leaks = readings.where(f"longest_match >= {rules.long_match} OR coverage >= {rules.min_coverage}D")
+    best = "max_by(struct(coverage, longest_match, first_token, changed_slots), struct(coverage, NOT is_joined))"
+    return leaks.groupBy("doc_id", "item_id").agg(F.expr(best).alias("best")).select("doc_id", "item_id", "best.*")
 
 
 def drop_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchRules()) -> DataFrame:

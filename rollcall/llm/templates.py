@@ -82,6 +82,16 @@ class Tokenizer:
         return (hashes ^ hashes >> np.uint64(32)) << np.uint64(2), self._kind_by_initial[points[starts]]
 
 
+def joined_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The codes with each run of names or of numbers, such as ``Mary Jane``, as one; and where each starts."""
+    kinds = codes & np.uint64(3)
+    opens = (kinds == WORD) | (kinds == UNIT)
+    opens[:1] = True
+    opens[1:] |= kinds[1:] != kinds[:-1]
+    starts = np.flatnonzero(opens)
+    return np.add.reduceat(codes - kinds, starts) | kinds[starts], starts
+
+
 def templates_of(codes: np.ndarray) -> np.ndarray:
     """Two rows: the template, and the same with its names kept as words. A placeholder is just its kind."""
     kinds = codes & np.uint64(3)
@@ -89,9 +99,9 @@ def templates_of(codes: np.ndarray) -> np.ndarray:
 
 
 def window_hashes(templates: np.ndarray, width: int) -> np.ndarray:
-    """The hash of every ``width`` consecutive tokens, for both rows."""
+    """The hash of every ``width`` consecutive tokens, for each row."""
     count = templates.shape[1] - width + 1
-    hashes = np.zeros((2, count), np.uint64)
+    hashes = np.zeros((len(templates), count), np.uint64)
     for offset in range(width):
         hashes += templates[:, offset:offset + count]
         hashes *= np.uint64(_MULTIPLIER)

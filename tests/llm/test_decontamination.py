@@ -1,4 +1,4 @@
-from rollcall.llm import jobs
+from rollcall.llm import decontamination, jobs
 from rollcall.llm.decontamination import drop_leaks, find_leaks
 from rollcall.llm.templates import NAME, NUMBER, UNIT, WORD, Tokenizer
 from tests.compare import assert_same_rows, rows_of
@@ -66,6 +66,42 @@ def test_other_values_are_a_leak_only_if_they_are_consistent(spark, as_if_large)
     ]
 
 
+def test_names_and_numbers_may_change_their_number_of_words(spark):
+    longer = QUESTION.format("Mary Jane", "Juan Carlos Ruiz", "Omar", "twenty-five", "km")
+    inconsistent = (
+        "Mary Jane walks 3 km to visit Li Wei, and then Ann Lee rides with Bo Yu for another 12 km before Jo Ng "
+        "turns back. How far from home is Ida Fox when the trip with Ed Roy ends?"
+    )
+    for item, copy in [(BENCHMARK[0][1], longer), (longer, BENCHMARK[0][1])]:
+        docs = table(spark, [(1, f"New York City says that {copy}", None), (2, inconsistent, None)])
+        leaks = find_leaks(docs, table(spark, [(7, item)], ITEMS))
+        assert rows_of(leaks, "doc_id", "item_id", "coverage", "first_token") == [(1, 7, 1.0, 5)]
+
+
+def test_stock_phrases_pair_nothing_and_change_no_result(spark, as_if_large, monkeypatch):
+    opening = "which of the following is true of the"
+    items = [(at or None, f"{opening} {prose(at, 12)}") for at in range(30)]
+    # The stock phrase is most of this item, so there it is a leak by itself.
+    items.append((30, f"{opening} moon"))
+    rows = [(100 + at, f"{prose(100 + at, 9)} {opening} {prose(200 + at, 9)}", None) for at in range(40)]
+    rows += [(None, items[0][1], None), (1, " ".join(items[1][1].split()[:13]), None)]
+    docs, benchmark = table(spark, rows), table(spark, items, ITEMS)
+
+    pairs, shared_windows = [], decontamination._shared_windows
+
+    def counting(*frames):
+        shared = shared_windows(*frames)
+        pairs.append(shared.select("doc_id", "item_id").distinct().count())
+        return shared
+
+    monkeypatch.setattr(decontamination, "_shared_windows", counting)
+    leaks = rows_of(find_leaks(docs, benchmark))
+    monkeypatch.setattr(decontamination, "STOCK_USES", 1000)
+    assert rows_of(find_leaks(docs, benchmark)) == leaks
+    assert {row[:3] for row in leaks if row[1] != 30} == {(None, None, 1.0), (1, 1, 0.65)}
+    assert pairs == [42 + 2, 42 * 31]
+
+
 def test_odd_rows_and_empty_tables(spark):
     docs = table(spark, odd_rows())
     benchmark = table(spark, [*BENCHMARK, (None, prose(8, 30)), (6, prose(7, 40)), (6, prose(7, 40))], ITEMS)
