@@ -10,7 +10,6 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
@@ -72,15 +71,12 @@ def assign_shards(
 def stored_order(docs: DataFrame) -> Column | None:
     """Each row's place in the Parquet files that ``docs`` reads, which Spark numbers in the order of a sort.
 
-    A frame that does not come straight from such files has no order.
+    Only a plain scan has such an order. After any other step, two readings need not agree on a row's origin.
     """
-    try:
-        origin = docs.metadataColumn("_metadata")
-        order = F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
-        docs.select(order)
-    except AnalysisException:
+    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation" or not docs.inputFiles():
         return None
-    return order
+    origin = docs.metadataColumn("_metadata")
+    return F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:

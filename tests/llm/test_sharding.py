@@ -5,10 +5,12 @@ import pyarrow.parquet as pq
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from rollcall.llm import jobs
 from rollcall.llm.packing import best_fit_decreasing, capacity_for
-from rollcall.llm.sharding import assign_shards, write_shards
+from rollcall.llm.sharding import assign_shards, stored_order, write_shards
+from rollcall.session import stage
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import odd_rows, stored, table
 
@@ -82,6 +84,25 @@ def test_odd_rows_each_get_a_slot_and_are_written_in_order(spark, tmp_path):
         assert slots == list(range(len(slots)))
 
 
+def test_slots_follow_a_given_order_within_the_same_shards(spark, as_if_large):
+    rows = [(at, "word " * (at % 37), None if at % 50 == 0 else f"{at * 7 % 101:03d}") for at in range(200)]
+    docs = table(spark, rows + rows[:5])
+    sharded = assign_shards(docs, shards=4, order_by="source")
+    assert rows_of(sharded, "doc_id", "shard") == rows_of(assign_shards(docs, shards=4), "doc_id", "shard")
+    loads_of(rows_of(sharded, "text", "size", "shard", "slot"))
+    placed = rows_of(sharded.fillna(""), "shard", "slot", "source", "doc_id")
+    assert sorted(placed) == sorted(placed, key=lambda row: (row[0], *row[2:]))
+
+
+def test_only_stored_rows_have_an_order(spark):
+    docs = table(spark, odd_rows()).withColumn("_metadata", F.lit("junk"))
+    on_disk = stage(docs, "test")
+    assert stored_order(docs) is None and stored_order(on_disk.distinct()) is None
+    sharded = assign_shards(on_disk, shards=2, order_by=stored_order(on_disk))
+    assert sharded.columns == docs.columns
+    assert_same_rows(rows_of(sharded, "doc_id", "text", "source"), odd_rows())
+
+
 def test_an_empty_table_and_bad_arguments(spark):
     assert assign_shards(table(spark, []), shards=3).count() == 0
     with pytest.raises(ValueError):
