@@ -78,9 +78,10 @@ def simhash_components(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many words the training mix takes of each document, and at which times."""
+    """How many words the training mix takes of each document, and at which times. In order of first use."""
     plan = mix_plan(read(spark, data_dir, "documents")).withColumn("repeat", F.expr("explode(sequence(1, repeats))"))
-    return plan.select("doc_id", "size", "source_size", "target", "taken", "positions")
+    in_order = plan.orderBy(F.get("positions", 0).asc_nulls_last(), "doc_id")
+    return in_order.select("doc_id", "size", "source_size", "target", "taken", "positions")
 
 
 def token_lengths(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -59,6 +59,12 @@ def test_the_order_follows_the_schedules(spark):
         assert seen == {source: 400 * share for source, share in zip(("rising", "peak", "flat"), shares)}
 
 
+def test_the_report_lists_every_document_in_order_of_first_use(spark, data_dir):
+    report = jobs.source_mix(spark, data_dir).collect()
+    firsts = [min(row.positions, default=2) for row in report]
+    assert firsts == sorted(firsts) and len(report) == len(stored(data_dir, "documents", "doc_id"))
+
+
 def test_odd_rows(spark, as_if_large):
     docs = table(spark, odd_rows())
     plan = jobs.mix_plan(docs)
