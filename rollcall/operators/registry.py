@@ -40,11 +40,24 @@ def summarize_keys(rows: DataFrame, order: Sequence[str] = LISTING_ORDER) -> Dat
 
 
 def summarize_listings(listings: DataFrame) -> DataFrame:
-    """``summarize_keys`` of the valid rows of raw listings.
+    """``summarize_keys`` of the valid rows of raw listings."""
+    return _summarize_raw(with_key(clean_columns(listings, [KEY])))
 
-    Only the last row of a key shows its attributes, so only that row has them cleaned.
+
+def number_listings(listings: DataFrame) -> tuple[IssuedIds, int]:
+    """``summarize_listings`` with ids from 0, and the newest period of all rows, from one pass over them.
+
+    The rows without a key go along as one group, which takes no id but may hold the newest month.
     """
-    keys = summarize_keys(with_key(clean_columns(listings, [KEY])))
+    keyless = listings.sparkSession.sql(f"SELECT '' AS {KEY}, -1 AS niu_id")
+    ids = issue_ids(_summarize_raw(clean_columns(listings, [KEY])), known=keyless)
+    newest = newest_period(ids.keys, "last_row.year", "last_row.month")
+    return IssuedIds(ids.keys.where("is_new"), ids.next_id), newest
+
+
+def _summarize_raw(rows: DataFrame) -> DataFrame:
+    """Only the last row of a key shows its attributes, so only that row has them cleaned."""
+    keys = summarize_keys(rows)
     fields = [f"last_row.{name}" for name in LISTING_ORDER]
     fields += [f"{clean(f'last_row.{name}')} AS {name}" for name in ATTRIBUTES]
     return keys.selectExpr(KEY, "first_row", f"{struct(*fields)} AS last_row", "times_listed")

@@ -10,14 +10,14 @@ from rollcall.functions.periods import period
 from rollcall.functions.sql import exprs
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows
-from rollcall.operators.ids import DEFAULT_ID_TYPE, issue_ids
+from rollcall.operators.ids import DEFAULT_ID_TYPE, IssuedIds, issue_ids
 from rollcall.operators.registry import (
     first_seen,
     flag_active,
     latest_details,
+    number_listings,
     presence_rows,
     summarize_keys,
-    summarize_listings,
 )
 from rollcall.plans.intake import IntakeLog
 from rollcall.schema import PRESENCE, TAXPAYERS, WORKBOOK_ORDER
@@ -40,10 +40,10 @@ class Build:
 
 
 def _derive(
-    rows: DataFrame, keys: DataFrame, newest: int, names: Sequence[str], distinct: bool, id_type: str
+    rows: DataFrame, ids: IssuedIds, newest: int, names: Sequence[str], distinct: bool, id_type: str
 ) -> tuple[dict, int]:
-    """Number the ``keys`` of the valid ``rows``. Returns the named tables and the number of taxpayers."""
-    ids, tables = issue_ids(keys), {}
+    """The named tables from the valid ``rows`` and their numbered keys, and the number of taxpayers."""
+    tables = {}
     ids.check_fit(id_type)
     if TAXPAYERS in names:
         tables[TAXPAYERS] = flag_active(latest_details(ids.keys, id_type), newest)
@@ -89,11 +89,8 @@ def build_from_listings(
     recorded with the release; ids that outgrow it are an error.
     """
     rows = valid_rows(listings)
-    if TAXPAYERS in tables:
-        keys, newest = summarize_listings(listings), newest_period(listings)
-    else:
-        keys, newest = first_seen(rows), NO_PERIOD
-    derived = _derive(rows, keys, newest, tables, distinct_presence, id_type)
+    ids, newest = number_listings(listings) if TAXPAYERS in tables else (issue_ids(first_seen(rows)), NO_PERIOD)
+    derived = _derive(rows, ids, newest, tables, distinct_presence, id_type)
     return _publish(Versions(listings.sparkSession, out_dir), *derived, id_type=id_type)
 
 
@@ -135,7 +132,8 @@ class WorkbookRegistry:
         """
         reading = self.intakes.record(self.landing.files() if files is None else files, reuse_scans)
         rows, newest = self.intakes.rows(reading), newest_period(reading.read("files"))
-        derived = _derive(rows, summarize_keys(rows, WORKBOOK_ORDER), newest, tables, distinct_presence, self.id_type)
+        ids = issue_ids(summarize_keys(rows, WORKBOOK_ORDER))
+        derived = _derive(rows, ids, newest, tables, distinct_presence, self.id_type)
         return _publish(self.releases, *derived, intake=reading.number, id_type=self.id_type)
 
     def is_current(self, files: DataFrame) -> bool:
