@@ -3,7 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from rollcall.llm import curriculum, decontamination, html_text, repeats, sharding, simhash, token_counts, toxicity
+from rollcall.llm import (
+    curriculum,
+    decontamination,
+    divergence,
+    html_text,
+    infilling,
+    language,
+    repeats,
+    sharding,
+    simhash,
+    token_counts,
+    toxicity,
+)
 from rollcall.llm.frames import utf8
 from rollcall.llm.url_filter import judge_urls
 
@@ -16,6 +28,8 @@ MIX_BUDGET, MAX_PASSES = 1.5, 2
 
 # A quarter of the labels is kept from training, to measure the model by.
 HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 4 = 2, false)"
+# Languages are measured on a third of the documents.
+LANGUAGE_HELD_OUT = "coalesce(crc32(binary(string(doc_id))) % 3 = 1, false)"
 
 
 def read(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -93,3 +107,36 @@ def page_texts(spark: SparkSession, data_dir: str) -> DataFrame:
     """The main text of each page."""
     pages = read(spark, data_dir, "pages").select("page_id", "url", "html")
     return html_text.extract_text(pages).select("page_id", "url", "text", "n_chars")
+
+
+def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The likeliest language of each document, and whether its margin is too narrow to rely on."""
+    docs = read(spark, data_dir, "documents")
+    model = language.train(docs.where(f"NOT {LANGUAGE_HELD_OUT}"))
+    return language.identify_languages(docs.select("doc_id", "text"), model).selectExpr(
+        "doc_id",
+        f"{LANGUAGE_HELD_OUT} AS held_out",
+        "best_language AS lang_pred",
+        "score",
+        "margin",
+        "language != best_language AS rejected",
+    )
+
+
+def source_divergences(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each language and source: the other sources by their divergence, and its ten most telling terms."""
+    return divergence.audit_sources(read(spark, data_dir, "documents"))
+
+
+def infilled_digests(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How each document is cut for fill-in-the-middle, with digests of the output and of the text read back."""
+    infilled = infilling.fill_in_middle(read(spark, data_dir, "documents").select("doc_id", "text"))
+    return infilled.select(
+        "doc_id",
+        F.col("n_units").alias("n"),
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"),
+        F.sha2(infilling.restored_text(), 256).alias("restored_sha256"),
+    )

@@ -5,6 +5,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from pyspark.sql.types import DataType
 from rollcall.llm.frames import utf8
 
 SHINGLE_SEED = 42
+RANGE_BYTES = 2 << 20
 
 
 def map_texts(column: str | Column, prepare: Callable[[], Callable[[bytes], object]], result: str) -> Column:
@@ -52,3 +54,22 @@ def shingle_hashes(data: bytes, width: int) -> np.ndarray:
 def slices(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
     """Consecutive parts of an array, so that work on a very long text needs no more memory than on a short one."""
     return (values[start:start + size] for start in range(0, len(values), size))
+
+
+def row_ranges(texts: pa.Array) -> Iterator[slice]:
+    """Consecutive rows with about ``RANGE_BYTES`` of text, for work that needs many bytes per byte. None is cut."""
+    sizes = pc.binary_length(texts).to_numpy().astype(np.int64)
+    firsts = np.flatnonzero(np.diff((sizes.cumsum() - sizes) // RANGE_BYTES, prepend=-1)).tolist()
+    return map(slice, firsts, [*firsts[1:], len(texts)])
+
+
+def flat_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of some texts without nulls, end to end, and where each starts and the last one ends."""
+    _, offsets, data = (wide := texts.cast(pa.large_binary())).buffers()
+    bounds = np.frombuffer(offsets, np.int64)[wide.offset:wide.offset + len(wide) + 1]
+    return np.frombuffer(data or b"", np.uint8)[bounds[0]:bounds[-1]], bounds - bounds[0]
+
+
+def cut_at(data: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The strings between consecutive ``bounds`` of some bytes, which are not copied."""
+    return pa.StringArray.from_buffers(len(bounds) - 1, pa.py_buffer(bounds.astype(np.int32)), pa.py_buffer(data))

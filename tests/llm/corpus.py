@@ -2,14 +2,18 @@
 
 import random
 
+import duckdb
 import pyarrow.parquet as pq
 
+from tests.compare import assert_same_rows, rows_of
+
 DOCUMENTS = "doc_id BIGINT, text STRING, source STRING"
 
 # Names that the operators use for their own columns.
 CLASHING = (
     "size shard slot score offending position node bucket weight value host path rule verdict n_tokens n_chars "
-    "count rank group bytes token row id _key _facts"
+    "count rank group bytes token row id _key _facts term item part p q total lot seat margin language form output "
+    "n_units _infilled"
 ).split()
 
 
@@ -41,6 +45,15 @@ def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     return [tuple(row.values()) for row in rows]
 
 
+def assert_matches_statement(frame, statement: str, data_dir: str) -> None:
+    """The same columns and rows as a DuckDB statement over the folder's documents gives."""
+    with duckdb.connect() as connection:
+        connection.register("documents", pq.read_table(f"{data_dir}/documents.parquet"))
+        expected = connection.sql(statement)
+        assert frame.columns == expected.columns
+        assert_same_rows(rows_of(frame), expected.fetchall())
+
+
 def classes_by_brute_force(rows: list[tuple], linked) -> list[tuple]:
     """For ``(doc_id, value)`` rows: each id with the least id that a chain of linked values reaches."""
     groups: list[list[tuple]] = []
