@@ -1,53 +1,29 @@
 """The main text of web pages, by two passes of rules over their blocks.
 
-The first pass judges each block alone, by its length, link density and stop-word density, and by what its
-markup says it is. The second gives the blocks that stayed ambiguous, mostly short ones, the label of their
+The first pass judges each block alone, by its length, link density and stop-word density, and by where on the
+page it stands. The second gives the blocks that stayed ambiguous, mostly short ones, the label of their
 nearest decided neighbours. See Pomikálek, "Removing Boilerplate and Duplicate Content from Web Corpora" (2011).
 """
 
 import itertools
 import re
 import string
-from collections import Counter
 from dataclasses import dataclass
-from html.parser import HTMLParser
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from rollcall.llm.html_blocks import Page, split_page
+from rollcall.llm.html_layout import ARTICLE, FURNITURE, OUTSIDE, UNMARKED, locate_blocks
 from rollcall.llm.stop_words import STOP_WORDS
 from rollcall.llm.texts import decode, map_texts
 from rollcall.session import spread_scan
 
 GOOD, BAD, NEARLY_GOOD, SHORT = "good", "bad", "nearly good", "short"
 
-# HTML elements by what they mean for the text.
-_BLOCKS = frozenset(
-    "address article aside blockquote body caption center dd details dialog div dl dt fieldset figcaption figure "
-    "footer form h1 h2 h3 h4 h5 h6 header hgroup hr legend li main menu nav ol p pre section summary table tbody "
-    "td tfoot th thead tr ul".split()
-)
-_VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
-_UNSEEN = frozenset(
-    "audio button canvas iframe noscript object script select style svg template textarea title video".split()
-)
-_FURNITURE = frozenset("aside dialog footer form header menu nav".split())
-_CONTAINERS = frozenset("div section td".split())
-_HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
-_ENDED_BY_A_SIBLING = frozenset("dd dt li td th tr".split())
-
-# Words in a class, id or role that mark page furniture, and those that mark the article.
-_FURNITURE_WORDS = frozenset(
-    "ad ads advert advertisement alert banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies share sidebar social sponsored subscribe toolbar widget".split()
-)
-_ARTICLE_NAMES = frozenset(
-    "article article-body article-content articlebody content entry entry-content main main-content post post-body "
-    "post-content story".split()
-)
-_STATE_PREFIXES = ("has-", "no-", "with-", "tag-", "category-")
+# What ends a sentence in Latin, Cyrillic, CJK, Arabic and Indic scripts, before any closing quotes or brackets.
+_SENTENCE_END = re.compile(r"""[.!?…。！？؟।]["'”’»」)\]]*\Z""")
 
 
 @dataclass(frozen=True)
@@ -63,135 +39,45 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-class _Context(NamedTuple):
-    """What the open elements say about the text inside them."""
+class Measures(NamedTuple):
+    """What the rules know of a block."""
 
-    tag: str = ""
-    unseen: bool = False
-    furniture: bool = False
-    link: bool = False
-    heading: bool = False
-    # 2 inside <article>, 1 inside another container that is named as the main one.
-    article: int = 0
-    # The number of the innermost element that groups blocks; 0 directly in the body.
-    container: int = 0
-
-
-class Block(NamedTuple):
-    text: str
+    length: int
     link_density: float
-    context: _Context
-
-
-class _BlockSplitter(HTMLParser):
-    """Cuts a page at block elements, forgiving unclosed and stray tags as a browser does."""
-
-    def __init__(self):
-        super().__init__(convert_charrefs=True)
-        self.blocks: list[Block] = []
-        self._open, self._open_tags = [_Context()], Counter()
-        self._numbers = itertools.count(1)
-        self._parts: list[str] = []
-        self._link_length, self._context, self._after_break = 0, _Context(), False
-
-    def handle_starttag(self, tag, attrs):
-        if tag == "br":
-            self._line_break()
-        elif tag in _BLOCKS:
-            self._end_block()
-            self._close("p")
-            if tag in _ENDED_BY_A_SIBLING and self._open[-1].tag == tag:
-                self._close(tag)
-        elif tag == "a":
-            self._close("a")
-        if tag not in _VOID:
-            self._open.append(_inside(self._open[-1], tag, dict(attrs), next(self._numbers)))
-            self._open_tags[tag] += 1
-
-    def handle_endtag(self, tag):
-        if tag in _BLOCKS:
-            self._end_block()
-        self._close(tag)
-
-    def handle_data(self, data):
-        context = self._open[-1]
-        if context.unseen:
-            return
-        self._parts.append(data)
-        if not data.isspace():
-            self._context, self._after_break = context, False
-            self._link_length += len(data.strip()) if context.link else 0
-
-    def parse_marked_section(self, start, report=1):
-        return self.parse_bogus_comment(start, report)
-
-    def close(self):
-        super().close()
-        self._end_block()
-
-    def _line_break(self):
-        """One line break is white space; two in a row part paragraphs."""
-        if self._after_break:
-            self._end_block()
-        self._parts.append(" ")
-        self._after_break = True
-
-    def _close(self, tag):
-        if self._open_tags[tag]:
-            while (closed := self._open.pop().tag) != tag:
-                self._open_tags[closed] -= 1
-            self._open_tags[tag] -= 1
-
-    def _end_block(self):
-        if text := " ".join("".join(self._parts).split()):
-            self.blocks.append(Block(text, self._link_length / len(text), self._context))
-        self._parts, self._link_length, self._after_break = [], 0, False
-
-
-def _inside(outer: _Context, tag: str, attributes: dict[str, str | None], number: int) -> _Context:
-    """The context within a new element."""
-    labels = " ".join(attributes.get(name) or "" for name in ("class", "id", "role", "itemprop")).lower().split()
-    names = [] if tag in ("html", "body") else [name for name in labels if not name.startswith(_STATE_PREFIXES)]
-    marked = any(not _FURNITURE_WORDS.isdisjoint(re.split(r"[^a-z]+", name)) for name in names)
-    hidden = "hidden" in attributes or "display:none" in (attributes.get("style") or "").replace(" ", "")
-    # The header of an article holds its title; any other is the site's.
-    furniture = tag in _FURNITURE and not (tag == "header" and outer.article == 2)
-    named_main = tag == "main" or (tag in _BLOCKS and not _ARTICLE_NAMES.isdisjoint(names))
-    return _Context(
-        tag,
-        unseen=outer.unseen or tag in _UNSEEN or hidden or (marked and tag not in _BLOCKS),
-        furniture=outer.furniture or furniture or marked,
-        link=outer.link or (tag == "a" and "href" in attributes),
-        heading=outer.heading or tag in _HEADINGS,
-        article=max(outer.article, 2 if tag == "article" else int(named_main)),
-        container=number if tag in _CONTAINERS else outer.container,
-    )
-
-
-def split_blocks(html: str) -> list[Block]:
-    """The visible blocks of a page in order, with references decoded and white space collapsed."""
-    splitter = _BlockSplitter()
-    # Python refuses to read a number of thousands of digits, and no character has one.
-    splitter.feed(re.sub(r"&#\d{100,};?", "�", html))
-    splitter.close()
-    return splitter.blocks
-
-
-def _judge_alone(block: Block, in_article: bool, rules: BlockRules) -> str:
-    """The first pass."""
-    if block.context.furniture:
+    stop_density: float
+    is_sentence: bool
+    is_heading: bool
+
+
+def _measure(page: Page, rules: BlockRules) -> list[Measures]:
+    """In a language whose stop words are unknown, sentences and text in other scripts count as rich in them."""
+    measures = []
+    for text, link_density, element in page.blocks:
+        words = text.lower().split()
+        stop_density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
+        is_sentence, is_heading = bool(_SENTENCE_END.search(text[-8:])), bool(page.elements[element].heading)
+        measures.append(Measures(len(text), link_density, stop_density, is_sentence, is_heading))
+    longer = [each for each in measures if each.length >= rules.short_length]
+    if sum(each.length * (each.stop_density - rules.low_stop_density) for each in longer) >= 0:
+        return measures
+    return [
+        each._replace(stop_density=1.0) if each.is_sentence or len(block.text.encode()) > 1.5 * each.length else each
+        for each, block in zip(measures, page.blocks)
+    ]
+
+
+def judge_alone(block: Measures, place: str, rules: BlockRules) -> str:
+    """The first pass. Within an article, a heading or a sentence may well be a link."""
+    if place in (FURNITURE, OUTSIDE):
         return BAD
-    link_limit = rules.max_link_density_in_article if in_article else rules.max_link_density
-    if block.link_density > link_limit and not (in_article and block.context.heading):
-        return BAD
-    if len(block.text) < rules.short_length:
+    if block.link_density > (rules.max_link_density_in_article if place == ARTICLE else rules.max_link_density):
+        return SHORT if place == ARTICLE and (block.is_heading or block.is_sentence) else BAD
+    if block.length < rules.short_length:
         return SHORT
-    words = block.text.lower().split()
-    stop_density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
-    if stop_density >= rules.high_stop_density and len(block.text) >= rules.long_length:
+    if block.stop_density >= rules.high_stop_density and block.length >= rules.long_length:
         return GOOD
-    # Within an article, a lack of stop words means a table or an unknown language, not boilerplate.
-    return NEARLY_GOOD if stop_density >= rules.low_stop_density or in_article else BAD
+    # Within an article, a lack of stop words means a table or a list, not boilerplate.
+    return NEARLY_GOOD if block.stop_density >= rules.low_stop_density or place == ARTICLE else BAD
 
 
 def _nearest(labels: list[str], edge: str, skipped: tuple[str, ...]) -> tuple[list[str], list[str]]:
@@ -203,7 +89,7 @@ def _nearest(labels: list[str], edge: str, skipped: tuple[str, ...]) -> tuple[li
     return carried(labels), carried(labels[::-1])[::-1]
 
 
-def _inherit(blocks: list[Block], labels: list[str], edge: str) -> list[bool]:
+def inherit(blocks: list[Measures], labels: list[str], edge: str) -> list[bool]:
     """The second pass: which blocks stay. ``edge`` is the label assumed beyond the first and last block."""
     decided = zip(*_nearest(labels, edge, (SHORT, NEARLY_GOOD)))
     longer = zip(*_nearest(labels, edge, (SHORT,)))
@@ -211,37 +97,33 @@ def _inherit(blocks: list[Block], labels: list[str], edge: str) -> list[bool]:
     for block, label, around, near in zip(blocks, labels, decided, longer):
         if label == SHORT:
             # It needs text on both sides. One will do within an article, or after a heading.
-            one_sided = (edge == GOOD and near != (BAD, BAD)) or (block.context.heading and around[1] == GOOD)
+            one_sided = (edge == GOOD and near != (BAD, BAD)) or (block.is_heading and around[1] == GOOD)
             kept.append(one_sided or (BAD not in near and GOOD in around))
         else:
             kept.append(label == GOOD or (label == NEARLY_GOOD and GOOD in (*around, edge)))
     return kept
 
 
-def _kept_in_article(blocks: list[Block], rules: BlockRules) -> list[bool]:
-    """Both passes over an article, whose own ends vouch for the blocks next to them."""
-    return _inherit(blocks, [_judge_alone(block, True, rules) for block in blocks], GOOD)
-
-
-def _kept_in_page(blocks: list[Block], rules: BlockRules) -> list[bool]:
-    """Both passes over a page that marks no article. A container with a good block of its own is taken for one."""
-    labels = [_judge_alone(block, False, rules) for block in blocks]
-    telling = {block.context.container for block, label in zip(blocks, labels) if label == GOOD} - {0}
-    inside = [at for at, block in enumerate(blocks) if block.context.container in telling]
-    for at, stays in zip(inside, _kept_in_article([blocks[at] for at in inside], rules)):
-        labels[at] = GOOD if stays else BAD
-    return _inherit(blocks, labels, BAD)
+def _places(page: Page, blocks: list[Measures], rules: BlockRules) -> list[str]:
+    """Where each block stands. If no element claims the article, a group with a good block is taken for it."""
+    by_text = [judge_alone(block, UNMARKED, rules) for block in blocks]
+    places = locate_blocks(page, [label in (GOOD, NEARLY_GOOD) for label in by_text])
+    groups = [page.elements[block.element].group * (place == UNMARKED) for block, place in zip(page.blocks, places)]
+    telling = {group for group, label in zip(groups, by_text) if group and label == GOOD}
+    return [ARTICLE if group in telling else place for group, place in zip(groups, places)]
 
 
 def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     """The blocks of a page that both passes keep, one per line."""
-    blocks = split_blocks(html)
-    article = max((block.context.article for block in blocks if not block.context.furniture), default=0)
-    if article:
-        # An advert within the article is nobody's neighbour.
-        blocks = [block for block in blocks if block.context.article == article and not block.context.furniture]
-    kept = (_kept_in_article if article else _kept_in_page)(blocks, rules)
-    return "\n".join(block.text for block in itertools.compress(blocks, kept))
+    page = split_page(html)
+    blocks = _measure(page, rules)
+    places = _places(page, blocks, rules)
+    labels = [judge_alone(block, place, rules) for block, place in zip(blocks, places)]
+    # The article's blocks settle among themselves first: its ends vouch for them, and an advert is no neighbour.
+    inside = [at for at, place in enumerate(places) if place == ARTICLE]
+    for at, stays in zip(inside, inherit([blocks[at] for at in inside], [labels[at] for at in inside], GOOD)):
+        labels[at] = GOOD if stays else BAD
+    return "\n".join(block.text for block in itertools.compress(page.blocks, inherit(blocks, labels, BAD)))
 
 
 def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

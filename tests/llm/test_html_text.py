@@ -6,7 +6,7 @@ from hypothesis import given
 from hypothesis import strategies as st
 
 from rollcall.llm import jobs
-from rollcall.llm.html_text import extract_text, main_text
+from rollcall.llm.html_text import BAD, GOOD, NEARLY_GOOD, SHORT, extract_text, main_text
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import stored, table
 
@@ -56,6 +56,74 @@ def test_furniture_goes_even_if_it_reads_like_prose(container):
     assert main_text(page).split("\n") == ["Flood", "One & two three four", KEYWORDS, "5 < 6", STORY]
 
 
+SEQUEL = STORY.replace("river", "sea")
+TEASER = "Next week we will be in the hills, and you can read all of it in the paper on Sunday."
+RUSSIAN = "Ночью река поднялась, и к утру вода стояла у самой двери мельницы. " * 4 + "Потом она ушла."
+FINNISH = "Joki nousi yöllä, ja aamulla vesi oli jo myllyn ovella asti. " * 4 + "Sitten se laski."
+LINKED = "<a href='/r'>The report of the water board lists every house that was hit</a>."
+
+LAYOUTS = {
+    "wrapper named for its sidebar": (
+        f"<div class='content-sidebar-wrap'><article><p>{STORY}</article><div class='sidebar'>{SEQUEL}</div></div>",
+        [STORY],
+    ),
+    "article with a state": (f"<article class='post comments-open'><h1>Flood</h1><p>{STORY}", ["Flood", STORY]),
+    "page in a form": (f"<form>{MENU}<div><p>{STORY}<p>It is over.</div><footer>{SEQUEL}", [STORY, "It is over."]),
+    "article in a form": (f"<form>{MENU}<article><p>Short.</article><p>© 2020</form>", ["Short."]),
+    "article in a widget": (f"<div class='main'><div class='widget'><div class='post'><p>{STORY}", [STORY]),
+    "main in an unclosed menu": (f"<nav>{MENU}<main><p>{STORY}</main>", [STORY]),
+    "teaser beside the story": (f"<main><p>{STORY}</main><article><h2>Hills</h2><p>{TEASER}</article>", [STORY]),
+    "teaser within the story": (f"<main><p>{STORY}<article><h2>Hills</h2><p>{TEASER}</article></main>", [STORY]),
+    "teaser beside a bare story": (f"<div><p>{STORY}<p>{SEQUEL}</div><article>{TEASER}</article>", [STORY, SEQUEL]),
+    "story within the main part": (f"<main><p>Archive</p><article><p>{STORY}</article><p>{TEASER}</main>", [STORY]),
+    "list of posts": ("<main>" + f"<article><p>{STORY}</article>" * 3, [STORY] * 3),
+    "story in two containers": (
+        f"<div class='post-body'>{STORY}</div><div class='ad'>{TEASER}</div><div class='post-body'>The end.</div>",
+        [STORY, "The end."],
+    ),
+    "section named like furniture": (
+        f"<article><p>{STORY}<section id='related-work'><h2>Related work</h2><p>None.</section>"
+        f"<section class='related-posts'><h2>More</h2><p>{TEASER}</section><div class='share-this'>Tell a friend",
+        [STORY, "Related work", "None."],
+    ),
+    "words named like furniture": (
+        "<article><p>It was <span class='share-price'>12 euros</span> at noon.<p><span class='ad'>Buy <b>now</b>",
+        ["It was 12 euros at noon."],
+    ),
+    "sentence that is a link": (
+        f"<article><p>{STORY}<p>{LINKED}<p>{SEQUEL}{MENU}", [STORY, re.sub("<.*?>", "", LINKED), SEQUEL]
+    ),
+    "another script": (f"{MENU}<div>{RUSSIAN}</div><div>{KEYWORDS}</div>", [RUSSIAN]),
+    "another language": (f"{MENU}<div>{FINNISH}</div><div>{KEYWORDS}</div>", [FINNISH]),
+    "list of comments": (f"<article><p>{STORY}<ol class='commentlist'><li>{SEQUEL}</ol></article>", [STORY]),
+    "commentary": (f"<article><p>{STORY}<div class='commentary'>{SEQUEL}</div></article>", [STORY, SEQUEL]),
+    "comments that outweigh the story": (f"<article>Hi.</article><div id='comments'><article>{STORY * 99}", ["Hi."]),
+    "empty article": (f"<article></article><div>{STORY}</div><div id='comments'><article>{SEQUEL}", [STORY]),
+    "nothing but furniture": (f"{MENU}<div class='cookie-notice'>{STORY}</div><footer>{SEQUEL}</footer>", []),
+}
+
+
+@pytest.mark.parametrize("layout", LAYOUTS)
+def test_markup_is_weighed_against_the_text(layout):
+    page, lines = LAYOUTS[layout]
+    assert main_text(page).splitlines() == lines
+
+
+@given(st.lists(st.sampled_from([(GOOD, STORY), (NEARLY_GOOD, TEASER), (SHORT, "Hi"), (BAD, MENU), (BAD, KEYWORDS)])))
+def test_both_passes_agree_with_plain_loops(blocks):
+    def nearest(at: int, among: tuple[str, ...]) -> list[str]:
+        sides = reversed(blocks[:at]), blocks[at + 1:]
+        return [next((label for label, _ in side if label in among), BAD) for side in sides]
+
+    expected = []
+    for at, (label, text) in enumerate(blocks):
+        is_beside_good = GOOD in nearest(at, (GOOD, BAD))
+        is_within_text = BAD not in nearest(at, (GOOD, BAD, NEARLY_GOOD))
+        if label == GOOD or is_beside_good and (label == NEARLY_GOOD or label == SHORT and is_within_text):
+            expected.append(text)
+    assert main_text("".join(f"<p>{text}</p>" for _, text in blocks)).splitlines() == expected
+
+
 @given(st.lists(st.sampled_from([*"<>&#;/![]-\"= x9", "<p>", "</p>", "<a href>", "<article>", "<![", "&#x", "<br>"])))
 def test_no_markup_is_too_broken(parts):
     assert isinstance(main_text("".join(parts)), str)
