@@ -5,9 +5,11 @@ of the templates are hashed and joined. The windows that a document shares with
 form a match, and a match counts only if its slots are filled consistently: what was one name in the item must
 be one name in the document, and two names must stay two.
 
-Capitals are all that tells a name, so each window is also hashed with its names kept as words. That finds
-copies whose case was changed, and texts with capitals on most words. A name or number may also be replaced by
-one of more words, so each text is read a second time with such runs *joined*, and the better reading counts.
+Capitals are all that tells a name, so each window is hashed in several *views*: with capitalised function words
+as names too, and with all names kept as words. That finds renamings to Will or Al, copies whose case was changed,
+and texts with capitals on most words. A window that is nearly all numbers and units would fit any table of
+figures as a template, so it is matched by its literal tokens. A name or number may also be replaced by one of
+more words, so each text is read a second time with such runs *joined*, and the better reading counts.
 
 A stock phrase, such as "which of the following is true of the", would pair every item that has it with every
 document that has it. Wherever such phrases cannot amount to a leak by themselves, they are therefore looked up
@@ -19,6 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+from numpy.lib.stride_tricks import sliding_window_view
 from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -27,7 +30,17 @@ from pyspark.sql.types import StructType
 
 from rollcall.functions.sql import exprs
 from rollcall.llm.frames import join_counted, utf8, without_ids
-from rollcall.llm.templates import NAME, UNIT, WORD, Tokenizer, joined_runs, templates_of, window_hashes
+from rollcall.llm.templates import (
+    DOUBTFUL,
+    KIND_BITS,
+    KIND_MASK,
+    NAME,
+    WORD,
+    Tokenizer,
+    joined_runs,
+    templates_of,
+    window_hashes,
+)
 from rollcall.llm.texts import decode
 from rollcall.operators.skew import salted_join
 from rollcall.session import spread_scan, stage
@@ -50,7 +63,7 @@ class MatchRules:
     """When shared windows amount to a leak. Lengths count tokens."""
 
     window: int = 8
-    # A window with fewer real words than this says too little.
+    # A template with fewer real words than this says too little, so such a window must match literally.
     min_words: int = 4
     # The share of a match's slots that must follow one one-to-one renaming.
     min_consistency: float = 0.75
@@ -59,6 +72,23 @@ class MatchRules:
     min_coverage: float = 0.6
 
 
+def _kind(code: str) -> str:
+    return f"({code} & {KIND_MASK})"
+
+
+def _differ(first_code: str, second_code: str) -> str:
+    """Whether two tokens differ by more than their case."""
+    return f"shiftright({first_code}, {KIND_BITS}) != shiftright({second_code}, {KIND_BITS})"
+
+
+def _telling_views(templates: np.ndarray, width: int, rules: MatchRules) -> np.ndarray:
+    """For each view and window of an item, whether it has enough words. Of several views the last is the literal."""
+    telling = sliding_window_view(templates > KIND_MASK, width, axis=1).sum(axis=2) >= rules.min_words
+    if len(telling) > 1:
+        telling[-1] = ~telling[-2]
+    return telling
+
+
 def _windows(
     texts: DataFrame, rules: MatchRules, sieve: Broadcast | None = None, widths: Sequence[int] = ()
 ) -> DataFrame:
@@ -70,18 +100,16 @@ def _windows(
 
     def of_reading(codes: np.ndarray, is_joined: bool, bits: np.ndarray | None) -> Iterator[tuple]:
         codes, tokens = joined_runs(codes) if is_joined else (codes, range(len(codes)))
-        templates = templates_of(codes)[:1 if is_joined else 2]
+        templates = templates_of(codes, 1) if is_joined else templates_of(codes)
         for width in widths if sieve else [min(rules.window, len(codes))]:
-            if not rules.min_words <= width <= len(codes):
+            if not (rules.min_words <= width <= len(codes) or 0 < width == len(codes)):
                 continue
             hashes = window_hashes(templates, width)
             bit = (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
-            passed = bits[bit >> 6] >> (bit & 63) & 1 > 0 if sieve else np.ones(bit.shape, bool)
-            passed[1:] &= hashes[:1] != hashes[1:]
-            for view, start in zip(*np.nonzero(passed)):
-                if np.count_nonzero(templates[view, start:start + width] > UNIT) >= rules.min_words:
-                    window, filling = hashes.view(np.int64)[view, start], codes[start:start + width].view(np.int64)
-                    yield is_joined, len(codes), window, width, start, tokens[start], filling
+            passed = bits[bit >> 6] >> (bit & 63) & 1 > 0 if sieve else _telling_views(templates, width, rules)
+            for start, window in set(zip(np.nonzero(passed)[1].tolist(), hashes.view(np.int64)[passed].tolist())):
+                filling = codes[start:start + width].view(np.int64)
+                yield is_joined, len(codes), window, width, start, tokens[start], filling
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer, bits = Tokenizer(), sieve.value if sieve else None
@@ -135,6 +163,10 @@ def _shared_windows(seen: DataFrame, items: DataFrame) -> DataFrame:
         pairs = shared.select("doc", "item").distinct()
         wanted = salted_join(pairs, items.where("is_stock"), ["item"], spread_by=["doc"])
         shared = shared.unionByName(wanted.join(seen, ["doc", *_WINDOW_KEY]))
+    # One function word in place of another is no renaming.
+    was, now = "code", "doc_codes[at]"
+    swapped = f"{_kind(was)} = {DOUBTFUL} AND {_kind(now)} = {DOUBTFUL} AND {_differ(was, now)}"
+    shared = shared.where(f"NOT array_contains(transform(codes, (code, at) -> {swapped}), true)")
     return shared.withColumns({"doc_id": F.col("doc.id"), "item_id": F.col("item.id")})
 
 
@@ -143,8 +175,9 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
 
     ``coverage`` is the share of the item's tokens that were matched, ``first_token`` where the earliest match
     starts in the document, and ``changed_slots`` how many numbers, names and units differ: 0 for a plain copy.
-    Rows that share an id, null included, count as one document or item. Null and empty texts match
-    nothing, and neither does an item with fewer than ``rules.min_words`` words.
+    Rows that share an id, null included, count as one document or item. A text without tokens matches
+    nothing. An item of fewer than ``rules.min_words`` tokens occurs by chance in any long text, so it is
+    leaked by the documents that consist of just those tokens.
     """
     items = stage(_windows(benchmark.selectExpr("item_id AS id", "text"), rules), "item-windows")
     widths = [width for width, in items.select("width").distinct().collect()]
@@ -159,19 +192,21 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
         "min(token) AS first_token",
         "max(length) AS length",
     ))
-    slots = f"filter(tokens, token -> (token.was & 3) != {WORD})"
+    changed = f"filter(tokens, token -> {_differ('token.was', 'token.now')})"
+    # A capitalised function word is a slot only if some change has it on either side.
+    is_involved = "exists(changed, other -> other.was = token.was OR other.now = token.now)"
+    slots = f"filter(tokens, token -> {_kind('token.was')} NOT IN ({WORD}, {DOUBTFUL}) OR {is_involved})"
     # Two numbers may well become equal; two names may not.
-    clash = f"""IF(other.was = slot.was, shiftright(other.now, 2) != shiftright(slot.now, 2),
-                   other.now = slot.now AND (slot.was & 3) = {NAME})"""
+    clash = f"""IF(other.was = slot.was, {_differ('other.now', 'slot.now')},
+                   other.now = slot.now AND {_kind('slot.was')} IN ({NAME}, {DOUBTFUL}))"""
     clashes = f"size(filter(slots, slot -> exists(slots, other -> other.at < slot.at AND {clash})))"
-    filled = matches.withColumn("slots", F.expr(slots))
+    filled = matches.withColumn("changed", F.expr(changed)).withColumn("slots", F.expr(slots))
     consistent = filled.where(f"{clashes} <= {1 - rules.min_consistency}D * size(slots)")
-    changed = "filter(slots, slot -> shiftright(slot.was, 2) != shiftright(slot.now, 2)).at"
     readings = consistent.groupBy("doc_id", "item_id", "is_joined").agg(*exprs(
         "size(array_distinct(flatten(collect_set(tokens.at)))) / max(length) AS coverage",
         "max(size(tokens)) AS longest_match",
         "min(first_token) AS first_token",
-        f"size(array_distinct(flatten(collect_set({changed})))) AS changed_slots",
+        "size(array_distinct(flatten(collect_set(changed.at)))) AS changed_slots",
     ))
     leaks = readings.where(f"longest_match >= {rules.long_match} OR coverage >= {rules.min_coverage}D")
     best = "max_by(struct(coverage, longest_match, first_token, changed_slots), struct(coverage, NOT is_joined))"

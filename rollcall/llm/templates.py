@@ -1,14 +1,28 @@
 """Texts as templates: lower-cased words, with a typed placeholder for each number, name and unit.
 
-A token is a run of letters, a number such as ``1,250.5``, or a sign such as ``$``. Its *code* is a hash of its
-lower-cased text, with its kind in the two lowest bits. A name is a capitalised word that is no function word.
+A token is a run of letters, a number such as ``1,250.5``, a sign such as ``$``, an operator between two numbers,
+or one character of a script without spaces. Its *code* is a hash of its lower-cased text, with its kind in the
+lowest bits. A name is a capitalised word that is no function word. A capitalised function word is ``DOUBTFUL``:
+it may open a sentence, or be a name such as Will or Al.
 """
 
+import unicodedata
+
 import numpy as np
 
 from rollcall.llm.stop_words import STOP_WORDS
 
-WORD, NAME, NUMBER, UNIT = range(4)
+WORD, NAME, NUMBER, UNIT, DOUBTFUL = range(5)
+KIND_BITS = 3
+KIND_MASK = (1 << KIND_BITS) - 1
+
+# The views of a text, loosest first: for each kind its placeholder, or WORD if its tokens stand for themselves.
+VIEWS = np.array([
+    [WORD, NAME, NUMBER, UNIT, NAME],
+    [WORD, NAME, NUMBER, UNIT, WORD],
+    [WORD, WORD, NUMBER, UNIT, WORD],
+    [WORD, WORD, WORD, WORD, WORD],
+], np.uint64)
 
 # Spelled-out numbers, and the units that questions commonly swap. A plural s is understood.
 _NUMBER_WORDS = (
@@ -21,8 +35,10 @@ _UNIT_WORDS = (
     "ml l liter litre gallon second minute hour day week month year mph kph".split()
 )
 _UNIT_SIGNS = "$€£¥%°"
+_OPERATORS = "+-−*×/÷^=<>"
 
-_OTHER, _WITHIN_NUMBERS, _LETTER, _DIGIT, _SIGN = range(5)
+# Classes of characters. From _LETTER on they make tokens, and from _SIGN on one each.
+_OTHER, _LETTER, _DIGIT, _SIGN, _OPERATOR, _IDEOGRAPH = range(6)
 _MULTIPLIER = 0x9E3779B97F4A7C15
 # Long texts are tokenized in pieces of so many characters, which bounds the memory needed.
 _PIECE = 1 << 16
@@ -30,10 +46,17 @@ _PIECE = 1 << 16
 
 def _class_of(character: str) -> int:
     if character.isalpha():
-        return _LETTER
+        return _IDEOGRAPH if unicodedata.east_asian_width(character) == "W" else _LETTER
     if character.isdigit():
         return _DIGIT
-    return _SIGN if character in _UNIT_SIGNS else _WITHIN_NUMBERS if character in ".,:/" else _OTHER
+    return _SIGN if character in _UNIT_SIGNS else _OPERATOR if character in _OPERATORS else _OTHER
+
+
+def _counted_tokens(classes: np.ndarray) -> np.ndarray:
+    """Which tokens count. An operator does only between two numbers, since elsewhere it is a dash or markup."""
+    counts = classes != _OPERATOR
+    counts[1:-1] |= (classes[:-2] == _DIGIT) & (classes[2:] == _DIGIT)
+    return counts
 
 
 class Tokenizer:
@@ -42,6 +65,7 @@ class Tokenizer:
     def __init__(self):
         characters = list(map(chr, range(1 << 16)))
         self._classes = np.array(list(map(_class_of, characters)), np.uint8)
+        self._is_separator = np.isin(characters, list(".,:/"))
         self._lowered = np.array([ord(character.lower()[0]) for character in characters], np.uint64)
         capitals = np.where(list(map(str.isupper, characters)), NAME, WORD)
         kinds = np.select([self._classes == _DIGIT, self._classes == _SIGN], [NUMBER, UNIT], capitals)
@@ -63,39 +87,46 @@ class Tokenizer:
                 end = max(text.rfind(space, start, end) for space in " \n") + 1 or end
             hashes, kinds = self._tokens(text[start:end])
             nearest = self._listed[:-1].searchsorted(hashes)
-            pieces.append(hashes | np.where(self._listed[nearest] == hashes, self._listed_kinds[nearest], kinds))
+            listed = self._listed_kinds[nearest]
+            listed[(listed == WORD) & (kinds == NAME)] = DOUBTFUL
+            pieces.append(hashes | np.where(self._listed[nearest] == hashes, listed, kinds))
             start = end
         return np.concatenate(pieces)
 
     def _tokens(self, text: str) -> tuple[np.ndarray, np.ndarray]:
-        """Each token's hash, with the two lowest bits free, and the kind that its first character suggests."""
+        """Each token's hash, with the bits of its kind free, and the kind that its first character suggests."""
         points = np.minimum(np.frombuffer(f" {text}".encode("utf-32-le"), np.uint32), 0xFFFF, dtype=np.int64)
         classes = self._classes[points]
-        is_digit, inner = classes == _DIGIT, classes[1:-1]
-        inner[(inner == _WITHIN_NUMBERS) & is_digit[:-2] & is_digit[2:]] = _DIGIT
-        edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] == _SIGN)) + 1
+        is_digit = classes == _DIGIT
+        between = np.flatnonzero(is_digit[:-2] & is_digit[2:]) + 1
+        classes[between[self._is_separator[points[between]]]] = _DIGIT
+        edges = np.flatnonzero((classes[1:] != classes[:-1]) | (classes[1:] >= _SIGN)) + 1
         # A polynomial over the whole text, summed by token and shifted back to the token's own start.
         sums = np.add.reduceat(self._lowered[points] * self._powers[:len(points)], edges)
         tokens = np.flatnonzero(classes[edges] >= _LETTER)
+        tokens = tokens[_counted_tokens(classes[edges[tokens]])]
         starts = edges[tokens]
         hashes = sums[tokens] * self._inverse_powers[starts] * np.uint64(_MULTIPLIER)
-        return (hashes ^ hashes >> np.uint64(32)) << np.uint64(2), self._kind_by_initial[points[starts]]
+        return (hashes ^ hashes >> np.uint64(32)) << np.uint64(KIND_BITS), self._kind_by_initial[points[starts]]
 
 
 def joined_runs(codes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The codes with each run of names or of numbers, such as ``Mary Jane``, as one; and where each starts."""
-    kinds = codes & np.uint64(3)
-    opens = (kinds == WORD) | (kinds == UNIT)
+    kinds = codes & np.uint64(KIND_MASK)
+    slots = VIEWS[0, kinds]
+    opens = (slots == WORD) | (slots == UNIT)
     opens[:1] = True
-    opens[1:] |= kinds[1:] != kinds[:-1]
+    opens[1:] |= slots[1:] != slots[:-1]
     starts = np.flatnonzero(opens)
-    return np.add.reduceat(codes - kinds, starts) | kinds[starts], starts
+    # A run stays doubtful only if it has no sure name.
+    return np.add.reduceat(codes - kinds, starts) | np.minimum.reduceat(kinds, starts), starts
 
 
-def templates_of(codes: np.ndarray) -> np.ndarray:
-    """Two rows: the template, and the same with its names kept as words. A placeholder is just its kind."""
-    kinds = codes & np.uint64(3)
-    return np.stack([np.where(kinds == WORD, codes, kinds), np.where(kinds <= NAME, codes - kinds, kinds)])
+def templates_of(codes: np.ndarray, views: int = len(VIEWS)) -> np.ndarray:
+    """A row for each of the first so many ``VIEWS``. A placeholder is just its kind, and a word its bare hash."""
+    kinds = codes & np.uint64(KIND_MASK)
+    slots = VIEWS[:views].take(kinds.view(np.int64), axis=1)
+    return np.where(slots == WORD, codes - kinds, slots)
 
 
 def window_hashes(templates: np.ndarray, width: int) -> np.ndarray:

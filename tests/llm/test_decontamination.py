@@ -1,8 +1,11 @@
+import random
+
 from rollcall.llm import decontamination, jobs
 from rollcall.llm.decontamination import drop_leaks, find_leaks
 from rollcall.llm.templates import NAME, NUMBER, UNIT, WORD, Tokenizer
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import odd_rows, prose, stored, table
+from tests.llm.plain_leaks import VOCABULARY, kind_of, leaked_share
 
 ITEMS = "item_id BIGINT, text STRING"
 
@@ -78,6 +81,61 @@ def test_names_and_numbers_may_change_their_number_of_words(spark):
         assert rows_of(leaks, "doc_id", "item_id", "coverage", "first_token") == [(1, 7, 1.0, 5)]
 
 
+def test_items_with_few_words_are_found_without_condemning_other_figures(spark):
+    items = [
+        "What is 12 + 34 * 56 - 78 / 90 + 11?",
+        "Convert 5 miles 300 yards to meters.",
+        "Find the median: 3, 14, 15, 92, 65, 35, 89, 79, 32, 38, 46, 26",
+        "小明有5个苹果，他给了小红2个，还剩几个？",
+        "Is it?",
+    ]
+    changed = ["What is 7 + 8 * 9 - 10 / 2 + 1?", "他说：小明有9个苹果，他给了小红4个，还剩几个？"]
+    clean = ["What is 1 2 3 4 5 6?", "Walk 2 km 30 feet to school.", "Scores: " + ", ".join(map(str, range(40))), "小明很好"]
+    texts = [f"{prose(1, 16)} {text} {prose(2, 16)}" for text in items + changed + clean] + ["is it"]
+    docs = table(spark, [(at, text, None) for at, text in enumerate(texts)])
+    leaks = find_leaks(docs, table(spark, list(enumerate(items)), ITEMS))
+    assert rows_of(leaks.selectExpr("doc_id", "item_id", "changed_slots > 0")) == [
+        (0, 0, False), (1, 1, False), (2, 2, False), (3, 3, False), (5, 0, True), (6, 3, True), (11, 4, False)
+    ]
+
+
+def test_a_name_may_look_like_a_function_word(spark):
+    texts = [
+        QUESTION.format("Will", "Al", "Carol", 3, "miles"),
+        QUESTION.format("Al Fox", "Will", "Bo", 9, "km"),
+        BENCHMARK[0][1],
+        QUESTION.format("Will", "Will", "Will", 3, "miles"),
+        "This gas makes bread rise.",
+    ]
+    docs = table(spark, [(at, text, None) for at, text in enumerate(texts)])
+    leaks = find_leaks(docs, table(spark, [*BENCHMARK, (9, texts[0])], ITEMS)).where("doc_id != 1 OR item_id = 1")
+    assert rows_of(leaks, "doc_id", "item_id", "coverage") == [(0, 1, 1), (0, 9, 1), (1, 1, 1), (2, 1, 1), (2, 9, 1)]
+
+
+def test_random_rewrites_leak_as_plain_loops_say(spark):
+    rng, tokens = random.Random(1), VOCABULARY["word"] * 2 + sum(VOCABULARY.values(), [])
+    names = VOCABULARY["name"] + VOCABULARY["doubtful"]
+
+    def other_value(token: str) -> str:
+        return token if kind_of(token) == "word" else rng.choice(names if token in names else VOCABULARY[kind_of(token)])
+
+    def rewritten(item: list[str]) -> list[str]:
+        renamed = {token: other_value(token) for token in item}.get
+        change = rng.choice([str, str.lower, str.capitalize, other_value, renamed, renamed])
+        copy = [change(token) if rng.random() > 0.03 else rng.choice(tokens) for token in item]
+        copy.insert(rng.randint(0, 3 * len(copy)), rng.choice(names))
+        return rng.choices(tokens, k=rng.choice([0, 4])) + copy[:rng.choice([-1, -1, -1, 15])]
+
+    items = [rng.choices(tokens, k=length) for length in [2, 3, 4, 5, 7, 8, 9, 12, 16, 20, 25, 30]]
+    documents = [rewritten(item) for item in items * 12]
+    shares = [(doc, at, leaked_share(item, text)) for doc, text in enumerate(documents) for at, item in enumerate(items)]
+    expected = [row for row in shares if row[2]]
+    assert 0.3 * len(documents) < len(expected) < 0.9 * len(documents)
+    docs = table(spark, [(at, " ".join(text), None) for at, text in enumerate(documents)])
+    leaks = find_leaks(docs, table(spark, list(enumerate(map(" ".join, items))), ITEMS))
+    assert_same_rows(rows_of(leaks, "doc_id", "item_id", "coverage"), expected)
+
+
 def test_stock_phrases_pair_nothing_and_change_no_result(spark, as_if_large, monkeypatch):
     opening = "which of the following is true of the"
     items = [(at or None, f"{opening} {prose(at, 12)}") for at in range(30)]
