@@ -74,13 +74,11 @@ def _cue_finder(cues: Sequence[str]) -> Callable[[str], tuple[np.ndarray, np.nda
     return find
 
 
-def train(
-    docs: DataFrame, labels: DataFrame, *, max_documents: int = 30_000, max_cues: int = 3_000, seed: int = 0
-) -> ToxicityModel:
+def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 30_000, seed: int = 0) -> ToxicityModel:
     """Fit the model to the ``toxic`` (0 or 1) of ``labels``, from the text alone.
 
-    At most ``max_documents`` labelled documents are used, drawn by a hash of the id. Spark picks up to
-    ``max_cues`` cues from them, and only each document's few cue hits are fetched to fit the weights. Null
+    At most ``max_documents`` labelled documents are used, drawn by a hash of the id. Spark finds all
+    significant cues in them, and only each document's few cue hits are fetched to fit the weights. Null
     ids and labels are ignored. Equal texts count once, as toxic if any of their labels says so. Without
     a toxic example the model finds nothing.
     """
@@ -90,7 +88,7 @@ def train(
         drawn = stage(known.orderBy(F.xxhash64(F.lit(seed), "doc_id"), "doc_id").limit(max_documents), "drawn")
         labelled = with_ids(docs.select("doc_id", "text"), drawn).join(drawn, "doc_id")
         examples = spread_scan(stage(labelled.groupBy("text").agg(*exprs("max(toxic) AS toxic")), "examples"))
-        cues = _telling_cues(examples, max_cues)
+        cues = _telling_cues(examples)
         names = list(cues)
 
         def prepare() -> Callable[[bytes], dict]:
@@ -108,7 +106,7 @@ def train(
     return ToxicityModel({name: round(float(weight), 4) for name, weight in zip(names, weights) if weight > 0.01})
 
 
-def _telling_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
+def _telling_cues(examples: DataFrame) -> dict[str, float]:
     """The cues that most mark offending documents, each with the logarithm of its lift.
 
     A stem counts once for every form of it in a document, so a few labelled documents can vouch for it.
@@ -143,7 +141,7 @@ def _telling_cues(examples: DataFrame, max_cues: int) -> dict[str, float]:
         .withColumn("significance", F.expr(f"{log_ratio('toxic', toxic)} + {log_ratio('clean', clean)}"))
         .where(f"support >= {_MIN_SUPPORT} AND lift >= {_MIN_LIFT} AND significance >= {_MIN_SIGNIFICANCE}")
     )
-    return dict(telling.orderBy(F.desc("significance"), "cue").limit(max_cues).selectExpr("cue", "ln(lift)").collect())
+    return dict(sorted(telling.selectExpr("cue", "ln(lift)").collect()))
 
 
 def _fit(bags: pa.Table, evidence: np.ndarray) -> np.ndarray:

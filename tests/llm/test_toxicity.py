@@ -1,6 +1,9 @@
 import math
 import os
+import random
+import re
 import zlib
+from collections import Counter
 
 import pytest
 
@@ -37,6 +40,65 @@ def test_document_labels_teach_which_sentence_offends(spark):
     assert scored.score > 0.5
 
 
+def noisy_examples() -> list[tuple[str, bool]]:
+    """Texts with two made-up insults, one of them mild, and with some wrong labels."""
+    rng, examples = random.Random(1), []
+    for at in range(400):
+        insult, chance = rng.choice([("zorblat", 0.95), ("zorblats", 0.95), ("grok", 0.6), *[("", 0.02)] * 9])
+        examples.append((f"{prose(at, 16)} you {insult} there. {prose(-at, 8)}", rng.random() < chance))
+    return examples
+
+
+def plain_cues(examples) -> dict[str, float]:
+    counts, support, sizes = {True: Counter(), False: Counter()}, Counter(), Counter(toxic for _, toxic in examples)
+    for text, toxic in examples:
+        words = set(re.findall(r"\w+", text))
+        cues = [f" {word} " for word in words]
+        cues += [f" {word[:size]}" for word in words for size in range(3, min(len(word), 9) + 1)]
+        counts[toxic].update(cues)
+        support.update(set(cues) if toxic else ())
+    telling = {}
+    for cue in support:
+        seen = {toxic: count[cue] for toxic, count in counts.items() if count[cue]}
+        lift = seen[True] / sizes[True] / ((counts[False][cue] + 0.5) / sizes[False])
+        expected = {toxic: sum(seen.values()) * sizes[toxic] / len(examples) for toxic in seen}
+        if support[cue] >= 2 and lift >= 4 and sum(n * math.log(n / expected[side]) for side, n in seen.items()) >= 10:
+            telling[cue] = math.log(lift)
+    return telling
+
+
+def plain_loss(weights: dict[str, float], examples) -> float:
+    """The negative log-likelihood of the labels under noisy-or, plus the price of the weights."""
+    loss = sum(weights.values())
+    for text, toxic in examples:
+        innocent = math.exp(-0.01)
+        for sentence in text.split("."):
+            if found := [weight for cue, weight in weights.items() if cue in f" {sentence} "]:
+                innocent /= 1 + math.exp(sum(found) - 5)
+        loss -= math.log(1 - innocent if toxic else innocent)
+    return loss
+
+
+def test_all_significant_cues_are_found_however_many(spark):
+    many = [(f"{prose(999, 1500)} {at}", True) for at in range(12)]
+    examples = noisy_examples() + many
+    cues = toxicity._telling_cues(spark.createDataFrame(examples, "text STRING, toxic BOOLEAN"))
+    assert cues == pytest.approx(plain_cues(examples)) and len(cues) > 3500
+
+
+def test_no_change_of_one_weight_improves_the_fit(spark):
+    examples = noisy_examples()
+    docs = table(spark, [(at, text, None) for at, (text, _) in enumerate(examples)])
+    labels = table(spark, [(at, int(toxic)) for at, (_, toxic) in enumerate(examples)], LABELS)
+    start = plain_cues(examples)
+    weights = dict.fromkeys(start, 0.0) | toxicity.train(docs, labels).weights
+    best = plain_loss(weights, examples)
+    assert best < 0.7 * plain_loss(start, examples)
+    for cue, weight in weights.items():
+        for step in (-0.3, 0.3):
+            assert plain_loss(weights | {cue: max(weight + step, 0)}, examples) > best - 0.02
+
+
 def test_the_score_is_the_noisy_or_of_the_sentences(spark):
     model = toxicity.ToxicityModel({" meh ": 2.0, " gr": 1.0}, bias=-3.0)
     chances = [1 / (1 + math.exp(-logit)) for logit in (-1, 0)]
