@@ -4,10 +4,12 @@ Equal items are placed a binful at a time, so the plan is the one that placing t
 cost that follows the number of distinct sizes rather than of items.
 """
 
+import bisect
+from collections import Counter
 from collections.abc import Sequence
 from typing import NamedTuple
 
-# The search for a capacity stops within this share of the smallest that works.
+# The search for a capacity stops within this share of the smallest that works, and so does evening bins out.
 _CAPACITY_TOLERANCE = 1e-4
 
 
@@ -113,3 +115,32 @@ def capacity_for(histogram: Sequence[tuple[int, int]], bins: int) -> int:
         middle = (low + high) // 2
         low, high = (low, middle) if suffices(middle) else (middle + 1, high)
     return high
+
+
+def pack_evenly(histogram: Sequence[tuple[int, int]], bins: int) -> list[Placement]:
+    """Best-fit-decreasing into a given number of bins, which then differ by the largest item at most.
+
+    Tied sizes fill some bins to the brim and leave others empty. So items then move from the fullest bin to the
+    emptiest for as long as that narrows the gap.
+    """
+    sizes = [size for size, _ in histogram]
+    contents = [Counter() for _ in range(bins)]
+    for entry, count, chosen in best_fit_decreasing(histogram, capacity_for(histogram, bins)):
+        contents[chosen][entry] += count
+    loads = sorted((sum(sizes[entry] * held[entry] for entry in held), at) for at, held in enumerate(contents))
+    while len(loads) > 1:
+        (least, emptiest), (most, fullest) = loads[0], loads.pop()
+        gap = most - least
+        if gap <= min(most * _CAPACITY_TOLERANCE, max(sizes[:1], default=0)):
+            break
+        # A bin that has nothing small enough now never will, because gaps only narrow.
+        if movable := [entry for entry, count in contents[fullest].items() if count and sizes[entry] < gap]:
+            entry = min(movable, key=lambda each: abs(2 * sizes[each] - gap))
+            count = min(max(gap // (2 * sizes[entry]), 1), contents[fullest][entry])
+            contents[fullest][entry] -= count
+            contents[emptiest][entry] += count
+            del loads[0]
+            bisect.insort(loads, (least + count * sizes[entry], emptiest))
+            bisect.insort(loads, (most - count * sizes[entry], fullest))
+    placed = ((entry, at, count) for at, held in enumerate(contents) for entry, count in held.items() if count)
+    return [Placement(entry, count, at) for entry, at, count in sorted(placed)]

@@ -10,12 +10,13 @@ from collections.abc import Sequence
 
 import numpy as np
 import pyarrow as pa
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs
 from rollcall.llm.frames import attach, join_counted, sums_before, text_digest, unused_name, utf8
-from rollcall.llm.packing import best_fit_decreasing, capacity_for
+from rollcall.llm.packing import best_fit_decreasing, pack_evenly
 from rollcall.session import stage
 
 
@@ -30,7 +31,7 @@ def assign_shards(
     """Add ``size`` (UTF-8 bytes plus one), ``shard`` and ``slot`` (gapless from 0 in each shard).
 
     Give either a ``capacity`` in bytes, to get as few shards as the method finds, or a number of
-    ``shards``, to get the least capacity that fits and thus near-equal sizes. Rows that are equal in the
+    ``shards``, to get sizes that differ by the largest group at most. Rows that are equal in the
     string column ``group_by`` (null as empty) share a shard, in consecutive slots; a group above the
     capacity gets a shard to itself. Equally large groups are taken in the order of their digests and rows
     by ``doc_id``, so reruns agree. Every row gets a slot of its own, even with a null or repeated id.
@@ -68,15 +69,27 @@ def assign_shards(
     return placed.withColumns({"size": F.col(member)["bytes"], "slot": F.col("slot") + repeat}).drop(member)
 
 
-def stored_order(docs: DataFrame) -> Column | None:
-    """Each row's place in the Parquet files that ``docs`` reads, which Spark numbers in the order of a sort.
+def assign_shards_in_order(docs: DataFrame, *, capacity: int | None = None, shards: int | None = None) -> DataFrame:
+    """``assign_shards`` for rows that are sorted, but have no column that says so. Each shard keeps their order.
 
-    Only a plain scan has such an order. After any other step, two readings need not agree on a row's origin.
+    Spark numbers the files of a sorted table in order. Rows that come straight from Parquet files, through
+    projections and filters at most, take their place in those. Any others are first stored as they come.
     """
-    if docs._jdf.queryExecution().analyzed().nodeName() != "LogicalRelation" or not docs.inputFiles():
+    if (place := _place_in_files(docs)) is None:
+        docs = stage(docs, "ordered")
+        place = _place_in_files(docs)
+    return assign_shards(docs, capacity=capacity, shards=shards, order_by=place)
+
+
+def _place_in_files(docs: DataFrame) -> Column | None:
+    """Each row's file and place there. A row has no current file after a shuffle, and none is told after a join."""
+    try:
+        origin, first = docs.metadataColumn("_metadata"), docs.select(F.input_file_name()).first()
+        place = F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
+        docs.select(place)
+    except AnalysisException:
         return None
-    origin = docs.metadataColumn("_metadata")
-    return F.struct(F.length(origin["file_name"]), origin["file_name"], origin["row_index"])
+    return None if first and not first[0] else place
 
 
 def write_shards(sharded: DataFrame, path: str) -> None:
@@ -88,7 +101,7 @@ def _runs(histogram: Sequence[Row], capacity: int | None, shards: int | None) ->
     """The first rank, shard and first slot of each run of rows that go into one shard; and each shard's rows."""
     sizes = [(entry["group_bytes"], entry["count"]) for entry in histogram]
     runs, filled, rank = [], Counter(), 0
-    for entry, count, shard in best_fit_decreasing(sizes, capacity or capacity_for(sizes, shards)):
+    for entry, count, shard in best_fit_decreasing(sizes, capacity) if capacity else pack_evenly(sizes, shards):
         if not runs or runs[-1][1] != shard:
             runs.append((rank, shard, filled[shard]))
         rows = count * histogram[entry]["group_rows"]

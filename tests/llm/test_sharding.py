@@ -8,8 +8,8 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from rollcall.llm import jobs
-from rollcall.llm.packing import best_fit_decreasing, capacity_for
-from rollcall.llm.sharding import assign_shards, stored_order, write_shards
+from rollcall.llm.packing import best_fit_decreasing, capacity_for, pack_evenly
+from rollcall.llm.sharding import assign_shards, assign_shards_in_order, write_shards
 from rollcall.session import stage
 from tests.compare import assert_same_rows, rows_of
 from tests.llm.corpus import odd_rows, stored, table
@@ -39,6 +39,24 @@ def test_the_chosen_capacity_suffices(sizes, bins):
     assert all(placement.bin < bins for placement in best_fit_decreasing(histogram, capacity_for(histogram, bins)))
 
 
+@given(SIZES | st.lists(st.sampled_from([7, 7, 7, 3, 10**6]), max_size=120), st.integers(1, 17))
+def test_even_bins_hold_every_item_and_differ_by_the_largest_at_most(sizes, bins):
+    histogram, loads = histogram_of(sizes), [0] * bins
+    plan = pack_evenly(histogram, bins)
+    assert [histogram[entry][0] for entry, count, _ in plan for _ in range(count)] == sorted(sizes, reverse=True)
+    for entry, count, chosen in plan:
+        loads[chosen] += histogram[entry][0] * count
+    assert max(loads) - min(loads) <= max(sizes, default=0)
+    assert all(loads[:len(sizes)])
+
+
+def test_billions_of_items_are_evened_out_over_thousands_of_bins():
+    histogram, loads = [(size, 10**7) for size in range(2000, 0, -1)], Counter()
+    for entry, count, chosen in pack_evenly(histogram, 3000):
+        loads[chosen] += histogram[entry][0] * count
+    assert len(loads) == 3000 and max(loads.values()) - min(loads.values()) <= 2000
+
+
 def loads_of(rows) -> dict[int, int]:
     """Check the slots and groups of ``(text, size, shard, slot)`` rows, and return the bytes of each shard."""
     slots, homes, loads = defaultdict(list), defaultdict(set), Counter()
@@ -61,6 +79,11 @@ def test_sixteen_shards_are_near_equal(spark, data_dir):
     assert max(loads.values()) < 1.01 * min(loads.values())
 
 
+def test_tied_sizes_leave_no_shard_empty(spark):
+    sharded = assign_shards(table(spark, [(at, f"{at:09d}", None) for at in range(33)]), shards=16)
+    assert sorted(loads_of(rows_of(sharded, "text", "size", "shard", "slot")).values()) == [20] * 15 + [30]
+
+
 def test_a_group_above_the_capacity_has_its_own_shard(spark, as_if_large):
     rows = [(at, "same" * 5, None) for at in range(50)] + [(50 + at, f"{at:09d}", None) for at in range(30)]
     sharded = assign_shards(table(spark, rows), shards=4)
@@ -94,13 +117,18 @@ def test_slots_follow_a_given_order_within_the_same_shards(spark, as_if_large):
     assert sorted(placed) == sorted(placed, key=lambda row: (row[0], *row[2:]))
 
 
-def test_only_stored_rows_have_an_order(spark):
-    docs = table(spark, odd_rows()).withColumn("_metadata", F.lit("junk"))
-    on_disk = stage(docs, "test")
-    assert stored_order(docs) is None and stored_order(on_disk.distinct()) is None
-    sharded = assign_shards(on_disk, shards=2, order_by=stored_order(on_disk))
+@pytest.mark.parametrize("passed_on", [
+    lambda rows: rows,
+    lambda rows: stage(rows, "test"),
+    lambda rows: stage(rows, "test").select("*").where("doc_id >= 0"),
+], ids=["unstored", "stored", "projected"])
+def test_shards_keep_the_order_in_which_rows_come(spark, shuffled, passed_on):
+    docs = table(spark, [(at, "word " * (at % 37), None) for at in range(200)]).withColumn("_metadata", F.lit("junk"))
+    in_order = stage(docs, "test").orderBy(F.expr("doc_id * 7 % 200"))
+    sharded = assign_shards_in_order(passed_on(in_order), shards=3)
     assert sharded.columns == docs.columns
-    assert_same_rows(rows_of(sharded, "doc_id", "text", "source"), odd_rows())
+    placed = [(shard, doc_id * 7 % 200) for shard, _, doc_id in rows_of(sharded, "shard", "slot", "doc_id")]
+    assert placed == sorted(placed) and len(placed) == 200
 
 
 def test_an_empty_table_and_bad_arguments(spark):
