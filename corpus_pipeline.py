@@ -46,9 +46,9 @@ def pack_shards(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Give every row its ``size``, ``shard`` and ``slot``, which replace any columns of those names.
 
     Equal texts share a shard, and even repeated rows each get a slot of their own. Slots follow the order in
-    which the rows are stored, so every shard keeps the training order.
+    which the rows come, stored or not, so every shard keeps the training order.
     """
-    return sharding.assign_shards(docs, shards=jobs.SHARDS, order_by=sharding.stored_order(docs))
+    return sharding.assign_shards_in_order(docs, shards=jobs.SHARDS)
 
 
 STAGES = [
