@@ -3,7 +3,8 @@
 A task searches some members for their connected parts, and emits one link per member. A large bucket is dealt
 into blocks, and each block is searched together with one *pivot* member. That settles a group of near copies in
 one pass, however large it is. Only the members that did not reach the pivot then meet every block in turn, so
-no link is lost and no task holds more than two blocks.
+no link is lost and no task holds more than two blocks. Where they fill several blocks that is quadratic work,
+so a caller may take such *crowds* over by a method of its own.
 """
 
 from collections.abc import Callable, Iterator
@@ -23,6 +24,8 @@ BLOCK_WEIGHT = 2048
 
 # Given the values of some members, makes a test of which ``others`` are linked to one ``member``.
 Comparer = Callable[[pa.Array], Callable[[int, np.ndarray], np.ndarray]]
+# Given the ``node``, ``weight``, ``value`` and ``pivot`` of all members of some buckets, finds their links.
+CrowdLinker = Callable[[DataFrame], DataFrame]
 
 
 def _blocks() -> str:
@@ -68,7 +71,7 @@ def _search_tiles(members: DataFrame, tiles: str, compare: Comparer) -> DataFram
     )
 
 
-def _link_stragglers(members: DataFrame, links: DataFrame, compare: Comparer) -> DataFrame:
+def _link_stragglers(members: DataFrame, links: DataFrame, compare: Comparer, crowds: CrowdLinker | None) -> DataFrame:
     """Search the members that ``links`` do not tie to their pivot, in blocks, together with every other block."""
     tied = members.join(links.selectExpr("bucket", "b AS node", "a").distinct(), ["bucket", "node"], "left")
     members = stage(tied.selectExpr("* EXCEPT (a)", "node = pivot OR a <=> pivot AS is_settled"), "crowds")
@@ -79,10 +82,15 @@ def _link_stragglers(members: DataFrame, links: DataFrame, compare: Comparer) ->
     )
     partners = "array_remove(sequence(0L, loose_blocks + IF(is_settled, 0, blocks) - 1), block)"
     pairings = f"transform({partners}, other -> array(least(block, other), greatest(block, other)))"
-    return _search_tiles(dealt, pairings, compare)
+    if crowds is None or loose.where("loose_blocks > 1").isEmpty():
+        return _search_tiles(dealt, pairings, compare).drop("bucket")
+    few = _search_tiles(dealt.where("loose_blocks = 1"), pairings, compare).drop("bucket")
+    return few.union(crowds(dealt.where("loose_blocks > 1").select("node", "weight", "value", "pivot")))
 
 
-def link_within_buckets(buckets: DataFrame, compare: Comparer, values: DataFrame | None = None) -> DataFrame:
+def link_within_buckets(
+    buckets: DataFrame, compare: Comparer, values: DataFrame | None = None, crowds: CrowdLinker | None = None
+) -> DataFrame:
     """Links ``a, b`` that connect the same nodes as all linked pairs that share a bucket would.
 
     ``buckets`` has ``bucket``, ``node`` and ``weight``. ``values`` has the ``value`` to compare for each
@@ -101,7 +109,7 @@ def link_within_buckets(buckets: DataFrame, compare: Comparer, values: DataFrame
     pivots = stage(members.groupBy("bucket").agg(*drawn), "pivots")
     members = join_counted(members, pivots, "bucket", counted_by="rows", spread_by=["node"])
     links = stage(_search_tiles(members, "IF(node = pivot, sequence(0L, blocks - 1), array(block))", compare), "links")
-    return links.union(_link_stragglers(members.where("blocks > 1"), links, compare)).drop("bucket")
+    return links.drop("bucket").union(_link_stragglers(members.where("blocks > 1"), links, compare, crowds))
 
 
 def distinct_nodes(rows: DataFrame, *details: str) -> DataFrame:

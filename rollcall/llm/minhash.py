@@ -5,6 +5,7 @@ signatures agree in a share of places that estimates the Jaccard similarity of t
 
 Equal texts are merged first. Texts that share a band, and whose signatures leave the threshold within reach,
 then form candidate clusters. Only their texts move, each to its cluster, where exact Jaccard similarity decides.
+A huge cluster whose texts prove unlike, as those on one template do, is regrouped by its rarest shingles first.
 """
 
 import math
@@ -17,8 +18,9 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from rollcall.llm.frames import text_digest, utf8, with_ids
-from rollcall.llm.linking import Comparer, distinct_nodes, link_within_buckets, with_class_ids
+from rollcall.llm.frames import join_counted, text_digest, utf8, with_ids
+from rollcall.llm.linking import Comparer, distinct_nodes, keep_one_per_class, link_within_buckets, with_class_ids
+from rollcall.llm.prefix_filter import prefix_buckets
 from rollcall.llm.texts import map_texts, shingle_hashes, slices
 from rollcall.operators.components import component_roots
 from rollcall.session import spread_scan, stage
@@ -102,29 +104,72 @@ def _candidate_clusters(nodes: DataFrame, hasher: MinHasher, threshold: float) -
         return lambda member, others: np.count_nonzero(signatures[others] == signatures[member], axis=1) >= needed
 
     bands = nodes.select(F.explode(hasher.band_keys("signature")).alias("bucket"), "node", F.lit(1).alias("weight"))
-    roots = component_roots(link_within_buckets(bands, compare, nodes.selectExpr("node", "signature AS value")))
-    return roots.selectExpr("root AS bucket", "explode(array(node, root)) AS node").distinct()
+    signatures = nodes.selectExpr("node", "signature AS value")
+    # A crowd goes on as one cluster, rather than have all its signatures compared.
+    links = link_within_buckets(bands, compare, signatures, lambda crowd: crowd.selectExpr("pivot AS a", "node AS b"))
+    return component_roots(links).selectExpr("root AS bucket", "explode(array(node, root)) AS node").distinct()
+
+
+def _shingle_set(data: bytes, width: int) -> np.ndarray:
+    """The distinct shingle hashes. Texts without words all have one and the same."""
+    hashes = shingle_hashes(data, width).view(np.int64)
+    return np.unique(hashes) if len(hashes) else np.zeros(1, np.int64)
 
 
 def _jaccard_test(shingle_words: int, threshold: float) -> Comparer:
     def compare(texts: pa.Array) -> Callable[[int, np.ndarray], np.ndarray]:
-        sets = [np.unique(shingle_hashes(text.as_py(), shingle_words)) for text in texts]
+        sets = [_shingle_set(text.as_py(), shingle_words) for text in texts]
         sizes = np.array([len(shingles) for shingles in sets])
-        distinct, numbers = np.unique(np.concatenate(sets), return_inverse=True)
-        numbered, marked = np.split(numbers, np.cumsum(sizes)[:-1]), np.zeros(len(distinct), bool)
+        _, numbers, uses = np.unique(np.concatenate(sets), return_inverse=True, return_counts=True)
+        shared = [own[uses[own] > 1] for own in np.split(numbers, np.cumsum(sizes)[:-1])]
+        shared_sizes, marked = np.array(list(map(len, shared))), np.zeros(len(uses), bool)
 
         def linked(member: int, others: np.ndarray) -> np.ndarray:
-            marked[numbered[member]] = True
-            common = np.array([np.count_nonzero(marked[numbered[other]]) for other in others])
-            marked[numbered[member]] = False
-            either = sizes[member] + sizes[others] - common
-            return np.divide(common, either, out=np.ones(len(others)), where=either > 0) >= threshold
+            def suffices(common: np.ndarray) -> np.ndarray:
+                return common / (sizes[member] + sizes[others] - common) >= threshold
+
+            # Shingles are counted only for the pairs that have enough of them in common with anybody.
+            common = np.minimum(shared_sizes[member], shared_sizes[others])
+            possible = np.flatnonzero(suffices(common))
+            marked[shared[member]] = True
+            common[possible] = [np.count_nonzero(marked[shared[other]]) for other in others[possible]]
+            marked[shared[member]] = False
+            return suffices(common)
 
         return linked
 
     return compare
 
 
+def _verified_links(candidates: DataFrame, texts: DataFrame, shingle_words: int, threshold: float) -> DataFrame:
+    similar = _jaccard_test(shingle_words, threshold)
+
+    def by_rare_shingles(crowd: DataFrame) -> DataFrame:
+        elements = map_texts("value", lambda: lambda data: _shingle_set(data, shingle_words), "ARRAY<BIGINT>")
+        crowd = stage(crowd.drop("pivot").distinct().withColumn("elements", elements), "shingles")
+        buckets = stage(prefix_buckets(crowd, threshold).join(crowd.select("node", "weight"), "node"), "regrouped")
+        return link_within_buckets(buckets, similar, crowd.select("node", "value"))
+
+    return link_within_buckets(candidates, similar, texts, by_rare_shingles)
+
+
+def _signed(hasher: MinHasher) -> list[str | Column]:
+    """All that stands for a document once its text has been read."""
+    size = F.length(utf8()).alias("bytes")
+    return ["doc_id", text_digest().alias("node"), size, hasher.signature("text").alias("signature")]
+
+
+def _similar_nodes(docs: DataFrame, nodes: DataFrame, hasher: MinHasher, threshold: float) -> DataFrame:
+    """Links that connect the similar ones among the distinct texts of ``docs``."""
+    clusters = _candidate_clusters(nodes, hasher, threshold).join(nodes.select("node", "first_id", "bytes"), "node")
+    candidates = stage(
+        clusters.selectExpr("bucket", "node", "first_id AS doc_id", f"1 + bytes div {_BYTES_PER_WEIGHT} AS weight"),
+        "candidates",
+    )
+    texts = with_ids(docs, candidates).select(text_digest().alias("node"), utf8().alias("value"))
+    return _verified_links(candidates.drop("doc_id"), texts, hasher.shingle_words, threshold)
+
+
 def minhash_classes(docs: DataFrame, hasher: MinHasher = MinHasher(), threshold: float = 0.8) -> DataFrame:
     """For each row: ``doc_id`` and ``class_id``, the smallest id that a chain of similar texts reaches.
 
@@ -132,19 +177,35 @@ def minhash_classes(docs: DataFrame, hasher: MinHasher = MinHasher(), threshold:
     texts are similar to each other. Repeated rows each get their row. A null id names its class only if the
     class has no other.
     """
-    texts = docs.select("doc_id", text_digest().alias("node"), utf8().alias("value"))
-    signed = spread_scan(texts).select(
-        "doc_id", "node", F.length("value").alias("bytes"), hasher.signature("value").alias("signature")
-    )
-    rows = stage(signed, "signatures")
+    rows = stage(spread_scan(docs.select("doc_id", "text")).select(*_signed(hasher)), "signatures")
     nodes = distinct_nodes(rows, "bytes", "signature")
+    links = _similar_nodes(docs, nodes, hasher, threshold)
+    return with_class_ids(rows.select("doc_id", "node"), nodes, links).select("doc_id", "class_id")
 
-    clusters = _candidate_clusters(nodes, hasher, threshold).join(nodes.select("node", "first_id", "bytes"), "node")
-    candidates = stage(
-        clusters.selectExpr("bucket", "node", "first_id AS doc_id", f"1 + bytes div {_BYTES_PER_WEIGHT} AS weight"),
-        "candidates",
-    )
-    their_texts = with_ids(texts, candidates).drop("doc_id")
-    similar = _jaccard_test(hasher.shingle_words, threshold)
-    verified = link_within_buckets(candidates.drop("doc_id"), similar, their_texts)
-    return with_class_ids(rows.select("doc_id", "node"), nodes, verified).select("doc_id", "class_id")
+
+def drop_near_duplicates(docs: DataFrame, hasher: MinHasher = MinHasher(), threshold: float = 0.8) -> DataFrame:
+    """The document with the smallest id of each class, unchanged and once."""
+    return keep_one_per_class(docs, minhash_classes(docs, hasher, threshold))
+
+
+def compare_fingerprints(
+    docs: DataFrame, revisions: DataFrame, hasher: MinHasher = MinHasher(), threshold: float = 0.8
+) -> DataFrame:
+    """How near each document is to a revision of it and to another document, and its class. No text is signed twice.
+
+    ``revisions`` has every row of ``docs``, with its ``edited`` text and the ``text_digest`` of the ``other``
+    document. The result has ``signature``, ``edited_signature``, ``near_edited``, ``near_other`` and
+    ``class_id`` in place of those and of the text, and keeps any further columns. A null text is empty, and
+    every row is compared by itself, whatever its id.
+    """
+    own = [*_signed(hasher), hasher.signature("edited").alias("edited_signature"), "other"]
+    carried = revisions.drop("text", "edited", "other")
+    rows = stage(revisions.select(*own, F.struct(*carried.columns).alias("carried")), "signatures")
+    nodes = distinct_nodes(rows, "bytes", "signature")
+    classed = with_class_ids(rows, nodes, _similar_nodes(docs, nodes, hasher, threshold))
+    others = nodes.selectExpr("node AS other", "signature AS other_signature", "copies")
+    paired = join_counted(classed, others, "other", counted_by="copies", spread_by=["doc_id"])
+    added = ["signature", "edited_signature", "near_edited", "near_other", "class_id"]
+    return paired.withColumns({
+        f"near_{name}": hasher.likeness("signature", f"{name}_signature") for name in ("edited", "other")
+    }).select(*(F.col("carried")[name].alias(name) for name in carried.drop(*added).columns), *added)
