@@ -12,8 +12,9 @@ from pyspark.sql import DataFrame
 from rollcall.functions.periods import period
 from rollcall.functions.sql import exprs, struct
 from rollcall.functions.text import clean
+from rollcall.operators.broadcasts import never_broadcast
 from rollcall.operators.calendar import newest_period
-from rollcall.operators.cleaning import clean_columns, valid_rows, with_key
+from rollcall.operators.cleaning import clean_columns, valid_rows
 from rollcall.operators.ids import IssuedIds, issue_ids, next_free_id
 from rollcall.operators.skew import hot_keys_by_count, salted_join
 from rollcall.schema import ATTRIBUTES, COLUMNS, KEY, LISTING_ORDER
@@ -40,29 +41,28 @@ def summarize_keys(rows: DataFrame, order: Sequence[str] = LISTING_ORDER) -> Dat
 
 
 def summarize_listings(listings: DataFrame) -> DataFrame:
-    """``summarize_keys`` of the valid rows of raw listings."""
-    return _summarize_raw(with_key(clean_columns(listings, [KEY])))
+    """``summarize_keys`` of raw listings. Only a key's last row shows its attributes, so only those are cleaned.
 
-
-def number_listings(listings: DataFrame) -> tuple[IssuedIds, int]:
-    """``summarize_listings`` with ids from 0, and the newest period of all rows, from one pass over them.
-
-    The rows without a key go along as one group, which takes no id but may hold the newest month.
+    The rows without a key go along under the blank one, because they may hold the newest month.
     """
-    keyless = listings.sparkSession.sql(f"SELECT '' AS {KEY}, -1 AS niu_id")
-    ids = issue_ids(_summarize_raw(clean_columns(listings, [KEY])), known=keyless)
-    newest = newest_period(ids.keys, "last_row.year", "last_row.month")
-    return IssuedIds(ids.keys.where("is_new"), ids.next_id), newest
-
-
-def _summarize_raw(rows: DataFrame) -> DataFrame:
-    """Only the last row of a key shows its attributes, so only that row has them cleaned."""
-    keys = summarize_keys(rows)
+    keys = summarize_keys(clean_columns(listings, [KEY]))
     fields = [f"last_row.{name}" for name in LISTING_ORDER]
     fields += [f"{clean(f'last_row.{name}')} AS {name}" for name in ATTRIBUTES]
     return keys.selectExpr(KEY, "first_row", f"{struct(*fields)} AS last_row", "times_listed")
 
 
+def newest_listed(keys: DataFrame) -> int:
+    """The newest period of summarized keys."""
+    return newest_period(keys, "last_row.year", "last_row.month")
+
+
+def number_listings(listings: DataFrame) -> tuple[IssuedIds, int]:
+    """The summarized keys of raw listings with ids from 0, and the newest period of all rows, from one pass."""
+    keyless = listings.sparkSession.sql(f"SELECT '' AS {KEY}, -1 AS niu_id")
+    ids = issue_ids(summarize_listings(listings), known=keyless)
+    return IssuedIds(ids.keys.where("is_new"), ids.next_id), newest_listed(ids.keys)
+
+
 def monthly_states(rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
     """One row per key and month: the attributes and position of its last row there."""
     last = f"max({struct('file_id', 'row_pos', *attributes)}) AS last"
@@ -92,22 +92,21 @@ def latest_details(keys: DataFrame, id_type: str, tie_breakers: Sequence[str] =
     )
 
 
-def beside_stored(keys: DataFrame, stored: DataFrame, how: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
-    """Summarized keys with their ``stored`` row, null for an unknown key, in one join that is staged.
+def beside_stored(keys: DataFrame, stored: DataFrame, tie_breakers: Sequence[str] = ()) -> DataFrame:
+    """Summarized keys with their ``stored_id``, null for an unknown key, in one join that is staged.
 
     ``supersedes`` says that the key has a stored row which is not strictly newer than its last row. Rows
-    are compared by the month last seen, then by ``tie_breakers``.
+    are compared by the month last seen, then by ``tie_breakers``. No stored attribute is read.
     """
     listed = struct(period("last_row.year", "last_row.month"), *(f"last_row.{name}" for name in tie_breakers))
-    kept = struct(period(*(f"stored.{name}" for name in _LAST_SEEN)), *(f"stored.{name}" for name in tie_breakers))
-    both = keys.join(stored.selectExpr(KEY, "struct(*) AS stored"), KEY, how)
-    supersedes = f"stored IS NOT NULL AND last_row IS NOT NULL AND {listed} >= {kept}"
-    return stage(both.selectExpr("*", f"{supersedes} AS supersedes"), "matched")
+    known = stored.selectExpr(KEY, "niu_id AS stored_id", f"{struct(period(*_LAST_SEEN), *tie_breakers)} AS kept")
+    both = keys.join(known, KEY, "left").selectExpr("*", f"kept IS NOT NULL AND {listed} >= kept AS supersedes")
+    return stage(both.drop("kept"), "matched")
 
 
 def changed_details(matched: DataFrame, new: IssuedIds, id_type: str, tie_breakers: Sequence[str] = ()) -> DataFrame:
     """The taxpayer rows, without their flag, that ``beside_stored`` and the ``new`` keys add or replace."""
-    updated = matched.where("supersedes").select(KEY, "last_row", "stored.niu_id")
+    updated = matched.where("supersedes").selectExpr(KEY, "last_row", "stored_id AS niu_id")
     return latest_details(updated.unionByName(new.keys.select(updated.columns)), id_type, tie_breakers)
 
 
@@ -122,6 +121,15 @@ def presence_rows(rows: DataFrame, ids: IssuedIds, id_type: str, distinct: bool
     return joined.selectExpr(f"CAST(niu_id AS {id_type}) AS niu_id", "year", "month")
 
 
+def with_presence_counts(taxpayers: DataFrame, presence: DataFrame, **conditions: str) -> DataFrame:
+    """Add, under each given name, the number of the taxpayer's presence rows that meet a condition.
+
+    The counts have a row per id, however few bytes presence takes on disk, so they are never broadcast.
+    """
+    counts = presence.groupBy("niu_id").agg(*exprs(*(f"count_if({met}) AS {name}" for name, met in conditions.items())))
+    return taxpayers.join(never_broadcast(counts), "niu_id", "left").fillna(0, list(conditions))
+
+
 def attach_ids(listings: DataFrame, taxpayers: DataFrame) -> DataFrame:
     """Each valid row's position and month with the id issued for its key. Unknown keys drop out."""
     rows = valid_rows(listings.select(KEY, *LISTING_ORDER))

@@ -6,8 +6,6 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from rollcall.functions.periods import period
-from rollcall.functions.sql import exprs
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.ids import DEFAULT_ID_TYPE, IssuedIds, issue_ids
@@ -20,10 +18,10 @@ from rollcall.operators.registry import (
     summarize_keys,
 )
 from rollcall.plans.intake import IntakeLog
+from rollcall.plans.releases import add_presence, add_taxpayers
 from rollcall.schema import PRESENCE, TAXPAYERS, WORKBOOK_ORDER
 from rollcall.session import temporary_stages
 from rollcall.sources.landing import Landing
-from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -61,13 +59,9 @@ def _publish(releases: Versions, tables: dict[str, DataFrame], total: int, **fac
     with releases.publish() as draft:
         draft.facts.update(facts, total=total)
         if TAXPAYERS in tables:
-            tables[TAXPAYERS] = draft.write(TAXPAYERS, tables[TAXPAYERS])
-            active = tables[TAXPAYERS].where("is_active").count()
-            draft.facts.update(active=active, historical=total - active)
+            tables[TAXPAYERS] = add_taxpayers(draft, tables[TAXPAYERS])
         if PRESENCE in tables:
-            tables[PRESENCE] = write_presence(draft, tables[PRESENCE])
-            by_month = dict(tables[PRESENCE].groupBy(*exprs(period())).count().collect())
-            draft.facts.update(presence_rows=sum(by_month.values()), periods=sorted(by_month))
+            tables[PRESENCE] = add_presence(draft, tables[PRESENCE])
     megabytes = {name: round(draft.size_bytes(name) / 2**20, 1) for name in tables}
     counts = {name: value for name, value in draft.facts.items() if name != "periods"}
     log.info("Published %s: %s, megabytes: %s", draft.folder, counts, megabytes)

@@ -7,35 +7,36 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.functions.periods import period, year_and_month
 from rollcall.functions.sql import exprs, struct
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
-from rollcall.operators.cleaning import valid_rows
+from rollcall.operators.cleaning import valid_rows, with_key
 from rollcall.operators.ids import DEFAULT_ID_TYPE, IssuedIds, issue_ids
 from rollcall.operators.registry import (
     beside_stored,
     changed_details,
     flag_active,
     latest_details,
+    newest_listed,
     presence_rows,
+    summarize_keys,
     summarize_listings,
+    with_presence_counts,
 )
-from rollcall.schema import KEY, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS
+from rollcall.plans.intake import Intake
+from rollcall.plans.releases import add_presence, add_taxpayers
+from rollcall.schema import KEY, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS, WORKBOOK_ORDER
 from rollcall.session import stage, temporary_stages
-from rollcall.sources.parts import PartedTable
+from rollcall.sources.parts import PartedTable, last_per_key
 from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
-# A month may arrive in pieces, so the stored rows remember where in their month they were listed.
-_TIE_BREAKERS = ("file_id", "row_pos")
-
 
 def _newest_details(rows: DataFrame) -> DataFrame:
-    order = struct("last_seen_year", "last_seen_month", *_TIE_BREAKERS)
-    newest = rows.groupBy(KEY).agg(*exprs(f"max_by({struct(*rows.columns)}, {order}) AS row"))
-    return newest.select(*(name if name == KEY else f"row.{name}" for name in rows.columns))
+    """A month may arrive in pieces, so a stored row ends with its month and with its place within that month."""
+    return last_per_key(rows, [KEY], rows.columns[rows.columns.index("last_seen_year"):])
 
 
-_TAXPAYERS = PartedTable(TAXPAYERS, reduce=_newest_details)
+_TAXPAYERS = PartedTable(TAXPAYERS, reduce=_newest_details, key=[KEY])
 _PRESENCE = PartedTable(PRESENCE, write=write_presence)
 
 
@@ -46,6 +47,8 @@ class IncrementalRegistry:
     who is active is worked out on reading. The ledger records a batch only after both are written. A
     recorded batch is skipped when it is offered again; an unrecorded one has left nothing that readers
     see, and is simply redone. The first batch fixes the ``id_type``, by default INT.
+
+    Taxpayers are stored in buckets of their number, so a small batch also reads only a small share of them.
     """
 
     def __init__(self, spark: SparkSession, root: str, id_type: str | None = None):
@@ -53,27 +56,40 @@ class IncrementalRegistry:
         self.id_type = id_type
 
     @temporary_stages()
-    def add_batch(self, listings: DataFrame, number: int, newest: int | None = None) -> None:
-        """Fold in raw listings of any months. ``newest`` is their newest period, if that is known."""
+    def add_batch(self, listings: DataFrame, number: int) -> None:
+        """Fold in raw listings of any months."""
         recorded = self.versions.numbers()
         if number in recorded:
             return
         if recorded and number < recorded[-1]:
             raise ValueError(f"batch {number} comes after batch {recorded[-1]}; numbers must ascend")
         earlier = self.versions.get(recorded[-1]) if recorded else None
+        if earlier and "position" in earlier.facts:
+            raise ValueError(f"{self.versions.root} is fed by a stream; deliver the rows to that")
+        with self.versions.publish(number) as draft:
+            self.write_listings(listings, draft, earlier)
+
+    def write_listings(self, listings: DataFrame, draft: Version, earlier: Version | None) -> None:
+        """Fill a version with what raw listings add to the one before."""
+        keys = stage(summarize_listings(listings), "batch")
+        self._write(with_key(keys), valid_rows(listings), newest_listed(keys), draft, earlier)
+
+    def write_workbooks(self, intake: Intake, draft: Version, earlier: Version | None) -> None:
+        """The same for decoded workbooks. Even an unreadable one may name the newest month."""
+        keys = stage(summarize_keys(intake.rows(), WORKBOOK_ORDER), "batch")
+        self._write(keys, intake.rows(), newest_period(intake.scan), draft, earlier)
+
+    def _write(self, keys: DataFrame, rows: DataFrame, newest: int, draft: Version, earlier: Version | None) -> None:
         id_type = earlier.facts["id_type"] if earlier else self.id_type or DEFAULT_ID_TYPE
         if self.id_type not in (None, id_type):
             raise ValueError(f"{self.versions.root} has {id_type} ids; load into a new folder to change that")
-
-        ids, changed = _number(summarize_listings(listings), earlier, id_type)
+        ids, changed = _number(keys, earlier, id_type)
         ids.check_fit(id_type)
-        newest_before = earlier.facts["newest_period"] if earlier else NO_PERIOD
-        newest = max(newest_before, newest_period(listings) if newest is None else newest)
-        with self.versions.publish(number) as draft:
-            _TAXPAYERS.append(draft, earlier, changed)
-            self.write_presence(draft, earlier, presence_rows(valid_rows(listings), ids, id_type))
-            draft.facts.update(next_id=ids.next_id, newest_period=newest, id_type=id_type)
-        log.info("Recorded batch %d: %d taxpayers so far", number, ids.next_id)
+        _TAXPAYERS.append(draft, earlier, changed, at_most=keys.count())
+        self.write_presence(draft, earlier, presence_rows(rows, ids, id_type))
+        newest = max(newest, earlier.facts["newest_period"] if earlier else NO_PERIOD)
+        draft.facts.update(next_id=ids.next_id, newest_period=newest, id_type=id_type)
+        log.info("Wrote batch %d: %d taxpayers so far", draft.number, ids.next_id)
 
     def write_presence(self, draft: Version, earlier: Version | None, presence: DataFrame) -> None:
         """The second write of a batch."""
@@ -84,38 +100,61 @@ class IncrementalRegistry:
 
         The result equals a full rebuild. Each year is a filter on the scan, which skips the others.
         """
-        newest_by_year = {month // 12: month for month in Calendar.of(listings).periods} or {0: NO_PERIOD}
-        for year, newest in newest_by_year.items():
-            self.add_batch(listings.where(f"year = {year}"), year, newest)
+        for year in sorted({month // 12 for month in Calendar.of(listings).periods}) or [0]:
+            self.add_batch(listings.where(f"year = {year}"), year)
 
-    def taxpayers(self) -> DataFrame | None:
-        """The taxpayer table as of the last recorded batch; None before the first."""
-        if (latest := self.versions.latest()) is None:
-            return None
-        return flag_active(_TAXPAYERS.read(latest), latest.facts["newest_period"]).select(*TAXPAYER_COLUMNS)
+    def taxpayers(self, keys: DataFrame | None = None) -> DataFrame | None:
+        """The taxpayer table as of the last recorded batch; None before the first.
+
+        With ``keys``, only the taxpayers that have one of its ``niu`` are read.
+        """
+        latest = self.versions.latest()
+        return _taxpayers(latest, keys) if latest else None
 
     def presence(self) -> DataFrame | None:
         """The presence rows of all recorded batches; None before the first."""
         return _PRESENCE.read(self.versions.latest())
 
+    def publish_release(self) -> Version | None:
+        """Publish both tables, as they stand, below ``<root>/releases`` for exports and analyses.
+
+        Returns that release, which is the one before if no batch has changed anything since. Like a rebuild,
+        a registry without taxpayers publishes nothing.
+        """
+        releases = Versions(self.versions.spark, f"{self.versions.root}/releases")
+        latest, release = self.versions.latest(), releases.latest()
+        if latest is None or not latest.facts["next_id"]:
+            return None
+        if release and release.facts["batch"] == latest.name and release.has(TAXPAYERS) and release.has(PRESENCE):
+            return release
+        with releases.publish() as release:
+            add_taxpayers(release, _taxpayers(latest))
+            add_presence(release, _PRESENCE.read(latest))
+            release.facts.update(batch=latest.name, id_type=latest.facts["id_type"])
+        return release
+
     def live_folders(self) -> list[str]:
-        """The table folders that are still read. The others below ``root`` may be expired."""
+        """The table folders that are still read. Those of other batches may be expired."""
         latest = self.versions.latest()
-        return [*_TAXPAYERS.paths(latest), *_PRESENCE.paths(latest)] if latest else []
+        return latest.live_folders() if latest else []
+
+
+def _taxpayers(version: Version, keys: DataFrame | None = None) -> DataFrame:
+    rows = _TAXPAYERS.read(version) if keys is None else _TAXPAYERS.lookup(version, keys)
+    return flag_active(rows, version.facts["newest_period"]).select(*TAXPAYER_COLUMNS)
 
 
 def _number(keys: DataFrame, earlier: Version | None, id_type: str) -> tuple[IssuedIds, DataFrame]:
-    """The ids of a batch's keys, of which only the new ones are sorted, and the taxpayer rows that change."""
+    """The ids of a batch's stored keys, of which only the new ones are sorted, and the taxpayer rows that change."""
+    _, _, *place_in_month = keys.schema["first_row"].dataType.fieldNames()
     if earlier is None:
         ids = issue_ids(keys)
-        return ids, latest_details(ids.keys, id_type, _TIE_BREAKERS)
-    # Spark sees from the staged keys when a batch is small, and then filters the stored table before any shuffle.
-    keys = stage(keys, "batch")
-    matched = beside_stored(keys, _TAXPAYERS.read(earlier, keys.select(KEY)), "left", _TIE_BREAKERS)
-    new = issue_ids(matched.where("stored IS NULL").drop("stored"), earlier.facts["next_id"])
-    known = matched.where("stored IS NOT NULL").select(KEY, "first_row", "times_listed", "stored.niu_id")
+        return ids, latest_details(ids.keys, id_type, place_in_month)
+    matched = beside_stored(keys, _TAXPAYERS.lookup(earlier, keys), place_in_month)
+    new = issue_ids(matched.where("stored_id IS NULL"), earlier.facts["next_id"])
+    known = matched.where("stored_id IS NOT NULL").selectExpr(KEY, "first_row", "times_listed", "stored_id AS niu_id")
     ids = IssuedIds(known.unionByName(new.keys.select(known.columns)), new.next_id)
-    return ids, changed_details(matched, new, id_type, _TIE_BREAKERS)
+    return ids, changed_details(matched, new, id_type, place_in_month)
 
 
 def control_totals(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
@@ -137,5 +176,4 @@ def control_totals(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
 
 def with_presence_rows(taxpayers: DataFrame, presence: DataFrame) -> DataFrame:
     """Each taxpayer with its number of ``presence_rows``."""
-    counts = presence.groupBy("niu_id").agg(*exprs("count(*) AS presence_rows"))
-    return taxpayers.join(counts, "niu_id", "left").fillna({"presence_rows": 0})
+    return with_presence_counts(taxpayers, presence, presence_rows="true")

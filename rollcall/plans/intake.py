@@ -63,7 +63,7 @@ class Intake:
 
     def unreadable(self) -> DataFrame:
         """The files to quarantine, each with its ``error``."""
-        return _unreadable(self.scan)
+        return unreadable_files(self.scan)
 
 
 class IntakeLog:
@@ -89,7 +89,7 @@ class IntakeLog:
             if known is not None:
                 report = report.unionByName(known.join(lists, _FILE_IDENTITY, "left_semi"))
             report = reading.write("files", report)
-            reading.write("quarantine", _unreadable(report))
+            reading.write("quarantine", unreadable_files(report))
             misnamed = with_period(files.where(looks_like_snapshot("file_name"))).where("year IS NULL")
             reading.write("skipped_names", misnamed.select("feed_id", "file_name"))
             reused = [] if known is None else report.selectExpr("collect_set(intake_no)").first()[0]
@@ -120,7 +120,8 @@ class IntakeLog:
         return None
 
 
-def _unreadable(files: DataFrame) -> DataFrame:
+def unreadable_files(files: DataFrame) -> DataFrame:
+    """Those rows of a scan or of a report on files that have an ``error``, with that error."""
     return files.where("error IS NOT NULL").select(*FILE_COLUMNS, "error")
 
 
@@ -133,7 +134,7 @@ def quarantine_workbooks(files: DataFrame, out_dir: str, landing: Landing | None
     """Validate every list, publish a ``quarantine`` table of the unreadable ones, and report on all."""
     with Versions(files.sparkSession, out_dir).publish() as draft:
         report = draft.write("files", Intake.of(snapshot_files(files), landing).files())
-        draft.write("quarantine", _unreadable(report))
+        draft.write("quarantine", unreadable_files(report))
     return report.drop("year", "month")
 
 

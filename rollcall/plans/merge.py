@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import period
 from rollcall.operators.calendar import Calendar, newest_period
-from rollcall.operators.cleaning import valid_rows
+from rollcall.operators.cleaning import valid_rows, with_key
 from rollcall.operators.ids import IssuedIds, issue_ids, next_free_id
 from rollcall.operators.registry import (
     beside_stored,
@@ -62,11 +62,13 @@ def merge_taxpayers(stored: DataFrame, listings: DataFrame, out_dir: str) -> Dat
     versions = Versions(stored.sparkSession, out_dir)
     if earlier := versions.latest():
         stored = earlier.read(TAXPAYERS)
-    matched = beside_stored(summarize_listings(listings), stored.drop("is_active"), "full")
-    new = _ids_for(matched.where("stored IS NULL").drop("stored"), stored, out_dir)
-    unchanged = matched.where("stored IS NOT NULL AND NOT supersedes").select("stored.*")
+    listed = beside_stored(summarize_listings(listings), stored)
+    last_seen = stored.select("last_seen_year", "last_seen_month")
+    newest = newest_period(listed.select("last_row.year", "last_row.month").union(last_seen))
+    matched = with_key(listed)
+    new = _ids_for(matched.where("stored_id IS NULL"), stored, out_dir)
+    unchanged = stored.drop("is_active").join(matched.where("supersedes"), KEY, "left_anti")
     merged = changed_details(matched, new, "BIGINT").unionByName(unchanged)
-    newest = max(newest_period(listings), newest_period(stored, "last_seen_year", "last_seen_month"))
     with versions.publish() as draft:
         return draft.write(TAXPAYERS, flag_active(merged, newest))
 

@@ -2,11 +2,12 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from rollcall.sources.storage import ScratchFolder
 
@@ -61,10 +62,20 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/rollcall/{label}-{uuid.uuid4().hex}"
 
 
-def write_table(frame: DataFrame, path: str, options: dict[str, str] | None = None) -> DataFrame:
-    """Write a new Parquet table, Snappy unless ``options`` say otherwise, and return a reader of it."""
-    frame.write.options(**{"compression": "snappy", **(options or {})}).parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
+def read_folders(spark: SparkSession, schema: StructType, paths: Iterable[str]) -> DataFrame:
+    """One scan of the Parquet files in and below some folders, whose names add no column."""
+    return spark.read.schema(schema).parquet(*paths, recursiveFileLookup=True)
+
+
+def write_table(
+    frame: DataFrame, path: str, options: dict[str, str] | None = None, folder_by: str | None = None
+) -> DataFrame:
+    """Write a new Parquet table, Snappy unless ``options`` say otherwise, and return a reader of it.
+
+    The column ``folder_by`` only names the subfolder of each row, and is no column of the table.
+    """
+    frame.write.options(**{"compression": "snappy", **(options or {})}).parquet(path, partitionBy=folder_by)
+    return read_folders(frame.sparkSession, (frame.drop(folder_by) if folder_by else frame).schema, [path])
 
 
 @contextmanager

@@ -100,7 +100,7 @@ class Landing:
         return stage(feeds.repartition(tasks).mapInArrow(list_folders, from_arrow_schema(_LISTING)), "listing")
 
     def watch(self, files_per_batch: int | None = None) -> DataFrame:
-        """A stream of ``feed_id, file_name`` with each file that lands once, unless it is empty."""
+        """A stream of the columns of ``files``, with each file that lands once, unless it is empty."""
         Folder(self.spark, self.root).create()
         reader = file_stream(self.spark, files_per_batch).option("recursiveFileLookup", True)
         paths = reader.load(self.root, format="binaryFile", schema=_BINARY_FILE)
@@ -108,6 +108,8 @@ class Landing:
         return paths.selectExpr(
             f"try_cast(regexp_extract(path, {place}, 1) AS BIGINT) AS feed_id",
             f"regexp_extract(path, {place}, 2) AS file_name",
+            "length AS size_bytes",
+            "modificationTime AS modified_at",
         ).where("feed_id IS NOT NULL")
 
     def save(self, files: DataFrame) -> DataFrame:

@@ -1,61 +1,109 @@
 """Tables that grow by a part per version, and are compacted so that readers never open more than a few."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from rollcall.session import read_folders
+from rollcall.sources.buckets import bucket_count, bucket_paths, buckets_of, write_buckets
 from rollcall.sources.versions import Version
 
 MAX_PARTS = 8
 
 
+class Part(NamedTuple):
+    """A part as the ledger records it. Its ``folder`` is relative to the root of the versions."""
+
+    folder: str
+    size_bytes: int
+    buckets: int = 1
+
+
 def _write_plain(draft: Version, rows: DataFrame, name: str) -> DataFrame:
     return draft.write(name, rows)
 
 
+def last_per_key(rows: DataFrame, key: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """The row of each key that comes last in ``order``. A key has a row per part at most, so no window is large."""
+    newest_first = f"PARTITION BY {', '.join(key)} ORDER BY {', '.join(f'{column} DESC' for column in order)}"
+    return rows.selectExpr("*", f"row_number() OVER ({newest_first}) AS _age").where("_age = 1").drop("_age")
+
+
 @dataclass(frozen=True)
 class PartedTable:
     """A table of which each version writes only its own rows, and lists the parts that make up the whole.
 
     Beyond ``MAX_PARTS`` the newest parts are merged, together with any older one of similar size, so a row
-    is rewritten only a few times in its life. ``reduce`` drops the rows that others have replaced.
+    is rewritten only a few times in its life. ``reduce`` drops the rows that others have replaced. With a
+    ``key``, large parts are stored in buckets, and looking up a few keys opens only the buckets of those.
     """
 
     name: str
     reduce: Callable[[DataFrame], DataFrame] = lambda rows: rows
     write: Callable[[Version, DataFrame, str], DataFrame] = _write_plain
+    key: Sequence[str] = ()
 
     def paths(self, version: Version) -> list[str]:
         """The folders that the table needs as of a version. Its other folders may be expired."""
-        return [f"{version.root}/{path}" for path, _ in self._parts(version)]
-
-    def read(self, version: Version | None, keys: DataFrame | None = None) -> DataFrame | None:
-        """The table as of a version; None without one. With ``keys``, other rows go before any are reduced."""
-        return None if version is None else self._read(version, self.paths(version), keys)
-
-    def append(self, draft: Version, earlier: Version | None, rows: DataFrame) -> DataFrame:
-        """Add a part, already reduced, to the table as ``earlier`` has it. Returns a reader of that part."""
-        written = self.write(draft, rows, self.name)
-        parts = [*(self._parts(earlier) if earlier else []), self._entry(draft, self.name)]
+        return _paths(version, self._parts(version))
+
+    def read(self, version: Version | None) -> DataFrame | None:
+        """The table as of a version; None without one."""
+        return None if version is None else self._reduced(version, self._scan(version, self.paths(version)))
+
+    def lookup(self, version: Version, keys: DataFrame) -> DataFrame:
+        """The rows, as of a version, whose key is among ``keys``. Those are read twice, so store them first."""
+        parts, keys = self._parts(version), keys.select(*self.key)
+        finest = max(part.buckets for part in parts)
+        wanted = buckets_of(keys, self.key, finest) if finest > 1 else ()
+        rows = self._scan(version, [
+            folder
+            for part, path in zip(parts, _paths(version, parts))
+            for folder in bucket_paths(version.spark, path, part.buckets, wanted)
+        ])
+        return self._reduced(version, rows.join(keys, keys.columns, "left_semi").select(rows.columns))
+
+    def append(self, draft: Version, earlier: Version | None, rows: DataFrame, at_most: int | None = None) -> DataFrame:
+        """Add a part, already reduced, to the table as ``earlier`` has it. Returns a reader of that part.
+
+        A table with a key counts the rows first, unless ``at_most`` bounds their number.
+        """
+        parts = [*(self._parts(earlier) if earlier else []), self._write_part(draft, self.name, rows, at_most)]
         if len(parts) > MAX_PARTS:
-            count = 2
-            while count < len(parts) and parts[-count - 1][1] <= 2 * sum(size for _, size in parts[-count:]):
-                count += 1
-            merged = f"{self.name}_merged"
-            self.write(draft, self._read(draft, [f"{draft.root}/{path}" for path, _ in parts[-count:]]), merged)
-            parts[-count:] = [self._entry(draft, merged)]
+            count = _parts_to_merge([part.size_bytes for part in parts])
+            merged = self._scan(draft, _paths(draft, parts[-count:]))
+            at_most = merged.count() if self.key else None
+            parts[-count:] = [self._write_part(draft, f"{self.name}_merged", self.reduce(merged), at_most)]
         draft.facts.setdefault("parts", {})[self.name] = parts
-        return written
+        return draft.read(self.name)
+
+    def _parts(self, version: Version) -> list[Part]:
+        return [Part(*entry) for entry in version.facts["parts"][self.name]]
+
+    def _write_part(self, draft: Version, table: str, rows: DataFrame, at_most: int | None) -> Part:
+        buckets = bucket_count(rows.count() if at_most is None else at_most) if self.key else 1
+        if buckets == 1:
+            self.write(draft, rows, table)
+        else:
+            write_buckets(draft, rows, table, self.key, buckets)
+        return Part(draft.path(table).removeprefix(f"{draft.root}/"), draft.size_bytes(table), buckets)
+
+    def _scan(self, version: Version, paths: list[str]) -> DataFrame:
+        return read_folders(version.spark, version.schema(self.name), paths)
+
+    def _reduced(self, version: Version, rows: DataFrame) -> DataFrame:
+        return self.reduce(rows) if len(self._parts(version)) > 1 else rows
+
 
-    def _parts(self, version: Version) -> list[list]:
-        return version.facts["parts"][self.name]
+def _paths(version: Version, parts: list[Part]) -> list[str]:
+    return [f"{version.root}/{part.folder}" for part in parts]
 
-    def _entry(self, draft: Version, table: str) -> list:
-        return [draft.path(table).removeprefix(f"{draft.root}/"), draft.size_bytes(table)]
 
-    def _read(self, version: Version, paths: list[str], keys: DataFrame | None = None) -> DataFrame:
-        rows = version.spark.read.schema(version.schema(self.name)).parquet(*paths)
-        if keys is not None:
-            rows = rows.join(keys, keys.columns, "left_semi").select(rows.columns)
-        return self.reduce(rows) if len(paths) > 1 else rows
+def _parts_to_merge(sizes: list[int]) -> int:
+    """The newest two, and each older one that is at most twice as large as all the newer ones together."""
+    count = 2
+    while count < len(sizes) and sizes[-count - 1] <= 2 * sum(sizes[-count:]):
+        count += 1
+    return count

@@ -5,6 +5,9 @@ from pyspark.sql import DataFrame, SparkSession
 from rollcall.schema import ATTRIBUTES, COLUMNS
 from rollcall.sources.storage import file_stream
 
+# The column in which a stream of rows says which file each came from.
+DELIVERY = "delivery"
+
 _PERIOD = "period_year SMALLINT, period_month SMALLINT"
 _SHORT_NAMES = {"period_year": "year", "period_month": "month"}
 
@@ -48,5 +51,6 @@ def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFra
 def watch_table(
     spark: SparkSession, folder: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
-    """The Parquet files that arrive in ``folder`` as a stream of rows of the table ``name``."""
-    return file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder).withColumnsRenamed(_SHORT_NAMES)
+    """The Parquet files that arrive in ``folder`` as a stream of rows of the table ``name``, with their delivery."""
+    rows = file_stream(spark, files_per_batch).schema(SCHEMAS[name]).parquet(folder)
+    return rows.selectExpr("*", f"_metadata.file_path AS {DELIVERY}").withColumnsRenamed(_SHORT_NAMES)

@@ -19,7 +19,7 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from rollcall.session import write_table
+from rollcall.session import read_folders, write_table
 from rollcall.sources.storage import Folder
 
 
@@ -37,6 +37,10 @@ class Version:
     def root(self) -> str:
         return self.folder.rpartition("/")[0]
 
+    @property
+    def name(self) -> str:
+        return self.folder.rpartition("/")[2]
+
     def path(self, table: str) -> str:
         return f"{self.folder}/{table}"
 
@@ -51,14 +55,25 @@ class Version:
         return Folder(self.spark, self.path(table)).size_bytes()
 
     def read(self, table: str) -> DataFrame:
-        return self.spark.read.schema(self.schema(table)).parquet(self.path(table))
+        return read_folders(self.spark, self.schema(table), [self.path(table)])
 
-    def write(self, table: str, frame: DataFrame, options: dict[str, str] | None = None) -> DataFrame:
+    def write(
+        self, table: str, frame: DataFrame, options: dict[str, str] | None = None, folder_by: str | None = None
+    ) -> DataFrame:
         """Add a table to a version that is being published, and return a reader of it."""
-        written = write_table(frame, self.path(table), options)
-        self.schemas[table] = frame.schema.jsonValue()
+        written = write_table(frame, self.path(table), options, folder_by)
+        self.schemas[table] = written.schema.jsonValue()
         return written
 
+    def carry_over(self, earlier: "Version") -> None:
+        """Give a version that is being published the tables and facts of an earlier one, without copying any."""
+        self.folder, self.schemas, self.facts = earlier.folder, earlier.schemas, dict(earlier.facts)
+
+    def live_folders(self) -> list[str]:
+        """The table folders that readers of this version need, parts from earlier versions included."""
+        parts = (f"{self.root}/{part[0]}" for table in self.facts.get("parts", {}).values() for part in table)
+        return sorted({*parts, *(self.path(table) for table in self.schemas.keys() - self.facts.get("parts", {}))})
+
 
 class Versions:
     """The versions below one root folder. One job at a time may publish."""
@@ -92,18 +107,24 @@ class Versions:
         parts = [self.get(number) for number in (self.numbers() if numbers is None else numbers)]
         if not parts:
             return None
-        return self.spark.read.schema(parts[-1].schema(table)).parquet(*(part.path(table) for part in parts))
+        return read_folders(self.spark, parts[-1].schema(table), dict.fromkeys(part.path(table) for part in parts))
+
+    def draft(self, number: int | None = None) -> Version:
+        """A version to write to, by default the next. Readers see nothing of it until it is recorded."""
+        if number is None:
+            number = max(self.numbers(), default=0) + 1
+        return Version(self.spark, number, f"{self.root}/v{number:06d}-{uuid.uuid4().hex[:8]}")
+
+    def record(self, draft: Version) -> None:
+        entry = {"folder": draft.name, "facts": draft.facts, "schemas": draft.schemas}
+        self._ledger.create_text(f"{draft.number:06d}.json", json.dumps(entry))
 
     @contextmanager
     def publish(self, number: int | None = None) -> Iterator[Version]:
         """Open a version for writing. It is recorded when the block ends without an error."""
-        if number is None:
-            number = max(self.numbers(), default=0) + 1
-        name = f"v{number:06d}-{uuid.uuid4().hex[:8]}"
-        draft = Version(self.spark, number, f"{self.root}/{name}")
+        draft = self.draft(number)
         yield draft
-        entry = {"folder": name, "facts": draft.facts, "schemas": draft.schemas}
-        self._ledger.create_text(f"{number:06d}.json", json.dumps(entry))
+        self.record(draft)
 
 
 def publish_table(frame: DataFrame, root: str, table: str) -> DataFrame:

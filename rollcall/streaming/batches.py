@@ -1,43 +1,95 @@
-"""Running a stream so that every micro-batch takes effect exactly once.
+"""Running a stream so that every row takes effect exactly once, whatever becomes of its checkpoint.
 
-A batch is known by its number alone, and what is new in it follows from the tables of the version before.
-No result depends on a clock, or on state that only the checkpoint has.
+Each micro-batch is one version, and what is new in it follows from the tables of the version before. Some jobs
+know that from their own tables. For the others, ``deliveries`` lists the files whose rows they have taken, and
+is published together with those rows. Either way the checkpoint only saves work: without it, everything is
+offered again and nothing is taken twice. A stream that offers neither refuses any checkpoint but its own.
 """
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.functions.sql import sums
-from rollcall.session import temporary_stages
+from rollcall.functions.sql import exprs, sums
+from rollcall.operators.broadcasts import broadcast_if_small
+from rollcall.session import stage, temporary_stages
+from rollcall.sources.parts import PartedTable
+from rollcall.sources.tables import DELIVERY
 from rollcall.sources.versions import Version, Versions
+from rollcall.streaming.checkpoints import Checkpoint, Position
 
+# Fills a version from a batch and the version before. It may write nothing if that one needs no change.
+Write = Callable[[DataFrame, Version, Version | None], None]
 
-def drain(stream: DataFrame, out_dir: str, on_batch: Callable[[DataFrame, int], None]) -> None:
-    """Pass every available micro-batch to ``on_batch``, resuming from ``<out_dir>/checkpoint``."""
-    writer = stream.writeStream.option("checkpointLocation", f"{out_dir}/checkpoint")
+_DELIVERIES = PartedTable("deliveries")
+
+
+def drain(stream: DataFrame, checkpoint: Checkpoint, on_batch: Callable[[DataFrame, int], None]) -> None:
+    """Pass every micro-batch that is available since the checkpoint to ``on_batch``."""
+    writer = stream.writeStream.option("checkpointLocation", checkpoint.path)
     writer.foreachBatch(on_batch).trigger(availableNow=True).start().awaitTermination()
 
 
-def drain_into_versions(
-    stream: DataFrame, out_dir: str, write: Callable[[DataFrame, Version, Version | None], None]
-) -> Versions:
-    """Publish one version per micro-batch, which ``write`` fills from the batch and the version before.
+def drain_into_versions(stream: DataFrame, out_dir: str, write: Write, ignores_repeats: bool = False) -> Versions:
+    """Publish one version per micro-batch below ``out_dir``.
 
-    A replay of a published batch does nothing.
+    ``ignores_repeats`` says that rows which ``write`` has had before change nothing. Otherwise it is spared them:
+    by their column ``delivery`` if the stream has always had one, and else by the number of their batch.
+    Raises ``CheckpointMismatch``, before anything is read, if rows would be lost or doubled.
     """
-    versions = Versions(stream.sparkSession, out_dir)
+    versions, checkpoint = Versions(stream.sparkSession, out_dir), Checkpoint(stream.sparkSession, out_dir)
+    latest = versions.latest()
+    if not ignores_repeats and DELIVERY in stream.columns and (latest is None or _DELIVERIES.name in latest.schemas):
+        write, ignores_repeats = _once_per_delivery(write), True
+    checkpoint.check(Position.of(latest), may_start_over=ignores_repeats)
 
     def on_batch(batch: DataFrame, number: int) -> None:
-        earlier = versions.latest()
-        if earlier is None or earlier.number < number:
-            with temporary_stages(), versions.publish(number) as draft:
-                write(batch, draft, earlier)
+        position = Position(checkpoint.stream_id(), number)
+        if ignores_repeats or position != Position.of(versions.latest()):
+            publish_batch(versions, batch, write, position)
 
-    drain(stream, out_dir, on_batch)
+    drain(stream, checkpoint, on_batch)
     return versions
 
 
+@temporary_stages()
+def publish_batch(versions: Versions, batch: DataFrame, write: Write, position: Position | None = None) -> None:
+    """Publish the next version, if anything changes. Rows that did not come by the stream have no ``position``."""
+    earlier = versions.latest()
+    draft, position = versions.draft(earlier.number + 1 if earlier else 0), position or Position.of(earlier)
+    write(batch, draft, earlier)
+    if not draft.schemas:
+        if position == Position.of(earlier):
+            return
+        draft.carry_over(earlier)
+    draft.facts["position"] = position
+    versions.record(draft)
+
+
+def _once_per_delivery(write: Write) -> Write:
+    """Pass on only the rows of new deliveries, and record those. A batch never holds just a part of a delivery."""
+
+    def write_new(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
+        offered = batch.groupBy(DELIVERY).agg(*exprs("count(*) AS rows"))
+        taken = (_DELIVERIES.read(earlier) if earlier else offered.limit(0)).selectExpr(DELIVERY, "true AS is_taken")
+        offered = stage(offered.join(taken, DELIVERY, "left"), "deliveries")
+        total, repeated = offered.selectExpr("count(*)", "count(is_taken)").first()
+        if earlier and repeated == total:
+            return
+        new = offered.where("is_taken IS NULL").selectExpr(DELIVERY, "rows", f"{draft.number}L AS batch_no")
+        new = _DELIVERIES.append(draft, earlier, new)
+        if repeated:
+            batch = batch.join(broadcast_if_small(new.select(DELIVERY)), DELIVERY, "left_semi")
+        write(batch.drop(DELIVERY), draft, earlier)
+
+    return write_new
+
+
+def taken_deliveries(spark: SparkSession, out_dir: str) -> DataFrame | None:
+    """Each ``delivery`` that a stream has taken, with its ``rows`` and ``batch_no``; None before the first batch."""
+    return _DELIVERIES.read(Versions(spark, out_dir).latest())
+
+
 def add_to_totals(draft: Version, earlier: Version | None, table: str, changes: DataFrame, keys: list[str]) -> None:
     """Write a small table of sums by ``keys``: those of the version before plus a batch's ``changes``."""
     both = changes.unionByName(earlier.read(table)) if earlier else changes

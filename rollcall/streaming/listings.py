@@ -12,30 +12,25 @@ from rollcall.operators.cleaning import valid_rows
 from rollcall.plans.incremental import IncrementalRegistry
 from rollcall.schema import KEY, LISTING_ORDER
 from rollcall.session import stage
-from rollcall.sources.parts import PartedTable
+from rollcall.sources.parts import PartedTable, last_per_key
 from rollcall.sources.versions import Version
-from rollcall.streaming.batches import add_to_totals, drain, drain_into_versions
+from rollcall.streaming.batches import add_to_totals, drain_into_versions
 
 _CELL = ["year", "month", "regime"]
 _ANNOUNCED = ("raison_sociale", "centre_de_rattachement")
 
-
-def _in_force(announcements: DataFrame) -> DataFrame:
-    latest = f"max_by({struct(*announcements.columns)}, batch_no) AS latest"
-    return announcements.groupBy(KEY).agg(*exprs(latest)).select("latest.*")
-
-
 _COUNTED = PartedTable("counted")
-_ANNOUNCEMENTS = PartedTable("announcements", reduce=_in_force)
+_ANNOUNCEMENTS = PartedTable("announcements", reduce=lambda rows: last_per_key(rows, [KEY], ["batch_no"]), key=[KEY])
 
 
 def stream_registry(listings: DataFrame, out_dir: str, id_type: str | None = None) -> IncrementalRegistry:
     """Keep the taxpayer and presence tables below ``out_dir`` current.
 
-    Ids follow the order of arrival and never change. Everything else is as a full rebuild would have it.
+    Ids follow the order of arrival and never change. Everything else is as a full rebuild would have it. A
+    stream from ``watch_table`` may lose its checkpoint; see ``drain_into_versions``.
     """
     registry = IncrementalRegistry(listings.sparkSession, out_dir, id_type)
-    drain(listings, out_dir, registry.add_batch)
+    drain_into_versions(listings, out_dir, registry.write_listings)
     return registry
 
 
@@ -46,7 +41,7 @@ def stream_monthly_counts(listings: DataFrame, out_dir: str) -> DataFrame | None
     """
 
     def write(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
-        listed = stage(batch.groupBy(*_CELL, KEY).count(), "listed")
+        listed = stage(valid_rows(batch).groupBy(*_CELL, KEY).count(), "listed")
         new = listed.drop("count")
         if earlier:
             new = new.join(Calendar.of(listed).within(_COUNTED.read(earlier)), new.columns, "left_anti")
@@ -56,7 +51,7 @@ def stream_monthly_counts(listings: DataFrame, out_dir: str) -> DataFrame | None
         )
         add_to_totals(draft, earlier, "counts", changes, _CELL)
 
-    return drain_into_versions(valid_rows(listings), out_dir, write).read_latest("counts")
+    return drain_into_versions(listings, out_dir, write).read_latest("counts")
 
 
 def stream_new_registrations(listings: DataFrame, taxpayers: DataFrame, out_dir: str) -> DataFrame | None:
@@ -64,13 +59,13 @@ def stream_new_registrations(listings: DataFrame, taxpayers: DataFrame, out_dir:
 
     Each batch appends to ``announcements`` the numbers that are ``new`` and those that an older row or
     an earlier arrival has ``corrected``. A row that changes nothing is not announced, and nothing is
-    kept about numbers that are published already.
+    kept about numbers that are published already. A batch reads only the announcements of its own numbers.
     """
 
     def write(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
         firsts = exprs(f"min({struct(*LISTING_ORDER, *_ANNOUNCED)}) AS first_row", "min(landed_at) AS first_landed_at")
-        unknown = batch.groupBy(KEY).agg(*firsts).join(taxpayers.select(KEY), KEY, "left_anti")
-        before = _ANNOUNCEMENTS.read(earlier) if earlier else unknown.limit(0)
+        unknown = stage(batch.groupBy(KEY).agg(*firsts).join(taxpayers.select(KEY), KEY, "left_anti"), "unknown")
+        before = _ANNOUNCEMENTS.lookup(earlier, unknown) if earlier else unknown.limit(0)
         before = before.selectExpr(KEY, "first_row AS row_before", "first_landed_at AS landed_before")
         changes = unknown.join(before, KEY, "left").where(
             "row_before IS NULL OR first_row < row_before OR first_landed_at < landed_before"
@@ -81,10 +76,10 @@ def stream_new_registrations(listings: DataFrame, taxpayers: DataFrame, out_dir:
             "least(first_landed_at, landed_before) AS first_landed_at",
             "IF(row_before IS NULL, 'new', 'corrected') AS kind",
             f"{draft.number}L AS batch_no",
-        ))
+        ), at_most=unknown.count())
 
-    in_force = _ANNOUNCEMENTS.read(drain_into_versions(valid_rows(listings), out_dir, write).latest())
-    if in_force is None:
+    versions = drain_into_versions(valid_rows(listings), out_dir, write, ignores_repeats=True)
+    if (in_force := _ANNOUNCEMENTS.read(versions.latest())) is None:
         return None
     first = ("year AS first_year", "month AS first_month", *_ANNOUNCED)
     return in_force.selectExpr(KEY, *(f"first_row.{field}" for field in first), "first_landed_at")

@@ -40,4 +40,4 @@ def stream_lookups(lookups: DataFrame, taxpayers: DataFrame, out_dir: str) -> Da
         add_to_totals(draft, earlier, "hourly", changes, ["hour_start", "answer"])
 
     deliveries = clean_columns(lookups).select("lookup_id", "asked_at", KEY)
-    return drain_into_versions(deliveries, out_dir, write).read_latest("hourly")
+    return drain_into_versions(deliveries, out_dir, write, ignores_repeats=True).read_latest("hourly")

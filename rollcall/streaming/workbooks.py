@@ -1,39 +1,92 @@
-"""Watching landing folders for new monthly workbooks."""
+"""Watching landing folders for new monthly workbooks.
+
+The table ``files`` says which lists have been taken and how they read, and is published together with their rows.
+It alone decides what is new, so the checkpoint may be lost. A list that could not be read stays in quarantine
+until its size or date changes, as when an upload finishes or a mended copy takes its place.
+"""
+
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
 from rollcall.operators.manifest import snapshot_files
-from rollcall.plans.intake import Intake
-from rollcall.sources.landing import Landing
-from rollcall.sources.parts import PartedTable
-from rollcall.sources.versions import Version, Versions, publish_table
-from rollcall.streaming.batches import drain_into_versions
+from rollcall.plans.incremental import IncrementalRegistry
+from rollcall.plans.intake import Intake, unreadable_files
+from rollcall.session import stage, temporary_stages
+from rollcall.sources.landing import Landing, spread_by_size
+from rollcall.sources.parts import PartedTable, last_per_key
+from rollcall.sources.versions import Version, Versions
+from rollcall.sources.workbooks import FILE_COLUMNS
+from rollcall.streaming.batches import drain_into_versions, publish_batch
 
-_ROWS, _QUARANTINE = PartedTable("rows"), PartedTable("quarantine")
+_NAME = ["feed_id", "file_name"]
+# Spark dates a file to the millisecond, and a listing more finely.
+_STAMP = "struct(size_bytes, unix_millis(modified_at) AS millis)"
+
+_FILES = PartedTable("files", reduce=lambda files: last_per_key(files, _NAME, ["batch_no"]), key=_NAME)
+_ROWS = PartedTable("rows")
 
 
 def stream_snapshots(landing: Landing, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
     """Take each new list once, append its valid rows to ``rows``, and return that whole table.
 
-    Unreadable files go to ``quarantine`` with their error, and the stream goes on.
+    Unreadable files are quarantined with their error, and the stream goes on.
     """
 
-    def write(files: DataFrame, draft: Version, earlier: Version | None) -> None:
-        intake = Intake.of(files, landing).staged()
+    def append(intake: Intake, draft: Version, earlier: Version | None) -> None:
         _ROWS.append(draft, earlier, intake.rows())
-        _QUARANTINE.append(draft, earlier, intake.unreadable())
 
-    batches = drain_into_versions(snapshot_files(landing.watch(files_per_batch)), out_dir, write)
+    return _ROWS.read(_take_new_lists(landing, out_dir, append, files_per_batch))
+
+
+def stream_workbook_registry(
+    landing: Landing, out_dir: str, files_per_batch: int | None = None, id_type: str | None = None
+) -> IncrementalRegistry:
+    """Take each new list once, and fold it into the taxpayer and presence tables below ``out_dir``.
+
+    Ids follow the order of arrival and never change. Everything else is as a rebuild from the same files would
+    have it, at the cost of the new files alone.
+    """
+    registry = IncrementalRegistry(landing.spark, out_dir, id_type)
+    _take_new_lists(landing, out_dir, registry.write_workbooks, files_per_batch)
+    return registry
+
+
+def taken_files(landing: Landing, out_dir: str) -> DataFrame | None:
+    """Every list that a stream has read, with its ``status``, ``valid_rows``, ``error`` and ``batch_no``."""
+    return _FILES.read(Versions(landing.spark, out_dir).latest())
+
+
+def quarantined_files(landing: Landing, out_dir: str) -> DataFrame | None:
+    """The lists that a stream could not read, each with its ``error``; None before its first run."""
+    files = taken_files(landing, out_dir)
+    return None if files is None else unreadable_files(files)
 
-    # Spark's file source passes over empty files in silence, so they are looked for separately.
-    empty = Intake.of(snapshot_files(landing.files().where("size_bytes = 0")), landing)
-    publish_table(empty.unreadable(), f"{out_dir}/empty_files", "quarantine")
-    rows = _ROWS.read(batches.latest())
-    return empty.rows() if rows is None else rows
 
+def _due(files: DataFrame, earlier: Version | None) -> DataFrame:
+    """The lists that are new, or that could not be read and have changed since."""
+    if earlier is None:
+        return files
+    taken = _FILES.lookup(earlier, files).selectExpr(*_NAME, f"{_STAMP} AS stamp", "error")
+    due = files.join(taken, _NAME, "left").where(f"stamp IS NULL OR error IS NOT NULL AND stamp != {_STAMP}")
+    return due.select(files.columns)
+
+
+def _take_new_lists(
+    landing: Landing, out_dir: str, add: Callable[[Intake, Version, Version | None], None], files_per_batch: int | None
+) -> Version:
+    """Decode the lists that are due and have ``add`` write them to a version per batch. Returns the last one."""
+
+    def write(files: DataFrame, draft: Version, earlier: Version | None) -> None:
+        due = stage(_due(files, earlier), "due")
+        if (count := due.count()) or earlier is None:
+            intake = Intake.of(spread_by_size(due), landing).staged()
+            add(intake, draft, earlier)
+            report = intake.files().join(due, list(FILE_COLUMNS)).selectExpr("*", f"{draft.number}L AS batch_no")
+            _FILES.append(draft, earlier, report, count)
 
-def quarantined_files(landing: Landing, out_dir: str) -> DataFrame:
-    """Every file that ``stream_snapshots`` could not read, with its ``error``."""
-    empty = Versions(landing.spark, f"{out_dir}/empty_files").read_latest("quarantine")
-    damaged = _QUARANTINE.read(Versions(landing.spark, out_dir).latest())
-    return empty if damaged is None else empty.unionByName(damaged)
+    versions = drain_into_versions(snapshot_files(landing.watch(files_per_batch)), out_dir, write, ignores_repeats=True)
+    # Spark's file source passes over an empty file in silence and never returns to a name, so a listing follows.
+    with temporary_stages():
+        publish_batch(versions, snapshot_files(landing.files()), write)
+    return versions.latest()

@@ -32,6 +32,11 @@ def rows_of(frame, *columns) -> list[tuple]:
     return sorted(map(_comparable, rows), key=lambda row: [(value is not None, value) for value in row])
 
 
+def folders_read(frame) -> set[str]:
+    """The folders that hold the files which a frame reads."""
+    return {file.rpartition("/")[0] for file in frame.inputFiles()}
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows, each the same number of times, in any order."""
     got, wanted = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))

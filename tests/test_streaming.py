@@ -1,20 +1,29 @@
-"""Each stream is stopped after every delivery, and made to replay a batch it has already published."""
+"""Each stream is stopped after every delivery, and made to replay a batch it has already published.
+
+Each also loses its checkpoint, after which Spark offers all the old input again and numbers its batches from 0.
+"""
 
 import os
+import shutil
 from datetime import timedelta
 
 import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from rollcall.sources.tables import SCHEMAS, watch_table
-from rollcall.sources.versions import Versions
-from rollcall.streaming import batches, listings
+from rollcall.plans.incremental import IncrementalRegistry
+from rollcall.sources import buckets
+from rollcall.sources.parts import PartedTable
+from rollcall.sources.tables import DELIVERY, SCHEMAS, watch_table
+from rollcall.sources.versions import Versions, publish_table
+from rollcall.streaming import batches
+from rollcall.streaming.batches import taken_deliveries
+from rollcall.streaming.checkpoints import CheckpointMismatch
 from rollcall.streaming.listings import stream_monthly_counts, stream_new_registrations, stream_registry
 from rollcall.streaming.lookups import stream_lookups
-from rollcall.streaming.workbooks import quarantined_files, stream_snapshots
+from rollcall.streaming.workbooks import quarantined_files, stream_snapshots, stream_workbook_registry, taken_files
 from tests.builders import LANDED, arrow_table, keys_workbook, land, listing, table, taxpayer
-from tests.compare import rows_of
+from tests.compare import folders_read, rows_of
 
 
 class Inbox:
@@ -29,7 +38,14 @@ class Inbox:
         file = self.folder / f"{number}.parquet"
         pq.write_table(arrow_table(SCHEMAS[self.name], rows), file)
         os.utime(file, (0, LANDED.timestamp() - number * 30 * 86400))
-        return watch_table(self.spark, str(self.folder), self.name)
+        return self.watch()
+
+    def watch(self, files_per_batch: int | None = None):
+        return watch_table(self.spark, str(self.folder), self.name, files_per_batch)
+
+
+def lose_checkpoint(out: str) -> None:
+    os.rename(f"{out}/checkpoint", f"{out}-lost-checkpoint")
 
 
 @pytest.fixture
@@ -37,17 +53,16 @@ def with_replay(monkeypatch):
     """Runs a job that fails just after publishing its batch, before the checkpoint knows, then again."""
     drain = batches.drain
 
-    def failing_drain(stream, out_dir, on_batch):
+    def failing_drain(stream, checkpoint, on_batch):
         def publish_and_fail(batch, number):
             on_batch(batch, number)
             raise RuntimeError("stopped")
 
-        drain(stream, out_dir, publish_and_fail)
+        drain(stream, checkpoint, publish_and_fail)
 
     def run(job, *args):
         with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
             patch.setattr(batches, "drain", failing_drain)
-            patch.setattr(listings, "drain", failing_drain)
             job(*args)
         return job(*args)
 
@@ -146,3 +161,152 @@ def test_each_workbook_is_taken_once_and_bad_ones_are_quarantined(spark, tmp_pat
         (1, 2024, 1, "A"), (1, 2024, 3, "A"), (2, 2010, 1, "B")
     ]
     assert rows_of(quarantined_files(landing, out), "feed_id", "month") == [(1, 6), (2, 8)]
+
+
+@pytest.mark.parametrize("files_per_batch", [None, 1])
+def test_the_registry_takes_each_delivery_once_without_its_checkpoint(spark, tmp_path, files_per_batch):
+    inbox = Inbox(spark, tmp_path, "listings")
+    stream_registry(inbox.deliver(listing("2024-02", 1, 1, "A"), listing("2024-02", 1, 2, "B")), inbox.out)
+    lose_checkpoint(inbox.out)
+    inbox.deliver(listing("2024-01", 2, 1, "C"), listing("2024-03", 3, 1, "A"), listing("2024-03", 3, 2, None))
+    for _ in range(2):
+        registry = stream_registry(inbox.watch(files_per_batch), inbox.out)
+    assert rows_of(registry.taxpayers(), "niu_id", "niu", "is_active") == [
+        (0, "A", True), (1, "B", False), (2, "C", False)
+    ]
+    assert rows_of(registry.presence()) == [(0, 2024, 2), (0, 2024, 3), (1, 2024, 2), (2, 2024, 1)]
+    taken = taken_deliveries(spark, inbox.out).selectExpr(f"right({DELIVERY}, 9)", "rows", "batch_no")
+    assert rows_of(taken) == [("0.parquet", 2, 0), ("1.parquet", 3, 1)]
+    assert {f"file://{folder}" for folder in registry.live_folders()} > folders_read(taken)
+
+
+def test_monthly_counts_count_nothing_twice_without_their_checkpoint(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "listings")
+    stream_monthly_counts(inbox.deliver(listing("2024-02", 1, 1, "A")), inbox.out)
+    lose_checkpoint(inbox.out)
+    counts = stream_monthly_counts(inbox.deliver(*(listing("2024-02", 2, 1, key) for key in "AB")), inbox.out)
+    assert rows_of(counts) == [(2024, 2, "", 3, 2)]
+
+
+def test_registrations_are_not_announced_again_without_their_checkpoint(spark, tmp_path):
+    inbox, known = Inbox(spark, tmp_path, "listings"), table(spark, "stored_taxpayers", [])
+    stream_new_registrations(inbox.deliver(listing("2024-02", 1, 1, "A")), known, inbox.out)
+    lose_checkpoint(inbox.out)
+    current = stream_new_registrations(inbox.deliver(listing("2024-03", 2, 1, "B")), known, inbox.out)
+    assert rows_of(current, "niu", "first_month") == [("A", 2), ("B", 3)]
+    assert rows_of(Versions(spark, inbox.out).read_all("announcements"), "batch_no", "niu") == [(0, "A"), (1, "B")]
+
+
+def test_lookups_are_not_answered_again_without_their_checkpoint(spark, tmp_path):
+    inbox, known = Inbox(spark, tmp_path, "lookups"), table(spark, "stored_taxpayers", [taxpayer(1, "A")])
+    stream_lookups(inbox.deliver((1, LANDED, "A", None)), known, inbox.out)
+    lose_checkpoint(inbox.out)
+    totals = stream_lookups(inbox.deliver((2, LANDED, "A", None), (3, LANDED, "B", None)), known, inbox.out)
+    assert rows_of(totals, "answer", "lookups") == [("active", 2), ("unknown", 1)]
+
+
+def test_workbooks_are_taken_once_without_their_checkpoint_and_mended_ones_leave_quarantine(spark, tmp_path):
+    root, out = tmp_path / "landing", str(tmp_path / "out")
+    may, june, july, august, march = (f"FICHIER_{name}_2024.xlsx" for name in "MAI JUIN JUILLET AOUT MARS".split())
+    # An upload that has not begun, one that is half done, and an error page.
+    first = {may: keys_workbook("A"), june: b"", july: keys_workbook("C")[:99], august: b"<html>"}
+    stream_snapshots(land(spark, root, first), out)
+    landing = land(spark, root, {may: keys_workbook("reissued"), june: keys_workbook("B"), july: keys_workbook("C")})
+    assert rows_of(stream_snapshots(landing, out), "month", "niu") == [(5, "A"), (6, "B"), (7, "C")]
+
+    lose_checkpoint(out)
+    before = rows_of(taken_files(landing, out), "month", "batch_no")
+    rows = stream_snapshots(land(spark, root, {march: keys_workbook("D")}), out)
+    assert rows_of(rows, "month", "niu") == [(3, "D"), (5, "A"), (6, "B"), (7, "C")]
+    assert rows_of(taken_files(landing, out), "month", "batch_no")[1:] == before
+    assert rows_of(quarantined_files(landing, out), "file_name") == [(august,)]
+
+    numbers = Versions(spark, out).numbers()
+    stream_snapshots(landing, out)
+    assert Versions(spark, out).numbers() == numbers
+
+
+def test_an_unreadable_newest_workbook_leaves_nobody_active_and_releases_follow_changes(spark, tmp_path):
+    root, out = tmp_path / "landing", str(tmp_path / "out")
+    registry = stream_workbook_registry(land(spark, root, {"FICHIER_JUIN_2024.xlsx": b"<html>"}), out)
+    assert registry.publish_release() is None
+    registry = stream_workbook_registry(land(spark, root, {"FICHIER_MAI_2024.xlsx": keys_workbook("A", " N/A")}), out)
+    release = registry.publish_release()
+    assert rows_of(release.read("taxpayers"), "niu_id", "niu", "is_active") == [(0, "A", False), (1, "N/A", False)]
+    assert registry.publish_release().number == release.number
+    with pytest.raises(ValueError, match="fed by a stream"):
+        registry.add_batch(table(spark, "listings", []), 2024)
+
+
+def test_a_checkpoint_restored_from_an_older_copy_loses_and_doubles_nothing(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "listings")
+    stream_monthly_counts(inbox.deliver(listing("2024-02", 1, 1, "A")), inbox.out)
+    shutil.copytree(f"{inbox.out}/checkpoint", tmp_path / "backup")
+    stream_monthly_counts(inbox.deliver(listing("2024-02", 2, 1, "B")), inbox.out)
+    lose_checkpoint(inbox.out)
+    shutil.copytree(tmp_path / "backup", f"{inbox.out}/checkpoint")
+
+    # This batch has the stream id and the number of the last one, but other rows.
+    third = inbox.deliver(listing("2024-02", 3, 1, "C"))
+    with pytest.raises(CheckpointMismatch, match="does not know batch 1"):
+        stream_monthly_counts(third.drop(DELIVERY), inbox.out)
+    assert rows_of(stream_monthly_counts(third, inbox.out)) == [(2024, 2, "", 3, 3)]
+
+
+def test_rows_that_name_no_delivery_need_their_own_checkpoint(spark, tmp_path, with_replay):
+    inbox = Inbox(spark, tmp_path, "listings")
+    counts = with_replay(stream_monthly_counts, inbox.deliver(listing("2024-02", 1, 1, "A")).drop(DELIVERY), inbox.out)
+    assert rows_of(counts) == [(2024, 2, "", 1, 1)]
+    lose_checkpoint(inbox.out)
+    second = inbox.deliver(listing("2024-02", 2, 1, "B"))
+    for stream in (second.drop(DELIVERY), second):
+        with pytest.raises(CheckpointMismatch, match="restore that checkpoint"):
+            stream_monthly_counts(stream, inbox.out)
+
+    os.rename(f"{inbox.out}-lost-checkpoint", f"{inbox.out}/checkpoint")
+    assert rows_of(stream_monthly_counts(second, inbox.out)) == [(2024, 2, "", 2, 2)]
+
+
+def test_a_checkpoint_that_is_ahead_of_the_output_is_refused(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "listings")
+    stream = inbox.deliver(listing("2024-02", 1, 1, "A"))
+    stream_monthly_counts(stream, inbox.out)
+    os.rename(f"{inbox.out}/ledger", tmp_path / "lost-ledger")
+    with pytest.raises(CheckpointMismatch, match="move the checkpoint aside"):
+        stream_monthly_counts(stream, inbox.out)
+    lose_checkpoint(inbox.out)
+    assert rows_of(stream_monthly_counts(stream, inbox.out)) == [(2024, 2, "", 1, 1)]
+
+
+def test_a_folder_that_another_job_wrote_is_refused(spark, tmp_path):
+    inbox = Inbox(spark, tmp_path, "listings")
+    publish_table(spark.range(1), inbox.out, "numbers")
+    with pytest.raises(CheckpointMismatch, match="name no stream"):
+        stream_registry(inbox.deliver(), inbox.out)
+
+
+@pytest.mark.parametrize("announce", [False, True], ids=["registry", "registrations"])
+def test_a_small_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path, monkeypatch, announce):
+    def run(stream):
+        if announce:
+            return stream_new_registrations(stream, table(spark, "stored_taxpayers", []), inbox.out)
+        return stream_registry(stream, inbox.out).taxpayers()
+
+    def watched_lookup(*args):
+        found = lookup(*args)
+        opened.update(folder for folder in folders_read(found) if inbox.out in folder)
+        return found
+
+    inbox, lookup, opened = Inbox(spark, tmp_path, "listings"), PartedTable.lookup, set()
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 100)
+    monkeypatch.setattr(PartedTable, "lookup", watched_lookup)
+    run(inbox.deliver(*(listing("2024-02", 1, n, f"K{n}", "First") for n in range(3000))))
+    assert len(list(tmp_path.glob("out/v000000-*/*/key_bucket=*"))) == 32
+
+    month = "2024-01" if announce else "2024-03"
+    result = run(inbox.deliver(listing(month, 2, 1, "K7", "Second"), listing(month, 2, 2, "NEW", "Second")))
+    assert 1 <= len(opened) <= 2
+    assert result.count() == 3001 and rows_of(result.where("raison_sociale = 'Second'"), "niu") == [("K7",), ("NEW",)]
+    if not announce:
+        asked = IncrementalRegistry(spark, inbox.out).taxpayers(spark.sql("SELECT 'K7' AS niu"))
+        assert rows_of(asked, "niu_id", "raison_sociale") == [(7, "Second")] and len(folders_read(asked)) == 2
