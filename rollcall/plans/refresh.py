@@ -36,7 +36,8 @@ def refresh_registry(
     does not have that month yet (``unpublished``). The tables are rebuilt when the landed lists differ
     from those they were built from, or a table is missing. That test, rather than the number of
     downloads, is what lets a restart finish a run that stopped after its fetch. A rebuild decodes
-    only the workbooks that are new. Markers move last.
+    only the workbooks that are new. Markers move last, and only if both tables are published, which takes a
+    valid row in some feed.
 
     Besides the registry's own folders the run publishes ``fetches``, and ``runs`` with the tables
     ``summary`` and ``markers``. Stored markers take the place of those in ``feeds``.
@@ -56,11 +57,10 @@ def refresh_registry(
     else:
         is_published = registry.rebuild(files, reuse_scans=True).version is not None
 
-    summary = _summary(gates, statuses, registry.last_reading().read("files"), expected)
+    summary = _summary(gates, statuses, registry.last_reading().read("files"), expected, is_published)
     with runs.publish() as draft:
         summary = draft.write("summary", summary)
-        marker = "marker_after" if is_published else "marker_before"
-        draft.write("markers", summary.selectExpr("feed_id", f"{marker} AS marker"))
+        draft.write("markers", summary.selectExpr("feed_id", "marker_after AS marker"))
     return summary.select("feed_id", "outcome", "downloaded", "skipped", "failed", "marker_after", "presence_rows")
 
 
@@ -84,18 +84,18 @@ def _gates(feeds: DataFrame, portal: Portal, expected: int) -> DataFrame:
     return feeds.join(published, "feed_id", "left").selectExpr(*feeds.columns, f"{gate} AS gate")
 
 
-def _summary(gates: DataFrame, statuses: DataFrame, files: DataFrame, expected: int) -> DataFrame:
+def _summary(gates: DataFrame, statuses: DataFrame, files: DataFrame, expected: int, is_published: bool) -> DataFrame:
     read = files.groupBy("feed_id").agg(*exprs(
         "sum(valid_rows) AS presence_rows",
         "sort_array(collect_list(file_name) FILTER (WHERE status = 'unreadable')) AS unreadable_files",
     ))
     expected_file = canonical_name(str(expected // 12), str(expected % 12 + 1))
-    has_expected = f"gate IS NULL AND NOT array_contains(failed_files, {expected_file})"
+    advances = f"{is_published} AND gate IS NULL AND NOT array_contains(failed_files, {expected_file})"
     return gates.join(ingest_summary(statuses), "feed_id", "left").join(read, "feed_id", "left").selectExpr(
         "feed_id",
         "coalesce(gate, outcome) AS outcome",
         *(f"coalesce({count}, 0) AS {count}" for count in ("downloaded", "skipped", "failed", "presence_rows")),
         *(f"coalesce({names}, array()) AS {names}" for names in ("failed_files", "unreadable_files")),
         "marker AS marker_before",
-        f"IF({has_expected}, '{format_period(expected)}', marker) AS marker_after",
+        f"IF({advances}, '{format_period(expected)}', marker) AS marker_after",
     )

@@ -212,6 +212,22 @@ def test_refresh_finishes_after_a_stop(spark, tmp_path, monkeypatch, stop_at):
     assert scheduled.registry.releases.numbers() == [1]
 
 
+def test_markers_stay_until_some_feed_has_a_valid_row(spark, tmp_path):
+    feeds, out = table(spark, "feeds", [(1, "a", " 2026-02\n"), (2, "b", None)]), str(tmp_path / "out")
+    portal = RecordedPortal(table(spark, "portal_responses", [("a/FICHIER_MARS_2026.xlsx", 1, 200, b"<html>")]))
+
+    def run(files_of_the_second: dict) -> list[tuple]:
+        landing = land(spark, tmp_path / "landing", files_of_the_second, feed_id=2)
+        summary = refresh_registry(feeds, portal, landing, out, RUN_DATE, years=0)
+        stored = Versions(spark, f"{out}/runs").read_latest("markers")
+        assert rows_of(stored) == rows_of(summary, "feed_id", "marker_after")
+        return rows_of(summary, "feed_id", "downloaded", "marker_after", "presence_rows")
+
+    assert run({}) == [(1, 1, "2026-02", 0), (2, 0, "", 0)]
+    assert Versions(spark, f"{out}/releases").latest() is None
+    assert run({"FICHIER_MAI_2019.xlsx": keys_workbook("A")}) == [(1, 0, "2026-03", 0), (2, 0, "", 1)]
+
+
 def test_a_malformed_address_leaves_the_other_feeds_published(spark, tmp_path):
     content = keys_workbook("A")
 
