@@ -6,35 +6,48 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.periods import YEARS_KEPT, period, rolling_window
 from rollcall.functions.sql import exprs
+from rollcall.operators.broadcasts import broadcast_if_small
 from rollcall.operators.manifest import FEED_MONTH, snapshot_files
 from rollcall.plans.intake import Intake
 from rollcall.schema import KEY
 from rollcall.session import stage, temporary_stages
 from rollcall.sources.landing import Landing, spread_by_size
-from rollcall.sources.versions import Versions
+from rollcall.sources.parts import PartedTable
+from rollcall.sources.versions import Version, Versions
+
+_ENTRY = [*FEED_MONTH, "build_no"]
+_LEDGER = PartedTable("load_ledger")
+_ROWS = PartedTable("rows", key=FEED_MONTH)
+_PROVISIONAL = "provisional_rows"
 
 
 class PeriodLoader:
     """Valid rows by feed and month below ``root``, with the loader's own copy of the load ledger.
 
-    A run publishes its rows under ``<root>/loads``, where they replace those of every earlier run for
-    the same feed and month. Only then does it append to ``<root>/load_ledger``.
+    Each run that finds work is one version. It writes its rows and then its ledger entries, and they count
+    together or not at all. A recorded month is never loaded again, so ``rows`` and ``load_ledger`` only grow,
+    and are compacted as they do. The few rows of months that stay pending lie apart, in ``provisional_rows``,
+    where the next attempt replaces them. However many runs there were, a reader opens one entry and a few parts.
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.loads = Versions(spark, f"{root}/loads")
-        self.entries = Versions(spark, f"{root}/load_ledger")
+        self.versions = Versions(spark, root)
 
     def ledger(self) -> DataFrame | None:
         """``feed_id, year, month, build_no`` of the recorded months; None before the first run."""
-        return self.entries.read_all("entries")
+        return _LEDGER.read(self.versions.latest())
+
+    def rows(self, months: DataFrame | None = None) -> DataFrame | None:
+        """For each feed and month, the rows of the last run that loaded it; None before the first run.
 
-    def rows(self) -> DataFrame | None:
-        """For each feed and month, the rows of the last run that loaded it; None before the first run."""
-        if (rows := self.loads.read_all("rows")) is None:
+        With ``months``, only the rows of its ``feed_id, year, month`` are read.
+        """
+        if (latest := self.versions.latest()) is None:
             return None
-        current = self.loads.read_all("periods").groupBy(*FEED_MONTH).agg(*exprs("max(load_no) AS load_no"))
-        return rows.join(current, [*FEED_MONTH, "load_no"], "left_semi").select(*rows.columns).drop("load_no")
+        provisional = latest.read(_PROVISIONAL)
+        if months is None:
+            return _ROWS.read(latest).unionByName(provisional)
+        return _ROWS.lookup(latest, months).unionByName(provisional.join(months, FEED_MONTH, "left_semi"))
 
     @temporary_stages()
     def load(
@@ -49,27 +62,41 @@ class PeriodLoader:
 
         A month with an unreadable file is loaded as far as possible but stays pending: its
         ``build_no`` is null. ``initial_ledger`` is copied by the first run, and ignored afterwards.
+        A later run without a pending month writes nothing.
         """
-        if (ledger := self.ledger()) is None:
-            with self.entries.publish() as draft:
-                ledger = draft.write("entries", initial_ledger.select(*FEED_MONTH, "build_no"))
-        build_no = ledger.selectExpr("coalesce(max(build_no), 0) + 1").first()[0]
-
+        earlier = self.versions.latest()
+        ledger = _LEDGER.read(earlier) if earlier else initial_ledger.select(*_ENTRY)
         window = rolling_window(run_date, years)
         in_window = snapshot_files(files).where(f"{period()} BETWEEN {window.start} AND {window.stop - 1}")
         recorded = ledger.select(*FEED_MONTH).distinct()
         # The names are settled first. While few are pending, the workbooks' bytes are then never shuffled.
         pending = stage(in_window.drop("file_bytes").join(recorded, FEED_MONTH, "left_anti"), "pending")
+        if earlier and pending.isEmpty():
+            return earlier.read("periods").limit(0)
+
         chosen = spread_by_size(pending) if landing else files.join(pending, ["feed_id", "file_name"])
         intake = Intake.of(chosen, landing).staged()
+        build_no = ledger.selectExpr("coalesce(max(build_no), 0) + 1").first()[0]
+        with self.versions.publish() as draft:
+            report = draft.write("periods", _report(intake, build_no))
+            _write_rows(draft, earlier, intake.rows(), report)
+            entries = report.where("build_no IS NOT NULL").select(*_ENTRY)
+            _LEDGER.append(draft, earlier, entries if earlier else entries.unionByName(ledger))
+        return report
+
+
+def _write_rows(draft: Version, earlier: Version | None, rows: DataFrame, report: DataFrame) -> None:
+    """Append the rows of the months that are now recorded, and replace the provisional ones of all that were tried."""
+
+    def among(table: DataFrame, months: DataFrame, how: str) -> DataFrame:
+        return table.join(months, FEED_MONTH, how).select(rows.columns)
 
-        with self.loads.publish() as draft:
-            load_no = f"{draft.number} AS load_no"
-            draft.write("rows", intake.rows().selectExpr("*", load_no))
-            report = draft.write("periods", _report(intake, build_no).selectExpr("*", load_no))
-        with self.entries.publish() as draft:
-            draft.write("entries", report.where("build_no IS NOT NULL").select(*FEED_MONTH, "build_no"))
-        return report.drop("load_no")
+    unfinished = broadcast_if_small(report.where("build_no IS NULL").select(*FEED_MONTH))
+    _ROWS.append(draft, earlier, among(rows, unfinished, "left_anti"), at_most=rows.count())
+    provisional = among(rows, unfinished, "left_semi")
+    if earlier:
+        provisional = provisional.unionByName(among(earlier.read(_PROVISIONAL), report, "left_anti"))
+    draft.write(_PROVISIONAL, provisional)
 
 
 def _report(intake: Intake, build_no: int) -> DataFrame:

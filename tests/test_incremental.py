@@ -5,6 +5,7 @@ from pathlib import Path
 
 import pytest
 
+from rollcall.functions.file_names import MONTH_NAMES
 from rollcall.operators import ids
 from rollcall.plans import merge
 from rollcall.plans.build import build_from_listings
@@ -13,11 +14,11 @@ from rollcall.plans.merge import merge_presence, merge_taxpayers
 from rollcall.plans.pending import PeriodLoader
 from rollcall.plans.retention import apply_retention, expire_workbooks
 from rollcall.schema import PRESENCE, TAXPAYERS
-from rollcall.sources import parts
+from rollcall.sources import buckets, parts
 from rollcall.sources.landing import LandingCopy
 from rollcall.sources.versions import Versions
 from tests.builders import LANDED, keys_workbook, land, listing, table, taxpayer
-from tests.compare import rows_of
+from tests.compare import folders_read, rows_of
 
 RUN_DATE = date(2026, 4, 15)
 
@@ -172,6 +173,47 @@ def test_only_pending_months_are_loaded_and_unreadable_ones_are_retried(spark, t
     assert rows_of(loader.ledger()) == [(1, 2026, 1, 3), (1, 2026, 2, 8), (1, 2026, 3, 9), (2, 2026, 2, 7)]
 
 
+def test_after_twenty_runs_the_loader_opens_one_entry_and_a_few_parts(spark, tmp_path, monkeypatch):
+    loader, no_entries, files = PeriodLoader(spark, str(tmp_path)), table(spark, "load_ledger", []), []
+    for run in range(20):
+        files.append((1, f"FICHIER_{MONTH_NAMES[run % 12]}_{2021 + run // 12}.xlsx", LANDED, keys_workbook(f"K{run}")))
+        loader.load(table(spark, "workbooks", files).coalesce(1), no_entries, RUN_DATE)
+
+    get, opened = Versions.get, []
+    monkeypatch.setattr(Versions, "get", lambda versions, number: opened.append(number) or get(versions, number))
+    assert rows_of(loader.load(table(spark, "workbooks", files), no_entries, RUN_DATE)) == []
+    ledger, rows = loader.ledger(), loader.rows()
+    assert set(opened) == {20} and max(len(folders_read(ledger)), len(folders_read(rows))) <= parts.MAX_PARTS
+    assert rows_of(ledger, "build_no") == [(run + 1,) for run in range(20)]
+    assert [niu for *_, niu in rows_of(rows, "year", "month", "niu")] == [f"K{run}" for run in range(20)]
+
+
+def test_a_load_stopped_before_its_ledger_counts_for_nothing_and_months_are_found_by_bucket(
+    spark, tmp_path, monkeypatch
+):
+    def stop_at_the_ledger(part, *args, **options):
+        return stop() if part.name == "load_ledger" else append(part, *args, **options)
+
+    def load(files: list[tuple]) -> None:
+        loader.load(table(spark, "workbooks", files), table(spark, "load_ledger", []), RUN_DATE)
+
+    monkeypatch.setattr(buckets, "ROWS_PER_BUCKET", 2)
+    loader, append = PeriodLoader(spark, str(tmp_path)), parts.PartedTable.append
+    year = [(1, f"FICHIER_{name}_2025.xlsx", LANDED, keys_workbook(name)) for name in MONTH_NAMES]
+    with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
+        patch.setattr(parts.PartedTable, "append", stop_at_the_ledger)
+        load(year)
+    assert loader.ledger() is None and loader.rows() is None
+
+    # May stays pending, and keeps its provisional rows when its files are gone.
+    load([*year[:-1], (1, "FICHIER_mai_2025.xlsx", LANDED, b"<html>")])
+    load(year[-1:])
+    assert rows_of(loader.rows(), "month", "niu") == list(enumerate(MONTH_NAMES, 1))
+    assert rows_of(loader.ledger(), "month") == [(month,) for month in range(1, 13) if month != 5]
+    some = loader.rows(spark.sql("VALUES (1, 2025, 4), (1, 2025, 5) AS months(feed_id, year, month)"))
+    assert rows_of(some, "niu") == [("AVRIL",), ("MAI",)] and folders_read(some) < folders_read(loader.rows())
+
+
 def test_expired_workbooks_are_deleted_once(spark):
     kept = ["FICHIER_JANVIER_2021.xlsx", "FICHIER_MAI_2010_v2.xlsx", "FICHIER_MAI_2031.xlsx"]
     copy = LandingCopy(
