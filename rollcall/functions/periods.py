@@ -4,10 +4,13 @@ Tables store a ``year`` and a ``month``. For arithmetic a month is one integer,
 number of months since January of the year 0.
 """
 
+import re
 from datetime import date
 
 YEARS_KEPT = 5
 
+_KEY_FORMAT = "([0-9]{4})-(0[1-9]|1[0-2])"
+
 
 def period(year: str = "year", month: str = "month") -> str:
     """The period of a year and a month."""
@@ -33,6 +36,19 @@ def period_key(of_period: str = "period") -> str:
     return f"concat(lpad(string({year}), 4, '0'), '-', lpad(string({month}), 2, '0'))"
 
 
+def period_of_key(text: str) -> str:
+    """The period of a month written exactly as YYYY-MM; null for any other text."""
+    year, month = (f"try_cast(regexp_extract({text}, r'^{_KEY_FORMAT}\\z', {group}) AS INT)" for group in (1, 2))
+    return period(year, month)
+
+
+def parse_period(text: str) -> int:
+    """The period of a known month written as YYYY-MM."""
+    if not (match := re.fullmatch(_KEY_FORMAT, text)):
+        raise ValueError(f"not a month written as YYYY-MM: {text!r}")
+    return int(match[1]) * 12 + int(match[2]) - 1
+
+
 def format_period(value: int) -> str:
     """A known period written as YYYY-MM."""
     return f"{value // 12:04d}-{value % 12 + 1:02d}"

@@ -15,7 +15,7 @@ from rollcall.operators import manifest, registry
 from rollcall.operators.cleaning import valid_rows
 from rollcall.plans import build, fetch, intake, merge, pending, repair, retention
 from rollcall.quality import feeds as feed_quality
-from rollcall.quality import identities, months, sheets, tables
+from rollcall.quality import identities, months, progress, sheets, tables
 from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.session import new_folder, spread_scan
 from rollcall.sources.landing import LandingCopy
@@ -43,6 +43,16 @@ def pending_periods(spark: SparkSession, data_dir: str, run_date: date = RUN_DAT
     return manifest.pending_periods(*read_tables(spark, data_dir, "feeds", "load_ledger", "workbooks"), run_date)
 
 
+def audit_markers(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The state of each feed's progress marker, and whether the month that it names has landed."""
+    return progress.audit_markers(*read_tables(spark, data_dir, "feeds", "workbooks"), run_date)
+
+
+def audit_ledger(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
+    """The months that the load ledger records twice, too early, or without a file."""
+    return progress.audit_ledger(*read_tables(spark, data_dir, "feeds", "load_ledger", "workbooks"), run_date)
+
+
 def resolve_sources(spark: SparkSession, data_dir: str, run_date: date = RUN_DATE) -> DataFrame:
     """The months that each portal has published, with the preferred address of each."""
     feeds, responses = read_tables(spark, data_dir, "feeds", "portal_responses")
@@ -137,6 +147,11 @@ def apply_retention(
     return retention.apply_retention(*inputs, out_dir or new_folder(spark, "trimmed"), run_date)
 
 
+def retention_schedule(spark: SparkSession, data_dir: str, run_date: date = RETENTION_DATE) -> DataFrame:
+    """How many presence rows and taxpayers each year takes with it when it expires, and on which day."""
+    return retention.retention_schedule(*read_tables(spark, data_dir, *_RELEASE), run_date)
+
+
 def repair_release(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
     """Bring the two published tables back into agreement, without renumbering anyone."""
     return repair.repair_release(*read_tables(spark, data_dir, *_RELEASE), out_dir or new_folder(spark, "repaired"))

@@ -5,12 +5,13 @@ from datetime import date
 from pyspark.sql import DataFrame
 
 from rollcall.functions.periods import YEARS_KEPT
-from rollcall.functions.sql import exprs
+from rollcall.functions.sql import sums
 from rollcall.operators.manifest import with_period
-from rollcall.schema import TAXPAYERS
+from rollcall.operators.registry import with_presence_counts
+from rollcall.plans.releases import add_presence, add_taxpayers
+from rollcall.schema import KEY, PRESENCE, TAXPAYERS
 from rollcall.sources.landing import LandingCopy
-from rollcall.sources.presence import write_presence
-from rollcall.sources.versions import Versions
+from rollcall.sources.versions import Version, Versions
 
 
 def retention_actions(files: DataFrame, run_date: date, years: int = YEARS_KEPT) -> DataFrame:
@@ -33,11 +34,37 @@ def apply_retention(
 
     Returns each remaining taxpayer with the number of its presence rows kept and dropped.
     """
-    first_year = run_date.year - years
-    with Versions(taxpayers.sparkSession, out_dir).publish() as draft:
-        remaining = draft.write(TAXPAYERS, taxpayers.where(f"last_seen_year >= {first_year}"))
-        write_presence(draft, presence.where(f"year >= {first_year}"))
-    counts = presence.groupBy("niu_id").agg(*exprs(
-        f"count_if(year >= {first_year}) AS rows_kept", f"count_if(year < {first_year}) AS rows_dropped"
-    ))
-    return remaining.select("niu_id", "niu").join(counts, "niu_id", "left").fillna(0, ["rows_kept", "rows_dropped"])
+    return _trim(taxpayers, presence, Versions(taxpayers.sparkSession, out_dir), run_date.year - years, {})
+
+
+def trim_release(release: Version, run_date: date, years: int = YEARS_KEPT) -> DataFrame:
+    """``apply_retention`` within a registry: the trimmed tables become its next release.
+
+    That release still names the lists behind it, so a refresh without new lists leaves it in place. A rebuild
+    reads every landed list again, so expire the old workbooks too.
+    """
+    releases = Versions(release.spark, release.root)
+    return _trim(release.read(TAXPAYERS), release.read(PRESENCE), releases, run_date.year - years, release.facts)
+
+
+def _trim(taxpayers: DataFrame, presence: DataFrame, releases: Versions, first_year: int, facts: dict) -> DataFrame:
+    with releases.publish() as draft:
+        draft.facts.update(facts)
+        remaining = add_taxpayers(draft, taxpayers.where(f"last_seen_year >= {first_year}"))
+        add_presence(draft, presence.where(f"year >= {first_year}"))
+    counted = {"rows_kept": f"year >= {first_year}", "rows_dropped": f"year < {first_year}"}
+    return with_presence_counts(remaining.select("niu_id", KEY), presence, **counted)
+
+
+def retention_schedule(taxpayers: DataFrame, presence: DataFrame, run_date: date, years: int = YEARS_KEPT) -> DataFrame:
+    """What ``apply_retention`` drops now and later, for review beforehand. Nothing is written.
+
+    Per year: its ``presence_rows``, the ``taxpayers`` last seen in it, how many of those are still flagged
+    ``active``, the day that the year ``expires_on``, and whether it ``is_expired`` on the run date.
+    """
+    both = presence.selectExpr("year", "1L AS presence_rows", "0L AS taxpayers", "0L AS active").union(
+        taxpayers.selectExpr("last_seen_year", "0L", "1L", "bigint(is_active)")
+    )
+    return both.groupBy("year").agg(*sums(both.columns[1:])).selectExpr(
+        "*", f"make_date(year + {years + 1}, 1, 1) AS expires_on", f"year < {run_date.year - years} AS is_expired"
+    )
