@@ -4,10 +4,11 @@
 
     <target>/taxpayers/part-*.parquet
     <target>/presence/part-*.parquet
-    <target>/_replaced/<export>/<table>/
+    <archive>/replaced-<export>/<table>/
 
-Both tables are written aside first, and then renamed into place. What they replace is kept under ``_replaced``,
-so a bad release can be rolled back by hand; expire that folder like any old version.
+Both tables are written in the archive first, and then renamed into place. What they replace moves to the archive,
+so the target never holds more than the current two tables, and a bad release can be rolled back by hand. Expire
+the archive like any old version.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,26 +25,30 @@ from rollcall.sources.versions import Version
 _MARK = "_EXPORTED_RELEASE"
 
 
-def export_release(release: Version, target: str, upper_case: bool = False) -> DataFrame:
+def export_release(release: Version, target: str, upper_case: bool = False, archive: str | None = None) -> DataFrame:
     """Make ``target`` show both tables of a release, and report the ``rows`` and ``size_bytes`` of each.
 
     Nothing is written if it already does. A run that stopped, even between its two renames, is finished by
-    the next. With ``upper_case`` the columns are named like the headers of the lists.
+    the next. With ``upper_case`` the columns are named like the headers of the lists. ``archive`` is a folder
+    outside the target on the same file system, by default ``<target>_replaced``.
     """
     spark, target = release.spark, target.rstrip("/")
+    archive = archive or f"{target}_replaced"
     folder, mark = Folder(spark, target), f"{Folder(spark, release.folder).uri}\nupper_case={upper_case}\n"
+    if f"{Folder(spark, archive).uri}/".startswith(f"{folder.uri}/"):
+        raise ValueError(f"the archive {archive} lies in {target}, where dashboards would find replaced rows")
     present = [table for table in BOTH_TABLES if folder.exists(table)]
     if foreign := [table for table in present if not folder.exists(f"{table}/{_MARK}")]:
         raise FileExistsError(f"{target}/{foreign[0]} is no earlier export, and is left as it is")
 
     if [folder.read_text(f"{table}/{_MARK}") for table in present] != [mark] * len(BOTH_TABLES):
-        incoming = ScratchFolder(spark, target, "_export")
+        incoming = ScratchFolder(spark, archive, "export")
         try:
             _write_aside(release, Version(spark, release.number, incoming.path), mark, upper_case)
             for table in BOTH_TABLES:
                 if table in present:
-                    folder.rename(table, f"_replaced/{incoming.name.lstrip('_')}/{table}")
-                folder.rename(f"{incoming.name}/{table}", table)
+                    folder.rename(table, into=Folder(spark, f"{archive}/replaced-{incoming.name}"))
+                Folder(spark, incoming.path).rename(table, into=folder)
         finally:
             incoming.remove()
 

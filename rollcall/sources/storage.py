@@ -44,11 +44,11 @@ class Folder:
     def size_bytes(self) -> int:
         return self._fs.getContentSummary(self._root).getLength()
 
-    def rename(self, name: str, new_name: str) -> None:
-        """Give something inside the folder a name that is still free, making the folders that it needs."""
-        self._fs.mkdirs(self._child(new_name).getParent())
-        if self.exists(new_name) or not self._fs.rename(self._child(name), self._child(new_name)):
-            raise OSError(f"cannot rename {self.uri}/{name} to {new_name}")
+    def rename(self, name: str, into: "Folder") -> None:
+        """Move something from this folder into another of the same file system, where its name must be free."""
+        into.create()
+        if into.exists(name) or not self._fs.rename(self._child(name), into._child(name)):
+            raise OSError(f"cannot move {self.uri}/{name} into {into.uri}")
 
     def read_text(self, name: str) -> str:
         stream = self._fs.open(self._child(name))

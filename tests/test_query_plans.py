@@ -8,7 +8,10 @@ from rollcall import jobs
 from rollcall.analytics import slicers
 from rollcall.cli import JOBS
 from rollcall.models import forecast
-from rollcall.schema import PRESENCE
+from rollcall.plans.export import export_release, exported_taxpayers
+from rollcall.plans.incremental import with_presence_rows
+from rollcall.plans.withdraw import WITHDRAWN, withdrawal_report
+from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.session import spread_scan
 from rollcall.sources.presence import write_presence
 from rollcall.sources.tables import read_table
@@ -73,9 +76,9 @@ def dense_release(spark, tmp_path_factory):
 
 @pytest.mark.parametrize("name", [
     "monthly_trend_by_office", "approx_tenure_quantiles", "lookup_taxpayers", "lapsed_taxpayers", "survival_curve",
-    "filter_taxpayers", "filtered_kpis", "slicer_cube", "forecast_active_counts",
+    "filter_taxpayers", "filtered_kpis", "slicer_cube", "forecast_active_counts", "apply_retention",
 ])
-def test_strips_are_never_broadcast(spark, data_dir, dense_release, monkeypatch, name):
+def test_what_presence_says_of_each_id_is_never_broadcast(spark, data_dir, dense_release, monkeypatch, name):
     def read(spark, folder, *names):
         return [dense_release if table == "stored_presence" else read_table(spark, folder, table) for table in names]
 
@@ -89,8 +92,22 @@ def test_strips_are_never_broadcast(spark, data_dir, dense_release, monkeypatch,
         monkeypatch.setattr(module, "stage", record, raising=False)
     monkeypatch.setattr(slicers, "publish_table", record, raising=False)
     record(JOBS[name](spark, data_dir))
-    joins = re.findall(r"(\w+Join) \[niu_id#\d+L?\], \[niu_id#\d+L?\], (?:Inner|LeftOuter)", "".join(plans))
-    assert joins and set(joins) == {"SortMergeJoin"}
+    assert joins_on_ids("".join(plans)) == {"SortMergeJoin"}
+
+
+def joins_on_ids(plan: str) -> set[str]:
+    return set(re.findall(r"(\w+Join) \[niu_id#\d+L?\], \[niu_id#\d+L?\], (?:Inner|LeftOuter)", plan))
+
+
+def test_reports_on_a_release_never_broadcast_their_counts(spark, data_dir, dense_release, tmp_path):
+    with Versions(spark, str(tmp_path / "releases")).publish() as release:
+        taxpayers = release.write(TAXPAYERS, read_table(spark, data_dir, "stored_taxpayers"))
+        write_presence(release, dense_release)
+        write_presence(release, dense_release.limit(0), WITHDRAWN)
+    export_release(release, str(tmp_path / "dashboard"))
+    exported = exported_taxpayers(spark, str(tmp_path / "dashboard"))
+    for report in (with_presence_rows(taxpayers, dense_release), withdrawal_report(release), exported):
+        assert joins_on_ids(report._jdf.queryExecution().sparkPlan().toString()) == {"SortMergeJoin"}
 
 
 def test_one_row_group_is_spread_over_all_cores(spark, data_dir):

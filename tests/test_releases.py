@@ -1,13 +1,18 @@
-"""Exporting a release to a fixed folder, and repairing one."""
+"""Exporting a release to a fixed folder, repairing one, and withdrawing months from one."""
 
 import pyarrow.parquet as pq
 import pytest
 
-from rollcall.plans.build import build_from_listings
+from rollcall.functions.periods import parse_period, period
+from rollcall.operators import broadcasts
+from rollcall.plans.build import build_from_listings, recorded_calendar
 from rollcall.plans.export import export_release, exported_taxpayers
+from rollcall.plans.incremental import with_presence_rows
 from rollcall.plans.repair import repair_release
+from rollcall.plans.withdraw import withdraw_months, withdrawal_report
 from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.sources.storage import Folder
+from rollcall.sources.tables import read_table
 from rollcall.sources.versions import Versions
 from tests.builders import listing, table, taxpayer
 from tests.compare import rows_of
@@ -36,7 +41,20 @@ def test_an_export_replaces_only_the_one_before(spark, releases, tmp_path):
     files = sorted(tmp_path.rglob("*"))
     assert rows_of(export_release(releases[1], str(tmp_path))) == rows_of(report)
     assert sorted(tmp_path.rglob("*")) == files
-    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["_replaced", "notes.txt", PRESENCE, TAXPAYERS]
+    assert sorted(entry.name for entry in tmp_path.iterdir()) == ["notes.txt", PRESENCE, TAXPAYERS]
+
+
+def test_replaced_tables_leave_the_target_for_the_archive(releases, tmp_path):
+    def found_below(folder) -> tuple[list, int]:
+        rows = [row for file in folder.rglob("*.parquet") for row in pq.read_table(file).to_pylist()]
+        return [row["niu"] for row in rows if "niu" in row], sum("month" in row for row in rows)
+
+    target, archive = tmp_path / "dashboard", tmp_path / "dashboard archive"
+    for release in releases:
+        export_release(release, str(target), archive=str(archive))
+    assert (found_below(target), found_below(archive)) == ((["NEW"], 4), (["OLD"], 1))
+    with pytest.raises(ValueError, match="lies in"):
+        export_release(releases[0], str(target), archive=str(target / "old"))
 
 
 @pytest.mark.parametrize("renames", [0, 1, 3])
@@ -44,10 +62,10 @@ def test_a_stopped_export_is_finished_by_the_next(spark, releases, tmp_path, mon
     export_release(releases[0], str(tmp_path))
     rename, done = Folder.rename, []
 
-    def rename_or_stop(*args):
+    def rename_or_stop(*args, **options):
         if len(done) == renames:
             raise KeyboardInterrupt
-        done.append(rename(*args))
+        done.append(rename(*args, **options))
 
     with monkeypatch.context() as patch, pytest.raises(KeyboardInterrupt):
         patch.setattr(Folder, "rename", rename_or_stop)
@@ -79,3 +97,58 @@ def test_presence_decides_a_repair_and_a_second_changes_nothing(spark, tmp_path)
     assert repair_release(first.read(TAXPAYERS), first.read(PRESENCE), str(tmp_path)).where("was_corrected").isEmpty()
     second = Versions(spark, str(tmp_path)).latest()
     assert all(rows_of(second.read(name)) == rows_of(first.read(name)) for name in (TAXPAYERS, PRESENCE))
+
+
+def test_a_withdrawal_equals_a_rebuild_without_those_months_but_for_its_ids(spark, data_dir, tmp_path):
+    listings, months = read_table(spark, data_dir, "listings"), tuple(map(parse_period, ["2021-01", "2026-03"]))
+    release = build_from_listings(listings, str(tmp_path / "registry")).version
+    report = withdrawal_report(withdraw_months(release, listings, months))
+    rebuilt = build_from_listings(listings.where(f"{period()} NOT IN {months}"), str(tmp_path / "rebuilt"))
+    expected = with_presence_rows(rebuilt.tables[TAXPAYERS], rebuilt.tables[PRESENCE])
+    assert report.dtypes[:-1] == expected.dtypes
+    assert rows_of(report.drop("niu_id", "rows_withdrawn")) == rows_of(expected.drop("niu_id"))
+    assert set(rows_of(report, "niu_id", "niu")) < set(rows_of(release.read(TAXPAYERS), "niu_id", "niu"))
+    facts = Versions(spark, release.root).latest().facts
+    assert facts == {**rebuilt.version.facts, "withdrawn": list(months)}
+
+
+@pytest.fixture
+def faulty(spark):
+    return table(spark, "listings", [
+        listing("2024-01", 1, 1, "A", "January"), listing("2024-01", 1, 2, "A", None),
+        listing("2024-02", 2, 1, "B", "Ghost"), listing("2024-02", 2, 2, "A", "February"),
+        listing("2024-03", 3, 1, "C", "March"), listing("2024-04", 4, 1, "A", "April"), listing("2024-04", 4, 2, "A"),
+        listing("2024-05", 5, 1, "N/A"),
+    ])
+
+
+def test_months_withdrawn_singly_or_twice_end_in_the_same_tables(faulty, tmp_path, shuffled, monkeypatch):
+    def without(release, *months):
+        return withdraw_months(release, faulty, map(parse_period, months))
+
+    monkeypatch.setattr(broadcasts, "MAX_BROADCAST_BYTES", 0)
+    first = build_from_listings(faulty, str(tmp_path)).version
+    together = without(first, "2024-02", "2024-04", "1999-01")
+    singly = without(without(first, "2024-02"), "2024-04")
+    columns = "niu_id", "niu", "raison_sociale", "last_seen_month", "is_active", "presence_rows", "rows_withdrawn"
+    for release in (together, singly):
+        assert rows_of(withdrawal_report(release), *columns) == [
+            (0, "A", "", 1, False, 2, 3), (2, "C", "March", 3, False, 1, 0)
+        ]
+        assert rows_of(release.read(PRESENCE)) == [(0, 2024, 1), (0, 2024, 1), (2, 2024, 3)]
+        assert len(recorded_calendar(release)) == 2
+
+    # May has no valid row, but was the newest month.
+    again = without(singly, "2024-04", "2024-05")
+    assert rows_of(withdrawal_report(again), "niu", "is_active", "rows_withdrawn") == [("A", False, 3), ("C", True, 0)]
+    assert first.read(PRESENCE).count() == 7
+
+
+def test_a_withdrawal_with_incomplete_lists_publishes_nothing_and_one_of_all_months_empty_tables(
+    spark, faulty, tmp_path
+):
+    release = build_from_listings(faulty, str(tmp_path)).version
+    with pytest.raises(ValueError, match="A was last present in 2024-02"):
+        withdraw_months(release, faulty.where("month != 2"), [parse_period("2024-04")])
+    assert Versions(spark, str(tmp_path)).numbers() == [1]
+    assert rows_of(withdrawal_report(withdraw_months(release, faulty, release.facts["periods"]))) == []
