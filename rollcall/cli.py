@@ -10,11 +10,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from rollcall import jobs
 from rollcall.analytics import filing, lookups, search, slicers, trends
+from rollcall.functions.periods import YEARS_KEPT, parse_period
 from rollcall.models import forecast, lapse, segments
 from rollcall.plans.build import BOTH_TABLES, WorkbookRegistry, recorded_calendar
 from rollcall.plans.export import export_release
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
 from rollcall.plans.refresh import refresh_registry
+from rollcall.plans.retention import retention_schedule, trim_release
+from rollcall.plans.withdraw import withdraw_workbook_months, withdrawal_report
 from rollcall.quality import identities, tables
 from rollcall.schema import TAXPAYERS
 from rollcall.session import get_session
@@ -22,7 +25,7 @@ from rollcall.sources.landing import Landing
 from rollcall.sources.portals import HttpPortal
 from rollcall.sources.tables import read_table
 from rollcall.sources.versions import Version, Versions
-from rollcall.streaming.workbooks import stream_snapshots
+from rollcall.streaming.workbooks import stream_snapshots, stream_workbook_registry, taken_files
 
 JOBS = {name: job for name, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__}
 
@@ -62,6 +65,27 @@ def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     return stream_snapshots(Landing(spark, args.landing), args.out)
 
 
+def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Fold newly landed workbooks into a registry whose ids never change, and show the status of every file."""
+    landing = Landing(spark, args.landing)
+    stream_workbook_registry(landing, args.out, id_type=args.id_type).publish_release()
+    return taken_files(landing, args.out)
+
+
+def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take faulty months out of a refreshed or rebuilt registry, and show the taxpayers that lost some rows."""
+    registry = WorkbookRegistry(Landing(spark, args.landing), args.registry)
+    return withdrawal_report(withdraw_workbook_months(registry, args.month)).where("rows_withdrawn > 0")
+
+
+def _trim(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Publish the latest release of a registry again, without the years that have expired."""
+    release = _release(spark, args.registry)
+    if args.dry_run:
+        return retention_schedule(*map(release.read, BOTH_TABLES), args.run_date, args.years)
+    return trim_release(release, args.run_date, args.years)
+
+
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Load the listings table year by year, going on where an earlier run stopped."""
     registry = IncrementalRegistry(spark, args.out, args.id_type)
@@ -78,7 +102,7 @@ def _report(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _export(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Put both tables of a registry's latest release under two fixed paths, in place of the earlier export."""
-    return export_release(_release(spark, args.registry), args.to, args.upper_case)
+    return export_release(_release(spark, args.registry), args.to, args.upper_case, args.archive)
 
 
 def _search(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -125,7 +149,7 @@ def _parser() -> argparse.ArgumentParser:
         "landing": "root of the landing folders, one feed_id=<id> folder per feed",
         "out": "folder for the tables that are written",
         "data": "folder of input tables, each stored as <name>.parquet",
-        "registry": "the --out folder of refresh or rebuild",
+        "registry": "the --out folder of refresh, rebuild or follow",
         "to": "folder that dashboards load; its other files stay",
     }
 
@@ -146,13 +170,20 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--connections", type=int, default=HttpPortal.connections, help="requests per host at once")
     refresh.add_argument("--run-date", **run_date)
 
-    for build in (refresh, command(_rebuild, "landing", "out"), command(_backfill, "data", "out")):
+    from_workbooks = [command(handler, "landing", "out") for handler in (_rebuild, _follow)]
+    for build in (refresh, *from_workbooks, command(_backfill, "data", "out")):
         build.add_argument("--id-type", choices=("INT", "BIGINT"), help="default: as before, and at first INT")
     command(_watch, "landing", "out")
+    command(_withdraw, "landing", "registry").add_argument("month", nargs="+", type=parse_period, help="YYYY-MM")
+    trim = command(_trim, "registry")
+    trim.add_argument("--years", type=int, default=YEARS_KEPT, help="whole years kept before the current one")
+    trim.add_argument("--dry-run", action="store_true", help="only show what expires when")
+    trim.add_argument("--run-date", **run_date)
     command(_report, "registry").add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     command(_lookup, "registry").add_argument("number", nargs="+")
     export = command(_export, "registry", "to")
     export.add_argument("--upper-case", action="store_true", help="name the columns like the headers of the lists")
+    export.add_argument("--archive", metavar="DIR", help="folder for replaced tables (default: <to>_replaced)")
     find = command(_search, "registry")
     find.add_argument("text", nargs="+")
     find.add_argument("--fuzzy", action="store_true", help="forgive accents and one typing error per word")
