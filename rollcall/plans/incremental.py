@@ -5,7 +5,7 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from rollcall.functions.periods import period, year_and_month
-from rollcall.functions.sql import exprs, struct
+from rollcall.functions.sql import exprs
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows, with_key
 from rollcall.operators.ids import DEFAULT_ID_TYPE, IssuedIds, issue_ids
@@ -145,7 +145,7 @@ def _taxpayers(version: Version, keys: DataFrame | None = None) -> DataFrame:
 
 
 def _number(keys: DataFrame, earlier: Version | None, id_type: str) -> tuple[IssuedIds, DataFrame]:
-    """The ids of a batch's stored keys, of which only the new ones are sorted, and the taxpayer rows that change."""
+    """The ids of a batch's staged keys, of which only the new ones are sorted, and the taxpayer rows that change."""
     _, _, *place_in_month = keys.schema["first_row"].dataType.fieldNames()
     if earlier is None:
         ids = issue_ids(keys)

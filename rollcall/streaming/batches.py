@@ -8,21 +8,17 @@ offered again and nothing is taken twice. A stream that offers neither refuses a
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame
 
-from rollcall.functions.sql import exprs, sums
-from rollcall.operators.broadcasts import broadcast_if_small
-from rollcall.session import stage, temporary_stages
-from rollcall.sources.parts import PartedTable
-from rollcall.sources.tables import DELIVERY
+from rollcall.functions.sql import sums
+from rollcall.session import temporary_stages
 from rollcall.sources.versions import Version, Versions
+from rollcall.streaming import deliveries
 from rollcall.streaming.checkpoints import Checkpoint, Position
 
 # Fills a version from a batch and the version before. It may write nothing if that one needs no change.
 Write = Callable[[DataFrame, Version, Version | None], None]
 
-_DELIVERIES = PartedTable("deliveries")
-
 
 def drain(stream: DataFrame, checkpoint: Checkpoint, on_batch: Callable[[DataFrame, int], None]) -> None:
     """Pass every micro-batch that is available since the checkpoint to ``on_batch``."""
@@ -39,7 +35,7 @@ def drain_into_versions(stream: DataFrame, out_dir: str, write: Write, ignores_r
     """
     versions, checkpoint = Versions(stream.sparkSession, out_dir), Checkpoint(stream.sparkSession, out_dir)
     latest = versions.latest()
-    if not ignores_repeats and DELIVERY in stream.columns and (latest is None or _DELIVERIES.name in latest.schemas):
+    if not ignores_repeats and deliveries.can_track(stream, latest):
         write, ignores_repeats = _once_per_delivery(write), True
     checkpoint.check(Position.of(latest), may_start_over=ignores_repeats)
 
@@ -67,29 +63,13 @@ def publish_batch(versions: Versions, batch: DataFrame, write: Write, position:
 
 
 def _once_per_delivery(write: Write) -> Write:
-    """Pass on only the rows of new deliveries, and record those. A batch never holds just a part of a delivery."""
-
     def write_new(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
-        offered = batch.groupBy(DELIVERY).agg(*exprs("count(*) AS rows"))
-        taken = (_DELIVERIES.read(earlier) if earlier else offered.limit(0)).selectExpr(DELIVERY, "true AS is_taken")
-        offered = stage(offered.join(taken, DELIVERY, "left"), "deliveries")
-        total, repeated = offered.selectExpr("count(*)", "count(is_taken)").first()
-        if earlier and repeated == total:
-            return
-        new = offered.where("is_taken IS NULL").selectExpr(DELIVERY, "rows", f"{draft.number}L AS batch_no")
-        new = _DELIVERIES.append(draft, earlier, new)
-        if repeated:
-            batch = batch.join(broadcast_if_small(new.select(DELIVERY)), DELIVERY, "left_semi")
-        write(batch.drop(DELIVERY), draft, earlier)
+        if (rows := deliveries.take_new(batch, draft, earlier)) is not None:
+            write(rows, draft, earlier)
 
     return write_new
 
 
-def taken_deliveries(spark: SparkSession, out_dir: str) -> DataFrame | None:
-    """Each ``delivery`` that a stream has taken, with its ``rows`` and ``batch_no``; None before the first batch."""
-    return _DELIVERIES.read(Versions(spark, out_dir).latest())
-
-
 def add_to_totals(draft: Version, earlier: Version | None, table: str, changes: DataFrame, keys: list[str]) -> None:
     """Write a small table of sums by ``keys``: those of the version before plus a batch's ``changes``."""
     both = changes.unionByName(earlier.read(table)) if earlier else changes

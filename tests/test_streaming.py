@@ -17,8 +17,8 @@ from rollcall.sources.parts import PartedTable
 from rollcall.sources.tables import DELIVERY, SCHEMAS, watch_table
 from rollcall.sources.versions import Versions, publish_table
 from rollcall.streaming import batches
-from rollcall.streaming.batches import taken_deliveries
 from rollcall.streaming.checkpoints import CheckpointMismatch
+from rollcall.streaming.deliveries import taken_deliveries
 from rollcall.streaming.listings import stream_monthly_counts, stream_new_registrations, stream_registry
 from rollcall.streaming.lookups import stream_lookups
 from rollcall.streaming.workbooks import quarantined_files, stream_snapshots, stream_workbook_registry, taken_files
@@ -188,6 +188,28 @@ def test_monthly_counts_count_nothing_twice_without_their_checkpoint(spark, tmp_
     assert rows_of(counts) == [(2024, 2, "", 3, 2)]
 
 
+def test_a_delivery_is_known_by_its_rows_wherever_it_lies(spark, tmp_path):
+    inbox, rows = Inbox(spark, tmp_path, "listings"), [listing("2024-02", 1, n, "A") for n in (1, 2)]
+    inbox.deliver(*rows)
+    assert rows_of(stream_monthly_counts(inbox.deliver(*reversed(rows)), inbox.out)) == [(2024, 2, "", 2, 1)]
+
+    lose_checkpoint(inbox.out)
+    inbox.folder = inbox.folder.rename(tmp_path / "moved inbox")
+    for key in "BC":
+        stream = inbox.deliver(*[listing("2024-02", 2, 1, key)] * 2)
+    assert rows_of(stream_monthly_counts(stream, inbox.out)) == [(2024, 2, "", 6, 3)]
+
+
+def test_a_delivery_that_comes_again_with_other_rows_stops_the_stream(spark, tmp_path):
+    inbox, rows = Inbox(spark, tmp_path, "listings"), [listing("2024-02", 1, n, "A") for n in (1, 2)]
+    stream_monthly_counts(inbox.deliver(rows[0]), inbox.out)
+    lose_checkpoint(inbox.out)
+    pq.write_table(arrow_table(SCHEMAS["listings"], rows), inbox.folder / "0.parquet")
+    with pytest.raises(StreamingQueryException, match="0.parquet has changed since it was taken"):
+        stream_monthly_counts(inbox.watch(), inbox.out)
+    assert Versions(spark, inbox.out).numbers() == [0]
+
+
 def test_registrations_are_not_announced_again_without_their_checkpoint(spark, tmp_path):
     inbox, known = Inbox(spark, tmp_path, "listings"), table(spark, "stored_taxpayers", [])
     stream_new_registrations(inbox.deliver(listing("2024-02", 1, 1, "A")), known, inbox.out)
