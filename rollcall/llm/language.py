@@ -96,18 +96,21 @@ def train(
 
 
 def _dictionaries(sample: DataFrame, size: int) -> DataFrame:
-    """For each ``lang``: the first excerpt of every text, then the second and so on, until they fill ``size``."""
+    """For each ``lang``: an excerpt from anywhere in every text, then a second and so on, until they fill ``size``."""
 
     @F.arrow_udf("STRING")
     def words_of(texts: pa.Array) -> pa.Array:
         return _words(texts)
 
     whole_words = F.lit(rf"\S.{{0,{_EXCERPT_CHARS}}} |\S{{{_EXCERPT_CHARS}}}")
-    # No text can give more than a whole dictionary, which bounds the rows of a language.
-    excerpts = F.regexp_extract_all(F.concat(F.left(words_of("text"), F.lit(size)), F.lit(" ")), whole_words, 0)
+    excerpts = F.array_distinct(F.regexp_extract_all(words_of("text"), whole_words, 0))
+    drawn = "array_sort(transform(excerpts, excerpt -> struct(xxhash64(lot, excerpt), excerpt))).excerpt"
+    # No text need give more than a whole dictionary, which bounds the rows of a language.
+    enough = f"posexplode(slice({drawn}, 1, {2 * size // _EXCERPT_CHARS + 1})) AS (place, excerpt)"
     in_turn = "PARTITION BY lang ORDER BY turn ROWS BETWEEN UNBOUNDED PRECEDING AND CURRENT ROW"
     return (
-        sample.select("lang", "lot", F.posexplode(excerpts).alias("place", "excerpt"))
+        sample.select("lang", "lot", excerpts.alias("excerpts"))
+        .selectExpr("lang", "lot", enough)
         .groupBy("lang", "excerpt")
         .agg(*exprs("min(struct(place, lot)) AS turn"))
         .selectExpr("*", f"sum(octet_length(excerpt)) OVER ({in_turn}) - octet_length(excerpt) AS start")
