@@ -72,6 +72,8 @@ def count_tokens(docs: DataFrame, vocabulary: str | None = None) -> DataFrame:
     by default the one named above in the folder ``TOKENIZER_DIR``. It is sent to the executors. No special
     token is added, and their strings in a text are ordinary text.
     """
+    if not vocabulary and "TOKENIZER_DIR" not in os.environ:
+        raise ValueError(f"give a vocabulary file, or set TOKENIZER_DIR to the folder of {DEFAULT_VOCABULARY}")
     path = vocabulary or os.path.join(os.environ["TOKENIZER_DIR"], DEFAULT_VOCABULARY)
     build = _COUNTERS.get(os.path.splitext(path)[1])
     if build is None:

@@ -1,6 +1,6 @@
 import itertools
 import re
-from collections import Counter
+from collections import Counter, defaultdict
 
 import pytest
 
@@ -47,6 +47,36 @@ def test_sources_come_within_half_a_document_of_their_targets(spark, data_dir):
     assert rows_of(again) == rows_of(plan)
 
 
+def time_by_bisection(share: float, first: float, last: float) -> float:
+    """When a weight that moves steadily from ``first`` to ``last`` has covered a share of its whole area."""
+    low, high = 0.0, 1.0
+    for _ in range(50):
+        time = (low + high) / 2
+        is_early = first * time + (last - first) * time**2 / 2 < share * (first + last) / 2
+        low, high = (time, high) if is_early else (low, time)
+    return low
+
+
+def test_positions_and_taken_words_are_those_of_plain_loops(spark, data_dir):
+    docs = jobs.read(spark, data_dir, "documents")
+    drawn = rows_of(docs.selectExpr("source", "xxhash64(0, doc_id, xxhash64(text))", "doc_id", "text"))
+    by_source = {
+        source: [(doc_id, len(re.findall(WORD, text))) for _, _, doc_id, text in rows]
+        for source, rows in itertools.groupby(drawn, lambda row: row[0])
+    }
+    targets = targets_by_resharing({source: sum(size for _, size in rows) for source, rows in by_source.items()})
+    positions, taken = defaultdict(list), Counter()
+    for (source, rows), schedule in zip(by_source.items(), itertools.cycle([(2, 4), (2, 0), (2, 2)])):
+        supplied = 0
+        for doc_id, size in rows * 2:
+            if (share := (supplied + size / 2) / targets[source]) <= 1:
+                positions[doc_id].append(time_by_bisection(share, *schedule))
+                taken[doc_id] += size
+            supplied += size
+    for row in jobs.mix_plan(docs).collect():
+        assert (row.taken, row.positions) == (taken[row.doc_id], pytest.approx(positions[row.doc_id]))
+
+
 def test_the_order_follows_the_schedules(spark):
     rows = [(at, prose(at, 10), ("rising", "peak", "flat", "unused")[at % 4]) for at in range(1600)]
     docs = table(spark, rows)

@@ -4,7 +4,7 @@ import pytest
 from pyspark import TaskContext
 from pyspark.sql import functions as F
 
-from rollcall.llm import jobs, repeats, sharding
+from rollcall.llm import divergence, jobs, language, repeats, sharding
 from tests.compare import rows_of
 
 
@@ -12,7 +12,9 @@ from tests.compare import rows_of
     lambda docs: sharding.assign_shards(docs, shards=4).select("doc_id", "shard", "slot"),
     lambda docs: repeats.remove_repeats(docs).select("doc_id", "kept"),
     jobs.mix_plan,
-], ids=["sharding", "repeats", "mixing"])
+    divergence.audit_sources,
+    lambda docs: language.identify_languages(docs, language.train(docs)).select("doc_id", "language", "margin"),
+], ids=["sharding", "repeats", "mixing", "divergence", "language"])
 def test_operators_survive_the_loss_of_reading_tasks(spark, data_dir, operator):
     @F.udf("boolean")
     def survives(doc_id):

@@ -54,3 +54,9 @@ def test_an_empty_table_and_an_unknown_vocabulary(spark):
     assert token_counts.length_histogram(table(spark, [])).count() == 0
     with pytest.raises(ValueError):
         token_counts.count_tokens(table(spark, []), "words.txt")
+
+
+def test_a_missing_vocabulary_is_explained(spark, monkeypatch):
+    monkeypatch.delenv("TOKENIZER_DIR")
+    with pytest.raises(ValueError, match="set TOKENIZER_DIR"):
+        token_counts.count_tokens(table(spark, []))

@@ -1,3 +1,6 @@
+import random
+from fnmatch import fnmatchcase
+
 import duckdb
 
 from rollcall.llm import jobs
@@ -50,6 +53,28 @@ def test_the_longest_rule_decides_whatever_the_id(spark, as_if_large):
     assert "Python" not in judged._jdf.queryExecution().executedPlan().toString()
 
 
+def test_random_wildcard_rules_decide_as_plain_loops_do(spark):
+    def address(wildcards: list[str]) -> tuple[str, str]:
+        parts = ["a", "ab", "b", "b-1", "net", *wildcards]
+        host = ".".join(rng.choices(parts, k=rng.randint(1, 3)))
+        return host, "".join(f"/{part}" for part in rng.choices(["", *parts], k=rng.randint(0, 3)))
+
+    def fits(host: str, path: str, rule_host: str, rule_path: str) -> bool:
+        is_below = fnmatchcase(host, rule_host) or fnmatchcase(host, f"*.{rule_host}")
+        return is_below and fnmatchcase(path, f"{rule_path}*")
+
+    rng, expected = random.Random(2), []
+    rules = [(*address(["*", "a*", "*b"]), rng.choice(["allow", "block"])) for _ in range(60)]
+    for page_id in range(500):
+        host, path = address([])
+        fitting = [(len(h + p), verdict, h + p) for h, p, verdict in rules if fits(host, path, h, p)]
+        expected.append((page_id, f"http://{host}{path}", *max(fitting, default=(0, "allow", None))[1:]))
+    listed = table(spark, [(host + path, verdict) for host, path, verdict in rules], RULES)
+    judged = judge_urls(table(spark, [row[:2] for row in expected], PAGES), listed)
+    assert_same_rows(rows_of(judged, "page_id", "url", "verdict", "rule"), expected)
+    assert len({row[3] for row in expected}) > 10
+
+
 def test_a_rule_is_filed_under_its_rarest_token(spark):
     tokens = spark.createDataFrame([(token,) for token in ["", "net", "example"] * 2 + ["en"]], ["token"])
     rules = spark.createDataFrame([("example.net/en/", "allow"), ("*/promo", "block"), ("gone.net/", "block")], RULES)
