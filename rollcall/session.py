@@ -23,7 +23,17 @@ SETTINGS = {
     "spark.sql.codegen.hugeMethodLimit": "8000",
 }
 
+# These count only when a session starts. A job of many short steps reuses generated code, and saves a call to the
+# JVM per expression if errors need not name their Python line.
+_START_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 _DROP_SHUFFLE_FILES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+# Only its own job reads a staged table, and knows when it is complete.
+_NO_SUCCESS_FILE = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "false"}
 
 # Parquet writers close a row group at this size by default, and a row group is never shared by two tasks.
 _ROW_GROUP_BYTES = 128 << 20
@@ -33,7 +43,7 @@ _scope: ContextVar[list[ScratchFolder] | None] = ContextVar("staged tables", def
 
 def get_session(master: str | None = None, settings: dict[str, str] | None = None) -> SparkSession:
     """A session with ``SETTINGS`` wherever it was not told otherwise. Any other session works too."""
-    builder = SparkSession.builder.appName("rollcall").config(map={"spark.ui.enabled": "false", **(settings or {})})
+    builder = SparkSession.builder.appName("rollcall").config(map={**_START_SETTINGS, **(settings or {})})
     spark = (builder.master(master) if master else builder).getOrCreate()
     given = spark.sparkContext.getConf()
     for name, value in SETTINGS.items():
@@ -99,7 +109,7 @@ def stage(frame: DataFrame, label: str, options: dict[str, str] | None = None) -
     if (staged := _scope.get()) is not None:
         staged.append(folder)
     with _setting(spark, _DROP_SHUFFLE_FILES, "true"):
-        return write_table(frame, folder.path, options)
+        return write_table(frame, folder.path, {**_NO_SUCCESS_FILE, **(options or {})})
 
 
 class Relay:
