@@ -45,13 +45,14 @@ _DOUBT_BY_TAG = {
 # where or in which shape something stands.
 _COMMENT_WORD = re.compile(r"comment(?!ar|at)[a-z]*|replies")
 _FURNITURE_WORDS = frozenset(
-    "ads advert advertisement breadcrumb breadcrumbs complementary consent contentinfo cookie cookies footer masthead "
-    "modal nav navbar navigation newsletter pagination popup promo sidebar sponsored subscribe toolbar widget".split()
+    "ad ads advert advertisement alert banner breadcrumb breadcrumbs complementary consent contentinfo cookie cookies "
+    "dialog footer masthead menu modal nav navbar navigation newsletter notice pagination popup promo sidebar "
+    "sponsored subscribe toolbar widget".split()
 )
-_EVERYDAY_WORDS = frozenset("ad alert banner dialog menu notice related share social".split())
+_EVERYDAY_WORDS = frozenset("related share social".split())
 _LAYOUT_WORDS = frozenset(
-    "area article articles bar block body bottom box buttons container inner item items left links list outer panel "
-    "post posts right section site slot stories text top unit wrap wrapper".split()
+    "area article articles bar block body bottom box buttons container icons inner item items left links list news "
+    "outer panel post posts right section site slot stories text tools top unit wrap wrapper".split()
 )
 # Whole names that mark the article, and beginnings of names that only tell a state.
 _ARTICLE_NAMES = frozenset(

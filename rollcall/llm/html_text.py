@@ -39,7 +39,7 @@ class BlockRules:
     stop_words: frozenset[str] = STOP_WORDS
 
 
-class Measures(NamedTuple):
+class _Measures(NamedTuple):
     """What the rules know of a block."""
 
     length: int
@@ -49,24 +49,27 @@ class Measures(NamedTuple):
     is_heading: bool
 
 
-def _measure(page: Page, rules: BlockRules) -> list[Measures]:
-    """In a language whose stop words are unknown, sentences and text in other scripts count as rich in them."""
+def _stop_density(text: str, rules: BlockRules) -> float:
+    """The share of stop words. Text in a script other than Latin, for which there is no list, counts as rich."""
+    if len(text.encode()) > 1.5 * len(text) and 2 * sum(map(str.isalpha, text)) > len(text):
+        return 1.0
+    words = text.lower().split()
+    return sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
+
+
+def _measure(page: Page, rules: BlockRules) -> list[_Measures]:
+    """A page that is poor in stop words throughout is in an unknown language. Its sentences count as rich in them."""
     measures = []
     for text, link_density, element in page.blocks:
-        words = text.lower().split()
-        stop_density = sum(word.strip(string.punctuation) in rules.stop_words for word in words) / len(words)
         is_sentence, is_heading = bool(_SENTENCE_END.search(text[-8:])), bool(page.elements[element].heading)
-        measures.append(Measures(len(text), link_density, stop_density, is_sentence, is_heading))
+        measures.append(_Measures(len(text), link_density, _stop_density(text, rules), is_sentence, is_heading))
     longer = [each for each in measures if each.length >= rules.short_length]
     if sum(each.length * (each.stop_density - rules.low_stop_density) for each in longer) >= 0:
         return measures
-    return [
-        each._replace(stop_density=1.0) if each.is_sentence or len(block.text.encode()) > 1.5 * each.length else each
-        for each, block in zip(measures, page.blocks)
-    ]
+    return [each._replace(stop_density=1.0) if each.is_sentence else each for each in measures]
 
 
-def judge_alone(block: Measures, place: str, rules: BlockRules) -> str:
+def _judge_alone(block: _Measures, place: str, rules: BlockRules) -> str:
     """The first pass. Within an article, a heading or a sentence may well be a link."""
     if place in (FURNITURE, OUTSIDE):
         return BAD
@@ -89,7 +92,7 @@ def _nearest(labels: list[str], edge: str, skipped: tuple[str, ...]) -> tuple[li
     return carried(labels), carried(labels[::-1])[::-1]
 
 
-def inherit(blocks: list[Measures], labels: list[str], edge: str) -> list[bool]:
+def _inherit(blocks: list[_Measures], labels: list[str], edge: str) -> list[bool]:
     """The second pass: which blocks stay. ``edge`` is the label assumed beyond the first and last block."""
     decided = zip(*_nearest(labels, edge, (SHORT, NEARLY_GOOD)))
     longer = zip(*_nearest(labels, edge, (SHORT,)))
@@ -104,9 +107,9 @@ def inherit(blocks: list[Measures], labels: list[str], edge: str) -> list[bool]:
     return kept
 
 
-def _places(page: Page, blocks: list[Measures], rules: BlockRules) -> list[str]:
+def _places(page: Page, blocks: list[_Measures], rules: BlockRules) -> list[str]:
     """Where each block stands. If no element claims the article, a group with a good block is taken for it."""
-    by_text = [judge_alone(block, UNMARKED, rules) for block in blocks]
+    by_text = [_judge_alone(block, UNMARKED, rules) for block in blocks]
     places = locate_blocks(page, [label in (GOOD, NEARLY_GOOD) for label in by_text])
     groups = [page.elements[block.element].group * (place == UNMARKED) for block, place in zip(page.blocks, places)]
     telling = {group for group, label in zip(groups, by_text) if group and label == GOOD}
@@ -118,12 +121,12 @@ def main_text(html: str, rules: BlockRules = BlockRules()) -> str:
     page = split_page(html)
     blocks = _measure(page, rules)
     places = _places(page, blocks, rules)
-    labels = [judge_alone(block, place, rules) for block, place in zip(blocks, places)]
+    labels = [_judge_alone(block, place, rules) for block, place in zip(blocks, places)]
     # The article's blocks settle among themselves first: its ends vouch for them, and an advert is no neighbour.
     inside = [at for at, place in enumerate(places) if place == ARTICLE]
-    for at, stays in zip(inside, inherit([blocks[at] for at in inside], [labels[at] for at in inside], GOOD)):
+    for at, stays in zip(inside, _inherit([blocks[at] for at in inside], [labels[at] for at in inside], GOOD)):
         labels[at] = GOOD if stays else BAD
-    return "\n".join(block.text for block in itertools.compress(page.blocks, inherit(blocks, labels, BAD)))
+    return "\n".join(block.text for block in itertools.compress(page.blocks, _inherit(blocks, labels, BAD)))
 
 
 def extract_text(pages: DataFrame, rules: BlockRules = BlockRules()) -> DataFrame:

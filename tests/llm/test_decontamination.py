@@ -90,7 +90,7 @@ def test_items_with_few_words_are_found_without_condemning_other_figures(spark):
         "Is it?",
     ]
     changed = ["What is 7 + 8 * 9 - 10 / 2 + 1?", "他说：小明有9个苹果，他给了小红4个，还剩几个？"]
-    clean = ["What is 1 2 3 4 5 6?", "Walk 2 km 30 feet to school.", "Scores: " + ", ".join(map(str, range(40))), "小明很好"]
+    clean = ["What is 1 2 3 4 5 6?", "Walk 2 km 30 feet to school.", f"Scores: {list(range(40))}", "小明很好"]
     texts = [f"{prose(1, 16)} {text} {prose(2, 16)}" for text in items + changed + clean] + ["is it"]
     docs = table(spark, [(at, text, None) for at, text in enumerate(texts)])
     leaks = find_leaks(docs, table(spark, list(enumerate(items)), ITEMS))
@@ -117,7 +117,8 @@ def test_random_rewrites_leak_as_plain_loops_say(spark):
     names = VOCABULARY["name"] + VOCABULARY["doubtful"]
 
     def other_value(token: str) -> str:
-        return token if kind_of(token) == "word" else rng.choice(names if token in names else VOCABULARY[kind_of(token)])
+        kind = kind_of(token)
+        return token if kind == "word" else rng.choice(names if token in names else VOCABULARY[kind])
 
     def rewritten(item: list[str]) -> list[str]:
         renamed = {token: other_value(token) for token in item}.get
@@ -128,7 +129,9 @@ def test_random_rewrites_leak_as_plain_loops_say(spark):
 
     items = [rng.choices(tokens, k=length) for length in [2, 3, 4, 5, 7, 8, 9, 12, 16, 20, 25, 30]]
     documents = [rewritten(item) for item in items * 12]
-    shares = [(doc, at, leaked_share(item, text)) for doc, text in enumerate(documents) for at, item in enumerate(items)]
+    shares = [
+        (doc, at, leaked_share(item, text)) for doc, text in enumerate(documents) for at, item in enumerate(items)
+    ]
     expected = [row for row in shares if row[2]]
     assert 0.3 * len(documents) < len(expected) < 0.9 * len(documents)
     docs = table(spark, [(at, " ".join(text), None) for at, text in enumerate(documents)])
