@@ -24,7 +24,7 @@ from rollcall.plans.intake import Intake
 from rollcall.plans.releases import add_presence, add_taxpayers
 from rollcall.schema import KEY, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS, WORKBOOK_ORDER
 from rollcall.session import stage, temporary_stages
-from rollcall.sources.parts import PartedTable, last_per_key
+from rollcall.sources.parts import PartedTable, last_per_key, live_folders
 from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
@@ -136,7 +136,7 @@ class IncrementalRegistry:
     def live_folders(self) -> list[str]:
         """The table folders that are still read. Those of other batches may be expired."""
         latest = self.versions.latest()
-        return latest.live_folders() if latest else []
+        return live_folders(latest) if latest else []
 
 
 def _taxpayers(version: Version, keys: DataFrame | None = None) -> DataFrame:

@@ -12,6 +12,8 @@ from rollcall.sources.versions import Version
 
 MAX_PARTS = 8
 
+_MERGED = "_merged"
+
 
 class Part(NamedTuple):
     """A part as the ledger records it. Its ``folder`` is relative to the root of the versions."""
@@ -75,7 +77,7 @@ class PartedTable:
             count = _parts_to_merge([part.size_bytes for part in parts])
             merged = self._scan(draft, _paths(draft, parts[-count:]))
             at_most = merged.count() if self.key else None
-            parts[-count:] = [self._write_part(draft, f"{self.name}_merged", self.reduce(merged), at_most)]
+            parts[-count:] = [self._write_part(draft, f"{self.name}{_MERGED}", self.reduce(merged), at_most)]
         draft.facts.setdefault("parts", {})[self.name] = parts
         return draft.read(self.name)
 
@@ -97,6 +99,14 @@ class PartedTable:
         return self.reduce(rows) if len(self._parts(version)) > 1 else rows
 
 
+def live_folders(version: Version) -> list[str]:
+    """The folders of all tables of a version, with their parts from earlier ones. Any others may be expired."""
+    parted = version.facts.get("parts", {})
+    merged = {f"{name}{_MERGED}" for name in parted}
+    whole = [version.path(name) for name in version.schemas.keys() - parted - merged]
+    return sorted([*whole, *(path for name in parted for path in PartedTable(name).paths(version))])
+
+
 def _paths(version: Version, parts: list[Part]) -> list[str]:
     return [f"{version.root}/{part.folder}" for part in parts]
 

@@ -69,11 +69,6 @@ class Version:
         """Give a version that is being published the tables and facts of an earlier one, without copying any."""
         self.folder, self.schemas, self.facts = earlier.folder, earlier.schemas, dict(earlier.facts)
 
-    def live_folders(self) -> list[str]:
-        """The table folders that readers of this version need, parts from earlier versions included."""
-        parts = (f"{self.root}/{part[0]}" for table in self.facts.get("parts", {}).values() for part in table)
-        return sorted({*parts, *(self.path(table) for table in self.schemas.keys() - self.facts.get("parts", {}))})
-
 
 class Versions:
     """The versions below one root folder. One job at a time may publish."""

@@ -3,7 +3,7 @@
 import pytest
 
 from rollcall.sources import buckets, parts
-from rollcall.sources.parts import PartedTable, last_per_key
+from rollcall.sources.parts import PartedTable, last_per_key, live_folders
 from rollcall.sources.versions import Versions
 from tests.compare import folders_read, rows_of
 
@@ -43,7 +43,7 @@ def test_lookups_agree_with_a_dictionary_across_compactions(spark, grow):
     batches = range(300), range(0), range(250, 420), range(0, 500, 7), range(5), range(100, 300, 2)
     version = grow(*batches)
     expected = {key: number for number, ids in enumerate(batches, 1) for key in ids}
-    assert len(VALUES.paths(version)) <= 3 and version.live_folders() == sorted(VALUES.paths(version))
+    assert len(VALUES.paths(version)) <= 3 and live_folders(version) == sorted(VALUES.paths(version))
     assert rows_of(VALUES.read(version)) == sorted(expected.items())
     wanted = range(-13, 600, 13)
     found = VALUES.lookup(version, spark.range(wanted.start, wanted.stop, wanted.step))
