@@ -200,13 +200,14 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, rules: MatchRules = MatchR
     clash = f"""IF(other.was = slot.was, {_differ('other.now', 'slot.now')},
                    other.now = slot.now AND {_kind('slot.was')} IN ({NAME}, {DOUBTFUL}))"""
     clashes = f"size(filter(slots, slot -> exists(slots, other -> other.at < slot.at AND {clash})))"
-    filled = matches.withColumn("changed", F.expr(changed)).withColumn("slots", F.expr(slots))
-    consistent = filled.where(f"{clashes} <= {1 - rules.min_consistency}D * size(slots)")
+    # Lists of one bind the two names. As columns they would be computed again for every token.
+    is_consistent = f"exists(array({slots}), slots -> {clashes} <= {1 - rules.min_consistency}D * size(slots))"
+    consistent = matches.where(f"exists(array({changed}), changed -> {is_consistent})")
     readings = consistent.groupBy("doc_id", "item_id", "is_joined").agg(*exprs(
         "size(array_distinct(flatten(collect_set(tokens.at)))) / max(length) AS coverage",
         "max(size(tokens)) AS longest_match",
         "min(first_token) AS first_token",
-        "size(array_distinct(flatten(collect_set(changed.at)))) AS changed_slots",
+        f"size(array_distinct(flatten(collect_set({changed}.at)))) AS changed_slots",
     ))
     leaks = readings.where(f"longest_match >= {rules.long_match} OR coverage >= {rules.min_coverage}D")
     best = "max_by(struct(coverage, longest_match, first_token, changed_slots), struct(coverage, NOT is_joined))"
