@@ -39,9 +39,10 @@ class AuditRules:
 
 
 def _share(count: str, total: str, rules: AuditRules) -> str:
-    """One more than the whole billionths. The product is a decimal, because counts of billions overflow a long."""
-    scaled = f"CAST({count} + {rules.smoothing} AS DECIMAL(20)) * {SCALE}"
-    return f"1 + coalesce({scaled} DIV nullif({total} + {rules.smoothing} * vocabulary, 0), 0)"
+    """One more than the whole billionths. A count of billions would overflow a long, so it is scaled as a decimal."""
+    smoothed, whole = f"({count} + {rules.smoothing}L)", f"nullif({total} + {rules.smoothing} * vocabulary, 0)"
+    as_long, as_decimal = (f"CAST({smoothed} AS {kind}) * {SCALE} DIV {whole}" for kind in ("BIGINT", "DECIMAL(20)"))
+    return f"1 + coalesce(IF({smoothed} < {2**63 // SCALE}, {as_long}, {as_decimal}), 0)"
 
 
 def _groups(docs: DataFrame, counts: DataFrame, rules: AuditRules) -> DataFrame:

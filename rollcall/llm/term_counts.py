@@ -5,6 +5,7 @@ texts with array operations, so what is shuffled is one row per term and group,
 """
 
 from collections.abc import Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -19,8 +20,9 @@ from rollcall.session import spread_scan
 
 GROUP = ["lang", "source"]
 
-# A task adds up what it has counted, and sends that on, whenever it holds this many rows.
-HELD_ROWS = 1_000_000
+# A task adds up its counts whenever it holds this many, and sends them on unless that has halved them.
+HELD_ROWS = 2_000_000
+_ROWS_PER_BATCH = 1 << 16
 
 # Each byte as it stands in a term, or a space if it parts terms.
 _FOLDED = np.array(
@@ -34,39 +36,70 @@ def grouped_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*names, utf8().alias("text"))
 
 
+class _Tally(NamedTuple):
+    """Counts by ``entry``, which is the number of a term times the number of groups, plus that of a group."""
+
+    terms: pa.Array
+    groups: pa.Table
+    entry: np.ndarray
+    uses: np.ndarray
+    documents: np.ndarray
+
+    def batches(self) -> Iterator[pa.RecordBatch]:
+        for start in range(0, len(self.entry), _ROWS_PER_BATCH):
+            part = slice(start, start + _ROWS_PER_BATCH)
+            term, group = np.divmod(self.entry[part], len(self.groups))
+            names = {name: self.groups[name].take(group) for name in GROUP}
+            names["term"] = self.terms.take(term).cast(self.groups["lang"].type)
+            rows = pa.table({**names, "count": self.uses[part], "documents": self.documents[part]})
+            yield from rows.filter(pc.not_equal(rows["term"], "")).to_batches()
+
+
 def _run_starts(ordered: np.ndarray) -> np.ndarray:
     return np.flatnonzero(np.diff(ordered, prepend=-1))
 
 
-def _count_rows(rows: pa.RecordBatch) -> pa.Table:
-    """The ``count`` and ``documents`` of each term in each group of a few rows."""
+def _distinct_groups(rows: pa.Table) -> tuple[pa.Table, np.ndarray]:
+    """The groups among some rows, and the number of each row's."""
+    lang, source = (pc.dictionary_encode(rows[name].combine_chunks()).indices.to_numpy() for name in GROUP)
+    _, firsts, numbers = np.unique(lang.astype(np.int64) * len(rows) + source, return_index=True, return_inverse=True)
+    return rows.take(firsts), numbers
+
+
+def _count_rows(rows: pa.RecordBatch) -> _Tally:
     data, bounds = flat_bytes(rows["text"])
     split = pc.ascii_split_whitespace(cut_at(_FOLDED[data], bounds))
     terms = pc.dictionary_encode(pc.list_flatten(split))
-    lang, source = (pc.dictionary_encode(rows[name]).indices.to_numpy().astype(np.int64) for name in GROUP)
-    _, first_rows, group_of_row = np.unique(lang * len(rows) + source, return_index=True, return_inverse=True)
+    groups, group_of_row = _distinct_groups(pa.table(rows.select(GROUP)))
 
     # One number holds the term, group and row of an occurrence, so one sort brings them together in that order.
     row = pc.list_parent_indices(split).to_numpy()
-    entry = terms.indices.to_numpy().astype(np.int64) * len(first_rows) + group_of_row[row]
+    entry = terms.indices.to_numpy().astype(np.int64) * len(groups) + group_of_row[row]
     occurrences = np.sort(entry * len(rows) + row)
     in_documents = _run_starts(occurrences)
     entries = occurrences[in_documents] // len(rows)
-    in_groups = _run_starts(entries)
-    term, group = np.divmod(entries[in_groups], len(first_rows))
-    counted = pa.table({
-        **{name: rows[name].take(first_rows[group]) for name in GROUP},
-        "term": terms.dictionary.take(term).cast(rows["lang"].type),
-        "count": np.diff(in_documents[in_groups], append=len(occurrences)),
-        "documents": np.diff(in_groups, append=len(entries)),
-    })
-    return counted.filter(pc.field("term") != "")
-
-
-def _added_up(held: list[pa.Table]) -> list[pa.RecordBatch]:
-    entries = pa.concat_tables(held).group_by([*GROUP, "term"], use_threads=False)
-    summed = entries.aggregate([("count", "sum"), ("documents", "sum")])
-    return summed.rename_columns({"count_sum": "count", "documents_sum": "documents"}).to_batches(1 << 16)
+    firsts = _run_starts(entries)
+    uses, documents = np.diff(in_documents[firsts], append=len(occurrences)), np.diff(firsts, append=len(entries))
+    return _Tally(terms.dictionary, groups, entries[firsts], uses, documents)
+
+
+def _added_up(tallies: list[_Tally]) -> _Tally:
+    terms = pc.dictionary_encode(pa.concat_arrays([tally.terms for tally in tallies]))
+    groups, group_numbers = _distinct_groups(pa.concat_tables(tally.groups for tally in tallies))
+    term_numbers, renumbered = terms.indices.to_numpy().astype(np.int64), []
+    for tally in tallies:
+        term, group = np.divmod(tally.entry, len(tally.groups))
+        renumbered.append(term_numbers[term] * len(groups) + group_numbers[group])
+        term_numbers, group_numbers = term_numbers[len(tally.terms):], group_numbers[len(tally.groups):]
+
+    entries = np.sort(np.concatenate(renumbered))
+    entries = entries[_run_starts(entries)]
+    total = _Tally(terms.dictionary, groups, entries, np.zeros_like(entries), np.zeros_like(entries))
+    for tally, own in zip(tallies, renumbered):
+        places = np.searchsorted(entries, own)
+        total.uses[places] += tally.uses
+        total.documents[places] += tally.documents
+    return total
 
 
 def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -74,10 +107,11 @@ def _count_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
     for batch in batches:
         for rows in row_ranges(batch["text"]):
             held.append(_count_rows(batch[rows]))
-            if sum(map(len, held)) >= HELD_ROWS:
-                yield from _added_up(held)
-                held = []
-    yield from _added_up(held) if held else ()
+            if sum(len(tally.entry) for tally in held) >= HELD_ROWS:
+                held = [_added_up(held)]
+                if 2 * len(held[0].entry) >= HELD_ROWS:
+                    yield from held.pop().batches()
+    yield from _added_up(held).batches() if held else ()
 
 
 def count_terms(docs: DataFrame, min_documents: int = 1) -> DataFrame:
