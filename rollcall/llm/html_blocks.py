@@ -54,6 +54,8 @@ _LAYOUT_WORDS = frozenset(
     "area article articles bar block body bottom box buttons container icons inner item items left links list news "
     "outer panel post posts right section site slot stories text tools top unit wrap wrapper".split()
 )
+# Words by which a name says that there are comments somewhere, not that its element is one.
+_STATE_WORDS = frozenset("allowed and closed disabled enabled off on open with without".split())
 # Whole names that mark the article, and beginnings of names that only tell a state.
 _ARTICLE_NAMES = frozenset(
     "article article-body article-content articlebody content entry entry-content main main-content post post-body "
@@ -98,9 +100,11 @@ def _doubt_of_name(name: str) -> Doubt:
     telling, everyday = comments | words & _FURNITURE_WORDS, words & _EVERYDAY_WORDS
     if not telling and not everyday:
         return Doubt.NONE
+    if comments and _STATE_WORDS.isdisjoint(words):
+        return Doubt.CERTAIN
     if words - telling - everyday - _LAYOUT_WORDS:
         return Doubt.MIXED if telling else Doubt.FAINT
-    return Doubt.CERTAIN if comments else Doubt.NAMED
+    return Doubt.NAMED
 
 
 def _read_names(names: str) -> tuple[Doubt, bool]:

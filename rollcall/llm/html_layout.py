@@ -60,7 +60,10 @@ def _trusts(page: Page) -> list[float]:
 
 
 def _main_element(page: Page, contents: list[_Content], trusts: list[float]) -> int:
-    """The best element that claims to be the article, unless it has no title and some wrapper has more prose."""
+    """The best element that claims to be the article, or a wrapper with much more prose.
+
+    A claim with a title yields to no wrapper and no claim that is more in doubt than itself.
+    """
     claims, wrappers = {}, {}
     for number, (element, content, trust) in enumerate(zip(page.elements, contents, trusts)):
         if element.claims_article and trust * content.weight:
@@ -68,11 +71,12 @@ def _main_element(page: Page, contents: list[_Content], trusts: list[float]) ->
             claims[number] = trust * content.weight * favour
         elif number == 0 or element.doubt == Doubt.MIXED:
             wrappers[number] = trust * content.prose / _IN_ARTICLE
-    claim, wrapper = max(claims, key=claims.get, default=None), max(wrappers, key=wrappers.get)
-    if claim is None:
+    wrapper = max(wrappers, key=wrappers.get)
+    if not claims:
         return wrapper
-    is_sure = contents[claim].has_title and trusts[claim] >= trusts[wrapper]
-    return claim if is_sure or claims[claim] >= wrappers[wrapper] else wrapper
+    titled = max((trusts[number] for number in claims if contents[number].has_title), default=0)
+    claim = max((number for number in claims if trusts[number] >= titled), key=claims.get)
+    return claim if titled >= trusts[wrapper] or claims[claim] >= wrappers[wrapper] else wrapper
 
 
 def locate_blocks(page: Page, is_prose: Sequence[bool]) -> list[str]:

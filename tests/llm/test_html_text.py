@@ -98,6 +98,10 @@ LAYOUTS = {
     "list of comments": (f"<article><p>{STORY}<ol class='commentlist'><li>{SEQUEL}</ol></article>", [STORY]),
     "commentary": (f"<article><p>{STORY}<div class='commentary'>{SEQUEL}</div></article>", [STORY, SEQUEL]),
     "comments that outweigh the story": (f"<article>Hi.</article><div id='comments'><article>{STORY * 99}", ["Hi."]),
+    "comments by another name": (f"<div>{STORY}</div><div class='reader-comments'><article>{SEQUEL * 9}", [STORY]),
+    "sidebar that outweighs the story": (
+        f"<article><h1>Flood</h1></article><div class='sidebar'><div class='content'>{STORY * 99}", ["Flood"]
+    ),
     "empty article": (f"<article></article><div>{STORY}</div><div id='comments'><article>{SEQUEL}", [STORY]),
     "nothing but furniture": (f"{MENU}<div class='cookie-notice'>{STORY}</div><footer>{SEQUEL}</footer>", []),
 }
