@@ -42,6 +42,7 @@ from rollcall.llm.templates import (
     window_hashes,
 )
 from rollcall.llm.texts import decode
+from rollcall.operators.broadcasts import broadcast_if_small
 from rollcall.operators.skew import salted_join
 from rollcall.session import spread_scan, stage
 
@@ -107,7 +108,8 @@ def _windows(
             hashes = window_hashes(templates, width)
             bit = (hashes >> np.uint64(64 - _SIEVE_BITS)).view(np.int64)
             passed = bits[bit >> 6] >> (bit & 63) & 1 > 0 if sieve else _telling_views(templates, width, rules)
-            for start, window in set(zip(np.nonzero(passed)[1].tolist(), hashes.view(np.int64)[passed].tolist())):
+            distinct = set(zip(np.nonzero(passed)[1].tolist(), hashes.view(np.int64)[passed].tolist()))
+            for start, window in sorted(distinct):
                 filling = codes[start:start + width].view(np.int64)
                 yield is_joined, len(codes), window, width, start, tokens[start], filling
 
@@ -157,7 +159,8 @@ def _shared_windows(seen: DataFrame, items: DataFrame) -> DataFrame:
         "struct(id) AS doc", *_WINDOW_KEY, "position AS doc_position", "token", "codes AS doc_codes"
     )
     items = items.withColumn("item", F.struct("id")).drop("id", "token")
-    shared = salted_join(seen, items.where("NOT is_stock"), _WINDOW_KEY, spread_by=["doc", "doc_position"])
+    rare = broadcast_if_small(items.where("NOT is_stock"))
+    shared = salted_join(seen, rare, _WINDOW_KEY, spread_by=["doc", "doc_position"])
     if not items.where("is_stock").isEmpty():
         shared = stage(shared, "shared-windows")
         pairs = shared.select("doc", "item").distinct()
