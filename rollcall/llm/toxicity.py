@@ -74,11 +74,14 @@ def _cue_finder(cues: Sequence[str]) -> Callable[[str], tuple[np.ndarray, np.nda
     return find
 
 
-def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 30_000, seed: int = 0) -> ToxicityModel:
+def train(
+    docs: DataFrame, labels: DataFrame, *, max_documents: int = 30_000, max_hits: int = 4_000_000, seed: int = 0
+) -> ToxicityModel:
     """Fit the model to the ``toxic`` (0 or 1) of ``labels``, from the text alone.
 
     At most ``max_documents`` labelled documents are used, drawn by a hash of the id. Spark finds all
-    significant cues in them, and only each document's few cue hits are fetched to fit the weights. Null
+    significant cues in them, and only their cue hits are fetched to fit the weights. However long the texts,
+    those are ``max_hits`` at most: beyond that, the fit takes a smaller sample of whole documents. Null
     ids and labels are ignored. Equal texts count once, as toxic if any of their labels says so. Without
     a toxic example the model finds nothing.
     """
@@ -101,11 +104,22 @@ def train(docs: DataFrame, labels: DataFrame, *, max_documents: int = 30_000, se
             return hits
 
         hits = map_texts("text", prepare, "sentences ARRAY<BIGINT>, cues ARRAY<BIGINT>")
-        bags = examples.select("toxic", hits.alias("hits")).select("toxic", "hits.*").where("size(cues) > 0").toArrow()
+        found = examples.select(F.xxhash64(F.lit(seed), "text").alias("lot"), "toxic", hits.alias("hits"))
+        bags = _fetch_bags(found.select("lot", "toxic", "hits.*"), max_hits)
     weights = _fit(bags, np.array(list(cues.values())))
     return ToxicityModel({name: round(float(weight), 4) for name, weight in zip(names, weights) if weight > 0.01})
 
 
+def _fetch_bags(bags: DataFrame, max_hits: int) -> pa.Table:
+    """The documents that have cues, in the order of their ``lot``, for as long as their hits fit the bound."""
+    stored = stage(bags, "bags").where(f"size(cues) BETWEEN 1 AND {max_hits}")
+    sizes = stored.selectExpr("lot", "bigint(size(cues)) AS hits").toArrow().sort_by("lot")
+    fitting = np.searchsorted(sizes["hits"].to_numpy().cumsum(), max_hits, side="right")
+    if fitting < len(sizes):
+        stored = stored.where(F.col("lot") < sizes["lot"][fitting].as_py())
+    return stored.toArrow().sort_by("lot")
+
+
 def _telling_cues(examples: DataFrame) -> dict[str, float]:
     """The cues that most mark offending documents, each with the logarithm of its lift.
 

@@ -99,6 +99,23 @@ def test_no_change_of_one_weight_improves_the_fit(spark):
             assert plain_loss(weights | {cue: max(weight + step, 0)}, examples) > best - 0.02
 
 
+def test_the_fit_fetches_whole_documents_within_its_bound_however_long_they_are(spark, monkeypatch):
+    examples = [*noisy_examples(), ("You zorblat. " * 2000, True)]
+    docs = table(spark, [(at, text, None) for at, (text, _) in enumerate(examples)])
+    labels = table(spark, [(at, int(toxic)) for at, (_, toxic) in enumerate(examples)], LABELS)
+    fit, fetched = toxicity._fit, []
+    monkeypatch.setattr(toxicity, "_fit", lambda bags, start: fetched.append(bags.to_pylist()) or fit(bags, start))
+    toxicity.train(docs, labels)
+    model = toxicity.train(docs.repartition(3), labels, max_hits=200)
+
+    whole, bounded = fetched
+    assert max(len(bag["cues"]) for bag in whole) >= 2000
+    assert 180 < sum(len(bag["cues"]) for bag in bounded) <= 200
+    assert bounded == [bag for bag in whole if len(bag["cues"]) <= 200][:len(bounded)]
+    kept = toxicity.drop_toxic(table(spark, [(1, "You zorblat.", None), (2, "You there.", None)]), model)
+    assert rows_of(kept, "doc_id") == [(2,)]
+
+
 def test_the_score_is_the_noisy_or_of_the_sentences(spark):
     model = toxicity.ToxicityModel({" meh ": 2.0, " gr": 1.0}, bias=-3.0)
     chances = [1 / (1 + math.exp(-logit)) for logit in (-1, 0)]
