@@ -15,17 +15,18 @@ from rollcall.models import forecast, lapse, segments
 from rollcall.plans.build import BOTH_TABLES, WorkbookRegistry, recorded_calendar
 from rollcall.plans.export import export_release
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
+from rollcall.plans.pending import PeriodLoader
 from rollcall.plans.refresh import refresh_registry
-from rollcall.plans.retention import retention_schedule, trim_release
+from rollcall.plans.retention import retention_report, retention_schedule, trim_release
 from rollcall.plans.withdraw import withdraw_workbook_months, withdrawal_report
 from rollcall.quality import identities, tables
 from rollcall.schema import TAXPAYERS
 from rollcall.session import get_session
 from rollcall.sources.landing import Landing
 from rollcall.sources.portals import HttpPortal
-from rollcall.sources.tables import read_table
+from rollcall.sources.tables import empty_table, read_table
 from rollcall.sources.versions import Version, Versions
-from rollcall.streaming.workbooks import stream_snapshots, stream_workbook_registry, taken_files
+from rollcall.streaming.workbooks import stream_snapshots, stream_workbook_registry, taken_files, trim_snapshots
 
 JOBS = {name: job for name, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__}
 
@@ -62,13 +63,28 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the rows of the workbooks that have landed since the last run."""
-    return stream_snapshots(Landing(spark, args.landing), args.out)
+    landing = Landing(spark, args.landing)
+    rows = stream_snapshots(landing, args.out)
+    return trim_snapshots(landing, args.out, args.run_date, args.years) if args.trim else rows
+
+
+def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Load the landed months of the window that the ledger lacks, and show how each has read."""
+    landing, loader = Landing(spark, args.landing), PeriodLoader(spark, args.out)
+    ledger = read_table(spark, args.data, "load_ledger") if args.data else empty_table(spark, "load_ledger")
+    report = loader.load(landing.files(), ledger, args.run_date, landing, args.years, args.reissued)
+    if args.trim:
+        loader.trim(args.run_date, args.years)
+    return report
 
 
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fold newly landed workbooks into a registry whose ids never change, and show the status of every file."""
     landing = Landing(spark, args.landing)
-    stream_workbook_registry(landing, args.out, id_type=args.id_type).publish_release()
+    registry = stream_workbook_registry(landing, args.out, id_type=args.id_type)
+    if args.trim:
+        registry.trim(args.run_date, args.years)
+    registry.publish_release()
     return taken_files(landing, args.out)
 
 
@@ -83,7 +99,11 @@ def _trim(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     release = _release(spark, args.registry)
     if args.dry_run:
         return retention_schedule(*map(release.read, BOTH_TABLES), args.run_date, args.years)
-    return trim_release(release, args.run_date, args.years)
+    growing = IncrementalRegistry(spark, args.registry)
+    if (presence := growing.presence()) is None:
+        return trim_release(release, args.run_date, args.years)
+    growing.trim(args.run_date, args.years)
+    return retention_report(growing.publish_release().read(TAXPAYERS), presence, args.run_date.year - args.years)
 
 
 def _backfill(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -170,15 +190,19 @@ def _parser() -> argparse.ArgumentParser:
     refresh.add_argument("--connections", type=int, default=HttpPortal.connections, help="requests per host at once")
     refresh.add_argument("--run-date", **run_date)
 
-    from_workbooks = [command(handler, "landing", "out") for handler in (_rebuild, _follow)]
-    for build in (refresh, *from_workbooks, command(_backfill, "data", "out")):
+    rebuild, follow, watch, load = (command(job, "landing", "out") for job in (_rebuild, _follow, _watch, _load))
+    for build in (refresh, rebuild, follow, command(_backfill, "data", "out")):
         build.add_argument("--id-type", choices=("INT", "BIGINT"), help="default: as before, and at first INT")
-    command(_watch, "landing", "out")
+    load.add_argument("--data", metavar="DIR", help="folder that holds a load_ledger.parquet to start from")
+    load.add_argument("--reissued", action="store_true", help="also load again the months whose files have changed")
     command(_withdraw, "landing", "registry").add_argument("month", nargs="+", type=parse_period, help="YYYY-MM")
     trim = command(_trim, "registry")
-    trim.add_argument("--years", type=int, default=YEARS_KEPT, help="whole years kept before the current one")
     trim.add_argument("--dry-run", action="store_true", help="only show what expires when")
-    trim.add_argument("--run-date", **run_date)
+    for growing in (follow, watch, load):
+        growing.add_argument("--trim", action="store_true", help="then drop, for good, the years that have expired")
+    for windowed in (follow, watch, load, trim):
+        windowed.add_argument("--years", type=int, default=YEARS_KEPT, help="whole years kept before the current one")
+        windowed.add_argument("--run-date", **run_date)
     command(_report, "registry").add_argument("name", choices=REPORTS, metavar="NAME", help=", ".join(REPORTS))
     command(_lookup, "registry").add_argument("number", nargs="+")
     export = command(_export, "registry", "to")

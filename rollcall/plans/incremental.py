@@ -1,10 +1,11 @@
 """A registry that grows batch by batch, and survives a stop at any point."""
 
 import logging
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from rollcall.functions.periods import period, year_and_month
+from rollcall.functions.periods import YEARS_KEPT, period, year_and_month
 from rollcall.functions.sql import exprs
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows, with_key
@@ -20,6 +21,7 @@ from rollcall.operators.registry import (
     summarize_listings,
     with_presence_counts,
 )
+from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
 from rollcall.plans.intake import Intake
 from rollcall.plans.releases import add_presence, add_taxpayers
 from rollcall.schema import KEY, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS, WORKBOOK_ORDER
@@ -58,26 +60,33 @@ class IncrementalRegistry:
     @temporary_stages()
     def add_batch(self, listings: DataFrame, number: int) -> None:
         """Fold in raw listings of any months."""
-        recorded = self.versions.numbers()
+        earlier = self.versions.latest()
+        if earlier and "position" in earlier.facts:
+            raise ValueError(f"{self.versions.root} is fed by a stream; deliver the rows to that")
+        recorded = self._batches(earlier)
         if number in recorded:
             return
         if recorded and number < recorded[-1]:
             raise ValueError(f"batch {number} comes after batch {recorded[-1]}; numbers must ascend")
-        earlier = self.versions.get(recorded[-1]) if recorded else None
-        if earlier and "position" in earlier.facts:
-            raise ValueError(f"{self.versions.root} is fed by a stream; deliver the rows to that")
-        with self.versions.publish(number) as draft:
+        with self.versions.publish(max(number, earlier.number + 1) if earlier else number) as draft:
             self.write_listings(listings, draft, earlier)
+            draft.facts["batches"] = [*recorded, number]
+
+    def _batches(self, version: Version | None) -> list[int]:
+        """The recorded batches. They are the versions themselves until a trim takes a number between them."""
+        return version.facts.get("batches") or self.versions.numbers() if version else []
 
     def write_listings(self, listings: DataFrame, draft: Version, earlier: Version | None) -> None:
         """Fill a version with what raw listings add to the one before."""
+        listings = unexpired(listings, earlier)
         keys = stage(summarize_listings(listings), "batch")
         self._write(with_key(keys), valid_rows(listings), newest_listed(keys), draft, earlier)
 
     def write_workbooks(self, intake: Intake, draft: Version, earlier: Version | None) -> None:
         """The same for decoded workbooks. Even an unreadable one may name the newest month."""
-        keys = stage(summarize_keys(intake.rows(), WORKBOOK_ORDER), "batch")
-        self._write(keys, intake.rows(), newest_period(intake.scan), draft, earlier)
+        rows = unexpired(intake.rows(), earlier)
+        keys = stage(summarize_keys(rows, WORKBOOK_ORDER), "batch")
+        self._write(keys, rows, newest_period(intake.scan), draft, earlier)
 
     def _write(self, keys: DataFrame, rows: DataFrame, newest: int, draft: Version, earlier: Version | None) -> None:
         id_type = earlier.facts["id_type"] if earlier else self.id_type or DEFAULT_ID_TYPE
@@ -89,7 +98,8 @@ class IncrementalRegistry:
         self.write_presence(draft, earlier, presence_rows(rows, ids, id_type))
         newest = max(newest, earlier.facts["newest_period"] if earlier else NO_PERIOD)
         draft.facts.update(next_id=ids.next_id, newest_period=newest, id_type=id_type)
-        log.info("Wrote batch %d: %d taxpayers so far", draft.number, ids.next_id)
+        inherit_horizon(draft, earlier)
+        log.info("Wrote batch %d: %d ids issued so far", draft.number, ids.next_id)
 
     def write_presence(self, draft: Version, earlier: Version | None, presence: DataFrame) -> None:
         """The second write of a batch."""
@@ -103,6 +113,21 @@ class IncrementalRegistry:
         for year in sorted({month // 12 for month in Calendar.of(listings).periods}) or [0]:
             self.add_batch(listings.where(f"year = {year}"), year)
 
+    def trim(self, run_date: date, years: int = YEARS_KEPT) -> bool:
+        """Drop, for good, the presence before the rolling window and the taxpayers last seen before it.
+
+        Everyone else keeps their id. No id is issued twice, so a dropped taxpayer who is listed again gets a new
+        one. Later batches add nothing to the dropped years. Returns whether the window had moved.
+        """
+
+        def drop_before(draft: Version, first_year: int) -> None:
+            _TAXPAYERS.remove(draft, f"last_seen_year < {first_year}")
+            _PRESENCE.remove(draft, f"year < {first_year}")
+            if "position" not in draft.facts:
+                draft.facts["batches"] = self._batches(draft)
+
+        return move_horizon(self.versions, run_date, years, drop_before)
+
     def taxpayers(self, keys: DataFrame | None = None) -> DataFrame | None:
         """The taxpayer table as of the last recorded batch; None before the first.
 

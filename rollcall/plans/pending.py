@@ -1,5 +1,6 @@
-"""Loading only the landed months that a ledger does not yet record."""
+"""Loading only the landed months that a ledger does not yet record, or whose files have changed since."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -8,6 +9,7 @@ from rollcall.functions.periods import YEARS_KEPT, period, rolling_window
 from rollcall.functions.sql import exprs
 from rollcall.operators.broadcasts import broadcast_if_small
 from rollcall.operators.manifest import FEED_MONTH, snapshot_files
+from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
 from rollcall.plans.intake import Intake
 from rollcall.schema import KEY
 from rollcall.session import stage, temporary_stages
@@ -16,26 +18,34 @@ from rollcall.sources.parts import PartedTable
 from rollcall.sources.versions import Version, Versions
 
 _ENTRY = [*FEED_MONTH, "build_no"]
+# What tells one edition of a file from another, in a listing of folders or in a table of workbooks.
+_EDITION = ("file_name", "size_bytes", "modified_at", "landed_at")
+
 _LEDGER = PartedTable("load_ledger")
 _ROWS = PartedTable("rows", key=FEED_MONTH)
 _PROVISIONAL = "provisional_rows"
+_REPORT = "periods"
 
 
 class PeriodLoader:
     """Valid rows by feed and month below ``root``, with the loader's own copy of the load ledger.
 
     Each run that finds work is one version. It writes its rows and then its ledger entries, and they count
-    together or not at all. A recorded month is never loaded again, so ``rows`` and ``load_ledger`` only grow,
-    and are compacted as they do. The few rows of months that stay pending lie apart, in ``provisional_rows``,
-    where the next attempt replaces them. However many runs there were, a reader opens one entry and a few parts.
+    together or not at all. A run only adds to ``rows`` and ``load_ledger``, which are compacted as they grow.
+    The few rows of months that stay pending lie apart, in ``provisional_rows``, where the next attempt replaces
+    them. However many runs there were, a reader opens one entry and a few parts.
+
+    A reissued month rewrites nothing either. Its rows are added under a new build number, and those of the
+    earlier build are hidden until a compaction drops them.
     """
 
     def __init__(self, spark: SparkSession, root: str):
         self.versions = Versions(spark, root)
 
     def ledger(self) -> DataFrame | None:
-        """``feed_id, year, month, build_no`` of the recorded months; None before the first run."""
-        return _LEDGER.read(self.versions.latest())
+        """``feed_id, year, month, build_no`` of every load of a month that was recorded; None before the first run."""
+        latest = self.versions.latest()
+        return _LEDGER.read(latest).select(*_ENTRY) if latest else None
 
     def rows(self, months: DataFrame | None = None) -> DataFrame | None:
         """For each feed and month, the rows of the last run that loaded it; None before the first run.
@@ -44,10 +54,11 @@ class PeriodLoader:
         """
         if (latest := self.versions.latest()) is None:
             return None
-        provisional = latest.read(_PROVISIONAL)
+        table, provisional = _rows_table(latest, _LEDGER.read(latest)), latest.read(_PROVISIONAL)
         if months is None:
-            return _ROWS.read(latest).unionByName(provisional)
-        return _ROWS.lookup(latest, months).unionByName(provisional.join(months, FEED_MONTH, "left_semi"))
+            return table.read(latest).drop("build_no").unionByName(provisional)
+        recorded = table.lookup(latest, months).drop("build_no")
+        return recorded.unionByName(provisional.join(months, FEED_MONTH, "left_semi"))
 
     @temporary_stages()
     def load(
@@ -57,42 +68,96 @@ class PeriodLoader:
         run_date: date,
         landing: Landing | None = None,
         years: int = YEARS_KEPT,
+        reload_reissued: bool = False,
     ) -> DataFrame:
         """Load the pending months and report on each. No other file is decoded.
 
         A month with an unreadable file is loaded as far as possible but stays pending: its
         ``build_no`` is null. ``initial_ledger`` is copied by the first run, and ignored afterwards.
         A later run without a pending month writes nothing.
+
+        With ``reload_reissued``, a month that this loader recorded is pending again if a file of it has been added,
+        changed or removed since. It keeps its old rows until all its files can be read, and also if none is left.
         """
         earlier = self.versions.latest()
-        ledger = _LEDGER.read(earlier) if earlier else initial_ledger.select(*_ENTRY)
+        ledger = _with_stamp(_LEDGER.read(earlier) if earlier else initial_ledger.select(*_ENTRY))
         window = rolling_window(run_date, years)
-        in_window = snapshot_files(files).where(f"{period()} BETWEEN {window.start} AND {window.stop - 1}")
-        recorded = ledger.select(*FEED_MONTH).distinct()
+        lists = unexpired(snapshot_files(files.drop("file_bytes")), earlier)
+        in_window = lists.where(f"{period()} BETWEEN {window.start} AND {window.stop - 1}")
+        settled = _unchanged(ledger, in_window) if reload_reissued else ledger.select(*FEED_MONTH).distinct()
         # The names are settled first. While few are pending, the workbooks' bytes are then never shuffled.
-        pending = stage(in_window.drop("file_bytes").join(recorded, FEED_MONTH, "left_anti"), "pending")
+        pending = stage(in_window.join(settled, FEED_MONTH, "left_anti"), "pending")
         if earlier and pending.isEmpty():
-            return earlier.read("periods").limit(0)
+            return earlier.read(_REPORT).limit(0)
 
         chosen = spread_by_size(pending) if landing else files.join(pending, ["feed_id", "file_name"])
         intake = Intake.of(chosen, landing).staged()
         build_no = ledger.selectExpr("coalesce(max(build_no), 0) + 1").first()[0]
         with self.versions.publish() as draft:
-            report = draft.write("periods", _report(intake, build_no))
-            _write_rows(draft, earlier, intake.rows(), report)
-            entries = report.where("build_no IS NOT NULL").select(*_ENTRY)
+            inherit_horizon(draft, earlier)
+            draft.facts["reloads"] = bool(earlier and (reload_reissued or earlier.facts.get("reloads")))
+            report = draft.write(_REPORT, _report(intake, build_no))
+            entries = report.where("build_no IS NOT NULL").join(_stamps(pending), FEED_MONTH).select(ledger.columns)
+            _write_rows(draft, earlier, intake.rows(), report, build_no, entries.unionByName(ledger))
             _LEDGER.append(draft, earlier, entries if earlier else entries.unionByName(ledger))
         return report
 
+    def trim(self, run_date: date, years: int = YEARS_KEPT) -> bool:
+        """Drop, for good, the rows before the rolling window. Returns whether the window had moved.
+
+        The ledger keeps its entries, so that no build number is used twice.
+        """
+        earlier = self.versions.latest()
+
+        def drop_before(draft: Version, first_year: int) -> None:
+            _rows_table(draft, _LEDGER.read(draft)).remove(draft, f"year < {first_year}")
+            for name in (_PROVISIONAL, _REPORT):
+                draft.write(name, earlier.read(name).where(f"year >= {first_year}"))
+
+        return move_horizon(self.versions, run_date, years, drop_before)
+
+
+def _with_stamp(ledger: DataFrame) -> DataFrame:
+    """Nothing is known of the files behind entries that come from elsewhere: their ``stamp`` is null."""
+    return ledger if "stamp" in ledger.columns else ledger.selectExpr("*", "bigint(NULL) AS stamp")
+
+
+def _stamps(files: DataFrame) -> DataFrame:
+    """For each feed and month, a checksum of the names, sizes and dates of its files. None is opened."""
+    edition = ", ".join(name for name in _EDITION if name in files.columns)
+    return files.groupBy(*FEED_MONTH).agg(*exprs(f"bit_xor(xxhash64({edition})) AS stamp"))
+
+
+def _unchanged(ledger: DataFrame, files: DataFrame) -> DataFrame:
+    """The recorded months among ``files`` that are not known to differ from what their last build read."""
+    loaded = ledger.groupBy(*FEED_MONTH).agg(*exprs("max_by(stamp, build_no) AS loaded"))
+    return loaded.join(_stamps(files), FEED_MONTH).where("loaded IS NULL OR loaded = stamp").select(*FEED_MONTH)
+
+
+def _rows_table(version: Version, ledger: DataFrame) -> PartedTable:
+    """The recorded rows. Once months may have been reloaded, only those of each month's last build count."""
+
+    def of_last_builds(rows: DataFrame) -> DataFrame:
+        last = f"max(build_no) OVER (PARTITION BY {', '.join(FEED_MONTH)}) AS last_build"
+        replaced = ledger.where("stamp IS NOT NULL").selectExpr(*_ENTRY, last).where("build_no < last_build")
+        return rows.join(broadcast_if_small(replaced), _ENTRY, "left_anti").select(rows.columns)
+
+    return replace(_ROWS, reduce=of_last_builds) if version.facts.get("reloads") else _ROWS
+
 
-def _write_rows(draft: Version, earlier: Version | None, rows: DataFrame, report: DataFrame) -> None:
+def _write_rows(
+    draft: Version, earlier: Version | None, rows: DataFrame, report: DataFrame, build_no: int, ledger: DataFrame
+) -> None:
     """Append the rows of the months that are now recorded, and replace the provisional ones of all that were tried."""
 
     def among(table: DataFrame, months: DataFrame, how: str) -> DataFrame:
         return table.join(months, FEED_MONTH, how).select(rows.columns)
 
     unfinished = broadcast_if_small(report.where("build_no IS NULL").select(*FEED_MONTH))
-    _ROWS.append(draft, earlier, among(rows, unfinished, "left_anti"), at_most=rows.count())
+    finished = among(rows, unfinished, "left_anti").selectExpr("*", f"{build_no}L AS build_no")
+    _rows_table(draft, ledger).append(draft, earlier, finished, at_most=rows.count())
+    if draft.facts["reloads"]:
+        unfinished = broadcast_if_small(report.select(*FEED_MONTH).join(ledger, FEED_MONTH, "left_anti"))
     provisional = among(rows, unfinished, "left_semi")
     if earlier:
         provisional = provisional.unionByName(among(earlier.read(_PROVISIONAL), report, "left_anti"))

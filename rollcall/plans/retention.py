@@ -41,7 +41,8 @@ def trim_release(release: Version, run_date: date, years: int = YEARS_KEPT) -> D
     """``apply_retention`` within a registry: the trimmed tables become its next release.
 
     That release still names the lists behind it, so a refresh without new lists leaves it in place. A rebuild
-    reads every landed list again, so expire the old workbooks too.
+    reads every landed list again, so expire the old workbooks too. A registry that grows batch by batch has
+    ``IncrementalRegistry.trim`` instead.
     """
     releases = Versions(release.spark, release.root)
     return _trim(release.read(TAXPAYERS), release.read(PRESENCE), releases, run_date.year - years, release.facts)
@@ -52,6 +53,11 @@ def _trim(taxpayers: DataFrame, presence: DataFrame, releases: Versions, first_y
         draft.facts.update(facts)
         remaining = add_taxpayers(draft, taxpayers.where(f"last_seen_year >= {first_year}"))
         add_presence(draft, presence.where(f"year >= {first_year}"))
+    return retention_report(remaining, presence, first_year)
+
+
+def retention_report(remaining: DataFrame, presence: DataFrame, first_year: int) -> DataFrame:
+    """Each remaining taxpayer with its ``rows_kept`` and ``rows_dropped``, from the presence before the trim."""
     counted = {"rows_kept": f"year >= {first_year}", "rows_dropped": f"year < {first_year}"}
     return with_presence_counts(remaining.select("niu_id", KEY), presence, **counted)
 

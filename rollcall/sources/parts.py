@@ -1,5 +1,6 @@
 """Tables that grow by a part per version, and are compacted so that readers never open more than a few."""
 
+import copy
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
@@ -75,15 +76,29 @@ class PartedTable:
         parts = [*(self._parts(earlier) if earlier else []), self._write_part(draft, self.name, rows, at_most)]
         if len(parts) > MAX_PARTS:
             count = _parts_to_merge([part.size_bytes for part in parts])
-            merged = self._scan(draft, _paths(draft, parts[-count:]))
-            at_most = merged.count() if self.key else None
-            parts[-count:] = [self._write_part(draft, f"{self.name}{_MERGED}", self.reduce(merged), at_most)]
+            parts[-count:] = [self._write_merged(draft, self._scan(draft, _paths(draft, parts[-count:])))]
         draft.facts.setdefault("parts", {})[self.name] = parts
         return draft.read(self.name)
 
+    def remove(self, draft: Version, condition: str) -> None:
+        """Drop the rows that meet a condition from a version that has taken the table over by ``inherit_parts``.
+
+        Only the parts that have such rows are rewritten, as one. The condition must also hold for any rows that
+        the dropped ones had replaced, or those would count again.
+        """
+        parts = self._parts(draft)
+        touched = [part for part in parts if not self._scan(draft, _paths(draft, [part])).where(condition).isEmpty()]
+        if touched:
+            kept = self._scan(draft, _paths(draft, touched)).where(f"({condition}) IS NOT TRUE")
+            others = [part for part in parts if part not in touched]
+            draft.facts["parts"][self.name] = [self._write_merged(draft, kept), *others]
+
     def _parts(self, version: Version) -> list[Part]:
         return [Part(*entry) for entry in version.facts["parts"][self.name]]
 
+    def _write_merged(self, draft: Version, rows: DataFrame) -> Part:
+        return self._write_part(draft, f"{self.name}{_MERGED}", self.reduce(rows), rows.count() if self.key else None)
+
     def _write_part(self, draft: Version, table: str, rows: DataFrame, at_most: int | None) -> Part:
         buckets = bucket_count(rows.count() if at_most is None else at_most) if self.key else 1
         if buckets == 1:
@@ -99,6 +114,12 @@ class PartedTable:
         return self.reduce(rows) if len(self._parts(version)) > 1 else rows
 
 
+def inherit_parts(draft: Version, earlier: Version) -> None:
+    """Start a version with the facts and the parted tables of an earlier one, so that it can change just some."""
+    draft.facts = copy.deepcopy(earlier.facts)
+    draft.schemas = {name: earlier.schemas[name] for name in earlier.facts["parts"]}
+
+
 def live_folders(version: Version) -> list[str]:
     """The folders of all tables of a version, with their parts from earlier ones. Any others may be expired."""
     parted = version.facts.get("parts", {})

@@ -43,6 +43,11 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return table.withColumnsRenamed(_SHORT_NAMES)
 
 
+def empty_table(spark: SparkSession, name: str) -> DataFrame:
+    """What ``read_table`` returns for a table without rows."""
+    return spark.createDataFrame([], SCHEMAS[name]).limit(0).withColumnsRenamed(_SHORT_NAMES)
+
+
 def read_tables(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
     """Several input tables, in the order asked for."""
     return [read_table(spark, data_dir, name) for name in names]

@@ -6,10 +6,13 @@ until its size or date changes, as when an upload finishes or a mended copy take
 """
 
 from collections.abc import Callable
+from datetime import date
 
 from pyspark.sql import DataFrame
 
+from rollcall.functions.periods import YEARS_KEPT
 from rollcall.operators.manifest import snapshot_files
+from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
 from rollcall.plans.incremental import IncrementalRegistry
 from rollcall.plans.intake import Intake, unreadable_files
 from rollcall.session import stage, temporary_stages
@@ -34,11 +37,22 @@ def stream_snapshots(landing: Landing, out_dir: str, files_per_batch: int | None
     """
 
     def append(intake: Intake, draft: Version, earlier: Version | None) -> None:
-        _ROWS.append(draft, earlier, intake.rows())
+        _ROWS.append(draft, earlier, unexpired(intake.rows(), earlier))
+        inherit_horizon(draft, earlier)
 
     return _ROWS.read(_take_new_lists(landing, out_dir, append, files_per_batch))
 
 
+def trim_snapshots(landing: Landing, out_dir: str, run_date: date, years: int = YEARS_KEPT) -> DataFrame | None:
+    """Drop the rows of ``stream_snapshots`` that precede the rolling window, and return the rest.
+
+    Their files still count as taken, and a list of those years that lands later adds no rows.
+    """
+    versions = Versions(landing.spark, out_dir)
+    move_horizon(versions, run_date, years, lambda draft, first_year: _ROWS.remove(draft, f"year < {first_year}"))
+    return _ROWS.read(versions.latest())
+
+
 def stream_workbook_registry(
     landing: Landing, out_dir: str, files_per_batch: int | None = None, id_type: str | None = None
 ) -> IncrementalRegistry:

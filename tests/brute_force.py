@@ -128,6 +128,19 @@ def pending_books(folder: str, books: list[Workbook]) -> list[Workbook]:
     return [book for book in in_window if (book.feed_id, book.year, book.month) not in recorded]
 
 
+def reloaded_books(books: list[Workbook]) -> list[Workbook]:
+    """The files in force when each month is loaded from its first file by name, and then reissued with all."""
+    months = collections.defaultdict(list)
+    for book in sorted(books, key=lambda book: book.name):
+        if (book.year, book.month) in WINDOW:
+            months[book.feed_id, book.year, book.month].append(book)
+    in_force = []
+    for first, *others in months.values():
+        is_refused = first.is_readable and not all(book.is_readable for book in others)
+        in_force += [first] if is_refused else [first, *others]
+    return in_force
+
+
 def load_report(folder: str, books: list[Workbook]) -> list[tuple]:
     """A row for each month that the first load of pending months takes."""
     months, report = collections.defaultdict(list), []

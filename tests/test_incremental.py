@@ -214,6 +214,30 @@ def test_a_load_stopped_before_its_ledger_counts_for_nothing_and_months_are_foun
     assert rows_of(some, "niu") == [("AVRIL",), ("MAI",)] and folders_read(some) < folders_read(loader.rows())
 
 
+@pytest.mark.parametrize("max_parts", [1, 8])
+def test_a_reissued_month_replaces_its_rows_once_all_its_files_can_be_read(spark, tmp_path, monkeypatch, max_parts):
+    def load(new_files: dict, reload_reissued: bool = True) -> list[tuple]:
+        landing = land(spark, tmp_path / "landing", new_files)
+        report = loader.load(landing.files(), adopted, RUN_DATE, landing, reload_reissued=reload_reissued)
+        return rows_of(report, "month", "files", "build_no")
+
+    monkeypatch.setattr(parts, "MAX_PARTS", max_parts)
+    loader, adopted = PeriodLoader(spark, str(tmp_path / "out")), table(spark, "load_ledger", [(1, 2026, 1, 3)])
+    january, february, march = (f"FICHIER_{name}_2026.xlsx" for name in MONTH_NAMES[:3])
+    assert load({name: keys_workbook("A") for name in (january, february, march)}) == [(2, 1, 4), (3, 1, 4)]
+
+    # January was recorded elsewhere, so nothing says that it has changed. March gains a file that is broken.
+    reissues = dict.fromkeys((january, february), keys_workbook("B", "C")) | {"FICHIER_Mars_2026.xlsx": b"<html>"}
+    assert load(reissues, reload_reissued=False) == []
+    assert load({}) == [(2, 1, 5), (3, 2, None)]
+    assert rows_of(loader.rows(), "month", "niu") == [(2, "B"), (2, "C"), (3, "A")]
+
+    assert load({february: keys_workbook(), "FICHIER_Mars_2026.xlsx": keys_workbook("D")}) == [(2, 1, 6), (3, 2, 6)]
+    assert load({}) == []
+    assert rows_of(loader.rows(), "month", "niu") == [(3, "A"), (3, "D")]
+    assert rows_of(loader.rows(spark.sql("SELECT 1 AS feed_id, 2026 AS year, 2 AS month"))) == []
+
+
 def test_expired_workbooks_are_deleted_once(spark):
     kept = ["FICHIER_JANVIER_2021.xlsx", "FICHIER_MAI_2010_v2.xlsx", "FICHIER_MAI_2031.xlsx"]
     copy = LandingCopy(

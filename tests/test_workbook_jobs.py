@@ -11,9 +11,10 @@ from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.sources import buckets
 from rollcall.sources.landing import LandingCopy
 from rollcall.sources.portals import RecordedPortal
-from rollcall.sources.tables import read_table, read_tables
+from rollcall.sources.tables import empty_table, read_table, read_tables
 from rollcall.streaming.workbooks import stream_snapshots, stream_workbook_registry, taken_files
 from tests import brute_force
+from tests.builders import frame
 from tests.compare import assert_same_rows, rows_of
 
 
@@ -47,6 +48,18 @@ def test_a_load_of_the_pending_months(spark, data_dir, workbooks, books, tmp_pat
     assert_same_rows(rows_of(loader.rows()), brute_force.cleaned_rows(brute_force.pending_books(data_dir, books)))
 
 
+def test_a_reload_of_the_months_that_gained_a_file(spark, workbooks, books, tmp_path):
+    by_name = sorted(books, key=lambda book: book.name, reverse=True)
+    firsts = {(book.feed_id, book.year, book.month): (book.feed_id, book.name) for book in by_name}
+    early = workbooks.join(frame(spark, "feed_id BIGINT, file_name STRING", firsts.values()), ["feed_id", "file_name"])
+    loader, no_entries = PeriodLoader(spark, str(tmp_path)), empty_table(spark, "load_ledger")
+    for files in (early, workbooks):
+        loader.load(files, no_entries, RUN_DATE, reload_reissued=True)
+    assert_same_rows(rows_of(loader.rows()), brute_force.cleaned_rows(brute_force.reloaded_books(books)))
+    recorded = rows_of(loader.ledger(), "feed_id", "year", "month")
+    assert len(recorded) > len(set(recorded))
+
+
 def test_a_stream_of_rows(workbooks, books, tmp_path):
     landing, out = LandingCopy(workbooks), str(tmp_path)
     assert_same_rows(rows_of(stream_snapshots(landing, out, len(books) // 2 + 20)), brute_force.cleaned_rows(books))
