@@ -195,9 +195,10 @@ def _aggregated_repeats(blocks: DataFrame, anchors: DataFrame, cutter: _Cutter)
         places = [np.full(len(pieces), block.number), pieces["start"].astype(np.int64), pieces["doc_id"].copy()]
         return pa.table([*places, pa.array(texts, pa.binary())], ["block", "start", "doc_id", "piece"])
 
-    def address(found: pa.Table) -> pa.Table:
-        records = records_of(_REPEATS, found["start"].to_numpy(), found["mask"].to_numpy())
-        return send(records, found["block"].to_numpy())
+    def address(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for found in batches:
+            records = records_of(_REPEATS, found["start"].to_numpy(), found["mask"].to_numpy())
+            yield from send(records, found["block"].to_numpy()).to_batches()
 
     schema = "block BIGINT, start BIGINT, doc_id BIGINT, piece BINARY"
     pieces = stage(_with_parcels(blocks, anchors).applyInArrow(cut, schema), "hot-pieces")
@@ -211,7 +212,7 @@ def _aggregated_repeats(blocks: DataFrame, anchors: DataFrame, cutter: _Cutter)
     by_piece = dated.groupBy("piece", "copies").agg(*exprs("collect_list(struct(at, first_id)) AS firsts"))
     found = join_counted(pieces, stage(by_piece, "firsts"), "piece", counted_by="copies", spread_by=["block", "start"])
     mask = "aggregate(firsts, 0L, (mask, it) -> mask | IF(it.first_id < doc_id, shiftleft(1L, it.at), 0))"
-    return found.selectExpr("block", "start", f"{mask} AS mask").groupBy("block").applyInArrow(address, PARCELS)
+    return found.selectExpr("block", "start", f"{mask} AS mask").where("mask > 0").mapInArrow(address, PARCELS)
 
 
 def _without_repeats(block: Block, repeats: np.ndarray, length: int) -> pa.Table:
