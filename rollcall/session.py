@@ -173,8 +173,10 @@ def spread_scan(scan: DataFrame) -> DataFrame:
     """Give every core a share of a table scan that has too few row groups for the work that follows.
 
     Splits would mislead: all but one of those that cut a row group are empty. A scan of enough files or
-    bytes is left as it is, so this never shuffles a large table.
+    bytes is left as it is, so this never shuffles a large table. So is a stream, whose size is unknown.
     """
+    if scan.isStreaming:
+        return scan
     cores = scan.sparkSession.sparkContext.defaultParallelism
     estimated_bytes = int(str(scan._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
     if estimated_bytes >= cores * _ROW_GROUP_BYTES or len(scan.inputFiles()) >= cores:
