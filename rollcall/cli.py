@@ -12,6 +12,7 @@ from rollcall import jobs
 from rollcall.analytics import filing, lookups, search, slicers, trends
 from rollcall.functions.periods import YEARS_KEPT, parse_period
 from rollcall.models import forecast, lapse, segments
+from rollcall.operators.calendar import Calendar
 from rollcall.plans.build import BOTH_TABLES, WorkbookRegistry, recorded_calendar
 from rollcall.plans.export import export_release
 from rollcall.plans.incremental import IncrementalRegistry, control_totals
@@ -26,7 +27,7 @@ from rollcall.sources.landing import Landing
 from rollcall.sources.portals import HttpPortal
 from rollcall.sources.tables import empty_table, read_table
 from rollcall.sources.versions import Version, Versions
-from rollcall.streaming.workbooks import stream_snapshots, stream_workbook_registry, taken_files, trim_snapshots
+from rollcall.streaming import workbooks
 
 JOBS = {name: job for name, job in inspect.getmembers(jobs, inspect.isfunction) if job.__module__ == jobs.__name__}
 
@@ -64,8 +65,8 @@ def _rebuild(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _watch(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Append the rows of the workbooks that have landed since the last run."""
     landing = Landing(spark, args.landing)
-    rows = stream_snapshots(landing, args.out)
-    return trim_snapshots(landing, args.out, args.run_date, args.years) if args.trim else rows
+    rows = workbooks.stream_snapshots(landing, args.out, take_reissues=args.reissued)
+    return workbooks.trim_snapshots(landing, args.out, args.run_date, args.years) if args.trim else rows
 
 
 def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
@@ -81,19 +82,38 @@ def _load(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
 def _follow(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Fold newly landed workbooks into a registry whose ids never change, and show the status of every file."""
     landing = Landing(spark, args.landing)
-    registry = stream_workbook_registry(landing, args.out, id_type=args.id_type)
+    registry = workbooks.stream_workbook_registry(landing, args.out, id_type=args.id_type, take_reissues=args.reissued)
     if args.trim:
         registry.trim(args.run_date, args.years)
     registry.publish_release()
-    return taken_files(landing, args.out)
+    return workbooks.taken_files(landing, args.out)
 
 
 def _withdraw(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Take faulty months out of a refreshed or rebuilt registry, and show the taxpayers that lost some rows."""
+    if workbooks.takes_workbooks(Versions(spark, args.registry).latest()):
+        raise SystemExit(f"{args.registry} is kept by a stream: take lists out of it with retract.")
     registry = WorkbookRegistry(Landing(spark, args.landing), args.registry)
     return withdrawal_report(withdraw_workbook_months(registry, args.month)).where("rows_withdrawn > 0")
 
 
+def _retract(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Take faulty lists out of what follow or watch has published, and show all lists that are withdrawn."""
+    landing, latest = Landing(spark, args.landing), _followed(spark, args.out)
+    faulty = Calendar(tuple(sorted(set(args.month)))).within(workbooks.taken_files(landing, args.out))
+    if args.feed:
+        faulty = faulty.where(faulty["feed_id"].isin(args.feed))
+    withdrawn = workbooks.withdraw_lists(faulty, args.out)
+    if TAXPAYERS in latest.schemas:
+        IncrementalRegistry(spark, args.out).publish_release()
+    return withdrawn
+
+
+def _outdated(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
+    """Show the lists that follow or watch has taken, and whose files have since been changed or removed."""
+    return workbooks.outdated_files(Landing(spark, args.landing), _followed(spark, args.out).root)
+
+
 def _trim(spark: SparkSession, args: argparse.Namespace) -> DataFrame:
     """Publish the latest release of a registry again, without the years that have expired."""
     release = _release(spark, args.registry)
@@ -162,6 +182,13 @@ def _release(spark: SparkSession, registry: str) -> Version:
     return release
 
 
+def _followed(spark: SparkSession, out_dir: str) -> Version:
+    latest = Versions(spark, out_dir).latest()
+    if not workbooks.takes_workbooks(latest):
+        raise SystemExit(f"Neither follow nor watch has published below {out_dir}.")
+    return latest
+
+
 def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="rollcall", description="Monthly lists of taxpayers as a queryable history.")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
@@ -196,6 +223,12 @@ def _parser() -> argparse.ArgumentParser:
     load.add_argument("--data", metavar="DIR", help="folder that holds a load_ledger.parquet to start from")
     load.add_argument("--reissued", action="store_true", help="also load again the months whose files have changed")
     command(_withdraw, "landing", "registry").add_argument("month", nargs="+", type=parse_period, help="YYYY-MM")
+    for stream in (follow, watch):
+        stream.add_argument("--reissued", action="store_true", help="also take again the lists that have changed")
+    retract = command(_retract, "landing", "out")
+    retract.add_argument("month", nargs="+", type=parse_period, help="YYYY-MM")
+    retract.add_argument("--feed", type=int, action="append", metavar="ID", help="only this feed's lists; repeatable")
+    command(_outdated, "landing", "out")
     trim = command(_trim, "registry")
     trim.add_argument("--dry-run", action="store_true", help="only show what expires when")
     for growing in (follow, watch, load):

@@ -52,6 +52,10 @@ class Calendar:
         by_offset = numbers(slots.get(month, 0) for month in range(first, last + 1))
         return f"coalesce(get({by_offset}, {of_period} - {first}), 0)"
 
+    def holds(self, year: str = "year", month: str = "month") -> str:
+        """Whether a year and a month name one of these months."""
+        return f"({self.slot_of(period(year, month))} > 0)"
+
     def period_at(self, slot: str = "slot") -> str:
         """The period in a slot expression, or null outside the calendar."""
         return f"get({self.array}, {slot} - 1)"
@@ -59,4 +63,4 @@ class Calendar:
     def within(self, rows: DataFrame) -> DataFrame:
         """The rows that lie in one of these months. The test of the year reaches the scan."""
         first_year = self.periods[0] // 12 if self.periods else 0
-        return rows.where(f"year >= {first_year} AND {self.slot_of(period())} > 0")
+        return rows.where(f"year >= {first_year} AND {self.holds()}")

@@ -1,11 +1,13 @@
 """A registry that grows batch by batch, and survives a stop at any point."""
 
 import logging
+from collections.abc import Iterable, Sequence
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from rollcall.functions.periods import YEARS_KEPT, period, year_and_month
+from rollcall.functions.periods import YEARS_KEPT, format_period, period, year_and_month
 from rollcall.functions.sql import exprs
 from rollcall.operators.calendar import NO_PERIOD, Calendar, newest_period
 from rollcall.operators.cleaning import valid_rows, with_key
@@ -22,16 +24,19 @@ from rollcall.operators.registry import (
     with_presence_counts,
 )
 from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
-from rollcall.plans.intake import Intake
 from rollcall.plans.releases import add_presence, add_taxpayers
-from rollcall.schema import KEY, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS, WORKBOOK_ORDER
+from rollcall.plans.withdraw import WITHDRAWN, restored_details
+from rollcall.schema import KEY, LISTING_ORDER, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS, WORKBOOK_ORDER
 from rollcall.session import stage, temporary_stages
-from rollcall.sources.parts import PartedTable, last_per_key, live_folders
+from rollcall.sources.parts import PartedTable, inherit_parts, last_per_key, live_folders
 from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
 
+# The year last seen of a stored row that only keeps an id for its number. Any listed row is newer.
+_RESERVED = -1
+
 
 def _newest_details(rows: DataFrame) -> DataFrame:
     """A month may arrive in pieces, so a stored row ends with its month and with its place within that month."""
@@ -40,6 +45,8 @@ def _newest_details(rows: DataFrame) -> DataFrame:
 
 _TAXPAYERS = PartedTable(TAXPAYERS, reduce=_newest_details, key=[KEY])
 _PRESENCE = PartedTable(PRESENCE, write=write_presence)
+# A registry that is fed with workbooks also keeps their rows, so that a correction need not decode them again.
+DECODED_ROWS = PartedTable("rows")
 
 
 class IncrementalRegistry:
@@ -76,17 +83,26 @@ class IncrementalRegistry:
         """The recorded batches. They are the versions themselves until a trim takes a number between them."""
         return version.facts.get("batches") or self.versions.numbers() if version else []
 
+    def _pin_batches(self, draft: Version) -> None:
+        """Keep a version that is no batch from being taken for one."""
+        if "position" not in draft.facts:
+            draft.facts["batches"] = self._batches(draft)
+
     def write_listings(self, listings: DataFrame, draft: Version, earlier: Version | None) -> None:
         """Fill a version with what raw listings add to the one before."""
         listings = unexpired(listings, earlier)
         keys = stage(summarize_listings(listings), "batch")
         self._write(with_key(keys), valid_rows(listings), newest_listed(keys), draft, earlier)
 
-    def write_workbooks(self, intake: Intake, draft: Version, earlier: Version | None) -> None:
-        """The same for decoded workbooks. Even an unreadable one may name the newest month."""
-        rows = unexpired(intake.rows(), earlier)
-        keys = stage(summarize_keys(rows, WORKBOOK_ORDER), "batch")
-        self._write(keys, rows, newest_period(intake.scan), draft, earlier)
+    def write_workbooks(self, rows: DataFrame, newest: int, draft: Version, earlier: Version | None) -> None:
+        """The same for the valid, unexpired rows of workbooks. Even an unreadable one may name the ``newest`` month."""
+        self._write(stage(summarize_keys(rows, WORKBOOK_ORDER), "batch"), rows, newest, draft, earlier)
+
+    def restate_months(self, months: Calendar, rows: DataFrame, newest: int, draft: Version, earlier: Version) -> None:
+        """Fill a version in which some months are replaced as a whole. ``rows`` are those of all workbooks in force."""
+        listed = months.within(rows)
+        keys = stage(summarize_keys(listed, WORKBOOK_ORDER), "batch")
+        self._write(keys, listed, newest, draft, self._without(months, rows, WORKBOOK_ORDER, newest, earlier, keys))
 
     def _write(self, keys: DataFrame, rows: DataFrame, newest: int, draft: Version, earlier: Version | None) -> None:
         id_type = earlier.facts["id_type"] if earlier else self.id_type or DEFAULT_ID_TYPE
@@ -98,6 +114,7 @@ class IncrementalRegistry:
         self.write_presence(draft, earlier, presence_rows(rows, ids, id_type))
         newest = max(newest, earlier.facts["newest_period"] if earlier else NO_PERIOD)
         draft.facts.update(next_id=ids.next_id, newest_period=newest, id_type=id_type)
+        draft.facts[WITHDRAWN] = earlier.facts.get(WITHDRAWN, []) if earlier else []
         inherit_horizon(draft, earlier)
         log.info("Wrote batch %d: %d ids issued so far", draft.number, ids.next_id)
 
@@ -113,6 +130,59 @@ class IncrementalRegistry:
         for year in sorted({month // 12 for month in Calendar.of(listings).periods}) or [0]:
             self.add_batch(listings.where(f"year = {year}"), year)
 
+    @temporary_stages()
+    def withdraw(self, listings: DataFrame, periods: Iterable[int]) -> None:
+        """Take faulty months out of a registry that is fed with listings, and restore the details they overwrote.
+
+        A taxpayer left without presence goes, but gets the same id back if it is listed again before the next trim.
+        The months may be delivered again; the faulty deliveries still count as taken, so they never return.
+
+        ``listings`` are the raw lists in force. Their months without presence are passed over. If another month has
+        more or fewer valid rows than presence, nothing is published.
+        """
+        if (earlier := self.versions.latest()) is None:
+            return
+        if DECODED_ROWS.name in earlier.schemas:
+            raise ValueError(f"{self.versions.root} is fed with workbooks; withdraw those with withdraw_lists")
+        months = Calendar(tuple(sorted(set(periods))))
+        rows = valid_rows(listings)
+        present = _agreeing_months(_PRESENCE.read(earlier).where(f"NOT {months.holds()}"), rows)
+        withdrawn = Calendar(tuple(sorted({*earlier.facts.get(WITHDRAWN, ()), *months.periods})))
+        if (newest := earlier.facts["newest_period"]) in months.periods:
+            older = listings.where(f"{period()} < {newest} AND ({present.holds()} OR NOT {withdrawn.holds()})")
+            newest = newest_period(older)
+        draft = self._without(months, present.within(rows), LISTING_ORDER, newest, earlier)
+        draft.facts[WITHDRAWN] = list(withdrawn.periods)
+        self._pin_batches(draft)
+        self.versions.record(draft)
+
+    def _without(
+        self,
+        months: Calendar,
+        rows: DataFrame,
+        order: Sequence[str],
+        newest: int,
+        earlier: Version,
+        relisted: DataFrame | None = None,
+    ) -> Version:
+        """An unrecorded version like ``earlier`` but for some months, with details restored from valid ``rows``.
+
+        ``relisted`` are the summarized keys of a batch that is to follow at once. What it overwrites is not restored.
+        """
+        draft, from_those_months = self.versions.draft(), months.holds("last_seen_year", "last_seen_month")
+        inherit_parts(draft, earlier)
+        draft.facts["newest_period"] = newest
+        _PRESENCE.remove(draft, months.holds())
+        wanted = overwritten = stage(_TAXPAYERS.read(earlier).where(from_those_months), "overwritten")
+        if relisted is not None:
+            again = relisted.selectExpr(KEY, "last_row.year AS last_seen_year", "last_row.month AS last_seen_month")
+            wanted = stage(overwritten.join(again, again.columns, "left_anti"), "unlisted")
+        remaining, place_in_month = rows.where(f"NOT {months.holds()}"), order[2:]
+        restored = restored_details(wanted, _PRESENCE.read(draft), remaining, order, place_in_month)
+        reserved = overwritten.withColumn("last_seen_year", F.lit(_RESERVED).cast("smallint"))
+        _TAXPAYERS.remove(draft, from_those_months, instead=reserved.unionByName(restored))
+        return draft
+
     def trim(self, run_date: date, years: int = YEARS_KEPT) -> bool:
         """Drop, for good, the presence before the rolling window and the taxpayers last seen before it.
 
@@ -123,8 +193,9 @@ class IncrementalRegistry:
         def drop_before(draft: Version, first_year: int) -> None:
             _TAXPAYERS.remove(draft, f"last_seen_year < {first_year}")
             _PRESENCE.remove(draft, f"year < {first_year}")
-            if "position" not in draft.facts:
-                draft.facts["batches"] = self._batches(draft)
+            if DECODED_ROWS.name in draft.schemas:
+                DECODED_ROWS.remove(draft, f"year < {first_year}")
+            self._pin_batches(draft)
 
         return move_horizon(self.versions, run_date, years, drop_before)
 
@@ -166,7 +237,20 @@ class IncrementalRegistry:
 
 def _taxpayers(version: Version, keys: DataFrame | None = None) -> DataFrame:
     rows = _TAXPAYERS.read(version) if keys is None else _TAXPAYERS.lookup(version, keys)
-    return flag_active(rows, version.facts["newest_period"]).select(*TAXPAYER_COLUMNS)
+    listed = rows.where(f"last_seen_year != {_RESERVED}")
+    return flag_active(listed, version.facts["newest_period"]).select(*TAXPAYER_COLUMNS)
+
+
+def _agreeing_months(presence: DataFrame, rows: DataFrame) -> Calendar:
+    """The months of ``presence``, each of which must have just as many valid ``rows``."""
+    present, listed = (dict(table.groupBy(*exprs(period())).count().collect()) for table in (presence, rows))
+    for month, count in sorted(present.items()):
+        if listed.get(month, 0) != count:
+            raise ValueError(
+                f"{format_period(month)} has {count} presence rows, but {listed.get(month, 0)} valid rows in the "
+                "lists: give those that the registry has taken, without any that were withdrawn and corrected"
+            )
+    return Calendar(tuple(sorted(present)))
 
 
 def _number(keys: DataFrame, earlier: Version | None, id_type: str) -> tuple[IssuedIds, DataFrame]:

@@ -72,13 +72,15 @@ def _withdraw(
         draft.facts.update(release.facts, withdrawn=list(months.periods))
         kept = add_presence(draft, presence.where(remains))
         write_presence(draft, removed, WITHDRAWN)
-        restored = _restored(taxpayers.where(f"NOT {is_intact}"), kept, rows.where(remains), order)
+        restored = restored_details(taxpayers.where(f"NOT {is_intact}"), kept, rows.where(remains), order)
         newest = newest_period(delivered.where(remains))
         add_taxpayers(draft, flag_active(taxpayers.where(is_intact).unionByName(restored), newest))
     return draft
 
 
-def _restored(overwritten: DataFrame, presence: DataFrame, rows: DataFrame, order: Sequence[str]) -> DataFrame:
+def restored_details(
+    overwritten: DataFrame, presence: DataFrame, rows: DataFrame, order: Sequence[str], tie_breakers: Sequence[str] = ()
+) -> DataFrame:
     """Those of some taxpayers that still have ``presence``, with the details of their last among ``rows``."""
     last_present = presence.groupBy("niu_id").agg(*exprs(f"max({period()}) AS last_present"))
     last_rows = summarize_keys(prefilter(rows, overwritten, f"xxhash64({KEY})", overwritten.count()), order)
@@ -89,4 +91,4 @@ def _restored(overwritten: DataFrame, presence: DataFrame, rows: DataFrame, orde
             f"{lacking[KEY]} was last present in {format_period(lacking['last_present'])}, but the lists end "
             "elsewhere for it: give the lists that the release was built from"
         )
-    return latest_details(found, overwritten.schema["niu_id"].dataType.simpleString())
+    return latest_details(found, overwritten.schema["niu_id"].dataType.simpleString(), tie_breakers)

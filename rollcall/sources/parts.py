@@ -80,16 +80,17 @@ class PartedTable:
         draft.facts.setdefault("parts", {})[self.name] = parts
         return draft.read(self.name)
 
-    def remove(self, draft: Version, condition: str) -> None:
+    def remove(self, draft: Version, condition: str, instead: DataFrame | None = None) -> None:
         """Drop the rows that meet a condition from a version that has taken the table over by ``inherit_parts``.
 
-        Only the parts that have such rows are rewritten, as one. The condition must also hold for any rows that
-        the dropped ones had replaced, or those would count again.
+        Only the parts that have such rows are rewritten, as one, together with any rows that stand ``instead`` of
+        them. Rows that the dropped ones had replaced count again, unless they too are dropped or replaced.
         """
         parts = self._parts(draft)
         touched = [part for part in parts if not self._scan(draft, _paths(draft, [part])).where(condition).isEmpty()]
         if touched:
             kept = self._scan(draft, _paths(draft, touched)).where(f"({condition}) IS NOT TRUE")
+            kept = kept if instead is None else kept.unionByName(instead)
             others = [part for part in parts if part not in touched]
             draft.facts["parts"][self.name] = [self._write_merged(draft, kept), *others]
 

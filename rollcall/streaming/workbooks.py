@@ -1,46 +1,53 @@
-"""Watching landing folders for new monthly workbooks.
+"""Watching landing folders for new monthly workbooks, and correcting what was taken from them.
 
 The table ``files`` says which lists have been taken and how they read, and is published together with their rows.
-It alone decides what is new, so the checkpoint may be lost. A list that could not be read stays in quarantine
-until its size or date changes, as when an upload finishes or a mended copy takes its place.
+It alone decides what is new, so the checkpoint may be lost. A list that could not be read, or was withdrawn, stays
+in quarantine until its size or date changes, as when an upload finishes or a mended copy takes its place.
+
+Decoded rows name the batch that took them, and are *in force* while their file's entry names the same batch. So a
+reissue or a withdrawal rewrites none of them: it adds an entry, and a registry restates the months concerned.
 """
 
-from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from rollcall.functions.periods import YEARS_KEPT
+from rollcall.operators.broadcasts import broadcast_if_small
+from rollcall.operators.calendar import Calendar, newest_period
 from rollcall.operators.manifest import snapshot_files
 from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
-from rollcall.plans.incremental import IncrementalRegistry
+from rollcall.plans.incremental import DECODED_ROWS, IncrementalRegistry
 from rollcall.plans.intake import Intake, unreadable_files
+from rollcall.plans.withdraw import WITHDRAWN
+from rollcall.schema import PRESENCE, TAXPAYERS
 from rollcall.session import stage, temporary_stages
 from rollcall.sources.landing import Landing, spread_by_size
-from rollcall.sources.parts import PartedTable, last_per_key
+from rollcall.sources.parts import PartedTable, inherit_parts, last_per_key
 from rollcall.sources.versions import Version, Versions
 from rollcall.sources.workbooks import FILE_COLUMNS
 from rollcall.streaming.batches import drain_into_versions, publish_batch
+from rollcall.streaming.checkpoints import CheckpointMismatch
 
 _NAME = ["feed_id", "file_name"]
 # Spark dates a file to the millisecond, and a listing more finely.
 _STAMP = "struct(size_bytes, unix_millis(modified_at) AS millis)"
+# The fact that some decoded rows are no longer in force. Until then, reading them takes no join.
+_CORRECTED = "corrected"
 
 _FILES = PartedTable("files", reduce=lambda files: last_per_key(files, _NAME, ["batch_no"]), key=_NAME)
-_ROWS = PartedTable("rows")
 
 
-def stream_snapshots(landing: Landing, out_dir: str, files_per_batch: int | None = None) -> DataFrame:
-    """Take each new list once, append its valid rows to ``rows``, and return that whole table.
+def stream_snapshots(
+    landing: Landing, out_dir: str, files_per_batch: int | None = None, take_reissues: bool = False
+) -> DataFrame:
+    """Take each new list once, append its valid rows to ``rows``, and return all that are in force.
 
-    Unreadable files are quarantined with their error, and the stream goes on.
+    Unreadable files are quarantined with their error, and the stream goes on. With ``take_reissues``, a list whose
+    size or date has changed is taken again and replaces its earlier rows, unless it can no longer be read.
     """
-
-    def append(intake: Intake, draft: Version, earlier: Version | None) -> None:
-        _ROWS.append(draft, earlier, unexpired(intake.rows(), earlier))
-        inherit_horizon(draft, earlier)
-
-    return _ROWS.read(_take_new_lists(landing, out_dir, append, files_per_batch))
+    return _rows_in_force(_take_new_lists(landing, out_dir, files_per_batch, take_reissues))
 
 
 def trim_snapshots(landing: Landing, out_dir: str, run_date: date, years: int = YEARS_KEPT) -> DataFrame | None:
@@ -49,58 +56,150 @@ def trim_snapshots(landing: Landing, out_dir: str, run_date: date, years: int =
     Their files still count as taken, and a list of those years that lands later adds no rows.
     """
     versions = Versions(landing.spark, out_dir)
-    move_horizon(versions, run_date, years, lambda draft, first_year: _ROWS.remove(draft, f"year < {first_year}"))
-    return _ROWS.read(versions.latest())
+    _check_tables(versions.latest(), has_registry=False)
+    move_horizon(versions, run_date, years, lambda draft, first: DECODED_ROWS.remove(draft, f"year < {first}"))
+    return (latest := versions.latest()) and _rows_in_force(latest)
 
 
 def stream_workbook_registry(
-    landing: Landing, out_dir: str, files_per_batch: int | None = None, id_type: str | None = None
+    landing: Landing,
+    out_dir: str,
+    files_per_batch: int | None = None,
+    id_type: str | None = None,
+    take_reissues: bool = False,
 ) -> IncrementalRegistry:
-    """Take each new list once, and fold it into the taxpayer and presence tables below ``out_dir``.
+    """Take lists as ``stream_snapshots`` does, and fold them into the taxpayer and presence tables below ``out_dir``.
 
-    Ids follow the order of arrival and never change. Everything else is as a rebuild from the same files would
-    have it, at the cost of the new files alone.
+    Ids follow the order of arrival, in which a run's new files precede its changed ones, and never change. Everything
+    else is as a rebuild from the lists in force would have it. New files cost only their own rows; a batch with a
+    reissue restates its months, as a withdrawal does.
     """
     registry = IncrementalRegistry(landing.spark, out_dir, id_type)
-    _take_new_lists(landing, out_dir, registry.write_workbooks, files_per_batch)
+    _take_new_lists(landing, out_dir, files_per_batch, take_reissues, registry)
     return registry
 
 
+@temporary_stages()
+def withdraw_lists(files: DataFrame, out_dir: str) -> DataFrame:
+    """Take the lists that ``files`` name, by ``feed_id`` and ``file_name``, out of the tables of either stream.
+
+    A registry loses their presence, and gets back the details that they overwrote. A taxpayer left without presence
+    goes, but gets the same id back if it is listed again before the next trim. No workbook is opened, and all tables
+    change together. Lists that were never taken, or are withdrawn already, change nothing.
+
+    Returns the entries of all lists that are now withdrawn, with the ``valid_rows`` that each had.
+    """
+    versions = Versions(files.sparkSession, out_dir)
+    if not takes_workbooks(earlier := versions.latest()):
+        raise ValueError(f"no stream has taken workbooks into {out_dir}")
+    named = _FILES.lookup(earlier, stage(files.select(*_NAME), "named"))
+    faulty = stage(named.where(f"status != '{WITHDRAWN}'"), "faulty")
+    if months := Calendar.of(faulty):
+        with versions.publish() as draft:
+            inherit_parts(draft, earlier)
+            marks = {"status": F.lit(WITHDRAWN), "error": F.lit(WITHDRAWN), "batch_no": F.expr(f"{draft.number}L")}
+            _FILES.append(draft, earlier, faulty.withColumns(marks))
+            draft.facts[_CORRECTED] = True
+            if TAXPAYERS in earlier.schemas:
+                _restate(IncrementalRegistry(versions.spark, out_dir), months, draft, earlier)
+    return _FILES.read(versions.latest()).where(f"status = '{WITHDRAWN}'")
+
+
+def takes_workbooks(version: Version | None) -> bool:
+    """Whether a version was published by one of these streams."""
+    return version is not None and {_FILES.name, DECODED_ROWS.name} <= version.facts.get("parts", {}).keys()
+
+
 def taken_files(landing: Landing, out_dir: str) -> DataFrame | None:
     """Every list that a stream has read, with its ``status``, ``valid_rows``, ``error`` and ``batch_no``."""
     return _FILES.read(Versions(landing.spark, out_dir).latest())
 
 
 def quarantined_files(landing: Landing, out_dir: str) -> DataFrame | None:
-    """The lists that a stream could not read, each with its ``error``; None before its first run."""
+    """The lists that are unreadable or withdrawn, each with its ``error``; None before the stream's first run."""
     files = taken_files(landing, out_dir)
     return None if files is None else unreadable_files(files)
 
 
-def _due(files: DataFrame, earlier: Version | None) -> DataFrame:
-    """The lists that are new, or that could not be read and have changed since."""
+def outdated_files(landing: Landing, out_dir: str) -> DataFrame | None:
+    """The lists in force whose landed file has since been ``changed`` or ``removed``, as the column ``drift`` says.
+
+    After a run that takes reissues, the changed ones are reissues that cannot be read. No workbook is opened.
+    """
+    if (files := taken_files(landing, out_dir)) is None:
+        return None
+    landed = landing.files().selectExpr(*_NAME, f"{_STAMP} AS stamp")
+    outdated = files.where("error IS NULL").join(landed, _NAME, "left").where(f"NOT stamp <=> {_STAMP}")
+    return outdated.selectExpr(*files.columns, "IF(stamp IS NULL, 'removed', 'changed') AS drift")
+
+
+def _rows_in_force(version: Version) -> DataFrame:
+    rows = DECODED_ROWS.read(version)
+    if version.facts[_CORRECTED]:
+        entries = _FILES.read(version).where("error IS NULL").select(*_NAME, "batch_no")
+        rows = rows.join(broadcast_if_small(entries), entries.columns, "left_semi").select(rows.columns)
+    return rows.drop("batch_no")
+
+
+def _restate(registry: IncrementalRegistry, months: Calendar, draft: Version, earlier: Version) -> None:
+    """Make some months of a registry agree with the files and rows that the draft already has."""
+    newest = newest_period(_FILES.read(draft).where(f"status != '{WITHDRAWN}'"))
+    registry.restate_months(months, _rows_in_force(draft), newest, draft, earlier)
+
+
+def _check_tables(latest: Version | None, has_registry: bool) -> None:
+    """Refuse another job's folder: the next version would lack some of its tables, or leave them behind."""
+    tables = {_FILES.name, DECODED_ROWS.name, *((TAXPAYERS, PRESENCE) if has_registry else ())}
+    if latest and (latest.facts.get("parts", {}).keys() != tables or _CORRECTED not in latest.facts):
+        raise CheckpointMismatch(f"{latest.root} holds the tables of another job; give the stream a new folder")
+
+
+def _due(files: DataFrame, earlier: Version | None, take_reissues: bool) -> DataFrame:
+    """The lists that are new, or have changed and may be taken again. One that is in force ``is_reissue``."""
     if earlier is None:
-        return files
-    taken = _FILES.lookup(earlier, files).selectExpr(*_NAME, f"{_STAMP} AS stamp", "error")
-    due = files.join(taken, _NAME, "left").where(f"stamp IS NULL OR error IS NOT NULL AND stamp != {_STAMP}")
-    return due.select(files.columns)
+        return files.selectExpr("*", "false AS is_reissue")
+    taken = _FILES.lookup(earlier, files).selectExpr(*_NAME, f"{_STAMP} AS stamp", "error IS NULL AS is_reissue")
+    due = files.join(taken, _NAME, "left").where(f"NOT stamp <=> {_STAMP}").fillna({"is_reissue": False})
+    return due.where(f"{take_reissues} OR NOT is_reissue").select(*files.columns, "is_reissue")
 
 
 def _take_new_lists(
-    landing: Landing, out_dir: str, add: Callable[[Intake, Version, Version | None], None], files_per_batch: int | None
+    landing: Landing,
+    out_dir: str,
+    files_per_batch: int | None,
+    take_reissues: bool,
+    registry: IncrementalRegistry | None = None,
 ) -> Version:
-    """Decode the lists that are due and have ``add`` write them to a version per batch. Returns the last one."""
+    """Decode the lists that are due into a version per batch, and any ``registry``. Returns the last version."""
 
     def write(files: DataFrame, draft: Version, earlier: Version | None) -> None:
-        due = stage(_due(files, earlier), "due")
-        if (count := due.count()) or earlier is None:
-            intake = Intake.of(spread_by_size(due), landing).staged()
-            add(intake, draft, earlier)
-            report = intake.files().join(due, list(FILE_COLUMNS)).selectExpr("*", f"{draft.number}L AS batch_no")
-            _FILES.append(draft, earlier, report, count)
+        due = stage(_due(files, earlier, take_reissues), "due")
+        count, reissues = _count_with_reissues(due)
+        if earlier and not count:
+            return
+        intake, batch_no = Intake.of(spread_by_size(due), landing).staged(), f"{draft.number}L AS batch_no"
+        entries = intake.files().join(due, list(FILE_COLUMNS))
+        if reissues:
+            entries = stage(entries.where("error IS NULL OR NOT is_reissue"), "accepted")
+            count, reissues = _count_with_reissues(entries)
+            if not count:
+                return
+        entries = _FILES.append(draft, earlier, entries.drop("is_reissue").selectExpr("*", batch_no), count)
+        rows = DECODED_ROWS.append(draft, earlier, unexpired(intake.rows(), earlier).selectExpr("*", batch_no))
+        draft.facts[_CORRECTED] = bool(reissues or earlier and earlier.facts[_CORRECTED])
+        inherit_horizon(draft, earlier)
+        if registry and reissues:
+            _restate(registry, Calendar.of(entries), draft, earlier)
+        elif registry:
+            registry.write_workbooks(rows, newest_period(entries), draft, earlier)
 
+    _check_tables(Versions(landing.spark, out_dir).latest(), has_registry=registry is not None)
     versions = drain_into_versions(snapshot_files(landing.watch(files_per_batch)), out_dir, write, ignores_repeats=True)
     # Spark's file source passes over an empty file in silence and never returns to a name, so a listing follows.
     with temporary_stages():
         publish_batch(versions, snapshot_files(landing.files()), write)
     return versions.latest()
+
+
+def _count_with_reissues(files: DataFrame) -> tuple[int, int]:
+    return tuple(files.selectExpr("count(*)", "count_if(is_reissue)").first())
