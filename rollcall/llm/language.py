@@ -15,7 +15,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import zstandard
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from rollcall.functions.sql import exprs
@@ -32,6 +32,7 @@ PIECE_BYTES = 2048
 # zstandard stores a few words as they are, and seeks no matches near the end. This tail makes it do neither.
 PADDING = bytes(32)
 
+_STORED_MODEL = "rank INT, lang STRING, dictionary BINARY"
 _EXCERPT_CHARS = 128
 _LETTER = r"\p{L}"
 # Whatever parts two words, unless it is one space already.
@@ -120,6 +121,22 @@ def _dictionaries(sample: DataFrame, size: int) -> DataFrame:
     )
 
 
+def save_model(spark: SparkSession, model: LanguageModel, path: str) -> None:
+    """Write a model as a new Parquet table, so that later crawls and streams are judged by the same dictionaries."""
+    rows = [(rank, *entry) for rank, entry in enumerate(model.dictionaries.items())]
+    spark.createDataFrame(rows, _STORED_MODEL).write.parquet(path)
+
+
+def load_model(spark: SparkSession, path: str) -> LanguageModel:
+    """The model that ``save_model`` wrote. A table too large to broadcast is refused before it is fetched."""
+    stored = spark.read.schema(_STORED_MODEL).parquet(path)
+    sound = "count(*) = count(DISTINCT lang) AND count(*) = count(dictionary)"
+    size, is_sound = stored.selectExpr("coalesce(sum(length(dictionary)), 0)", sound).first()
+    if not is_sound or size > MAX_MODEL_BYTES:
+        raise ValueError(f"{path} must hold one dictionary for each language, and {MAX_MODEL_BYTES} bytes at most")
+    return LanguageModel({lang: bytes(content) for _, lang, content in stored.orderBy("rank", "lang").collect()})
+
+
 def _encoded_size(encode: Callable[[bytes], bytes], words: bytes) -> int:
     return sum(len(encode(words[start:start + PIECE_BYTES] + PADDING)) for start in range(0, len(words), PIECE_BYTES))
 

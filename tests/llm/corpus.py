@@ -40,6 +40,16 @@ def table(spark, rows, schema: str = DOCUMENTS):
     return frame.selectExpr("*", *(f"'junk' AS `{name}`" for name in CLASHING if name not in frame.columns))
 
 
+def streamed(docs, operator, folder):
+    """What an operator gives when the rows reach it as a stream of two micro-batches."""
+    spark = docs.sparkSession
+    docs.repartition(2).write.parquet(f"{folder}/inbox")
+    arriving = spark.readStream.schema(docs.schema).option("maxFilesPerTrigger", 1).parquet(f"{folder}/inbox")
+    writer = operator(arriving).writeStream.trigger(availableNow=True)
+    writer.start(f"{folder}/out", "parquet", checkpointLocation=f"{folder}/checkpoint").awaitTermination()
+    return spark.read.parquet(f"{folder}/out")
+
+
 def stored(data_dir: str, name: str, *columns: str) -> list[tuple]:
     rows = pq.read_table(f"{data_dir}/{name}.parquet", columns=list(columns)).to_pylist()
     return [tuple(row.values()) for row in rows]

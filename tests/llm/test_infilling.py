@@ -11,7 +11,7 @@ from rollcall.llm import jobs
 from rollcall.llm.definitions import INFILLED_DIGESTS
 from rollcall.llm.infilling import InfillRules, fill_in_middle, restored_text, split_units
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import assert_matches_statement, odd_rows, prose, table
+from tests.llm.corpus import assert_matches_statement, odd_rows, prose, streamed, table
 
 UNITS = {"token": r"[A-Za-z]+|[^A-Za-z]", "character": r"(?s).", "line": r"[^\n]*\n|[^\n]+"}
 COLUMNS = "doc_id", "n_units", "form", "prefix_chars", "middle_chars", "output"
@@ -83,6 +83,12 @@ def test_a_batch_of_many_megabytes_keeps_its_rows_in_step(spark):
     assert_same_rows(infilled, [plainly(doc_id, text, InfillRules()) for doc_id, text, _ in rows])
 
 
+def test_a_stream_is_cut_as_a_table_is(spark, tmp_path):
+    rows = rows_with_tricky_texts()
+    infilled = rows_of(streamed(table(spark, rows), fill_in_middle, tmp_path), *COLUMNS)
+    assert_same_rows(infilled, [plainly(doc_id, text, InfillRules()) for doc_id, text, _ in rows])
+
+
 def test_an_empty_table(spark):
     assert fill_in_middle(table(spark, [])).count() == 0
 

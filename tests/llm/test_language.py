@@ -8,7 +8,7 @@ import pytest
 from rollcall.llm import jobs, language
 from rollcall.llm.language import PADDING, PIECE_BYTES, LanguageModel, compressor, identify_languages, train
 from tests.compare import assert_same_rows, rows_of
-from tests.llm.corpus import DOCUMENTS, odd_rows, stored, table
+from tests.llm.corpus import DOCUMENTS, odd_rows, stored, streamed, table
 
 WITH_LANG = f"{DOCUMENTS}, lang STRING"
 
@@ -113,6 +113,28 @@ def test_empty_tables_and_bytes_that_are_no_text(spark, model):
     assert rows_of(identify_languages(broken, train(broken)), "language") == [("aa",)]
 
 
+def test_a_saved_model_judges_a_stream_as_it_judges_a_table(spark, model, tmp_path):
+    language.save_model(spark, model, str(tmp_path / "model"))
+    loaded = language.load_model(spark, str(tmp_path / "model"))
+    docs = table(spark, odd_rows() + [row[:3] for row in labelled_rows()])
+    found = streamed(docs, lambda arriving: identify_languages(arriving, loaded), tmp_path)
+    assert rows_of(found) == rows_of(identify_languages(docs, model))
+
+
+@pytest.mark.parametrize("dictionaries", [{}, {"b": b" kalo \xd0", "a": b" mitu "}])
+def test_a_saved_model_keeps_its_bytes_and_the_order_of_its_ties(spark, tmp_path, dictionaries):
+    language.save_model(spark, LanguageModel(dictionaries), path := str(tmp_path / "model"))
+    assert list(language.load_model(spark, path).dictionaries.items()) == list(dictionaries.items())
+
+
+def test_another_table_or_an_oversized_one_is_not_loaded(spark, model, data_dir, tmp_path, monkeypatch):
+    language.save_model(spark, model, str(tmp_path / "model"))
+    monkeypatch.setattr(language, "MAX_MODEL_BYTES", 100)
+    for path in (f"{data_dir}/documents.parquet", str(tmp_path / "model")):
+        with pytest.raises(ValueError, match="one dictionary for each language"):
+            language.load_model(spark, path)
+
+
 def test_a_model_too_large_to_broadcast_is_refused(spark, monkeypatch):
     monkeypatch.setattr(language, "MAX_MODEL_BYTES", 2000)
     with pytest.raises(ValueError, match="more than 2 languages"):
