@@ -47,17 +47,19 @@ class Intake:
         """The valid rows."""
         return with_key(self.scan).select("feed_id", "file_name", "row_pos", "year", "month", *COLUMNS)
 
-    def files(self) -> DataFrame:
-        """Each file's ``status``, ``valid_rows`` and ``error``."""
+    def files(self, **figures: str) -> DataFrame:
+        """Each file's ``status``, ``valid_rows`` and ``error``, and any further named aggregates of its valid rows."""
+        further = (f"{figure} FILTER (WHERE {KEY} != '') AS {name}" for name, figure in figures.items())
         return (
             self.scan.groupBy(*FILE_COLUMNS, "error", "has_key_column")
-            .agg(*exprs(f"count_if({KEY} != '') AS valid_rows"))
+            .agg(*exprs(f"count_if({KEY} != '') AS valid_rows", *further))
             .selectExpr(
                 *FILE_COLUMNS,
                 """CASE WHEN error IS NOT NULL THEN 'unreadable' WHEN NOT has_key_column THEN 'no_key_column'
                         WHEN valid_rows = 0 THEN 'no_valid_rows' ELSE 'ok' END AS status""",
                 "valid_rows",
                 "error",
+                *figures,
             )
         )
 

@@ -1,8 +1,9 @@
 """Watching landing folders for new monthly workbooks, and correcting what was taken from them.
 
 The table ``files`` says which lists have been taken and how they read, and is published together with their rows.
-It alone decides what is new, so the checkpoint may be lost. A list that could not be read, or was withdrawn, stays
-in quarantine until its size or date changes, as when an upload finishes or a mended copy takes its place.
+It alone decides what is new, so the checkpoint may be lost. A list that could not be read stays in quarantine
+until its size or date changes, as when an upload finishes or a mended copy takes its place. One that was withdrawn
+stays there until it lands with other rows.
 
 Decoded rows name the batch that took them, and are *in force* while their file's entry names the same batch. So a
 reissue or a withdrawal rewrites none of them: it adds an entry, and a registry restates the months concerned.
@@ -21,7 +22,7 @@ from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
 from rollcall.plans.incremental import DECODED_ROWS, IncrementalRegistry
 from rollcall.plans.intake import Intake, unreadable_files
 from rollcall.plans.withdraw import WITHDRAWN
-from rollcall.schema import PRESENCE, TAXPAYERS
+from rollcall.schema import COLUMNS, PRESENCE, TAXPAYERS
 from rollcall.session import stage, temporary_stages
 from rollcall.sources.landing import Landing, spread_by_size
 from rollcall.sources.parts import PartedTable, inherit_parts, last_per_key
@@ -33,10 +34,13 @@ from rollcall.streaming.checkpoints import CheckpointMismatch
 _NAME = ["feed_id", "file_name"]
 # Spark dates a file to the millisecond, and a listing more finely.
 _STAMP = "struct(size_bytes, unix_millis(modified_at) AS millis)"
+_CHECKSUM = f"bit_xor(xxhash64(row_pos, {', '.join(COLUMNS)}))"
+# The version that wrote an entry also took the file's rows, unless it only withdrew them or noted a new date.
+_IS_TAKEN = "batch_no = entry_no"
 # The fact that some decoded rows are no longer in force. Until then, reading them takes no join.
 _CORRECTED = "corrected"
 
-_FILES = PartedTable("files", reduce=lambda files: last_per_key(files, _NAME, ["batch_no"]), key=_NAME)
+_FILES = PartedTable("files", reduce=lambda files: last_per_key(files, _NAME, ["entry_no"]), key=_NAME)
 
 
 def stream_snapshots(
@@ -45,7 +49,7 @@ def stream_snapshots(
     """Take each new list once, append its valid rows to ``rows``, and return all that are in force.
 
     Unreadable files are quarantined with their error, and the stream goes on. With ``take_reissues``, a list whose
-    size or date has changed is taken again and replaces its earlier rows, unless it can no longer be read.
+    size or date has changed is read again. If it can be read and has other rows, those replace its earlier ones.
     """
     return _rows_in_force(_take_new_lists(landing, out_dir, files_per_batch, take_reissues))
 
@@ -97,7 +101,7 @@ def withdraw_lists(files: DataFrame, out_dir: str) -> DataFrame:
     if months := Calendar.of(faulty):
         with versions.publish() as draft:
             inherit_parts(draft, earlier)
-            marks = {"status": F.lit(WITHDRAWN), "error": F.lit(WITHDRAWN), "batch_no": F.expr(f"{draft.number}L")}
+            marks = {"status": F.lit(WITHDRAWN), "error": F.lit(WITHDRAWN), "entry_no": F.expr(f"{draft.number}L")}
             _FILES.append(draft, earlier, faulty.withColumns(marks))
             draft.facts[_CORRECTED] = True
             if TAXPAYERS in earlier.schemas:
@@ -133,12 +137,14 @@ def outdated_files(landing: Landing, out_dir: str) -> DataFrame | None:
     return outdated.selectExpr(*files.columns, "IF(stamp IS NULL, 'removed', 'changed') AS drift")
 
 
+def _in_force(rows: DataFrame, entries: DataFrame) -> DataFrame:
+    standing = entries.where("error IS NULL").select(*_NAME, "batch_no")
+    return rows.join(broadcast_if_small(standing), standing.columns, "left_semi").select(rows.columns)
+
+
 def _rows_in_force(version: Version) -> DataFrame:
     rows = DECODED_ROWS.read(version)
-    if version.facts[_CORRECTED]:
-        entries = _FILES.read(version).where("error IS NULL").select(*_NAME, "batch_no")
-        rows = rows.join(broadcast_if_small(entries), entries.columns, "left_semi").select(rows.columns)
-    return rows.drop("batch_no")
+    return (_in_force(rows, _FILES.read(version)) if version.facts[_CORRECTED] else rows).drop("batch_no")
 
 
 def _restate(registry: IncrementalRegistry, months: Calendar, draft: Version, earlier: Version) -> None:
@@ -155,12 +161,25 @@ def _check_tables(latest: Version | None, has_registry: bool) -> None:
 
 
 def _due(files: DataFrame, earlier: Version | None, take_reissues: bool) -> DataFrame:
-    """The lists that are new, or have changed and may be taken again. One that is in force ``is_reissue``."""
+    """The lists that are new, and those that have changed and may be read again, with their entry so far."""
     if earlier is None:
-        return files.selectExpr("*", "false AS is_reissue")
-    taken = _FILES.lookup(earlier, files).selectExpr(*_NAME, f"{_STAMP} AS stamp", "error IS NULL AS is_reissue")
-    due = files.join(taken, _NAME, "left").where(f"NOT stamp <=> {_STAMP}").fillna({"is_reissue": False})
-    return due.where(f"{take_reissues} OR NOT is_reissue").select(*files.columns, "is_reissue")
+        return files.selectExpr("*", "string(NULL) AS so_far")
+    so_far = "struct(status, error, checksum, batch_no) AS so_far"
+    taken = _FILES.lookup(earlier, files).selectExpr(*_NAME, f"{_STAMP} AS stamp", so_far)
+    due = files.join(taken, _NAME, "left").where(f"NOT stamp <=> {_STAMP}").select(*files.columns, "so_far")
+    return due if take_reissues else due.where("so_far IS NULL OR so_far.error IS NOT NULL")
+
+
+def _reviewed(entries: DataFrame) -> DataFrame:
+    """A batch's entries, held against those so far.
+
+    A list that is in force or withdrawn stays so if its file has become unreadable. It also does if the file has
+    the same rows as before, as when a landing folder is copied; then only its new size and date are noted.
+    """
+    usable = entries.where("error IS NULL OR so_far IS NULL OR so_far.status = status")
+    same = f"error IS NULL AND checksum <=> so_far.checksum AND so_far.status IN (status, '{WITHDRAWN}')"
+    kept = {name: F.expr(f"IF({same}, so_far.{name}, {name})") for name in ("status", "error", "batch_no")}
+    return usable.withColumns(kept)
 
 
 def _take_new_lists(
@@ -174,24 +193,28 @@ def _take_new_lists(
 
     def write(files: DataFrame, draft: Version, earlier: Version | None) -> None:
         due = stage(_due(files, earlier, take_reissues), "due")
-        count, reissues = _count_with_reissues(due)
+        count, known = due.selectExpr("count(*)", "count(so_far)").first()
         if earlier and not count:
             return
-        intake, batch_no = Intake.of(spread_by_size(due), landing).staged(), f"{draft.number}L AS batch_no"
-        entries = intake.files().join(due, list(FILE_COLUMNS))
-        if reissues:
-            entries = stage(entries.where("error IS NULL OR NOT is_reissue"), "accepted")
-            count, reissues = _count_with_reissues(entries)
+        intake, number = Intake.of(spread_by_size(due), landing).staged(), F.lit(draft.number).cast("long")
+        entries = intake.files(checksum=_CHECKSUM).join(due, list(FILE_COLUMNS))
+        entries = entries.withColumns({"batch_no": number, "entry_no": number})
+        rows, reissues = unexpired(intake.rows(), earlier).withColumn("batch_no", number), 0
+        if known:
+            entries = stage(_reviewed(entries), "reviewed")
+            is_reissue = f"{_IS_TAKEN} AND so_far IS NOT NULL AND so_far.error IS NULL"
+            count, reissues = entries.selectExpr("count(*)", f"count_if({is_reissue})").first()
             if not count:
                 return
-        entries = _FILES.append(draft, earlier, entries.drop("is_reissue").selectExpr("*", batch_no), count)
-        rows = DECODED_ROWS.append(draft, earlier, unexpired(intake.rows(), earlier).selectExpr("*", batch_no))
+            rows = _in_force(rows, entries)
+        taken = _FILES.append(draft, earlier, entries.drop("so_far"), count).where(_IS_TAKEN)
+        rows = DECODED_ROWS.append(draft, earlier, rows)
         draft.facts[_CORRECTED] = bool(reissues or earlier and earlier.facts[_CORRECTED])
         inherit_horizon(draft, earlier)
         if registry and reissues:
-            _restate(registry, Calendar.of(entries), draft, earlier)
+            _restate(registry, Calendar.of(taken), draft, earlier)
         elif registry:
-            registry.write_workbooks(rows, newest_period(entries), draft, earlier)
+            registry.write_workbooks(rows, newest_period(taken), draft, earlier)
 
     _check_tables(Versions(landing.spark, out_dir).latest(), has_registry=registry is not None)
     versions = drain_into_versions(snapshot_files(landing.watch(files_per_batch)), out_dir, write, ignores_repeats=True)
@@ -199,7 +222,3 @@ def _take_new_lists(
     with temporary_stages():
         publish_batch(versions, snapshot_files(landing.files()), write)
     return versions.latest()
-
-
-def _count_with_reissues(files: DataFrame) -> tuple[int, int]:
-    return tuple(files.selectExpr("count(*)", "count_if(is_reissue)").first())

@@ -109,6 +109,19 @@ def test_a_withdrawal_counts_as_a_whole_and_outlasts_the_checkpoint(spark, tmp_p
         workbooks.stream_snapshots(landing, out)
 
 
+def test_copying_the_landed_files_again_revives_and_restates_nothing(spark, tmp_path, monkeypatch):
+    lists, out = {MARCH: keys_workbook("A"), APRIL: keys_workbook("B")}, str(tmp_path / "out")
+    registry = workbooks.stream_workbook_registry(landing := land(spark, tmp_path / "landing", lists), out)
+    workbooks.withdraw_lists(named(spark, (1, APRIL)), out)
+    monkeypatch.delattr(IncrementalRegistry, "restate_months")
+    for copied in ({APRIL: lists[APRIL][:100]}, lists):
+        workbooks.stream_workbook_registry(land(spark, tmp_path / "landing", copied), out, take_reissues=True)
+    assert rows_of(registry.taxpayers(), *DETAILS) == [(0, "A", "", 3, True)]
+    assert rows_of(registry.presence()) == [(0, 2024, 3)]
+    assert rows_of(workbooks.taken_files(landing, out), "month", "status") == [(3, "ok"), (4, "withdrawn")]
+    assert workbooks.outdated_files(landing, out).isEmpty()
+
+
 def test_a_withdrawn_month_of_listings_comes_back_corrected_under_the_same_ids(spark, tmp_path):
     inbox = Inbox(spark, tmp_path, "listings")
     sound = [listing("2024-03", 1, 1, "A", "first"), listing("2024-03", 1, 2, "A", "March")]
