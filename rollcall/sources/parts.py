@@ -7,6 +7,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
+from rollcall.operators.broadcasts import never_broadcast
 from rollcall.session import read_folders
 from rollcall.sources.buckets import bucket_count, bucket_paths, buckets_of, write_buckets
 from rollcall.sources.versions import Version
@@ -56,8 +57,11 @@ class PartedTable:
         """The table as of a version; None without one."""
         return None if version is None else self._reduced(version, self._scan(version, self.paths(version)))
 
-    def lookup(self, version: Version, keys: DataFrame) -> DataFrame:
-        """The rows, as of a version, whose key is among ``keys``. Those are read twice, so store them first."""
+    def lookup(self, version: Version, keys: DataFrame, many: bool = False) -> DataFrame:
+        """The rows, as of a version, whose key is among ``keys``. Those are read twice, so store them first.
+
+        ``many`` keys are never broadcast, however few bytes they take on disk.
+        """
         parts, keys = self._parts(version), keys.select(*self.key)
         finest = max(part.buckets for part in parts)
         wanted = buckets_of(keys, self.key, finest) if finest > 1 else ()
@@ -66,7 +70,8 @@ class PartedTable:
             for part, path in zip(parts, _paths(version, parts))
             for folder in bucket_paths(version.spark, path, part.buckets, wanted)
         ])
-        return self._reduced(version, rows.join(keys, keys.columns, "left_semi").select(rows.columns))
+        found = rows.join(never_broadcast(keys) if many else keys, keys.columns, "left_semi")
+        return self._reduced(version, found.select(rows.columns))
 
     def append(self, draft: Version, earlier: Version | None, rows: DataFrame, at_most: int | None = None) -> DataFrame:
         """Add a part, already reduced, to the table as ``earlier`` has it. Returns a reader of that part.

@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from rollcall.functions.periods import YEARS_KEPT
-from rollcall.operators.broadcasts import broadcast_if_small
+from rollcall.operators.broadcasts import broadcast_if_small, never_broadcast
 from rollcall.operators.calendar import Calendar, newest_period
 from rollcall.operators.manifest import snapshot_files
 from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
@@ -28,11 +28,12 @@ from rollcall.sources.landing import Landing, spread_by_size
 from rollcall.sources.parts import PartedTable, inherit_parts, last_per_key
 from rollcall.sources.versions import Version, Versions
 from rollcall.sources.workbooks import FILE_COLUMNS
-from rollcall.streaming.batches import drain_into_versions, publish_batch
+from rollcall.streaming.arrivals import drain_arrivals
+from rollcall.streaming.batches import publish_batch
 from rollcall.streaming.checkpoints import CheckpointMismatch
 
 _NAME = ["feed_id", "file_name"]
-# Spark dates a file to the millisecond, and a listing more finely.
+# Stored entries may date a file to the millisecond only, and a listing more finely.
 _STAMP = "struct(size_bytes, unix_millis(modified_at) AS millis)"
 _CHECKSUM = f"bit_xor(xxhash64(row_pos, {', '.join(COLUMNS)}))"
 # The version that wrote an entry also took the file's rows, unless it only withdrew them or noted a new date.
@@ -165,8 +166,9 @@ def _due(files: DataFrame, earlier: Version | None, take_reissues: bool) -> Data
     if earlier is None:
         return files.selectExpr("*", "string(NULL) AS so_far")
     so_far = "struct(status, error, checksum, batch_no) AS so_far"
-    taken = _FILES.lookup(earlier, files).selectExpr(*_NAME, f"{_STAMP} AS stamp", so_far)
-    due = files.join(taken, _NAME, "left").where(f"NOT stamp <=> {_STAMP}").select(*files.columns, "so_far")
+    taken = _FILES.lookup(earlier, files, many=True).selectExpr(*_NAME, f"{_STAMP} AS stamp", so_far)
+    due = files.join(never_broadcast(taken), _NAME, "left").where(f"NOT stamp <=> {_STAMP}")
+    due = due.select(*files.columns, "so_far")
     return due if take_reissues else due.where("so_far IS NULL OR so_far.error IS NOT NULL")
 
 
@@ -197,7 +199,7 @@ def _take_new_lists(
         if earlier and not count:
             return
         intake, number = Intake.of(spread_by_size(due), landing).staged(), F.lit(draft.number).cast("long")
-        entries = intake.files(checksum=_CHECKSUM).join(due, list(FILE_COLUMNS))
+        entries = intake.files(checksum=_CHECKSUM).join(never_broadcast(due), list(FILE_COLUMNS))
         entries = entries.withColumns({"batch_no": number, "entry_no": number})
         rows, reissues = unexpired(intake.rows(), earlier).withColumn("batch_no", number), 0
         if known:
@@ -216,9 +218,13 @@ def _take_new_lists(
         elif registry:
             registry.write_workbooks(rows, newest_period(taken), draft, earlier)
 
-    _check_tables(Versions(landing.spark, out_dir).latest(), has_registry=registry is not None)
-    versions = drain_into_versions(snapshot_files(landing.watch(files_per_batch)), out_dir, write, ignores_repeats=True)
-    # Spark's file source passes over an empty file in silence and never returns to a name, so a listing follows.
+    latest = Versions(landing.spark, out_dir).latest()
+    _check_tables(latest, has_registry=registry is not None)
     with temporary_stages():
-        publish_batch(versions, snapshot_files(landing.files()), write)
+        offered = stage(_due(snapshot_files(landing.files()), latest, take_reissues), "offered")
+        new, changed = (offered.where(f"so_far IS {test}").drop("so_far") for test in ("NULL", "NOT NULL"))
+        versions = drain_arrivals(new, out_dir, write, files_per_batch)
+        # The stream never returns to a name, so changed files follow it. A first run publishes even empty tables.
+        if versions.latest() is None or not changed.isEmpty():
+            publish_batch(versions, changed, write)
     return versions.latest()
