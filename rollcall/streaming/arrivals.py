@@ -28,8 +28,8 @@ def drain_arrivals(new: DataFrame, out_dir: str, write: Write, files_per_batch:
     """
     spark, journal = new.sparkSession, f"{out_dir}/arrivals"
     Folder(spark, journal).create()
-    # An unfinished batch of a checkpoint that followed the landing folders themselves names workbooks.
-    reader = file_stream(spark, None).option("pathGlobFilter", "*.parquet")
+    # A checkpoint that followed the landing folders themselves names workbooks outside the journal: pass over those.
+    reader = file_stream(spark, None).options(recursiveFileLookup=True, pathGlobFilter="*.parquet")
     stream = reader.schema(new.select(*_NAME).schema).parquet(journal)
 
     def write_listed(names: DataFrame, draft: Version, earlier: Version | None) -> None:
