@@ -97,7 +97,7 @@ def withdraw_lists(files: DataFrame, out_dir: str) -> DataFrame:
     versions = Versions(files.sparkSession, out_dir)
     if not takes_workbooks(earlier := versions.latest()):
         raise ValueError(f"no stream has taken workbooks into {out_dir}")
-    named = _FILES.lookup(earlier, stage(files.select(*_NAME), "named"))
+    named = _FILES.lookup(earlier, stage(files.select(*_NAME), "named"), many=True)
     faulty = stage(named.where(f"status != '{WITHDRAWN}'"), "faulty")
     if months := Calendar.of(faulty):
         with versions.publish() as draft:
