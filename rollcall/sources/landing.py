@@ -139,7 +139,10 @@ class LandingCopy(Landing):
 
 
 def spread_by_size(files: DataFrame) -> DataFrame:
-    """Partition a listing by the bytes behind it; its own size says nothing about the work ahead."""
+    """Partition a listing by the bytes behind it; its own size says nothing about the work ahead.
+
+    Every core gets the same number of tasks, so that none stands idle while the last few run.
+    """
     total = files.selectExpr(f"sum(size_bytes + {_OPENING_COST_BYTES})").first()[0] or 0
     cores = files.sparkSession.sparkContext.defaultParallelism
-    return files.repartition(max(cores, math.ceil(total / _BYTES_PER_TASK)))
+    return files.repartition(cores * max(1, math.ceil(total / (cores * _BYTES_PER_TASK))))

@@ -13,6 +13,7 @@ from rollcall.sources.xlsx import first_sheet_rows
 FILE_COLUMNS = ("feed_id", "file_name", "year", "month")
 
 _ROWS_PER_CHUNK = 2048
+_FIRST_POSITION, _LAST_POSITION = -(1 << 63), (1 << 63) - 1
 _CELLS = pa.list_(pa.string())
 _CHUNKS = pa.schema([
     ("feed_id", pa.int64()),
@@ -34,37 +35,52 @@ def decode_workbooks(files: DataFrame, landing: Landing | None = None) -> DataFr
     """
     folders = landing.folders if landing else None
 
-    def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def contents(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[dict, bytes]]:
         for batch in batches:
             for index, file in enumerate(batch.select(FILE_COLUMNS).to_pylist()):
                 if folders:
-                    content = folders.read(file["feed_id"], file["file_name"])
+                    yield file, folders.read(file["feed_id"], file["file_name"])
                 else:
-                    content = batch["file_bytes"][index].as_py()
-                yield from _decode_file(file, content)
+                    yield file, batch["file_bytes"][index].as_py()
 
     needed = FILE_COLUMNS if landing else (*FILE_COLUMNS, "file_bytes")
-    return files.select(*needed).mapInArrow(decode, from_arrow_schema(_CHUNKS))
-
-
-def _decode_file(file: dict, content: bytes) -> list[pa.RecordBatch]:
-    """All chunks of one file. None is released until the whole sheet has proved readable."""
-
-    def chunk(**fields) -> pa.RecordBatch:
-        return pa.RecordBatch.from_pylist([{**file, **fields}], _CHUNKS)
-
+    return files.select(*needed).mapInArrow(lambda batches: _decode(contents(batches)), from_arrow_schema(_CHUNKS))
+
+
+def _decode(contents: Iterator[tuple[dict, bytes]]) -> Iterator[pa.RecordBatch]:
+    """The chunks of many files. Small ones share a batch, which costs as much to make and send as dozens of rows."""
+    waiting, rows = [], 0
+    for file, content in contents:
+        full, last = _decode_file(file, content)
+        if waiting and (full or rows >= _ROWS_PER_CHUNK):
+            yield pa.RecordBatch.from_pylist(waiting, _CHUNKS)
+            waiting, rows = [], 0
+        yield from full
+        waiting.append(last)
+        rows += 1 + len(last.get("rows", ()))
+    if waiting:
+        yield pa.RecordBatch.from_pylist(waiting, _CHUNKS)
+
+
+def _decode_file(file: dict, content: bytes) -> tuple[list[pa.RecordBatch], dict]:
+    """A file's full chunks, and its last one. None is released until the whole sheet has proved readable."""
     try:
         rows = ((number - 1, cells) for number, cells in first_sheet_rows(content))
-        chunks, headers = [], []
+        full, last, headers = [], None, []
         while part := list(itertools.islice(rows, _ROWS_PER_CHUNK)):
+            if last:
+                full.append(pa.RecordBatch.from_pylist([last], _CHUNKS))
             if part[0][0] == 0:
                 headers = part.pop(0)[1]
-            chunks.append(chunk(headers=headers, rows=part))
-        return chunks or [chunk(headers=[], rows=[])]
+            # Left to a shared batch, such a number would fail the other files too.
+            if not all(_FIRST_POSITION <= position <= _LAST_POSITION for position, _ in part):
+                raise OverflowError("a row number does not fit 64 bits")
+            last = {**file, "headers": headers, "rows": part}
+        return full, last or {**file, "headers": [], "rows": []}
     except MemoryError:
         raise
     except Exception as error:
-        return [chunk(error=f"{type(error).__name__}: {error}")]
+        return [], {**file, "error": f"{type(error).__name__}: {error}"}
 
 
 def sheet_rows(chunks: DataFrame) -> DataFrame:
