@@ -100,7 +100,8 @@ def beside_stored(keys: DataFrame, stored: DataFrame, tie_breakers: Sequence[str
     """
     listed = struct(period("last_row.year", "last_row.month"), *(f"last_row.{name}" for name in tie_breakers))
     known = stored.selectExpr(KEY, "niu_id AS stored_id", f"{struct(period(*_LAST_SEEN), *tie_breakers)} AS kept")
-    both = keys.join(known, KEY, "left").selectExpr("*", f"kept IS NOT NULL AND {listed} >= kept AS supersedes")
+    both = keys.join(never_broadcast(known), KEY, "left")
+    both = both.selectExpr("*", f"kept IS NOT NULL AND {listed} >= kept AS supersedes")
     return stage(both.drop("kept"), "matched")
 
 
@@ -111,13 +112,17 @@ def changed_details(matched: DataFrame, new: IssuedIds, id_type: str, tie_breake
 
 
 def presence_rows(rows: DataFrame, ids: IssuedIds, id_type: str, distinct: bool = False) -> DataFrame:
-    """One ``niu_id, year, month`` per valid row or, if ``distinct``, per key and month."""
+    """One ``niu_id, year, month`` per valid row or, if ``distinct``, per key and month.
+
+    Both the rows and the ids grow with the lists, so neither is broadcast.
+    """
     order = ids.keys.schema["first_row"].dataType.fieldNames()
     if distinct:
         rows, hot_keys = rows.select(KEY, "year", "month").distinct(), {}
     else:
         rows, hot_keys = rows.select(KEY, *order), hot_keys_by_count(ids.keys, [KEY], "times_listed")
-    joined = salted_join(rows, ids.keys.select(KEY, "niu_id"), [KEY], spread_by=order, hot_keys=hot_keys)
+    numbers = never_broadcast(ids.keys.select(KEY, "niu_id"))
+    joined = salted_join(rows, numbers, [KEY], spread_by=order, hot_keys=hot_keys)
     return joined.selectExpr(f"CAST(niu_id AS {id_type}) AS niu_id", "year", "month")
 
 

@@ -13,6 +13,8 @@ from rollcall.sources.buckets import bucket_count, bucket_paths, buckets_of, wri
 from rollcall.sources.versions import Version
 
 MAX_PARTS = 8
+# So few keys may be broadcast, which saves shuffling the parts in which they are looked up.
+FEW_KEYS = 10_000
 
 _MERGED = "_merged"
 
@@ -58,9 +60,10 @@ class PartedTable:
         return None if version is None else self._reduced(version, self._scan(version, self.paths(version)))
 
     def lookup(self, version: Version, keys: DataFrame, many: bool = False) -> DataFrame:
-        """The rows, as of a version, whose key is among ``keys``. Those are read twice, so store them first.
+        """The rows, as of a version, whose key is among ``keys``. Those are read again, so store them first.
 
-        ``many`` keys are never broadcast, however few bytes they take on disk.
+        More than ``FEW_KEYS`` are never broadcast, however few bytes they take on disk. Nor are keys that are
+        said to be ``many``, which saves counting them.
         """
         parts, keys = self._parts(version), keys.select(*self.key)
         finest = max(part.buckets for part in parts)
@@ -70,6 +73,7 @@ class PartedTable:
             for part, path in zip(parts, _paths(version, parts))
             for folder in bucket_paths(version.spark, path, part.buckets, wanted)
         ])
+        many = many or keys.count() > FEW_KEYS
         found = rows.join(never_broadcast(keys) if many else keys, keys.columns, "left_semi")
         return self._reduced(version, found.select(rows.columns))
 

@@ -53,3 +53,11 @@ def test_lookups_agree_with_a_dictionary_across_compactions(spark, grow):
 def test_a_lookup_of_no_keys_opens_nothing(spark, grow):
     found = VALUES.lookup(grow(range(100)), spark.range(0))
     assert (found.columns, rows_of(found), folders_read(found)) == (["id", "batch"], [], set())
+
+
+def test_only_a_few_keys_are_broadcast_to_look_them_up(spark, grow):
+    version = grow(range(100))
+    for keys, join in ((10, "BroadcastHashJoin"), (20_000, "SortMergeJoin")):
+        found = VALUES.lookup(version, spark.range(keys))
+        assert join in found._jdf.queryExecution().sparkPlan().toString()
+        assert found.count() == min(keys, 100)
