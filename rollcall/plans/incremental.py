@@ -27,8 +27,8 @@ from rollcall.plans.horizon import inherit_horizon, move_horizon, unexpired
 from rollcall.plans.releases import add_presence, add_taxpayers
 from rollcall.plans.withdraw import WITHDRAWN, restored_details
 from rollcall.schema import KEY, LISTING_ORDER, PRESENCE, TAXPAYER_COLUMNS, TAXPAYERS, WORKBOOK_ORDER
-from rollcall.session import stage, temporary_stages
-from rollcall.sources.parts import PartedTable, inherit_parts, last_per_key, live_folders
+from rollcall.session import held_on_disk, stage, temporary_stages
+from rollcall.sources.parts import FEW_KEYS, PartedTable, inherit_parts, last_per_key, live_folders
 from rollcall.sources.presence import write_presence
 from rollcall.sources.versions import Version, Versions
 
@@ -91,8 +91,8 @@ class IncrementalRegistry:
     def write_listings(self, listings: DataFrame, draft: Version, earlier: Version | None) -> None:
         """Fill a version with what raw listings add to the one before."""
         listings = unexpired(listings, earlier)
-        keys = stage(summarize_listings(listings), "batch")
-        self._write(with_key(keys), valid_rows(listings), newest_listed(keys), draft, earlier)
+        with held_on_disk(summarize_listings(listings)) as keys:
+            self._write(with_key(keys), valid_rows(listings), newest_listed(keys), draft, earlier)
 
     def write_workbooks(self, rows: DataFrame, newest: int, draft: Version, earlier: Version | None) -> None:
         """The same for the valid, unexpired rows of workbooks. Even an unreadable one may name the ``newest`` month."""
@@ -108,9 +108,10 @@ class IncrementalRegistry:
         id_type = earlier.facts["id_type"] if earlier else self.id_type or DEFAULT_ID_TYPE
         if self.id_type not in (None, id_type):
             raise ValueError(f"{self.versions.root} has {id_type} ids; load into a new folder to change that")
-        ids, changed = _number(keys, earlier, id_type)
+        key_count = keys.count()
+        ids, changed = _number(keys, earlier, id_type, many=key_count > FEW_KEYS)
         ids.check_fit(id_type)
-        _TAXPAYERS.append(draft, earlier, changed, at_most=keys.count())
+        _TAXPAYERS.append(draft, earlier, changed, at_most=key_count)
         self.write_presence(draft, earlier, presence_rows(rows, ids, id_type))
         newest = max(newest, earlier.facts["newest_period"] if earlier else NO_PERIOD)
         draft.facts.update(next_id=ids.next_id, newest_period=newest, id_type=id_type)
@@ -253,13 +254,13 @@ def _agreeing_months(presence: DataFrame, rows: DataFrame) -> Calendar:
     return Calendar(tuple(sorted(present)))
 
 
-def _number(keys: DataFrame, earlier: Version | None, id_type: str) -> tuple[IssuedIds, DataFrame]:
-    """The ids of a batch's staged keys, of which only the new ones are sorted, and the taxpayer rows that change."""
+def _number(keys: DataFrame, earlier: Version | None, id_type: str, many: bool) -> tuple[IssuedIds, DataFrame]:
+    """The ids of a batch's stored keys, of which only the new ones are sorted, and the taxpayer rows that change."""
     _, _, *place_in_month = keys.schema["first_row"].dataType.fieldNames()
     if earlier is None:
         ids = issue_ids(keys)
         return ids, latest_details(ids.keys, id_type, place_in_month)
-    matched = beside_stored(keys, _TAXPAYERS.lookup(earlier, keys), place_in_month)
+    matched = beside_stored(keys, _TAXPAYERS.lookup(earlier, keys, many), place_in_month)
     new = issue_ids(matched.where("stored_id IS NULL"), earlier.facts["next_id"])
     known = matched.where("stored_id IS NOT NULL").selectExpr(KEY, "first_row", "times_listed", "stored_id AS niu_id")
     ids = IssuedIds(known.unionByName(new.keys.select(known.columns)), new.next_id)

@@ -6,6 +6,7 @@ from collections.abc import Iterable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -112,6 +113,20 @@ def stage(frame: DataFrame, label: str, options: dict[str, str] | None = None) -
         return write_table(frame, folder.path, {**_NO_SUCCESS_FILE, **(options or {})})
 
 
+@contextmanager
+def held_on_disk(frame: DataFrame) -> Iterator[DataFrame]:
+    """Compute ``frame`` once, and hold it on the executors' disks until the block ends.
+
+    Unlike a staged table it stays partitioned, so an aggregate is joined on its keys without another shuffle.
+    What an executor loses is computed again, and must come out the same.
+    """
+    frame.persist(StorageLevel.DISK_ONLY)
+    try:
+        yield frame
+    finally:
+        frame.unpersist()
+
+
 class Relay:
     """Stages the successive results of a chain of steps, keeping only the newest on disk.
 

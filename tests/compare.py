@@ -37,6 +37,17 @@ def folders_read(frame) -> set[str]:
     return {file.rpartition("/")[0] for file in frame.inputFiles()}
 
 
+def operators_of(frame) -> Counter[str]:
+    """How often each operator stands in a frame's plan, apart from those that filled a cache."""
+    plan = frame._jdf.queryExecution().executedPlan()
+    found, nodes = Counter(), [plan.initialPlan() if plan.nodeName() == "AdaptiveSparkPlan" else plan]
+    while nodes:
+        node = nodes.pop()
+        found[node.nodeName().strip()] += 1
+        nodes += [node.children().apply(index) for index in range(node.children().size())]
+    return found
+
+
 def assert_same_rows(actual, expected) -> None:
     """The same rows, each the same number of times, in any order."""
     got, wanted = Counter(map(_comparable, actual)), Counter(map(_comparable, expected))

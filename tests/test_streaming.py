@@ -12,8 +12,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from rollcall.plans.incremental import IncrementalRegistry
+from rollcall.session import stage
 from rollcall.sources import buckets
-from rollcall.sources.parts import PartedTable
+from rollcall.sources.parts import FEW_KEYS, PartedTable
 from rollcall.sources.tables import DELIVERY, SCHEMAS, watch_table
 from rollcall.sources.versions import Versions, publish_table
 from rollcall.streaming import batches
@@ -23,7 +24,7 @@ from rollcall.streaming.listings import stream_monthly_counts, stream_new_regist
 from rollcall.streaming.lookups import stream_lookups
 from rollcall.streaming.workbooks import quarantined_files, stream_snapshots, stream_workbook_registry, taken_files
 from tests.builders import LANDED, arrow_table, keys_workbook, land, listing, table, taxpayer
-from tests.compare import folders_read, rows_of
+from tests.compare import folders_read, operators_of, rows_of
 
 
 class Inbox:
@@ -332,3 +333,60 @@ def test_a_small_batch_reads_only_the_buckets_of_its_keys(spark, tmp_path, monke
     if not announce:
         asked = IncrementalRegistry(spark, inbox.out).taxpayers(spark.sql("SELECT 'K7' AS niu"))
         assert rows_of(asked, "niu_id", "raison_sociale") == [(7, "Second")] and len(folders_read(asked)) == 2
+
+
+def test_a_large_batch_is_counted_once_and_meets_the_stored_taxpayers_in_place(spark, tmp_path, monkeypatch):
+    def watched_stage(frame, label):
+        plans.append(operators_of(frame))
+        return stage(frame, label)
+
+    def watched_count(frame):
+        counts.append(count(frame))
+        return counts[-1]
+
+    inbox, frame_type = Inbox(spark, tmp_path, "listings"), type(spark.range(0))
+    count, plans, counts = frame_type.count, [], []
+    stream_registry(inbox.deliver(listing("2024-01", 1, 1, "K7")), inbox.out)
+    monkeypatch.setattr("rollcall.operators.registry.stage", watched_stage)
+    monkeypatch.setattr(frame_type, "count", watched_count)
+    stream_registry(inbox.deliver(*(listing("2024-02", 2, n, f"K{n}") for n in range(FEW_KEYS + 1))), inbox.out)
+    assert [(plan["Scan parquet"], plan["Exchange"]) for plan in plans] == [(1, 1)]
+    assert counts == [FEW_KEYS + 1]
+
+
+@pytest.fixture
+def odd_inbox(spark, tmp_path):
+    """Made-up deliveries with copied rows, null keys and null texts, one without keys and one without rows."""
+    inbox, copied = Inbox(spark, tmp_path, "listings"), listing("2024-02", 2, 1, "B", "Twice", regime="R")
+    inbox.deliver(listing("2024-03", 3, 1, None, "Nobody"), listing("2024-03", 3, 2, "N/A"))
+    inbox.deliver(copied, copied, listing("2024-02", 2, 2, " A", None, regime=None), listing("2024-02", 2, 3, None))
+    inbox.deliver()
+    inbox.deliver(listing("2024-02", 1, 1, "A", "Named"))
+    return inbox
+
+
+def test_the_registry_takes_nulls_copies_and_empty_batches(odd_inbox):
+    registry = stream_registry(odd_inbox.watch(1), odd_inbox.out)
+    assert rows_of(registry.taxpayers(), "niu_id", "niu", "raison_sociale", "is_active") == [
+        (0, "A", "", False), (1, "B", "Twice", False)
+    ]
+    assert rows_of(registry.presence()) == [(0, 2024, 2), (0, 2024, 2), (1, 2024, 2), (1, 2024, 2)]
+
+
+@pytest.mark.parametrize("job", [stream_registry])
+def test_a_batch_leaves_nothing_cached_even_if_it_fails(spark, tmp_path, monkeypatch, job):
+    def failing_append(table, *args, **options):
+        part = append(table, *args, **options)
+        if table.name != "deliveries":
+            raise RuntimeError("stopped")
+        return part
+
+    inbox, append = Inbox(spark, tmp_path, "listings"), PartedTable.append
+    stream, caches = inbox.deliver(listing("2024-02", 1, 1, "A")), spark._jsparkSession.sharedState().cacheManager()
+    spark.catalog.clearCache()
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="stopped"):
+        patch.setattr(PartedTable, "append", failing_append)
+        job(stream, inbox.out)
+    assert caches.isEmpty()
+    job(stream, inbox.out)
+    assert caches.isEmpty()
