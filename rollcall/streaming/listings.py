@@ -11,7 +11,7 @@ from rollcall.operators.calendar import Calendar
 from rollcall.operators.cleaning import valid_rows
 from rollcall.plans.incremental import IncrementalRegistry
 from rollcall.schema import KEY, LISTING_ORDER
-from rollcall.session import stage
+from rollcall.session import held_on_disk, stage
 from rollcall.sources.parts import PartedTable, last_per_key
 from rollcall.sources.versions import Version
 from rollcall.streaming.batches import add_to_totals, drain_into_versions
@@ -41,15 +41,15 @@ def stream_monthly_counts(listings: DataFrame, out_dir: str) -> DataFrame | None
     """
 
     def write(batch: DataFrame, draft: Version, earlier: Version | None) -> None:
-        listed = stage(valid_rows(batch).groupBy(*_CELL, KEY).count(), "listed")
-        new = listed.drop("count")
-        if earlier:
-            new = new.join(Calendar.of(listed).within(_COUNTED.read(earlier)), new.columns, "left_anti")
-        new = _COUNTED.append(draft, earlier, new)
-        changes = listed.selectExpr(*_CELL, "count AS presence_rows", "0L AS taxpayers").unionByName(
-            new.selectExpr(*_CELL, "0L AS presence_rows", "1L AS taxpayers")
-        )
-        add_to_totals(draft, earlier, "counts", changes, _CELL)
+        with held_on_disk(valid_rows(batch).groupBy(*_CELL, KEY).count()) as listed:
+            new = listed.drop("count")
+            if earlier:
+                new = new.join(Calendar.of(listed).within(_COUNTED.read(earlier)), new.columns, "left_anti")
+            new = _COUNTED.append(draft, earlier, new)
+            changes = listed.selectExpr(*_CELL, "count AS presence_rows", "0L AS taxpayers").unionByName(
+                new.selectExpr(*_CELL, "0L AS presence_rows", "1L AS taxpayers")
+            )
+            add_to_totals(draft, earlier, "counts", changes, _CELL)
 
     return drain_into_versions(listings, out_dir, write).read_latest("counts")
 

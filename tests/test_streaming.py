@@ -354,6 +354,19 @@ def test_a_large_batch_is_counted_once_and_meets_the_stored_taxpayers_in_place(s
     assert counts == [FEW_KEYS + 1]
 
 
+def test_a_batch_meets_those_already_counted_in_place(spark, shuffled, tmp_path, monkeypatch):
+    def watched_append(table, draft, earlier, rows):
+        plans[table.name] = operators_of(rows)
+        return append(table, draft, earlier, rows)
+
+    inbox, append, plans = Inbox(spark, tmp_path, "listings"), PartedTable.append, {}
+    stream_monthly_counts(inbox.deliver(listing("2024-02", 1, 1, "A")), inbox.out)
+    monkeypatch.setattr(PartedTable, "append", watched_append)
+    counts = stream_monthly_counts(inbox.deliver(*(listing("2024-02", 2, 1, key) for key in "AB")), inbox.out)
+    assert rows_of(counts) == [(2024, 2, "", 3, 2)]
+    assert (plans["counted"]["Scan parquet"], plans["counted"]["Exchange"]) == (1, 1)
+
+
 @pytest.fixture
 def odd_inbox(spark, tmp_path):
     """Made-up deliveries with copied rows, null keys and null texts, one without keys and one without rows."""
@@ -373,7 +386,12 @@ def test_the_registry_takes_nulls_copies_and_empty_batches(odd_inbox):
     assert rows_of(registry.presence()) == [(0, 2024, 2), (0, 2024, 2), (1, 2024, 2), (1, 2024, 2)]
 
 
-@pytest.mark.parametrize("job", [stream_registry])
+def test_monthly_counts_take_nulls_copies_and_empty_batches(odd_inbox):
+    counts = stream_monthly_counts(odd_inbox.watch(1), odd_inbox.out)
+    assert rows_of(counts) == [(2024, 2, "", 2, 1), (2024, 2, "R", 2, 1)]
+
+
+@pytest.mark.parametrize("job", [stream_registry, stream_monthly_counts])
 def test_a_batch_leaves_nothing_cached_even_if_it_fails(spark, tmp_path, monkeypatch, job):
     def failing_append(table, *args, **options):
         part = append(table, *args, **options)
