Shuffle listings once in attribute_history

Symptom: attribute_history shuffled 262 MB for 0.05 GB of listings.
Evidence: Rows crossed two shuffles with all six details: 168 MB by taxpayer and month, which combines little but the catch-all number, then 94 MB by taxpayer for the windows.
Fix: Partition by taxpayer once, so the monthly states and the windows share one shuffle and one sort. Catch-all numbers are found and reduced to a row a month beforehand; other rows are sorted first so that repeated details compress.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 438 -> 425 s, shuffle 3.32 -> 0.83 GB, spill 0.00 -> 0.00 GB, read 0.49 -> 1.06 GB, longest task 18 -> 11 s, peak JVM execution memory of a task 503 -> 470 MB; at 6 GB of input CPU 1808 -> 1541 s, shuffle 22.14 -> 5.22 GB, spill 0.00 -> 0.00 GB, read 2.92 -> 6.34 GB, longest task 33 -> 19 s, peak JVM execution memory of a task 872 -> 805 MB; with hot keys, at 1 GB of input CPU 413 -> 446 s, shuffle 2.80 -> 0.80 GB, spill 0.00 -> 0.00 GB, read 0.48 -> 1.04 GB, longest task 17 -> 14 s, peak JVM execution memory of a task 503 -> 403 MB.

@@ -14,21 +14,46 @@ from rollcall.functions.text import is_placeholder
 from rollcall.operators.calendar import Calendar
 from rollcall.operators.cleaning import valid_rows
 from rollcall.operators.registry import monthly_states
-from rollcall.schema import ATTRIBUTES, KEY
+from rollcall.operators.skew import find_hot_keys, has_hot_key
+from rollcall.schema import ATTRIBUTES, KEY, LISTING_ORDER
+
+# A taxpayer has about a row a month. A number with this many is a catch-all, and most of its rows do not count.
+CATCH_ALL_ROWS = 1000
 
 _IN_TIME = f"OVER (PARTITION BY {KEY} ORDER BY period)"
+# With the same order, both windows are worked out in one pass.
+_ALL_TIME = f"OVER (PARTITION BY {KEY} ORDER BY period ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+
+
+def _by_taxpayer(rows: DataFrame, attributes: Sequence[str]) -> DataFrame:
+    """The rows partitioned by taxpayer. Of a catch-all number, only the last row of each month goes to its task.
+
+    The others are sorted first, so that a taxpayer's repeated details lie together and compress in the shuffle.
+    """
+    rows = rows.select(KEY, *LISTING_ORDER, *attributes)
+    is_catch_all = has_hot_key([KEY], find_hot_keys(rows, [KEY], min_rows=CATCH_ALL_ROWS))
+    reduced = monthly_states(rows.where(is_catch_all), attributes).select(rows.columns)
+    return rows.where(f"NOT {is_catch_all}").sortWithinPartitions(KEY).unionByName(reduced).repartition(KEY)
 
 
-def _states(rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    return monthly_states(rows, attributes).selectExpr(KEY, f"{period()} AS period", f"{struct(*attributes)} AS state")
+def _states(rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES, by_taxpayer: bool = False) -> DataFrame:
+    """A state per taxpayer and period. ``by_taxpayer`` spares the windows a shuffle, for up to two more scans."""
+    with_period = ("*", f"{period()} AS period")
+    if by_taxpayer:
+        # Grouping by the period first leaves the states in the order of the windows, so one sort serves both.
+        rows = _by_taxpayer(rows, attributes).selectExpr(*with_period)
+        states = monthly_states(rows, attributes, month=("period", "year", "month"))
+    else:
+        states = monthly_states(rows, attributes).selectExpr(*with_period)
+    return states.selectExpr(KEY, "period", f"{struct(*attributes)} AS state")
 
 
 def attribute_history(listings: DataFrame) -> DataFrame:
     """One dated version per change of a taxpayer's details. Absence alone starts no version."""
-    starts = _states(valid_rows(listings)).selectExpr(
+    starts = _states(valid_rows(listings), by_taxpayer=True).selectExpr(
         "*",
         f"state <=> lag(state) {_IN_TIME} AS is_unchanged",
-        f"int(count(*) OVER (PARTITION BY {KEY})) - row_number() {_IN_TIME} + 1 AS months_left",
+        f"int(count(*) {_ALL_TIME}) - row_number() {_IN_TIME} + 1 AS months_left",
     ).where("NOT is_unchanged")
     return starts.selectExpr(
         "*",

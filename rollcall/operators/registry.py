@@ -63,15 +63,18 @@ def number_listings(listings: DataFrame) -> tuple[IssuedIds, int]:
     return IssuedIds(ids.keys.where("is_new"), ids.next_id), newest_listed(ids.keys)
 
 
-def monthly_states(rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES) -> DataFrame:
-    """One row per key and month: the attributes and position of its last row there."""
+def monthly_states(
+    rows: DataFrame, attributes: Sequence[str] = ATTRIBUTES, month: Sequence[str] = ("year", "month")
+) -> DataFrame:
+    """One row per key and month: the attributes and position of its last row there.
+
+    ``month`` names the columns that tell the month, in the order in which they are grouped.
+    """
     last = f"max({struct('file_id', 'row_pos', *attributes)}) AS last"
     return (
-        rows.groupBy(KEY, "year", "month")
+        rows.groupBy(KEY, *month)
         .agg(*exprs(last, "count(*) AS times_listed"))
-        .selectExpr(
-            KEY, "year", "month", *(f"last.{name}" for name in (*attributes, "file_id", "row_pos")), "times_listed"
-        )
+        .selectExpr(KEY, *month, *(f"last.{name}" for name in (*attributes, "file_id", "row_pos")), "times_listed")
     )
 
 

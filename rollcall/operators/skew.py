@@ -28,10 +28,18 @@ def _fingerprint(on: Sequence[str]) -> str:
     return f"xxhash64({', '.join(f'string({column})' for column in on)})"
 
 
-def find_hot_keys(rows: DataFrame, on: Sequence[str]) -> HotKeys:
-    """The hot keys, from one pass of a frequent-items sketch and no shuffle of rows."""
+def find_hot_keys(rows: DataFrame, on: Sequence[str], min_rows: int | None = None) -> HotKeys:
+    """The hot keys, from one pass of a frequent-items sketch and no shuffle of rows.
+
+    ``min_rows`` replaces ``HOT_ROWS``.
+    """
     sketch = f"approx_top_k({_fingerprint(on)}, {MAX_HOT_KEYS}, {4 * MAX_HOT_KEYS})"
-    return dict(rows.selectExpr(f"filter({sketch}, key -> key.count >= {HOT_ROWS})").first()[0])
+    return dict(rows.selectExpr(f"filter({sketch}, key -> key.count >= {min_rows or HOT_ROWS})").first()[0])
+
+
+def has_hot_key(on: Sequence[str], hot_keys: HotKeys) -> str:
+    """Whether a row has one of the hot keys."""
+    return f"({_fingerprint(on)} IN ({', '.join(f'{key}L' for key in hot_keys)}))" if hot_keys else "false"
 
 
 def hot_keys_by_count(counts: DataFrame, on: Sequence[str], count: str, min_rows: int | None = None) -> HotKeys:
